@@ -13,20 +13,3 @@ def z_score(value: Column, mean: Column, deviation: Column) -> Column:
 def pearson(left: Column | str, right: Column | str) -> Column:
     """Aggregate: the correlation of two columns without nulls; null if either is constant."""
     return F.try_divide(F.covar_pop(left, right), F.stddev_pop(left) * F.stddev_pop(right))
-
-
-def median_of_sorted(values: Column) -> Column:
-    """The middle of a sorted array, or the mean of its middle two; null if it is empty."""
-    size = F.size(values)
-    lower = F.get(values, F.shiftright(size - 1, 1))
-    upper = F.get(values, F.shiftright(size, 1))
-    return (lower.cast("double") + upper) / 2
-
-
-def array_total(values: Column) -> Column:
-    """The sum of an array of integers, ignoring nulls; null if nothing else is left."""
-    return F.aggregate(
-        values,
-        F.lit(None).cast("bigint"),
-        lambda total, value: F.coalesce(total + value, total, value),
-    )

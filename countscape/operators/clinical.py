@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from countscape.functions.arrays import array_total
 from countscape.functions.clinical_values import age_in_years, is_known, plain_sample_type
-from countscape.functions.statistics import array_total
 from countscape.schemas import LABEL_COLUMNS, STUDY_COLUMNS
 
 GOLD_LABELS = ("file_id", *LABEL_COLUMNS)
@@ -44,11 +44,6 @@ def gold_rows(samples: DataFrame, meta: DataFrame) -> DataFrame:
     return samples.join(labels, samples["id"] == labels["file_id"])
 
 
-def counted_ids(counts: DataFrame) -> DataFrame:
-    """The ids that get a silver row. They stand in for the samples where no array is needed."""
-    return counts.where(F.col("gene_id").isNotNull()).select("id").distinct()
-
-
 def summarize_gold(gold: DataFrame) -> DataFrame:
     """Per sample and project: its gold rows, its genes, its reads and its largest score."""
     return gold.groupBy("id", "project_id").agg(

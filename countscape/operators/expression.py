@@ -1,8 +1,9 @@
 """From long count rows (id, gene_id, counts) to one row of aligned arrays per sample.
 
-One id, such as a control that is sequenced with every batch, can hold a large share of all rows.
-So rows are always summed per (id, gene) first, which spreads that id over the cluster. What is
-then gathered per id is at most one value for each gene.
+The rows of a count file lie together, so each task can gather them into lists, and the single
+shuffle carries one row per sample instead of one per count. That would not do for an id with very
+many rows, such as a control that is sequenced with every batch. The rows of such an id are first
+summed per gene, across the cluster.
 """
 
 from __future__ import annotations
@@ -13,8 +14,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from countscape.functions.arrays import array_total, standardized, sum_repeated_genes
 from countscape.functions.statistics import z_score
 from countscape.operators.joins import join_lookup
+from countscape.session import checkpoint
+
+MAX_ROWS_PER_ID = 200_000
+MAX_CROWDED_IDS = 1000
 
 
 def landed_since(time: datetime) -> Column:
@@ -27,38 +33,40 @@ def usable_counts(counts: DataFrame) -> DataFrame:
     return counts.where(F.col("gene_id").isNotNull() & F.col("counts").isNotNull())
 
 
-def gene_sums(counts: DataFrame) -> DataFrame:
-    """One count per (id, gene_id): the sum of its rows, or null if all of them are null."""
-    named = counts.where(F.col("gene_id").isNotNull())
-    return named.groupBy("id", "gene_id").agg(F.sum("counts").alias("counts"))
+def condense_crowded_ids(
+    counts: DataFrame, max_rows: int = MAX_ROWS_PER_ID, max_ids: int = MAX_CROWDED_IDS
+) -> DataFrame:
+    """The rows that have a gene, where no id has over `max_rows` of them or else one per gene.
+
+    A scan of the ids finds the crowded ones, whose rows are summed per gene. If there are more than
+    `max_ids` of those, all rows are.
+    """
+    rows = counts.where(F.col("gene_id").isNotNull()).select("id", "gene_id", "counts")
+    crowded = counts.groupBy("id").count().where(F.col("count") > max_rows)
+    ids = [row.id for row in crowded.orderBy("id").take(max_ids + 1)]
+    is_crowded = F.col("id").isin(ids) if len(ids) <= max_ids else F.lit(True)
+    sums = rows.where(is_crowded).groupBy("id", "gene_id").agg(F.sum("counts").alias("counts"))
+    return rows.where(~is_crowded).unionByName(sums)
+
+
+def gene_arrays(counts: DataFrame) -> DataFrame:
+    """Per id, its genes in code-point order as `gene_id` and their summed counts as `counts_arr`.
+
+    Genes and counts are gathered as pairs, so a gene whose counts are all null keeps its slot.
+    """
+    return _gather(condense_crowded_ids(counts))
 
 
 def pack_samples(counts: DataFrame) -> DataFrame:
-    """The silver expression table: id, norm_counts_arr, gene_id and counts_arr, in gene order.
+    """The silver expression table: `gene_arrays` with their z-scores as `norm_counts_arr`.
 
-    Genes and counts are gathered as pairs, so a null count keeps its slot and the arrays always
-    align. Scores are null where the count is, or where the sample's counts do not vary.
+    A score is null where the count is, or where the sample's counts do not vary.
     """
-    samples = (
-        gene_sums(counts)
-        .groupBy("id")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("gene_id", "counts"))).alias("genes"),
-            F.avg("counts").alias("mean"),
-            F.stddev_samp("counts").alias("deviation"),
-        )
-    )
-    scores = F.transform("genes.counts", lambda n: z_score(n, F.col("mean"), F.col("deviation")))
-    return samples.select(
-        "id",
-        scores.alias("norm_counts_arr"),
-        F.col("genes.gene_id").alias("gene_id"),
-        F.col("genes.counts").alias("counts_arr"),
-    )
+    return _with_scores(gene_arrays(counts))
 
 
 def unpack_samples(samples: DataFrame) -> DataFrame:
-    """Packed samples as long rows again: the inverse of `pack_samples`, up to summing."""
+    """Packed samples as long rows again, one per id and gene."""
     pairs = F.arrays_zip(F.col("gene_id"), F.col("counts_arr").alias("counts"))
     return samples.select("id", F.inline(pairs))
 
@@ -68,9 +76,13 @@ def add_counts(samples: DataFrame, counts: DataFrame) -> DataFrame:
 
     Sums add up, so the stored arrays stand in for all of a sample's earlier rows.
     """
-    new = counts.where(F.col("gene_id").isNotNull()).select("id", "gene_id", "counts")
-    touched = join_lookup(samples, new.select("id").distinct(), "id", "left_semi")
-    return pack_samples(unpack_samples(touched).unionByName(new))
+    touched = join_lookup(samples, counted_ids(counts), "id", "left_semi")
+    return _with_scores(_gather(unpack_samples(touched).unionByName(condense_crowded_ids(counts))))
+
+
+def counted_ids(counts: DataFrame) -> DataFrame:
+    """The ids that get a packed row. They stand in for the samples where no array is needed."""
+    return counts.where(F.col("gene_id").isNotNull()).select("id").distinct()
 
 
 def standardize_rows(counts: DataFrame) -> DataFrame:
@@ -119,40 +131,65 @@ def preview(counts: DataFrame, n_rows: int = 10) -> DataFrame:
 
 def top_genes(counts: DataFrame, n_genes: int = 10) -> DataFrame:
     """Each sample's most highly counted genes, with their share of its reads."""
-    by_falling_count = F.struct((-F.col("counts")).alias("negated"), "gene_id")
-    samples = (
-        gene_sums(usable_counts(counts))
-        .where(F.col("counts") > 0)
-        .groupBy("id")
-        .agg(
-            F.slice(F.sort_array(F.collect_list(by_falling_count)), 1, n_genes).alias("top"),
-            F.sum("counts").alias("total"),
+    reads = F.transform("counts_arr", lambda count: F.greatest(count, F.lit(0)))
+    negated = F.transform("counts_arr", lambda count: -count).alias("negated")
+    top = F.slice(F.sort_array(F.arrays_zip(negated, F.col("gene_id"))), 1, n_genes)
+    return (
+        gene_arrays(usable_counts(counts))
+        .select("id", array_total(reads).alias("total"), top.alias("top"))
+        .select("id", "total", F.posexplode_outer("top"))
+        .where(F.col("col.negated") < 0)
+        .select(
+            "id",
+            "col.gene_id",
+            (F.col("pos") + 1).alias("rank"),
+            (-F.col("col.negated")).alias("counts"),
+            (-F.col("col.negated") / F.col("total")).alias("share"),
         )
     )
-    return samples.select("id", "total", F.posexplode("top")).select(
-        "id",
-        "col.gene_id",
-        (F.col("pos") + 1).alias("rank"),
-        (-F.col("col.negated")).alias("counts"),
-        (-F.col("col.negated") / F.col("total")).alias("share"),
-    )
 
 
 def changed_counts(old: DataFrame, new: DataFrame) -> DataFrame:
-    """What differs between two tables of `gene_sums`: pairs added, changed or removed."""
-    before = old.select(
-        "id", "gene_id", F.col("counts").alias("old_counts"), F.lit(True).alias("in_old")
-    )
-    after = new.select(
-        "id", "gene_id", F.col("counts").alias("new_counts"), F.lit(True).alias("in_new")
-    )
-    change = (
-        F.when(F.isnull("in_old"), "added")
-        .when(F.isnull("in_new"), "removed")
-        .when(~F.col("old_counts").eqNullSafe(F.col("new_counts")), "changed")
+    """The (id, gene_id) pairs that are added, changed or removed between two packed tables.
+
+    Whole arrays are compared first, and only the samples that differ are taken apart.
+    """
+
+    def side(samples: DataFrame, name: str) -> DataFrame:
+        return samples.select("id", F.struct("gene_id", "counts_arr").alias(name))
+
+    both = side(old, "old").join(side(new, "new"), "id", "full")
+    differing = checkpoint(both.where(~F.col("old").eqNullSafe(F.col("new"))))
+    before, after = (
+        unpack_samples(differing.select("id", f"{name}.*")).select(
+            "id", "gene_id", F.struct("counts").alias(name)
+        )
+        for name in ("old", "new")
     )
+    change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
     return (
         before.join(after, ["id", "gene_id"], "full")
-        .select("id", "gene_id", change.alias("change"), "old_counts", "new_counts")
-        .where(F.col("change").isNotNull())
+        .where(~F.col("old").eqNullSafe(F.col("new")))
+        .select(
+            "id",
+            "gene_id",
+            change.alias("change"),
+            F.col("old.counts").alias("old_counts"),
+            F.col("new.counts").alias("new_counts"),
+        )
     )
+
+
+def _gather(rows: DataFrame) -> DataFrame:
+    cells = F.sort_array(F.collect_list(F.struct("gene_id", "counts")))
+    return (
+        rows.groupBy("id")
+        .agg(cells.alias("cells"))
+        .select("id", sum_repeated_genes(F.col("cells")).alias("cells"))
+        .select("id", "cells.gene_id", F.col("cells.counts").alias("counts_arr"))
+    )
+
+
+def _with_scores(arrays: DataFrame) -> DataFrame:
+    scores = standardized(F.col("counts_arr")).alias("norm_counts_arr")
+    return arrays.select("id", scores, "gene_id", "counts_arr")

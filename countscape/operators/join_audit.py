@@ -13,7 +13,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countscape.operators.clinical import case_links, counted_ids, study_records
+from countscape.operators.clinical import case_links, study_records
+from countscape.operators.expression import counted_ids
 from countscape.operators.joins import join_lookup
 from countscape.session import checkpoint
 

@@ -15,17 +15,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countscape.functions.vectors import slabs, to_lists
-from countscape.operators.expression import usable_counts
+from countscape.operators.expression import condense_crowded_ids, usable_counts
 from countscape.operators.ordering import with_position
 from countscape.operators.points import Points
-from countscape.session import local_frame
+from countscape.session import local_frame, run_concurrently
 
 MAX_GENES = 1_000_000
 
 
 @dataclass(frozen=True)
 class CountMatrix:
-    """Summed counts over the columns `genes`, as sparse rows of (id, positions, counts)."""
+    """Counts over the columns `genes`, as sparse rows of (id, positions, counts); repeats add up."""
 
     sparse_rows: DataFrame
     genes: list[str]
@@ -37,22 +37,28 @@ class CountMatrix:
         The columns are all genes in code-point order. To fit a stored model, pass its `genes`;
         counts of other genes are then left out.
         """
-        usable = usable_counts(counts)
-        genes = _all_genes(usable) if genes is None else list(genes)
+        rows, columns = run_concurrently(
+            counts.sparkSession,
+            [
+                lambda: usable_counts(condense_crowded_ids(counts)),
+                lambda: _all_genes(usable_counts(counts)) if genes is None else list(genes),
+            ],
+        )
+        # Neither column holds a null, so the two lists grow in step.
         sparse_rows = (
-            usable.join(gene_table(counts.sparkSession, genes), "gene_id")
-            .groupBy("id", "position")
-            .agg(F.sum("counts").alias("counts"))
+            rows.join(gene_table(counts.sparkSession, columns), "gene_id")
             .groupBy("id")
-            .agg(F.collect_list(F.struct("position", "counts")).alias("cells"))
-            .select("id", F.col("cells.position").alias("positions"), "cells.counts")
+            .agg(F.collect_list("position"), F.collect_list("counts"))
+            .toDF("id", "positions", "counts")
         )
-        return cls(sparse_rows, genes)
+        return cls(sparse_rows, columns)
 
     def gene_table(self) -> DataFrame:
         return gene_table(self.sparse_rows.sparkSession, self.genes)
 
-    def name_genes(self, rows: DataFrame, position: str = "position", name: str = "gene_id"):
+    def name_genes(
+        self, rows: DataFrame, position: str = "position", name: str = "gene_id"
+    ) -> DataFrame:
         """Replace a column of matrix positions by the names of those genes."""
         return rows.join(self.gene_table().toDF(position, name), position).drop(position)
 
@@ -68,7 +74,8 @@ class CountMatrix:
                 rows = batch["positions"].value_parent_indices().to_numpy()
                 columns = batch["positions"].flatten().to_numpy()
                 counts = np.zeros((len(batch), width), np.int64)
-                counts[rows, columns] = batch["counts"].flatten().to_numpy()
+                values = batch["counts"].flatten().to_numpy()
+                np.add.at(counts.ravel(), rows * width + columns, values)
                 yield pa.record_batch(
                     {
                         "id": batch["id"],

@@ -7,9 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countscape.functions.statistics import median_of_sorted
+from countscape.functions.arrays import median_of_sorted
 from countscape.functions.vectors import to_lists, to_matrix
-from countscape.operators.expression import gene_sums, usable_counts
+from countscape.operators.expression import gene_arrays, unpack_samples, usable_counts
 from countscape.operators.joins import join_lookup
 from countscape.operators.matrix import CountMatrix
 from countscape.operators.points import Points
@@ -21,7 +21,8 @@ def size_factors(counts: DataFrame) -> DataFrame:
 
     A baseline is the gene's geometric mean (Anders and Huber, 2010), over positive counts only.
     """
-    detected = checkpoint(gene_sums(usable_counts(counts)).where(F.col("counts") > 0))
+    samples = checkpoint(gene_arrays(usable_counts(counts)))
+    detected = unpack_samples(samples).where(F.col("counts") > 0)
     baselines = detected.groupBy("gene_id").agg(F.exp(F.avg(F.ln("counts"))).alias("baseline"))
     ratios = F.sort_array(F.collect_list(F.col("counts") / F.col("baseline")))
     return (

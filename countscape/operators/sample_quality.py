@@ -7,8 +7,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countscape.functions.statistics import array_total, median_of_sorted, pearson
-from countscape.operators.expression import usable_counts
+from countscape.functions.arrays import array_total, median_of_sorted
+from countscape.functions.statistics import pearson
+from countscape.operators.expression import condense_crowded_ids, gene_arrays, usable_counts
 from countscape.operators.joins import join_lookup
 from countscape.operators.matrix import CountMatrix, gene_values
 from countscape.operators.neighbors import pairs_within
@@ -20,29 +21,28 @@ from countscape.session import checkpoint
 
 def depth_report(counts: DataFrame, n_top: int = 20) -> DataFrame:
     """Per id: its rows, genes and reads, the share of its top genes and its relative depth."""
-    usable_gene = F.when(F.col("counts").isNotNull(), F.col("gene_id"))
-    genes = counts.groupBy("id", usable_gene.alias("gene")).agg(
-        F.count("*").alias("n_rows"), F.sum("counts").alias("sum")
+    is_unusable = F.isnull("gene_id") | F.isnull("counts")
+    rows = counts.groupBy("id").agg(
+        F.count("*").alias("n_rows"), F.count_if(is_unusable).alias("n_unusable")
     )
-    value = F.when(F.col("gene").isNotNull(), F.col("sum"))
     falling = F.col("falling")
-    samples = checkpoint(
-        genes.groupBy("id")
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.sum(F.when(F.isnull("gene"), F.col("n_rows")).otherwise(0)).alias("n_unusable"),
-            F.count(value).cast("int").alias("n_genes"),
-            F.count_if(value > 0).cast("int").alias("n_detected"),
-            F.coalesce(F.sum(value), F.lit(0)).alias("total_counts"),
-            F.sort_array(F.collect_list(value), asc=False).alias("falling"),
-        )
-        .withColumns(
-            {
-                "median_count": median_of_sorted(falling),
-                "top_share": F.try_divide(array_total(F.slice(falling, 1, n_top)), "total_counts"),
-            }
+    depths = (
+        gene_arrays(usable_counts(counts))
+        .select("id", F.sort_array("counts_arr", asc=False).alias("falling"))
+        .select(
+            "id",
+            F.size(falling).alias("n_genes"),
+            F.size(F.filter(falling, lambda count: count > 0)).alias("n_detected"),
+            array_total(falling).alias("total_counts"),
+            median_of_sorted(falling).alias("median_count"),
+            array_total(F.slice(falling, 1, n_top)).alias("top_counts"),
         )
-        .drop("falling")
+    )
+    samples = checkpoint(
+        rows.join(depths, "id", "left")
+        .fillna(0, ["n_genes", "n_detected", "total_counts"])
+        .withColumn("top_share", F.try_divide("top_counts", "total_counts"))
+        .drop("top_counts")
     )
     usual_depth = exact_quantiles(samples, "total_counts", {"median": 0.5}).scalar()
     return samples.withColumn("depth_ratio", F.try_divide("total_counts", usual_depth))
@@ -92,11 +92,9 @@ def gene_sets(counts: DataFrame) -> DataFrame:
     Packed arrays can be stacked into a matrix as they are only if there is a single set.
     """
     sets = checkpoint(
-        counts.where(F.col("gene_id").isNotNull())
-        .select("id", "gene_id")
-        .distinct()
+        condense_crowded_ids(counts)
         .groupBy("id")
-        .agg(F.sort_array(F.collect_list("gene_id")).alias("genes"))
+        .agg(F.sort_array(F.array_distinct(F.collect_list("gene_id"))).alias("genes"))
         .groupBy("genes")
         .agg(F.min("id").alias("first_id"), F.count("*").alias("n_ids"))
     )

@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countscape.operators import clinical, expression, metadata
+from countscape.operators import expression, metadata
 from countscape.operators.joins import join_lookup
 from countscape.plans import bronze
 from countscape.plans.lake import Lake
@@ -38,7 +38,7 @@ def refresh_expression(lake: Lake, counts: DataFrame, since: datetime) -> DataFr
     """
     table = lake.table("silver", "expression")
     old = table.read()
-    affected = checkpoint(clinical.counted_ids(counts.where(expression.landed_since(since))))
+    affected = checkpoint(expression.counted_ids(counts.where(expression.landed_since(since))))
     their_counts = join_lookup(counts, affected, "id", "left_semi")
     table.upsert(expression.pack_samples(their_counts), "id", f"adding counts landed since {since}")
     return _with_actions(table.read(), old, affected, "updated")

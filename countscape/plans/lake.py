@@ -2,7 +2,7 @@
 
     BASE/manifest/                    the files to download
     BASE/landing/expression/ID/       the downloaded files of each sample
-    BASE/carts/                       sample sheets, clinical exports and metadata
+    BASE/carts/CART/                  sample sheets, clinical exports and metadata
     BASE/LAYER/NAME/                  a versioned table
 """
 

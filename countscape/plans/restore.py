@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from countscape.plans.lake import Lake
 from countscape.sources.manifest import write_manifest
 from countscape.sources.snapshot import Snapshot, restore_files
@@ -28,7 +30,8 @@ def restore_lake(snapshot: Snapshot, *parts: str, lake: Lake | None = None) -> L
         elif part == "landing":
             restore_files(snapshot.landed_files, lake.landing)
         elif part == "carts":
-            restore_files(snapshot.cart_files, lake.carts)
+            path = F.regexp_replace("path", "^carts/", "")
+            restore_files(snapshot.cart_files.withColumn("path", path), lake.carts)
         else:
             source = BRONZE_SOURCES[part]
             schema = getattr(snapshot, source).schema

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from countscape.operators import clinical, clinical_reports, metadata
+from countscape.operators import clinical, clinical_reports, expression, metadata
 from countscape.operators.join_audit import attrition, audit_gold_joins
 from countscape.operators.sampling import stratified_sample
 from countscape.plans.restore import restore_lake
@@ -52,7 +52,7 @@ def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold rows and samples behind each value of each label."""
     data = Snapshot(spark, data_dir)
     meta = clinical.clinical_meta(data.clinical, data.file_metadata, data.sample_sheet)
-    gold = clinical.gold_rows(clinical.counted_ids(data.gene_counts), meta)
+    gold = clinical.gold_rows(expression.counted_ids(data.gene_counts), meta)
     return clinical_reports.label_counts(gold)
 
 

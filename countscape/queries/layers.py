@@ -98,10 +98,10 @@ def refresh_silver_expression(
 def version_changes(spark: SparkSession, data_dir: str, since: datetime = NEW_SINCE) -> DataFrame:
     """Which summed counts were added or changed from `since` on, by comparing two versions."""
     counts = Snapshot(spark, data_dir).gene_counts
-    table = Lake.scratch(spark).table("silver", "gene-sums")
+    table = Lake.scratch(spark).table("silver", "counts")
     earlier = counts.where(~expression.landed_since(since))
-    old = table.overwrite(expression.gene_sums(earlier), f"counts landed before {since}")
-    new = table.overwrite(expression.gene_sums(counts), "all counts")
+    old = table.overwrite(expression.gene_arrays(earlier), f"counts landed before {since}")
+    new = table.overwrite(expression.gene_arrays(counts), "all counts")
     return expression.changed_counts(table.read(old.version), table.read(new.version))
 
 

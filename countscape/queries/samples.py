@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countscape.functions.statistics import array_total
+from countscape.functions.arrays import array_total
 from countscape.operators import clinical, expression, normalization
 from countscape.operators import sample_quality as quality
 from countscape.operators.matrix import CountMatrix, feature_rows

@@ -28,6 +28,7 @@ def build_session(
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.execution.arrow.pyspark.enabled": "true",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
         }
     )

@@ -6,12 +6,13 @@ from collections import Counter
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from countscape import schemas
 from countscape.sources.files import list_files
+from countscape.sources.storage import Storage
 
 SAMPLE_SHEET_FILES = "sample_sheet.tsv"
 CLINICAL_FILES = "clinical.tsv"
@@ -19,6 +20,7 @@ METADATA_FILES = "metadata.json"
 
 MAX_HEADER_LAYOUTS = 64
 
+_TAB_SEPARATED = {"header": True, "sep": "\t", "quote": "", "lineSep": "\n"}
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -52,9 +54,7 @@ def read_tab_separated(
     for (header,) in layouts:
         names = unique_names(header.split("\t"))
         fields = _text_schema([f"field_{position}" for position in range(len(names))])
-        rows = _files(spark, pattern).csv(
-            folder, schema=fields, header=True, sep="\t", quote="", lineSep="\n"
-        )
+        rows = _scan(spark, folder, pattern, format="csv", schema=fields, **_TAB_SEPARATED)
         if len(layouts) > 1:
             own_files = headers.where(F.col("header") == header)
             rows = rows.select("*", "_metadata.file_path").join(own_files, "file_path", "left_semi")
@@ -102,8 +102,7 @@ def _metadata_arrays(spark: SparkSession, folder: str) -> DataFrame:
     parsed = F.from_json(wrapped, "documents array<string>, complete boolean", _STRICT_JSON)
     location = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     return (
-        _files(spark, METADATA_FILES)
-        .text(folder, wholetext=True)
+        _scan(spark, folder, METADATA_FILES, format="text", wholetext=True)
         .select(location.alias("location"), F.inline(F.array(parsed)))
         .select("location", F.when(F.col("complete"), F.col("documents")).alias("documents"))
     )
@@ -111,8 +110,7 @@ def _metadata_arrays(spark: SparkSession, folder: str) -> DataFrame:
 
 def _first_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     return (
-        _files(spark, pattern)
-        .text(folder, lineSep="\n")
+        _scan(spark, folder, pattern, format="text", lineSep="\n")
         .where(F.col("_metadata.file_block_start") == 0)
         .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("order"))
         .groupBy("file_path")
@@ -120,8 +118,10 @@ def _first_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     )
 
 
-def _files(spark: SparkSession, pattern: str) -> DataFrameReader:
-    return spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
+def _scan(spark: SparkSession, folder: str, pattern: str, **options: object) -> DataFrame:
+    """The files of that name in all carts. The glob finds carts whose name Spark would hide."""
+    carts = folder if Storage(spark).is_empty(folder) else f"{folder}/*"
+    return spark.read.load(carts, recursiveFileLookup=True, pathGlobFilter=pattern, **options)
 
 
 def _without_return(text: Column) -> Column:

@@ -27,6 +27,10 @@ class Storage:
         system, path = self._locate(location)
         return system.exists(path)
 
+    def is_empty(self, folder: str) -> bool:
+        system, path = self._locate(folder)
+        return not system.listStatusIterator(path).hasNext()
+
     def make_folder(self, location: str) -> None:
         system, path = self._locate(location)
         system.mkdirs(path)
