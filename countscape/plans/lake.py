@@ -35,8 +35,12 @@ class Lake:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
-        """A new, empty lake in the cluster's shared scratch space."""
-        return cls(spark, scratch_folder(spark, "lake"))
+        """A new, empty lake in the cluster's shared scratch space.
+
+        It has a database of its own, so its tables never take the names of another lake's.
+        """
+        base = scratch_folder(spark, "lake")
+        return cls(spark, base, f"scratch_{base[-12:]}")
 
     def table(self, layer: str, name: str) -> Table:
         catalog_name = f"{self.database}.{name.replace('-', '_')}_{layer}"

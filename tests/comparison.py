@@ -26,12 +26,12 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     assert_rows(result, table_rows(expected))
 
 
-def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
-    """The same rows in any order, with floats equal up to rounding noise."""
+def assert_rows(result: DataFrame, expected: Iterable[Iterable], tolerance: float = 1e-9) -> None:
+    """The same rows in any order, with floats equal up to `tolerance` and rounding noise."""
     found = sorted(table_rows(result.toArrow()), key=_sort_key)
     wanted = sorted(map(tuple, expected), key=_sort_key)
     for found_row, wanted_row in zip(found, wanted):
-        assert _same(found_row, wanted_row), f"{found_row!r:.600} != {wanted_row!r:.600}"
+        assert _same(found_row, wanted_row, tolerance), f"{found_row!r:.600} {wanted_row!r:.600}"
     assert len(found) == len(wanted)
 
 
@@ -49,11 +49,12 @@ def _has_floats(value: object) -> bool:
     return isinstance(value, float) or isinstance(value, list) and any(map(_has_floats, value))
 
 
-def _same(found: object, wanted: object) -> bool:
+def _same(found: object, wanted: object, tolerance: float) -> bool:
     if found == wanted:
         return True
     if isinstance(found, float) and isinstance(wanted, float):
-        return math.isclose(found, wanted, rel_tol=1e-8, abs_tol=1e-9)
+        return math.isclose(found, wanted, rel_tol=1e-8, abs_tol=tolerance)
     if isinstance(found, (list, tuple)) and isinstance(wanted, (list, tuple)):
-        return len(found) == len(wanted) and all(map(_same, found, wanted))
+        pairs = zip(found, wanted)
+        return len(found) == len(wanted) and all(_same(*pair, tolerance) for pair in pairs)
     return False
