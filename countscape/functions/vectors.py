@@ -18,9 +18,12 @@ def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1)
 
 
-def to_lists(matrix: np.ndarray) -> pa.ListArray:
-    """The rows of a matrix as a column of lists."""
-    return ragged_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
+def to_lists(matrix: np.ndarray, where: np.ndarray | None = None) -> pa.ListArray:
+    """The rows of a matrix as a column of lists; null for the rows that `where` rules out."""
+    lists = ragged_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
+    if where is None or where.all():
+        return lists
+    return lists.take(pa.array(np.arange(len(matrix)), mask=~where))
 
 
 def ragged_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:

@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 
 from countscape.functions.arrays import array_total
 from countscape.functions.clinical_values import age_in_years, is_known, plain_sample_type
+from countscape.operators.joins import join_salted
 from countscape.schemas import LABEL_COLUMNS, STUDY_COLUMNS
 
 GOLD_LABELS = ("file_id", *LABEL_COLUMNS)
 
+# Every gold row repeats its sample's arrays, so even a few of them are a task's worth of writing.
+GOLD_ROWS_PER_TASK = 1000
+
 
 def case_links(metadata: DataFrame) -> DataFrame:
     """The distinct (file_id, case_id) pairs that the metadata documents name."""
@@ -40,8 +44,9 @@ def clinical_meta(clinical: DataFrame, metadata: DataFrame, sample_sheet: DataFr
 
 def gold_rows(samples: DataFrame, meta: DataFrame) -> DataFrame:
     """The gold table: each sample's columns beside the labels of each of its `clinical_meta` rows."""
-    labels = meta.select(*GOLD_LABELS)
-    return samples.join(labels, samples["id"] == labels["file_id"])
+    labels = meta.select(F.col("file_id").alias("id"), *GOLD_LABELS)
+    joined = join_salted(labels, samples, ["id"], rows_per_task=GOLD_ROWS_PER_TASK)
+    return joined.select(*samples.columns, *GOLD_LABELS)
 
 
 def summarize_gold(gold: DataFrame) -> DataFrame:

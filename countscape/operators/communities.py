@@ -13,7 +13,7 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countscape.operators.components import smallest_reachable
@@ -30,17 +30,17 @@ def find_communities(
 ) -> DataFrame:
     """Each indexed id with its `community`: the smallest id of its group, which is connected."""
     n_points = index.points.count
-    nodes, _ = store(index.points.frame.select("id", index.slot().alias("slot")))
-    arcs, total_strength = checkpoint_measured(
-        both_directions(edges).join(nodes, "id"), F.sum("strength")
-    )
+    nodes, _ = store(_first_nodes(index))
+    arcs = both_directions(edges).withColumns({"slot": F.lit(None), "other_slot": F.lit(None)})
+    arcs, total_strength = checkpoint_measured(_contract(arcs, nodes), F.sum("strength"))
     levels: list[DataFrame] = []
     span, shifted = even_block_rows(n_points), False
     while total_strength:
         # Half a block's shift lets nodes meet that a block boundary has kept apart.
-        block = F.floor((F.col("slot") + shifted * span // 2) / span).cast("int")
-        n_blocks = math.ceil(n_points / span) + shifted
-        moves, n_moves = store(_move_nodes(arcs, block, n_blocks, total_strength, seed))
+        shift = shifted * span // 2
+        n_blocks = math.ceil((n_points + shift) / span)
+        blocks = _in_blocks(arcs, span, shift).repartitionById(n_blocks, "block")
+        moves, n_moves = store(_move_nodes(blocks, total_strength, seed))
         if n_moves:
             levels.append(moves.select("id", "community"))
         elif shifted or n_blocks == 1:
@@ -50,19 +50,37 @@ def find_communities(
         shifted = not n_moves and span < n_points
 
     # From the top level down, so that no join key has more rows than one block had nodes.
-    merged = nodes.select("id", F.col("id").alias("community")).limit(0)
+    merged = levels.pop() if levels else nodes.drop("slot").limit(0)
     for moves in reversed(levels):
-        above = merged.toDF("community", "final")
-        final = F.coalesce("final", "community").alias("community")
-        merged = moves.join(above, "community", "left").select("id", final).union(merged)
-        merged, _ = store(merged)
-    community = F.coalesce("community", "id").alias("community")
-    return nodes.join(merged, "id", "left").select("id", community)
+        merged, _ = store(_follow(moves, merged).union(merged))
+    return _follow(nodes, merged)
+
+
+def _first_nodes(index: SpaceIndex) -> DataFrame:
+    """Each id's `community` to begin with, and the `slot` of that community.
+
+    Many copies of a sample all hang on the same few of them, whom most blocks would never see. So
+    they start out as one community.
+    """
+    points = index.points.frame.select("id", "features")
+    if index.may_hold_many_copies(n_harmless=100):
+        points = points.join(index.points.originals(), "id")
+    else:
+        points = points.withColumn("original", F.col("id"))
+    slotted = points.withColumnsRenamed({"id": "member", "original": "id"})
+    return slotted.select("member", "id", index.slot()).toDF("id", "community", "slot")
+
+
+def _in_blocks(arcs: DataFrame, span: int, shift: int) -> DataFrame:
+    """The arcs by `block`, with those that leave it summed to one row a node, for its degree."""
+    block, other_block = (F.floor((F.col(end) + shift) / span) for end in ("slot", "other_slot"))
+    inside = F.when(block == other_block, F.col("other_id")).alias("other_id")
+    return arcs.groupBy(block.cast("int").alias("block"), "id", "slot", inside).agg(
+        F.sum("strength").alias("strength")
+    )
 
 
-def _move_nodes(
-    arcs: DataFrame, block: Column, n_blocks: int, total_strength: float, seed: int
-) -> DataFrame:
+def _move_nodes(blocks: DataFrame, total_strength: float, seed: int) -> DataFrame:
     """The nodes that join a smaller id's community, with that id and its slot."""
 
     def move(rows: pa.Table) -> pa.Table:
@@ -86,8 +104,7 @@ def _move_nodes(
             {"id": ids.take(moved), "community": ids.take(targets), "slot": slots[targets]}
         )
 
-    blocks = arcs.withColumn("block", block).repartitionById(n_blocks, "block").groupBy("block")
-    return blocks.applyInArrow(move, "id string, community string, slot bigint")
+    return blocks.groupBy("block").applyInArrow(move, "id string, community string, slot bigint")
 
 
 def _best_groups(
@@ -114,13 +131,17 @@ def _best_groups(
 
 
 def _contract(arcs: DataFrame, moves: DataFrame) -> DataFrame:
+    """The arcs between communities, once the nodes in `moves` have joined theirs."""
+    ends = ["id", "slot", "other_id", "other_slot"]
     return (
         arcs.join(moves.toDF("id", "new_id", "new_slot"), "id", "left")
-        .join(moves.drop("slot").toDF("other_id", "new_other_id"), "other_id", "left")
-        .groupBy(
-            F.coalesce("new_id", "id").alias("id"),
-            F.coalesce("new_slot", "slot").alias("slot"),
-            F.coalesce("new_other_id", "other_id").alias("other_id"),
-        )
+        .join(moves.toDF("other_id", "new_other_id", "new_other_slot"), "other_id", "left")
+        .groupBy(*(F.coalesce(f"new_{name}", name).alias(name) for name in ends))
         .agg(F.sum("strength").alias("strength"))
     )
+
+
+def _follow(members: DataFrame, later_moves: DataFrame) -> DataFrame:
+    """Each member's community after that community has made its own move, if any."""
+    moved = members.join(later_moves.toDF("community", "final"), "community", "left")
+    return moved.select("id", F.coalesce("final", "community").alias("community"))

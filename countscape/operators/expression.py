@@ -21,6 +21,7 @@ from countscape.session import checkpoint
 
 MAX_ROWS_PER_ID = 200_000
 MAX_CROWDED_IDS = 1000
+ROWS_TO_NOTICE_CROWDING = 2000
 
 
 def landed_since(time: datetime) -> Column:
@@ -36,13 +37,15 @@ def usable_counts(counts: DataFrame) -> DataFrame:
 def condense_crowded_ids(
     counts: DataFrame, max_rows: int = MAX_ROWS_PER_ID, max_ids: int = MAX_CROWDED_IDS
 ) -> DataFrame:
-    """The rows that have a gene, where no id has over `max_rows` of them or else one per gene.
+    """The rows that have a gene, at most about `max_rows` for an id or else one for each gene.
 
-    A scan of the ids finds the crowded ones, whose rows are summed per gene. If there are more than
-    `max_ids` of those, all rows are.
+    The rows of the crowded ids are summed per gene; if there are over `max_ids` of those, all rows
+    are. An estimate of each id's rows tells which are crowded, and no result depends on it.
     """
     rows = counts.where(F.col("gene_id").isNotNull()).select("id", "gene_id", "counts")
-    crowded = counts.groupBy("id").count().where(F.col("count") > max_rows)
+    share = min(1.0, ROWS_TO_NOTICE_CROWDING / max_rows)
+    tallies = counts.select("id").sample(share, seed=0).groupBy("id").count()
+    crowded = tallies.where(F.col("count") > share * max_rows)
     ids = [row.id for row in crowded.orderBy("id").take(max_ids + 1)]
     is_crowded = F.col("id").isin(ids) if len(ids) <= max_ids else F.lit(True)
     sums = rows.where(is_crowded).groupBy("id", "gene_id").agg(F.sum("counts").alias("counts"))
@@ -72,12 +75,11 @@ def unpack_samples(samples: DataFrame) -> DataFrame:
 
 
 def add_counts(samples: DataFrame, counts: DataFrame) -> DataFrame:
-    """The packed rows of just those ids that `counts` touches, with these counts added.
+    """Packed samples with further count rows added, which may be of other ids as well.
 
     Sums add up, so the stored arrays stand in for all of a sample's earlier rows.
     """
-    touched = join_lookup(samples, counted_ids(counts), "id", "left_semi")
-    return _with_scores(_gather(unpack_samples(touched).unionByName(condense_crowded_ids(counts))))
+    return _with_scores(_gather(unpack_samples(samples).unionByName(condense_crowded_ids(counts))))
 
 
 def counted_ids(counts: DataFrame) -> DataFrame:

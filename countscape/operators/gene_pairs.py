@@ -79,6 +79,7 @@ def _centered_products(
     width = points.width
     tiles = list(combinations_with_replacement(range(0, width, stripe), 2))
     n_shares = math.ceil(task_slots(points.spark) / max(1, len(tiles)))
+    n_tasks = max(1, len(tiles)) * n_shares
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         share = TaskContext.get().partitionId() % n_shares
@@ -113,13 +114,13 @@ def _centered_products(
     bands = (
         points.frame.select("features")
         .mapInArrow(cut, "task int, n_rows bigint, cells binary")
-        .repartitionById(max(1, len(tiles)) * n_shares, "task")
+        .repartitionById(n_tasks, "task")
         .groupBy("task")
         .applyInArrow(multiply, "top int, left int, values array<double>")
     )
     tile_width = F.least(F.lit(stripe), width - F.col("left"))
     return (
-        sum_arrays(bands)
+        sum_arrays(bands, n_tasks)
         .select("top", "left", F.posexplode("values").alias("cell", "product"))
         .select(
             (F.col("top") + F.floor(F.col("cell") / tile_width)).cast("int").alias("a"),

@@ -24,7 +24,7 @@ def most_variable(matrix: CountMatrix, n_genes: int = 200) -> DataFrame:
     """The genes whose standardized counts vary most across the profiles, ranked from 1."""
     detected = F.get("counts_arr", F.col("position")) > 0
     genes = (
-        gene_values(matrix.profiles(), "counts_arr")
+        gene_values(matrix.profiles(with_counts=True), "counts_arr")
         .groupBy("position")
         .agg(
             F.avg("value").alias("mean_norm"),
@@ -53,7 +53,7 @@ def group_profiles(matrix: CountMatrix, memberships: DataFrame) -> DataFrame:
     """
     groups = [name for name in memberships.columns if name != "id"]
     genes = (
-        gene_values(matrix.profiles().join(memberships, "id"), *groups)
+        gene_values(matrix.join(memberships).profiles(), *groups)
         .groupBy(*groups, "position")
         .agg(
             F.count("*").alias("n_ids"),
@@ -76,7 +76,7 @@ def project_markers(matrix: CountMatrix, projects: DataFrame, n_genes: int = 20)
     n, mean, squares = F.col("n"), F.col("mean"), F.col("squares")
     gene = Window.partitionBy("position")
     moments = (
-        gene_values(matrix.profiles().join(projects, "id"), "project_id")
+        gene_values(matrix.join(projects).profiles(), "project_id")
         .groupBy("project_id", "position")
         .agg(
             F.count("*").alias("n"),
@@ -125,7 +125,7 @@ def tumor_against_normal(matrix: CountMatrix, sample_sheet: DataFrame) -> DataFr
     value = F.col("value")
     difference = F.avg(F.when(is_tumor, value)) - F.avg(F.when(~is_tumor, value))
     genes = (
-        gene_values(matrix.profiles().join(paired, "id"), *case, "is_tumor")
+        gene_values(matrix.join(paired).profiles(), *case, "is_tumor")
         .groupBy(*case, "position")
         .agg(difference.alias("difference"))
         .where(F.col("difference").isNotNull())
@@ -149,7 +149,7 @@ def tumor_against_normal(matrix: CountMatrix, sample_sheet: DataFrame) -> DataFr
 def age_trends(matrix: CountMatrix, ages: DataFrame) -> DataFrame:
     """For every gene, the slope and correlation of its standardized count against (id, age)."""
     trends = (
-        gene_values(matrix.profiles().join(ages, "id"), "age")
+        gene_values(matrix.join(ages).profiles(), "age")
         .groupBy("position")
         .agg(
             F.count("*").alias("n_ids"),

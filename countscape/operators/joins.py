@@ -1,4 +1,4 @@
-"""A join that stays even when one key holds a large share of the rows."""
+"""Joins that stay even when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from countscape.session import checkpoint_measured
 
 BROADCAST_BYTES = 64 * 1024 * 1024
-N_SALTS = 64
+ROWS_PER_TASK = 1_000_000
+MAX_HOT_KEYS = 1000
+MAX_SALTS = 10_000
 
 
 def join_lookup(
@@ -24,12 +26,43 @@ def join_lookup(
 
     Spark cannot tell the size of an aggregate before it has shuffled both sides, and it does not
     split a skewed join that follows one. So the lookup is computed and measured first. If it is
-    small, it is broadcast and `rows` never moves. Otherwise every key is spread over 64 tasks.
+    small, it is broadcast and `rows` never moves. Otherwise this is `join_salted`.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     lookup, n_bytes = checkpoint_measured(lookup, F.sum(F.octet_length(F.to_json(F.struct("*")))))
     if (n_bytes or 0) <= broadcast_bytes:
         return rows.join(F.broadcast(lookup), keys, how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), N_SALTS))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(N_SALTS - 1))))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return join_salted(rows, lookup, keys, how)
+
+
+def join_salted(
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
+    """An inner or left join in which each hot key of `rows` is spread over several tasks.
+
+    A scan of the keys finds those with over `rows_per_task` rows, and only their rows of `other`
+    are copied. The thousand hottest suffice, as no further key can hold a thousandth of the rows.
+    """
+    # As fields of a struct, nulls equal each other, so a crowd of null keys is spread too.
+    key, n_salts = F.struct(*keys).alias("_key"), F.col("_n_salts")
+    needed = F.least(F.ceil(F.count("*") / rows_per_task), F.lit(MAX_SALTS))
+    crowded = rows.groupBy(key).agg(needed.alias("_n_salts")).where(n_salts > 1)
+    hot, n_hot = checkpoint_measured(
+        crowded.orderBy(n_salts.desc(), "_key").limit(MAX_HOT_KEYS), F.count("*")
+    )
+    if n_hot == 0:
+        return rows.join(other, list(keys), how)
+
+    def with_n_salts(side: DataFrame) -> DataFrame:
+        found = side.select("*", key).join(F.broadcast(hot), "_key", "left")
+        return found.fillna({"_n_salts": 1}).drop("_key")
+
+    # Unlike a random salt, this one sends a row the same way when its task is run again.
+    salt = F.pmod(F.xxhash64(*rows.columns) % n_salts + F.spark_partition_id(), n_salts)
+    salted = with_n_salts(rows).withColumn("_salt", salt)
+    copies = with_n_salts(other).withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt", "_n_salts")

@@ -6,13 +6,14 @@ is as long as a single row and does not grow with the cohort.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from countscape.functions.vectors import slabs, to_lists
 from countscape.operators.expression import condense_crowded_ids, usable_counts
@@ -62,40 +63,52 @@ class CountMatrix:
         """Replace a column of matrix positions by the names of those genes."""
         return rows.join(self.gene_table().toDF(position, name), position).drop(position)
 
-    def dense_rows(self) -> DataFrame:
-        """id, counts_arr with 0 for absent genes, and its standardized form norm_counts_arr.
+    def join(self, samples: DataFrame, how: str = "inner") -> CountMatrix:
+        """Join other rows by `id`; their columns then come along with the dense rows.
 
-        The standardized array is null for a sample whose counts are all equal.
+        The sparse rows are partitioned by id already, so only `samples` is shuffled.
         """
+        return CountMatrix(self.sparse_rows.join(samples, "id", how), self.genes)
+
+    def map_counts(self, compute: Callable[[np.ndarray], list[pa.Array]], schema: str) -> DataFrame:
+        """Each sample's id, joined columns and the columns `compute` makes of its dense counts."""
         width = len(self.genes)
+        kept = self.sparse_rows.drop("positions", "counts").schema
+        result = StructType([*kept, *StructType.fromDDL(schema)])
 
         def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slabs(batches, width):
                 rows = batch["positions"].value_parent_indices().to_numpy()
-                columns = batch["positions"].flatten().to_numpy()
+                cells = rows * width + batch["positions"].flatten().to_numpy()
                 counts = np.zeros((len(batch), width), np.int64)
-                values = batch["counts"].flatten().to_numpy()
-                np.add.at(counts.ravel(), rows * width + columns, values)
-                yield pa.record_batch(
-                    {
-                        "id": batch["id"],
-                        "counts_arr": to_lists(counts),
-                        "norm_counts_arr": _standardized(counts),
-                    }
-                )
-
-        return self.sparse_rows.mapInArrow(
-            fill, "id string, counts_arr array<bigint>, norm_counts_arr array<double>"
+                np.add.at(counts.ravel(), cells, batch["counts"].flatten().to_numpy())
+                columns = [*batch.select(kept.names).columns, *compute(counts)]
+                yield pa.record_batch(columns, result.names)
+
+        return self.sparse_rows.mapInArrow(fill, result)
+
+    def dense_counts(self) -> DataFrame:
+        """id and counts_arr, with 0 for absent genes."""
+        return self.map_counts(lambda counts: [to_lists(counts)], "counts_arr array<bigint>")
+
+    def dense_rows(self) -> DataFrame:
+        """id, counts_arr and its standardized form norm_counts_arr, null if all counts are equal."""
+        return self.map_counts(
+            lambda counts: [to_lists(counts), _standardized(counts)],
+            "counts_arr array<bigint>, norm_counts_arr array<double>",
         )
 
-    def profiles(self) -> DataFrame:
-        """The samples whose counts vary: id, counts_arr and the standardized `features`."""
-        rows = self.dense_rows().withColumnRenamed("norm_counts_arr", "features")
+    def profiles(self, with_counts: bool = False) -> DataFrame:
+        """The samples whose counts vary: id and the standardized `features`, perhaps counts_arr."""
+        if with_counts:
+            rows = self.dense_rows().withColumnRenamed("norm_counts_arr", "features")
+        else:
+            rows = self.map_counts(lambda counts: [_standardized(counts)], "features array<double>")
         return rows.where(F.col("features").isNotNull())
 
     def points(self) -> Points:
         """The profiles, computed once for the methods that pass over them repeatedly."""
-        return Points.of(self.profiles().select("id", "features"))
+        return Points.of(self.profiles())
 
 
 def gene_table(spark: SparkSession, genes: Sequence[str]) -> DataFrame:
@@ -127,7 +140,6 @@ def _all_genes(usable: DataFrame) -> list[str]:
 
 def _standardized(counts: np.ndarray) -> pa.Array:
     centered = counts - counts.mean(axis=1, keepdims=True)
-    deviation = np.sqrt((centered**2).sum(axis=1) / max(1, counts.shape[1] - 1))
-    constant = counts.min(axis=1) == counts.max(axis=1)
-    scores = to_lists(centered / np.where(constant, 1.0, deviation)[:, None])
-    return scores.take(pa.array(np.arange(len(counts)), mask=constant))
+    deviation = np.sqrt(np.square(centered).sum(axis=1) / max(1, counts.shape[1] - 1))
+    varies = counts.min(axis=1) < counts.max(axis=1)
+    return to_lists(centered / np.where(varies, deviation, 1.0)[:, None], where=varies)

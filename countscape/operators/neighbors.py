@@ -7,8 +7,8 @@ row order nor on floating-point noise.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +17,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from countscape.functions.vectors import slabs, squared_distances, to_matrix
-from countscape.operators.points import Points
-from countscape.operators.space_index import Cells, ChooseCells, SpaceIndex
+from countscape.operators.cells import TOLERANCE, Cells
+from countscape.operators.points import Points, vector_digest
+from countscape.operators.space_index import Route, SpaceIndex
 
 N_NEIGHBORS = 15
 N_TRIAL_QUERIES = 256
 
+# Inside a block, this many adjacent points are compared with a query, or skipped, together.
+RUN_ROWS = 128
+
+_PAIRS = "id string, neighbor_id string, distance double"
+
 
 def nearest_neighbors(
     index: SpaceIndex, k: int = N_NEIGHBORS, queries: Points | None = None, decimals: int = 4
@@ -33,131 +39,137 @@ def nearest_neighbors(
     how far away a query's k-th neighbor can be at most; cells wholly beyond that are skipped.
     """
 
-    def within_reach(cells: Cells, rows: np.ndarray) -> np.ndarray:
-        if len(cells.sample) <= k:
-            return np.ones((len(rows), len(cells.pivots)), bool)
-        # Position k, not k - 1, because the query itself may be in the sample.
-        reach = np.sqrt(np.partition(squared_distances(rows, cells.sample), k, axis=1)[:, [k]])
-        return cells.lower_bounds(rows) <= reach + 10.0**-decimals
+    def within_reach(cells: Cells, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        reach = _reach(squared_distances(vectors, cells.sample), k, decimals)
+        return cells.lower_bounds(vectors) <= reach[:, None], reach
 
     searched = _without_surplus_copies(index, k)
     return _nearest(searched, queries or index.points, within_reach, k, decimals)
 
 
 def approximate_neighbors(
-    index: SpaceIndex, k: int = N_NEIGHBORS, recall: float = 0.96, decimals: int = 4
+    index: SpaceIndex,
+    k: int = N_NEIGHBORS,
+    queries: Points | None = None,
+    decimals: int = 4,
+    recall: float = 0.95,
 ) -> DataFrame:
-    """Like `nearest_neighbors`, but each point looks only in the cells of its nearest pivots.
+    """Like `nearest_neighbors`, but each query looks only in the cells of its nearest pivots.
 
-    How many cells reach the wanted `recall` is measured first, on a few hundred trial points.
+    How many cells reach the wanted `recall` is measured first, on a few hundred trial queries.
+    Distances are true ones, and a query goes on to further cells until they hold k other points.
     """
-    searched = _without_surplus_copies(index, k)
-    n_probes = _probes_for_recall(searched, k, recall)
+    queries, searched = queries or index.points, _without_surplus_copies(index, k)
+    n_probes = _probes_for_recall(searched, queries.sample(N_TRIAL_QUERIES, seed=-1), k, recall)
 
-    def nearest_cells(cells: Cells, rows: np.ndarray) -> np.ndarray:
-        order = np.argsort(squared_distances(rows, cells.pivots), axis=1)
+    def nearest_cells(cells: Cells, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        squares = np.where(cells.sizes > 0, cells.pivot_squares(vectors), np.inf)
+        n_candidates = min(max(n_probes, k + 1), len(cells.pivots))
+        order = np.argpartition(squares, range(n_candidates), axis=1)[:, :n_candidates]
         sizes = cells.sizes[order]
-        too_few_so_far = np.cumsum(sizes, axis=1) - sizes <= k
-        chosen = np.empty(order.shape, bool)
-        np.put_along_axis(chosen, order, too_few_so_far | (np.arange(len(order.T)) < n_probes), 1)
-        return chosen
+        needed = (np.arange(n_candidates) < n_probes) | (np.cumsum(sizes, axis=1) - sizes <= k)
+        chosen = np.zeros(squares.shape, bool)
+        np.put_along_axis(chosen, order, needed, axis=1)
+        return chosen, np.full(len(vectors), np.inf)
 
-    return _nearest(searched, index.points, nearest_cells, k, decimals)
+    return _nearest(searched, queries, nearest_cells, k, decimals)
 
 
 def pairs_within(index: SpaceIndex, radius: float) -> DataFrame:
     """Every pair of indexed points with id_a < id_b that lie at most `radius` apart."""
 
-    def within_radius(cells: Cells, rows: np.ndarray) -> np.ndarray:
-        return cells.lower_bounds(rows) <= radius
+    def within_radius(cells: Cells, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return cells.lower_bounds(vectors) <= radius, np.full(len(vectors), float(radius))
 
-    def close_pairs(ids: pa.Array, block_ids: pa.Array, squares: np.ndarray) -> pa.RecordBatch:
-        rows, columns = np.nonzero(squares <= radius**2)
-        pairs = pa.record_batch(
-            {
-                "id_a": ids.take(rows),
-                "id_b": block_ids.take(columns),
-                "distance": np.sqrt(squares[rows, columns]),
-            }
-        )
-        return pairs.filter(pc.less(pairs["id_a"], pairs["id_b"]))
+    all_offers = partial(_offers, k=index.points.count, decimals=12)
+    pairs = index.search(index.points, within_radius, all_offers, _PAIRS)
+    return pairs.toDF("id_a", "id_b", "distance").where(F.col("id_a") < F.col("id_b"))
 
-    schema = "id_a string, id_b string, distance double"
-    return index.search(index.points, within_radius, close_pairs, schema)
 
-
-def _nearest(
-    index: SpaceIndex, queries: Points, choose: ChooseCells, k: int, decimals: int
-) -> DataFrame:
+def _nearest(index: SpaceIndex, queries: Points, route: Route, k: int, decimals: int) -> DataFrame:
     """Each block offers its own k nearest points to a query, and the k best offers win."""
-
-    def offers(ids: pa.Array, block_ids: pa.Array, squares: np.ndarray) -> pa.RecordBatch:
-        own = pc.index_in(ids, block_ids).fill_null(-1).to_numpy()
-        last = min(k, len(block_ids) - 1)
-        reach = np.sqrt(np.partition(squares, last, axis=1)[:, [last]]) + 10.0**-decimals
-        rows, columns = np.nonzero(squares <= reach**2)
-        others = columns != own[rows]
-        rows, columns = rows[others], columns[others]
-        distances = np.sqrt(squares[rows, columns]).round(decimals)
-        places = np.arange(len(rows)) - np.searchsorted(rows, rows)
-        best = np.lexsort((columns, distances, rows))[places < k]
-        return pa.record_batch(
-            {
-                "id": ids.take(rows[best]),
-                "neighbor_id": block_ids.take(columns[best]),
-                "distance": distances[best],
-            }
-        )
-
     nearest_first = Window.partitionBy("id").orderBy("distance", "neighbor_id")
     return (
-        index.search(queries, choose, offers, "id string, neighbor_id string, distance double")
+        index.search(queries, route, partial(_offers, k=k, decimals=decimals), _PAIRS)
         .select("id", "neighbor_id", F.row_number().over(nearest_first).alias("rank"), "distance")
         .where(F.col("rank") <= k)
     )
 
 
+def _offers(
+    cells: Cells, block: pa.Table, visitors: Iterator[pa.RecordBatch], k: int, decimals: int
+) -> Iterator[pa.RecordBatch]:
+    """The block's up to k nearest points within each visitor's reach."""
+    ids, vectors = block["id"].combine_chunks(), to_matrix(block["features"])
+    id_ranks, sketches = pc.rank(ids).to_numpy(), cells.sketch(vectors)
+    starts = np.arange(0, len(ids), RUN_ROWS)
+    for slab in slabs(visitors, len(ids)):
+        queries, reach = to_matrix(slab["features"]), slab["reach"].to_numpy().copy()
+        sketch_squares = squared_distances(cells.sketch(queries), sketches)
+        gaps = np.sqrt(np.minimum.reduceat(sketch_squares, starts, axis=1)) - TOLERANCE
+        # A query's most promising run comes first, since it cuts the reach for all the others.
+        is_first = gaps.argmin(axis=1)[:, None] == np.arange(len(starts))
+        found = []
+        for turn in (is_first, ~is_first):
+            for run, start in enumerate(starts):
+                rows = np.flatnonzero(turn[:, run] & (gaps[:, run] <= reach))
+                squares = squared_distances(queries[rows], vectors[start : start + RUN_ROWS])
+                reach[rows] = np.minimum(reach[rows], _reach(squares, k, decimals))
+                near, columns = np.nonzero(squares <= reach[rows, None] ** 2)
+                found.append((rows[near], start + columns, np.sqrt(squares[near, columns])))
+
+        rows, columns, distances = map(np.concatenate, zip(*found))
+        own = pc.index_in(slab["id"], ids).fill_null(-1).to_numpy()
+        distances = distances.round(decimals)
+        order = np.lexsort((id_ranks[columns], distances, rows))
+        order = order[columns[order] != own[rows[order]]]
+        best = order[np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) < k]
+        offers = [slab["id"].take(rows[best]), ids.take(columns[best]), distances[best]]
+        yield pa.record_batch(offers, ["id", "neighbor_id", "distance"])
+
+
+def _reach(squares: np.ndarray, k: int, decimals: int) -> np.ndarray:
+    """For each row, a distance that covers k points besides the query itself, and their ties."""
+    if squares.shape[1] <= k:
+        return np.full(len(squares), np.inf)
+    return np.sqrt(np.partition(squares, k, axis=1)[:, k]) + 10.0**-decimals + TOLERANCE
+
+
 def _without_surplus_copies(index: SpaceIndex, k: int) -> SpaceIndex:
     """Keep a large group of identical points from being compared with itself pair by pair.
 
     Ties go to the smaller id, so only the k + 1 smallest ids of such a group can be anyone's
-    neighbor; the result stays exact. Copies share a cell, so without a crowded cell there is no
-    such group.
+    neighbor; the result stays exact.
     """
-    if index.cells.sizes.max(initial=0) <= max(index.block_rows, 8 * k):
+    if not index.may_hold_many_copies(n_harmless=8 * k):
         return index
-
-    @F.arrow_udf("binary")
-    def digest(features: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(row).digest() for row in to_matrix(features)])
-
     keepers = (
-        index.points.frame.select("id", digest("features").alias("digest"))
+        index.points.frame.select("id", vector_digest("features").alias("digest"))
         .withColumn("copy", F.row_number().over(Window.partitionBy("digest").orderBy("id")))
         .where(F.col("copy") <= k + 1)
     )
     kept = Points.of(index.points.frame.join(keepers, "id", "left_semi"))
     if kept.count == index.points.count:
         return index
-    return SpaceIndex.build(kept, block_rows=index.block_rows)
+    return SpaceIndex.build(kept, fine=index.cells.margins is None, block_rows=index.block_rows)
 
 
-def _probes_for_recall(index: SpaceIndex, k: int, recall: float) -> int:
-    """Find the trial points' true neighbors in one scan, and see how many cells hold them."""
-    if index.points.count == 0:
+def _probes_for_recall(index: SpaceIndex, trial: np.ndarray, k: int, recall: float) -> int:
+    """Find the trial queries' true neighbors in one scan, and see how many cells hold them."""
+    if index.points.count == 0 or len(trial) == 0:
         return 1
-    shared = index.shared_cells
+    probe_order = index.cells.pivot_squares(trial).argsort(axis=1).argsort(axis=1)
+    shared_cells = index.shared_cells
+    shared_trial = index.points.spark.sparkContext.broadcast((trial, probe_order))
 
     def trial_offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = Cells(**shared.value)
-        trial = cells.sample[:N_TRIAL_QUERIES]
-        probe_order = squared_distances(trial, cells.pivots).argsort(axis=1).argsort(axis=1)
-        for batch in slabs(batches, len(trial)):
-            rows = to_matrix(batch["features"])
-            squares = squared_distances(trial, rows)
-            nearest = np.argpartition(squares, min(k, len(rows) - 1), axis=1)[:, : k + 1]
+        cells, (trial, probe_order) = Cells(**shared_cells.value), shared_trial.value
+        for batch in slabs(batches, max(probe_order.shape)):
+            vectors = to_matrix(batch["features"])
+            squares = squared_distances(trial, vectors)
+            nearest = np.argpartition(squares, min(k, len(vectors) - 1), axis=1)[:, : k + 1]
             queries, columns = np.indices(nearest.shape)[0].ravel(), nearest.ravel()
-            probes = probe_order[queries, cells.homes(rows)[columns]] + 1
+            probes = probe_order[queries, cells.homes(vectors)[columns]] + 1
             yield pa.record_batch(
                 {"query": queries, "square": squares[queries, columns], "probes": probes}
             )

@@ -42,7 +42,7 @@ def quantile_normalized(matrix: CountMatrix) -> DataFrame:
 
     A gene gets the mean count of its rank; tied genes share the mean over the ranks they span.
     """
-    samples = Points.of(matrix.dense_rows().select("id", F.col("counts_arr").alias("features")))
+    samples = Points.of(matrix.dense_counts().withColumnRenamed("counts_arr", "features"))
     rank_totals = samples.total(lambda rows: np.sort(rows, axis=1).sum(axis=0, dtype=float))
     running = np.concatenate([[0.0], np.cumsum(rank_totals)])
     n_samples = samples.count
@@ -63,10 +63,9 @@ def quantile_normalized(matrix: CountMatrix) -> DataFrame:
 def log_levels(matrix: CountMatrix) -> DataFrame:
     """log2(1 + counts per million) as `features`, for each sample with a positive count."""
 
-    @F.arrow_udf("array<double>")
-    def levels(counts: pa.Array) -> pa.Array:
-        reads = np.maximum(to_matrix(counts), 0)
-        return to_lists(np.log2(1 + 1e6 * reads / reads.sum(axis=1, keepdims=True)))
+    def levels(counts: np.ndarray) -> list[pa.Array]:
+        reads = np.maximum(counts, 0)
+        totals = reads.sum(axis=1)
+        return [to_lists(np.log2(1 + 1e6 * reads / totals.clip(1)[:, None]), where=totals > 0)]
 
-    counted = matrix.dense_rows().where(F.array_max("counts_arr") > 0)
-    return counted.select("id", levels("counts_arr").alias("features"))
+    return matrix.map_counts(levels, "features array<double>").dropna(subset="features")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -11,15 +13,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countscape.functions.vectors import ragged_lists, to_lists, to_matrix
-from countscape.session import checkpoint_measured
+from countscape.operators.joins import join_lookup
+from countscape.session import checkpoint, checkpoint_measured
 
 MAX_SAMPLE_CELLS = 16 * 1024 * 1024
 PIECE_CELLS = 32 * 1024
+ARRAYS_PER_SUM = 256
 
 
 @dataclass(frozen=True)
 class Points:
-    """Checkpointed rows of (id, features), with their number and the length of their vectors."""
+    """Stored rows of (id, features), with their number and the length of their vectors."""
 
     frame: DataFrame
     count: int
@@ -45,6 +49,12 @@ class Points:
         drawn = likely.orderBy(lot, "id").limit(size).select("features")
         return to_matrix(drawn.toArrow()["features"])
 
+    def originals(self) -> DataFrame:
+        """Each id with its `original`: the smallest id that has exactly the same vector."""
+        digests = checkpoint(self.frame.select("id", vector_digest("features").alias("digest")))
+        firsts = digests.groupBy("digest").agg(F.min("id").alias("original"))
+        return join_lookup(digests, firsts, "digest").drop("digest")
+
     def total(self, summarize: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """The sum of `summarize(batch of vectors)`, a flat array of fixed length, over all points.
 
@@ -62,12 +72,16 @@ class Points:
         partials = self.frame.select("features").mapInArrow(
             sum_partition, "start bigint, values array<double>"
         )
-        pieces = sum_arrays(partials).toArrow().sort_by("start")
+        pieces = sum_arrays(partials, self.frame.rdd.getNumPartitions()).toArrow().sort_by("start")
         return pieces["values"].combine_chunks().flatten().to_numpy()
 
 
-def sum_arrays(rows: DataFrame) -> DataFrame:
-    """Add up the arrays `values` element by element, per value of all the other columns."""
+def sum_arrays(rows: DataFrame, n_partitions: int, fan_in: int = ARRAYS_PER_SUM) -> DataFrame:
+    """Add up the arrays `values` element by element, per value of all the other columns.
+
+    Each of `n_partitions` holds at most one array per key. They are added in a tree, so that no
+    task adds more than `fan_in` arrays for a key.
+    """
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = 0.0
@@ -76,7 +90,23 @@ def sum_arrays(rows: DataFrame) -> DataFrame:
         yield batch.drop_columns("values").slice(0, 1).append_column("values", to_lists(total))
 
     keys = [name for name in rows.columns if name != "values"]
-    return rows.groupBy(*keys).applyInArrow(add, rows.select(*keys, "values").schema)
+    sums = rows.select(*keys, F.spark_partition_id().alias("branch"), "values")
+    while True:
+        n_partitions = max(1, math.ceil(n_partitions / fan_in))
+        branches = sums.withColumn("branch", F.col("branch") % n_partitions)
+        sums = branches.groupBy(*keys, "branch").applyInArrow(add, branches.schema)
+        if n_partitions == 1:
+            return sums.drop("branch")
+
+
+def vector_digest(features: Column | str) -> Column:
+    """A SHA-256 digest that identical vectors share."""
+
+    @F.arrow_udf("binary")
+    def digest(vectors: pa.Array) -> pa.Array:
+        return pa.array([hashlib.sha256(row).digest() for row in to_matrix(vectors)])
+
+    return digest(features)
 
 
 def affine_map(spark: SparkSession, weights: np.ndarray, offsets: np.ndarray) -> Column:

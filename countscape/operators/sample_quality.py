@@ -115,9 +115,11 @@ def near_duplicates(matrix: CountMatrix, min_correlation: float = 0.995) -> Data
     makes this an exact search within a small radius.
     """
     digest = F.sha2(F.array_join(F.col("counts_arr").cast("array<string>"), ","), 256)
-    points = Points.of(matrix.profiles().select("id", "features", digest.alias("digest")))
+    profiles = matrix.profiles(with_counts=True)
+    points = Points.of(profiles.select("id", "features", digest.alias("digest")))
     scale = 2 * max(1, len(matrix.genes) - 1)
-    pairs = pairs_within(SpaceIndex.build(points), math.sqrt(scale * (1 - min_correlation)))
+    radius = math.sqrt(scale * (1 - min_correlation))
+    pairs = pairs_within(SpaceIndex.build(points, fine=True), radius)
     digests = points.frame.select("id", "digest")
     return (
         pairs.join(digests.toDF("id_a", "digest_a"), "id_a")
@@ -131,9 +133,9 @@ def near_duplicates(matrix: CountMatrix, min_correlation: float = 0.995) -> Data
     )
 
 
-def project_outliers(profiles: DataFrame, projects: DataFrame) -> DataFrame:
+def project_outliers(matrix: CountMatrix, projects: DataFrame) -> DataFrame:
     """Each profile's distance from its project's mean, against Tukey's upper fence."""
-    members = checkpoint(profiles.select("id", "features").join(projects, "id"))
+    members = checkpoint(matrix.join(projects).profiles())
     centers = (
         gene_values(members, "project_id")
         .groupBy("project_id", "position")

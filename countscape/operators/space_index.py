@@ -1,9 +1,8 @@
 """Partitions points by where they lie, so that a search compares only what can be close.
 
-Pivots that are trained on a bounded sample divide space into cells, in the manner of Lu et al.,
-"Efficient Processing of k Nearest Neighbor Joins using MapReduce" (2012). The cells are lined up
-with similar ones side by side, and that line is cut into blocks of equal size. A crowded cell
-simply spans several blocks. A query then travels only to the blocks of the cells that it chooses.
+The points are lined up cell by cell, and that line is cut into blocks of equal size; a crowded cell
+simply spans several blocks. A search is one shuffle, in which a query travels only to the blocks of
+the cells that it chooses.
 """
 
 from __future__ import annotations
@@ -11,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,56 +19,24 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countscape.functions.vectors import ragged_lists, slabs, squared_distances, to_lists, to_matrix
-from countscape.operators.points import Points
+from countscape.functions.vectors import ragged_lists, slabs, to_matrix
+from countscape.operators.cells import MAX_CELLS_WITH_MARGINS, Cells
+from countscape.operators.points import Points, affine_map
 from countscape.session import local_frame
 
-MAX_CELLS = 1024
-SAMPLE_PER_CELL = 12
+MAX_CELLS = 32_768
 MIN_BLOCKS = 8
 MAX_BLOCK_ROWS = 8192
-MAX_BLOCK_CELLS = 16 * 1024 * 1024
+MAX_BLOCK_CELLS = 32 * 1024 * 1024
 
 # A task answers about this many blocks' worth of queries; a busier block is copied to more tasks.
 QUERY_BLOCKS_PER_TASK = 8
 
-# Slack that keeps floating-point noise from changing a cell or breaking a bound.
-TOLERANCE = 1e-6
+# For some query vectors: a matrix of the cells that each visits, and how far each needs to look.
+Route = Callable[[Cells, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
-
-@dataclass(frozen=True)
-class Cells:
-    """The geometry that tasks need; its size does not depend on the number of points.
-
-    `margins[a, b]` is how close any point of cell a comes to the plane halfway between the pivots
-    of a and b. It is infinite for an empty cell.
-    """
-
-    sample: np.ndarray
-    pivots: np.ndarray
-    spacing: np.ndarray
-    sizes: np.ndarray
-    margins: np.ndarray
-
-    @property
-    def starts(self) -> np.ndarray:
-        """Where each cell begins on the line of all points."""
-        return np.cumsum(self.sizes) - self.sizes
-
-    def homes(self, rows: np.ndarray) -> np.ndarray:
-        return _locate(rows, self.pivots, self.spacing)[0]
-
-    def lower_bounds(self, rows: np.ndarray) -> np.ndarray:
-        """For each row and cell, a distance within which that cell has no point."""
-        homes, clearances = _locate(rows, self.pivots, self.spacing)
-        return clearances + self.margins.T[homes] - TOLERANCE
-
-
-# Which cells each of some query vectors visits, as a matrix of booleans.
-ChooseCells = Callable[[Cells, np.ndarray], np.ndarray]
-
-# Result rows from query ids, a block's ids in ascending order and their squared distances.
-Compare = Callable[[pa.Array, pa.Array, np.ndarray], pa.RecordBatch]
+# Result rows from a block's (id, features) in line order and its visitors' (id, features, reach).
+Compare = Callable[[Cells, pa.Table, Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 @dataclass(frozen=True)
@@ -80,20 +48,32 @@ class SpaceIndex:
     block_rows: int
 
     @classmethod
-    def build(cls, points: Points, seed: int = 0, block_rows: int | None = None) -> SpaceIndex:
-        n_cells = min(MAX_CELLS, math.ceil(math.sqrt(points.count)))
-        sample = points.sample(n_cells * SAMPLE_PER_CELL, seed)
-        pivots = _line_up(_train_pivots(sample, min(n_cells, math.ceil(len(sample) / 2))))
-        spacing = np.sqrt(squared_distances(pivots, pivots)) + 1e-3
-        cells = Cells(sample, pivots, spacing, *_measure_cells(points, pivots, spacing))
+    def build(
+        cls, points: Points, seed: int = 0, fine: bool = False, block_rows: int | None = None
+    ) -> SpaceIndex:
+        """Index the points in about sqrt(2 n) cells.
+
+        An exact search gains more from margins than from further cells, so the cells stop at the
+        number that can have margins. Those of a `fine` index go on growing with the cohort, which
+        keeps approximate searches and searches of a small radius far below quadratic work.
+        """
+        limit = MAX_CELLS if fine else MAX_CELLS_WITH_MARGINS
+        n_cells = min(limit, math.ceil(math.sqrt(2 * points.count)))
+        geometry = vars(Cells.fit(points, n_cells, seed)) if points.count else {}
         fitting = max(1, MAX_BLOCK_CELLS // max(1, points.width))
         block_rows = block_rows or min(even_block_rows(points.count), fitting)
-        return cls(points, points.spark.sparkContext.broadcast(vars(cells)), block_rows)
+        return cls(points, points.spark.sparkContext.broadcast(geometry), block_rows)
 
     @property
     def cells(self) -> Cells:
         return Cells(**self.shared_cells.value)
 
+    def may_hold_many_copies(self, n_harmless: int) -> bool:
+        """Copies share a cell, so without a crowded cell there is no large group of them."""
+        if self.points.count == 0:
+            return False
+        return self.cells.sizes.max() > max(8 * self.cells.sizes.mean(), n_harmless)
+
     def slot(self) -> Column:
         """A point's place on the line, from 0 to the number of points; close points get close."""
         shared = self.shared_cells
@@ -101,64 +81,71 @@ class SpaceIndex:
         @F.arrow_udf("bigint")
         def place(features: pa.Array, lots: pa.Array) -> pa.Array:
             cells = Cells(**shared.value)
-            homes = cells.homes(to_matrix(features))
-            return pa.array(cells.starts[homes] + lots.to_numpy() % cells.sizes[homes])
+            parts = slabs([features], len(cells.pivots))
+            homes = np.concatenate([cells.homes(to_matrix(part)) for part in parts])
+            return pa.array(cells.starts[homes] + lots.to_numpy() % cells.sizes[homes].clip(1))
 
         return place("features", F.xxhash64("id"))
 
-    def search(
-        self, queries: Points, choose: ChooseCells, compare: Compare, schema: str
-    ) -> DataFrame:
+    def main_coordinates(self, n_axes: int, extent: float) -> Column:
+        """An array of a point's coordinates on the sample's main axes, scaled to about `extent`."""
+        if self.points.count == 0:
+            return F.array_repeat(F.lit(0.0), n_axes)
+        cells = self.cells
+        axes = np.pad(cells.axes, [(0, 0), (0, n_axes)])[:, :n_axes]
+        axes = axes * extent / max(np.abs((cells.sample - cells.center) @ axes).max(), 1e-6)
+        return affine_map(self.points.spark, axes, -cells.center @ axes)
+
+    def search(self, queries: Points, route: Route, compare: Compare, schema: str) -> DataFrame:
         """Let `compare` meet each query with every block that holds one of its chosen cells.
 
         A task keeps one block in memory and streams its share of the queries past it.
         """
         if self.points.count == 0:
             return self.points.spark.createDataFrame([], schema)
-        tasks, n_tasks = self._plan_tasks(queries.count, choose)
+        shared = self.shared_cells
+        tasks, n_tasks = self._tasks_of_blocks(queries.count, route)
         first_task, n_copies = F.col("first_task"), F.col("n_copies")
+        # Outer joins and explodes, so that no inferred filter makes Spark call the Python twice.
         members = (
-            self.points.frame.withColumn("block", F.floor(self.slot() / self.block_rows))
+            self.points.frame.withColumn("slot", self.slot())
+            .withColumn("block", F.floor(F.col("slot") / self.block_rows))
             .join(tasks, "block", "left")
             .withColumn("task", F.explode_outer(F.sequence(first_task, first_task + n_copies - 1)))
-            .select("task", F.lit(False).alias("is_query"), "id", "features")
+            .select("task", "slot", "id", "features")
         )
         visitors = (
-            queries.frame.withColumn("blocks", self._blocks_to_visit(choose))
-            .withColumn("block", F.explode_outer("blocks"))
+            queries.frame.withColumn("trip", self._trip(route))
+            .withColumn("block", F.explode_outer("trip.blocks"))
             .join(tasks, "block")
             .withColumn("task", first_task + F.pmod(F.hash("id"), n_copies))
-            .select("task", F.lit(True).alias("is_query"), "id", "features")
+            .select("task", "id", "features", "trip.reach")
         )
 
         def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            held, ids, vectors = [], None, None
+            held = []
             for batch in batches:
-                if ids is None:
-                    held.append(batch.filter(pc.invert(batch["is_query"])))
-                visiting = batch.filter(batch["is_query"])
-                if ids is None and len(visiting):
-                    block = pa.Table.from_batches(held).sort_by("id")
-                    if not len(block):
-                        return
-                    ids, vectors = block["id"].combine_chunks(), to_matrix(block["features"])
+                n_members = pc.count(batch["slot"]).as_py()
+                held.append(batch.slice(0, n_members))
+                if n_members < len(batch):
+                    block = pa.Table.from_batches(held).combine_chunks()
                     held.clear()
-                for slab in slabs([visiting], len(ids)) if len(visiting) else []:
-                    squares = squared_distances(to_matrix(slab["features"]), vectors)
-                    yield compare(slab["id"], ids, squares)
+                    visiting = chain([batch.slice(n_members)], batches)
+                    yield from compare(Cells(**shared.value), block, visiting) if block else []
+                    return
 
         return (
-            members.unionByName(visitors)
+            members.unionByName(visitors, allowMissingColumns=True)
             .repartitionById(n_tasks, "task")
-            .sortWithinPartitions("is_query")
+            .sortWithinPartitions(F.asc_nulls_last("slot"))
             .mapInArrow(run_task, schema)
         )
 
-    def _plan_tasks(self, n_queries: int, choose: ChooseCells) -> tuple[DataFrame, int]:
+    def _tasks_of_blocks(self, n_queries: int, route: Route) -> tuple[DataFrame, int]:
         """Give each block as many tasks as the sample's visits to it suggest."""
         cells, n_blocks = self.cells, math.ceil(self.points.count / self.block_rows)
-        trial = cells.sample[:1024]
-        visited = _visited_blocks(cells, choose(cells, trial), self.block_rows).flatten()
+        trial = cells.sample[:256]
+        visited = _visited_blocks(cells, route(cells, trial)[0], self.block_rows).flatten()
         visits = np.bincount(visited.to_numpy(), minlength=n_blocks) * n_queries / len(trial)
         n_copies = np.ceil(visits / (QUERY_BLOCKS_PER_TASK * self.block_rows)).clip(1).astype(int)
         tasks = local_frame(
@@ -170,20 +157,19 @@ class SpaceIndex:
         )
         return tasks, int(n_copies.sum())
 
-    def _blocks_to_visit(self, choose: ChooseCells) -> Column:
+    def _trip(self, route: Route) -> Column:
         shared, block_rows = self.shared_cells, self.block_rows
 
-        @F.arrow_udf("array<bigint>")
-        def route(features: pa.Array) -> pa.Array:
-            cells = Cells(**shared.value)
-            return pa.concat_arrays(
-                [
-                    _visited_blocks(cells, choose(cells, to_matrix(slab)), block_rows)
-                    for slab in slabs([features], len(cells.sample))
-                ]
-            )
+        @F.arrow_udf("blocks array<bigint>, reach double")
+        def trip(features: pa.Array) -> pa.Array:
+            cells, trips = Cells(**shared.value), []
+            for part in slabs([features], max(len(cells.sample), len(cells.pivots))):
+                chosen, reach = route(cells, to_matrix(part))
+                blocks = _visited_blocks(cells, chosen, block_rows)
+                trips.append(pa.StructArray.from_arrays([blocks, reach], ["blocks", "reach"]))
+            return pa.concat_arrays(trips)
 
-        return route("features")
+        return trip("features")
 
 
 def even_block_rows(n_points: int) -> int:
@@ -192,16 +178,6 @@ def even_block_rows(n_points: int) -> int:
     return max(1, math.ceil(n_points / n_blocks))
 
 
-def _locate(
-    rows: np.ndarray, pivots: np.ndarray, spacing: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's cell, and its distance to the plane between that cell and each other one."""
-    squares = squared_distances(rows, pivots)
-    homes = np.argmax(squares <= squares.min(axis=1, keepdims=True) + TOLERANCE / 1e3, axis=1)
-    excess = squares - squares[np.arange(len(rows)), homes, None]
-    return homes, excess / (2 * spacing[homes])
-
-
 def _visited_blocks(cells: Cells, chosen: np.ndarray, block_rows: int) -> pa.ListArray:
     """For each row of `chosen`, the distinct blocks that its chosen cells overlap."""
     rows, visited = np.nonzero(chosen & (cells.sizes > 0))
@@ -212,52 +188,3 @@ def _visited_blocks(cells: Cells, chosen: np.ndarray, block_rows: int) -> pa.Lis
     spans = last - first + 1
     blocks = np.arange(spans.sum()) + np.repeat(first - (np.cumsum(spans) - spans), spans)
     return ragged_lists(blocks, np.bincount(rows, spans, len(chosen)))
-
-
-def _train_pivots(sample: np.ndarray, n_pivots: int) -> np.ndarray:
-    """A few steps of Lloyd's algorithm on the sample; pivots that attract nothing are dropped."""
-    pivots = sample[:n_pivots]
-    for _ in range(5 if n_pivots else 0):
-        homes = squared_distances(sample, pivots).argmin(axis=1)
-        pivots = np.stack([sample[homes == cell].mean(axis=0) for cell in np.unique(homes)])
-    return pivots
-
-
-def _line_up(pivots: np.ndarray) -> np.ndarray:
-    """Order the pivots by always going on to the nearest one that is left."""
-    squares = squared_distances(pivots, pivots)
-    order = [0]
-    while len(order) < len(pivots):
-        squares[:, order[-1]] = np.inf
-        order.append(int(squares[order[-1]].argmin()))
-    return pivots[order] if len(pivots) else pivots
-
-
-def _measure_cells(
-    points: Points, pivots: np.ndarray, spacing: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """One pass over the points for the size and the margins of every cell."""
-    n_cells = len(pivots)
-    shared = points.spark.sparkContext.broadcast((pivots, spacing))
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sizes, margins = np.zeros(n_cells, np.int64), np.full((n_cells, n_cells), np.inf)
-        for batch in slabs(batches, n_cells):
-            homes, clearances = _locate(to_matrix(batch["features"]), *shared.value)
-            sizes += np.bincount(homes, minlength=n_cells)
-            np.minimum.at(margins, homes, clearances)
-        seen = np.flatnonzero(sizes)
-        yield pa.record_batch({"cell": seen, "size": sizes[seen], "row": to_lists(margins[seen])})
-
-    found = (
-        points.frame.select("features")
-        .mapInArrow(measure, "cell bigint, size bigint, row array<double>")
-        .select("cell", "size", F.posexplode("row").alias("other", "margin"))
-        .groupBy("cell", "other")
-        .agg(F.sum("size").alias("size"), F.min("margin").alias("margin"))
-        .toArrow()
-    )
-    cell, other, size, margin = (column.to_numpy() for column in found.columns)
-    sizes, margins = np.zeros(n_cells, np.int64), np.full((n_cells, n_cells), np.inf)
-    sizes[cell], margins[cell, other] = size, margin
-    return sizes, margins

@@ -79,13 +79,8 @@ def _walk_with_loops(edges: DataFrame) -> DataFrame:
 
 
 def _first_block(index: SpaceIndex) -> DataFrame:
-    """Projections on the pivots, which are fairly smooth already, with a little noise by id."""
-    pivots = index.cells.pivots
-    center = pivots.mean(axis=0)
-    mixtures = np.random.default_rng(0).normal(size=(len(pivots), BLOCK_WIDTH))
-    directions = (pivots - center).T @ mixtures
-    directions /= max(np.abs((pivots - center) @ directions).max(), 1e-6)
-    projected = affine_map(index.points.spark, directions, -center @ directions)
+    """The main coordinates, which are fairly smooth already, with a little noise by id."""
+    projected = index.main_coordinates(BLOCK_WIDTH, 1.0)
     noisy = F.transform(projected, lambda value, at: value + F.hash("id", at) / 2.0**38)
     return index.points.frame.select("id", noisy.alias("features"))
 

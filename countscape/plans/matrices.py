@@ -23,7 +23,7 @@ def export_by_project(lake: Lake, matrix: CountMatrix, projects: DataFrame) -> s
     """
     exports = lake.table("exports", "matrix")
     base, folder = exports.latest(), exports.new_data_folder()
-    rows = matrix.dense_rows().join(projects, "id").select("project_id", "id", "counts_arr")
+    rows = matrix.join(projects).dense_counts()
     write_matrix_files(rows, matrix.genes, folder)
     exports.commit(Content([folder], rows.schema.json(), None), "export", base)
     return folder

@@ -81,7 +81,7 @@ def apply_classifier(lake: Lake, name: str, counts: DataFrame) -> DataFrame:
     model = lake.table("models", name)
     gene_rows = lake.table("models", f"{name}-genes").read(model.version().inputs["genes"])
     genes = gene_rows.toArrow().sort_by("position")["gene_id"].to_pylist()
-    profiles = CountMatrix.from_counts(counts, genes).profiles().select("id", "features")
+    profiles = CountMatrix.from_counts(counts, genes).profiles()
     return Classifier.from_table(model.read(), len(genes)).predict(profiles)
 
 
@@ -95,7 +95,7 @@ def _train(
 ) -> DataFrame:
     """Fit and store a classifier; return its predictions for the profiles that it did not see."""
     trains = F.coalesce(is_usable & ~is_held_out(F.col("id")), F.lit(False))
-    rows = checkpoint(matrix.profiles().select("id", "features").join(labels, "id", "left"))
+    rows = checkpoint(matrix.join(labels, "left").profiles())
     classifier = Classifier.fit(rows.where(trains), len(matrix.genes), settings)
     _store(lake, name, classifier.to_table(lake.spark).coalesce(1), matrix)
     return classifier.predict(rows.where(~trains))

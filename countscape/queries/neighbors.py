@@ -20,7 +20,8 @@ def knn_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knn_approximate(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Nearly all of each sample's 15 nearest samples, at a fraction of the comparisons."""
-    found = approximate_neighbors(_profile_index(Snapshot(spark, data_dir), seed))
+    points = CountMatrix.from_counts(Snapshot(spark, data_dir).gene_counts).points()
+    found = approximate_neighbors(SpaceIndex.build(points, seed, fine=True))
     return found.select("id", "rank", "neighbor_id", "distance")
 
 

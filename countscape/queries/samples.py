@@ -64,8 +64,8 @@ def near_duplicate_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def outlier_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the samples that lie unusually far from the mean profile of their project."""
     data = Snapshot(spark, data_dir)
-    profiles = CountMatrix.from_counts(data.gene_counts).profiles()
-    return quality.project_outliers(profiles, clinical.sample_projects(data.sample_sheet))
+    matrix = CountMatrix.from_counts(data.gene_counts)
+    return quality.project_outliers(matrix, clinical.sample_projects(data.sample_sheet))
 
 
 def sample_size_factors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from urllib.request import urlopen
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from countscape.operators.joins import join_lookup
 from countscape.session import task_slots
 
 
@@ -32,7 +33,7 @@ class TablePortal:
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
         served = self.files.select("id", "filename", "content")
-        return served.join(wanted.select("id").distinct(), "id", "left_semi")
+        return join_lookup(served, wanted.select("id").distinct(), "id", "left_semi")
 
 
 @dataclass(frozen=True)

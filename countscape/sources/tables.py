@@ -10,9 +10,12 @@ from __future__ import annotations
 import json
 import math
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
+from itertools import count
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -73,8 +76,13 @@ class Table:
 
     def latest(self) -> Version | None:
         """The newest version, or None before the first commit."""
-        records = self._storage.file_sizes(f"{self.folder}/history")
-        return self._load(max(records)) if records else None
+        # Numbers have no gaps, so bisection finds the last without listing a stream's many records.
+        def is_free(number: int) -> bool:
+            return not self._storage.exists(self._record_path(number))
+
+        limit = next(2**power for power in count() if is_free(2**power - 1))
+        n_versions = bisect_left(range(limit), True, lo=limit // 2, key=is_free)
+        return self._load(self._record_path(n_versions - 1)) if n_versions else None
 
     def version(self, number: int | None = None) -> Version:
         """The version of that number, by default the newest."""
@@ -99,6 +107,12 @@ class Table:
         found = self.version(version)
         return self._scan(found.paths, found.schema)
 
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """The rows that match a row of `keys`. Of all other files, just the keys are read."""
+        base, (keys, _) = self.version(), store(keys.distinct())
+        holders = self._scan(self._files_holding(base, keys), base.schema)
+        return holders.join(keys, keys.columns, "left_semi")
+
     def history(self) -> DataFrame:
         return self.spark.read.schema(HISTORY_SCHEMA).json(f"{self.folder}/history")
 
@@ -173,15 +187,7 @@ class Table:
 
         new = self.stage(self._conform(rows, base))
         keys, _ = store(self._scan(new.paths, new.schema).select(key).distinct())
-        holders = (
-            self._scan(base.paths, base.schema)
-            .select(key, "_metadata.file_name")
-            .join(keys, key, "left_semi")
-        )
-        names = {row.file_name for row in holders.select("file_name").distinct().collect()}
-        touched = [
-            file for file in self._file_sizes(base.paths) if file.rpartition("/")[2] in names
-        ]
+        touched = self._files_holding(base, keys)
         paths, n_rows = base.paths, new.rows_written
         if touched:
             survivors = self._scan(touched, base.schema).join(keys, key, "left_anti")
@@ -236,6 +242,13 @@ class Table:
         scans = " UNION ALL ".join(f"SELECT * FROM parquet.{_quoted(glob)}" for glob in patterns)
         self.spark.sql(f"CREATE VIEW {self.catalog_name} AS {scans}")
 
+    def _files_holding(self, base: Version, keys: DataFrame) -> list[str]:
+        """The data files with a row that matches one of `keys`. Only file names are collected."""
+        stored = self._scan(base.paths, base.schema).select(*keys.columns, "_metadata.file_name")
+        holders = stored.distinct().join(keys, keys.columns, "left_semi").select("file_name")
+        names = {unquote(row.file_name) for row in holders.distinct().collect()}
+        return [file for file in self._file_sizes(base.paths) if file.rpartition("/")[2] in names]
+
     def _rewrite(self, base: Version, retired: Sequence[str], rows: DataFrame) -> Content:
         """The content of `base` with `rows` in place of the `retired` files."""
         staged = self.stage(self._conform(rows, base))

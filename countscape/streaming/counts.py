@@ -26,7 +26,7 @@ def maintain_expression(lake: Lake, counts: DataFrame, every: str | None = None)
         if silver.has_consumed(batch):
             return
         if silver.latest():
-            touched = expression.add_counts(silver.read(), new)
+            touched = expression.add_counts(silver.look_up(expression.counted_ids(new)), new)
         else:
             touched = expression.pack_samples(new)
         silver.upsert(touched, "id", "adding streamed counts", batch)
