@@ -2,7 +2,8 @@
 
 Two steps alternate until every component is a star around its smallest id, after Kiveris et al.,
 "Connected Components in MapReduce and Beyond" (2014). Their small-star step is replaced by a
-stronger one: each task merges whatever is connected among the edges that it holds.
+stronger one: each task merges whatever is connected among the edges that it holds. The first merge
+happens in the tasks that produce the edges, so a dense group is never shuffled pair by pair.
 """
 
 from __future__ import annotations
@@ -33,8 +34,11 @@ def connected_components(
         if _are_stars(links):
             break
         lowest = links.groupBy(F.col("id").alias("parent")).agg(F.min("parent").alias("above"))
-        links = join_lookup(links, lowest, "parent", "left").select(
-            "id", F.coalesce("above", "parent").alias("parent")
+        links = (
+            join_lookup(links, lowest, "parent", "left")
+            .select("id", F.coalesce("above", "parent").alias("parent"))
+            .repartition("id")
+            .sortWithinPartitions("id")
         )
     component = F.coalesce("parent", "id").alias("component")
     return ids.join(links.distinct(), "id", "left").select(*ids.columns, component)
@@ -77,7 +81,7 @@ def _merge_within_tasks(links: DataFrame, edges_per_merge: int) -> DataFrame:
         if held:
             yield stars(pa.Table.from_batches(held))
 
-    return links.repartition("id").sortWithinPartitions("id").mapInArrow(merge, links.schema)
+    return links.mapInArrow(merge, links.schema)
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -87,6 +87,12 @@ def counted_ids(counts: DataFrame) -> DataFrame:
     return counts.where(F.col("gene_id").isNotNull()).select("id").distinct()
 
 
+def landing_months(counts: DataFrame) -> DataFrame:
+    """Each id's `batch`: the first day of the month in which its first usable count landed."""
+    month = F.trunc(F.min("landed_at").cast("date"), "month")
+    return usable_counts(counts).groupBy("id").agg(month.alias("batch"))
+
+
 def standardize_rows(counts: DataFrame) -> DataFrame:
     """Every row as it is, with its count standardized within its id as `counts_stand`.
 

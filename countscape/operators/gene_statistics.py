@@ -164,6 +164,40 @@ def age_trends(matrix: CountMatrix, ages: DataFrame) -> DataFrame:
     )
 
 
+def batch_effects(matrix: CountMatrix, batches: DataFrame) -> DataFrame:
+    """Per gene, how much of its variation within projects lies between batches.
+
+    `batches` gives ids a project_id and a batch. This is a nested analysis of variance: a gene with
+    a high `batch_share` and `f_score` sorts samples on a map by when they were sequenced.
+    """
+    n, mean = F.col("n"), F.col("mean")
+    project = Window.partitionBy("position", "project_id")
+    genes = (
+        gene_values(matrix.join(batches).profiles(), "project_id", "batch")
+        .groupBy("position", "project_id", "batch")
+        .agg(F.count("*").alias("n"), F.avg("value").alias("mean"), F.var_pop("value").alias("var"))
+        .withColumn("lead", mean - F.sum(n * mean).over(project) / F.sum(n).over(project))
+        .groupBy("position")
+        .agg(
+            F.sum(n).alias("n_ids"),
+            F.count("*").alias("n_batches"),
+            F.count_distinct("project_id").alias("n_projects"),
+            F.sum(n * F.col("lead") ** 2).alias("between"),
+            F.sum(n * F.col("var")).alias("within"),
+        )
+    )
+    between, within, n_batches = F.col("between"), F.col("within"), F.col("n_batches")
+    f_score = F.try_divide(between, n_batches - F.col("n_projects")) / (
+        within / (F.col("n_ids") - n_batches)
+    )
+    return matrix.name_genes(genes).select(
+        "gene_id",
+        "n_ids",
+        F.when(between + within >= MIN_SPREAD, between / (between + within)).alias("batch_share"),
+        F.when(within >= MIN_SPREAD, f_score).alias("f_score"),
+    )
+
+
 def count_quantiles(counts: DataFrame, accuracy: int = 1000) -> DataFrame:
     """The quartiles and 99th percentile of each gene's raw counts, to 1 / accuracy in rank."""
     percents = (25, 50, 75, 99)

@@ -8,20 +8,56 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from countscape.functions.clinical_values import is_known
 from countscape.session import store
 
 
 def vote(neighbors: DataFrame, labels: DataFrame) -> DataFrame:
     """Per id with a labeled neighbor: the commonest `label`, ties to the smaller, and `n_votes`."""
+    winner = F.mode("label", deterministic=True).alias("label")
+    n_votes = F.size(F.filter("votes", lambda label: label == F.col("label"))).alias("n_votes")
     return (
         neighbors.join(labels.select(F.col("id").alias("neighbor_id"), "label"), "neighbor_id")
         .groupBy("id")
-        .agg(F.mode("label", deterministic=True).alias("label"), F.collect_list("label").alias("all"))
-        .select(
-            "id",
-            "label",
-            F.size(F.filter("all", lambda label: label == F.col("label"))).alias("n_votes"),
-        )
+        .agg(winner, F.collect_list("label").alias("votes"))
+        .select("id", "label", n_votes)
+    )
+
+
+def label_agreement(neighbors: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per column of `labels`, how often neighbors share a value, beside how often they would anyway.
+
+    An id's value is the smallest known one in its rows. `n_pairs` counts the (id, neighbor) pairs
+    with two values, and `chance` is the agreement of two labeled ids drawn independently. `kappa` is
+    1 for a label that the neighborhoods follow exactly, and about 0 for one that they ignore.
+    """
+    columns = [name for name in labels.columns if name != "id"]
+    known = [F.min(F.when(is_known(F.col(name)), F.col(name))) for name in columns]
+    values, _ = store(labels.groupBy("id").agg(F.array(*known).alias("own")))
+    same = F.zip_with("own", "other", lambda own, other: own == other)
+    observed = (
+        neighbors.join(values, "id")
+        .join(values.toDF("neighbor_id", "other"), "neighbor_id")
+        .select(F.posexplode(same).alias("column", "same"))
+        .groupBy("column")
+        .agg(F.count("same").alias("n_pairs"), F.avg(F.col("same").cast("int")).alias("agreement"))
+    )
+    n_ids, chance = F.col("count"), F.col("chance")
+    expected = (
+        values.select(F.posexplode("own").alias("column", "value"))
+        .dropna()
+        .groupBy("column", "value")
+        .count()
+        .groupBy("column")
+        .agg(F.count("*").alias("n_values"), (F.sum(n_ids**2) / F.sum(n_ids) ** 2).alias("chance"))
+    )
+    return expected.join(observed, "column", "left").select(
+        F.lit(columns)[F.col("column")].alias("column_name"),
+        "n_values",
+        F.coalesce("n_pairs", F.lit(0)).alias("n_pairs"),
+        "agreement",
+        chance,
+        F.try_divide(F.col("agreement") - chance, 1 - chance).alias("kappa"),
     )
 
 

@@ -4,3 +4,22 @@ A query that writes does so in a new lake in the cluster's scratch space, and ne
 snapshot. Where a result can be stated in SQL, the `_sql` module beside the query states it in
 DuckDB's dialect, and the tests compare the two.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from countscape.queries import cohort, files, genes, layers, maps, models, neighbors, samples
+
+
+def by_name() -> dict[str, Callable[..., DataFrame]]:
+    """Every query under its function's name."""
+    return {
+        name: query
+        for module in (files, layers, cohort, samples, genes, neighbors, maps, models)
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from countscape.operators import clinical, gene_pairs, gene_statistics
+from countscape.operators import clinical, expression, gene_pairs, gene_statistics
 from countscape.operators.matrix import CountMatrix
 from countscape.sources.snapshot import Snapshot
 
@@ -45,6 +45,14 @@ def gene_age_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return gene_statistics.age_trends(CountMatrix.from_counts(data.gene_counts), ages)
 
 
+def gene_batch_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each gene varies with the month of landing among the samples of one project."""
+    data = Snapshot(spark, data_dir)
+    months = expression.landing_months(data.gene_counts)
+    batches = months.join(clinical.sample_projects(data.sample_sheet), "id")
+    return gene_statistics.batch_effects(CountMatrix.from_counts(data.gene_counts), batches)
+
+
 def gene_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The covariance of every pair of genes across the standardized samples."""
     return gene_pairs.covariances(CountMatrix.from_counts(Snapshot(spark, data_dir).gene_counts))

@@ -74,6 +74,32 @@ SELECT gene_id, count(age) AS n_ids,
 FROM genes LEFT JOIN (FROM profiles JOIN ages USING (id)) USING (gene_id) GROUP BY gene_id
 """
 
+BATCH_EFFECTS = f"""
+WITH {PROFILES}, {PROJECTS},
+batches AS (
+    SELECT id, date_trunc('month', min(landed_at)) AS batch FROM gene_counts
+    WHERE gene_id IS NOT NULL AND counts IS NOT NULL GROUP BY id
+),
+means AS (
+    SELECT gene_id, project_id, batch, score,
+           avg(score) OVER (PARTITION BY gene_id, project_id) AS project_mean,
+           avg(score) OVER (PARTITION BY gene_id, project_id, batch) AS batch_mean
+    FROM profiles JOIN projects USING (id) JOIN batches USING (id)
+),
+squares AS (
+    SELECT gene_id, count(*) AS n_ids, count(DISTINCT (project_id, batch)) AS n_batches,
+           count(DISTINCT project_id) AS n_projects,
+           sum((batch_mean - project_mean) ** 2) AS among, sum((score - batch_mean) ** 2) AS rest
+    FROM means GROUP BY gene_id
+)
+SELECT gene_id, n_ids,
+       CASE WHEN among + rest >= 1e-9 THEN among / (among + rest) END AS batch_share,
+       CASE WHEN rest >= 1e-9
+            THEN among / nullif(n_batches - n_projects, 0) / (rest / (n_ids - n_batches))
+       END AS f_score
+FROM squares
+"""
+
 GENE_COVARIANCES = f"""
 WITH {PROFILES},
 centered AS (

@@ -10,6 +10,8 @@ from countscape.operators.components import connected_components, with_group_siz
 from countscape.operators.matrix import CountMatrix
 from countscape.operators.neighbors import approximate_neighbors, nearest_neighbors
 from countscape.operators.space_index import SpaceIndex
+from countscape.schemas import LABEL_COLUMNS
+from countscape.session import checkpoint
 from countscape.sources.snapshot import Snapshot
 
 
@@ -42,6 +44,17 @@ def neighbor_label_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbor_labels.check_projects(index.points.frame, nearest_neighbors(index), projects)
 
 
+def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely the gold samples' neighborhoods follow each label, to choose one for the map."""
+    data = Snapshot(spark, data_dir)
+    labels = checkpoint(
+        clinical.sample_labels(data.clinical, data.file_metadata, data.sample_sheet, LABEL_COLUMNS)
+    )
+    points = CountMatrix.from_counts(data.gene_counts).join(labels, "left_semi").points()
+    neighbors = nearest_neighbors(SpaceIndex.build(points))
+    return neighbor_labels.label_agreement(neighbors, labels.join(points.frame, "id", "left_semi"))
+
+
 def spread_tissue_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer missing tissues of origin by spreading the known ones along nearest neighbors."""
     data = Snapshot(spark, data_dir)

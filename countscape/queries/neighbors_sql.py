@@ -1,6 +1,7 @@
 """The results of the queries in `neighbors`, stated in SQL by comparing all pairs of samples."""
 
-from countscape.queries.shared_sql import PROFILES, PROJECTS
+from countscape.queries.shared_sql import META, PROFILES, PROJECTS
+from countscape.schemas import LABEL_COLUMNS
 
 _NEIGHBORS = f"""
 {PROFILES},
@@ -70,6 +71,36 @@ SELECT id, project_id, voted_project, coalesce(n_votes, 0)::INTEGER AS n_votes,
 FROM vectors LEFT JOIN projects USING (id) LEFT JOIN votes USING (id)
 """
 
+LABEL_AGREEMENT = f"""
+WITH {PROFILES}, {META},
+mapped AS (FROM vectors WHERE id IN (SELECT file_id FROM meta)),
+neighbors AS (
+    SELECT a.id, b.id AS neighbor_id FROM mapped a JOIN mapped b ON a.id <> b.id
+    QUALIFY row_number() OVER (PARTITION BY a.id
+                               ORDER BY round(list_distance(a.features, b.features), 4), b.id) <= 15
+),
+known AS (
+    SELECT id, column_name, min(value) AS value
+    FROM (SELECT id, unnest({list(LABEL_COLUMNS)}) AS column_name,
+                 unnest([{", ".join(LABEL_COLUMNS)}]) AS value
+          FROM meta JOIN mapped ON id = file_id)
+    WHERE lower(trim(value, ' ')) NOT IN ('', '--', 'not reported') GROUP BY id, column_name
+),
+observed AS (
+    SELECT a.column_name, count(*) AS n_pairs, avg((a.value = b.value)::INTEGER) AS agreement
+    FROM neighbors n JOIN known a ON a.id = n.id
+    JOIN known b ON b.id = n.neighbor_id AND b.column_name = a.column_name GROUP BY a.column_name
+),
+expected AS (
+    SELECT column_name, count(*) AS n_values, sum(n * n) / sum(n) ** 2 AS chance
+    FROM (SELECT column_name, count(*) AS n FROM known GROUP BY column_name, value)
+    GROUP BY column_name
+)
+SELECT column_name, n_values, coalesce(n_pairs, 0) AS n_pairs, agreement, chance,
+       (agreement - chance) / nullif(1 - chance, 0) AS kappa
+FROM expected LEFT JOIN observed USING (column_name)
+"""
+
 MUTUAL_COMPONENTS = f"""
 WITH RECURSIVE {_NEIGHBORS},
 mutual AS MATERIALIZED (

@@ -61,6 +61,11 @@ def near_duplicate_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.near_duplicates(CountMatrix.from_counts(Snapshot(spark, data_dir).gene_counts))
 
 
+def duplicate_sample_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of samples that are probably the same material, and the one of each to keep."""
+    return quality.duplicate_groups(CountMatrix.from_counts(Snapshot(spark, data_dir).gene_counts))
+
+
 def outlier_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the samples that lie unusually far from the mean profile of their project."""
     data = Snapshot(spark, data_dir)
@@ -80,7 +85,7 @@ def quantile_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dense_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the samples-by-genes matrix; its gene list is the table `matrix_genes_gold`."""
+    """Publish the samples-by-genes matrix; its gene list lies beside it, in gold/matrix-genes."""
     matrix = CountMatrix.from_counts(Snapshot(spark, data_dir).gene_counts)
     return matrices.publish_matrix(Lake.scratch(spark), matrix).read()
 

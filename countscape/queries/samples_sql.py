@@ -93,6 +93,20 @@ SELECT a.id AS id_a, b.id AS id_b,
 FROM vectors a JOIN vectors b ON a.id < b.id WHERE correlation >= 0.995
 """
 
+DUPLICATE_GROUPS = f"""
+WITH RECURSIVE pairs AS MATERIALIZED ({NEAR_DUPLICATES}),
+{SUMS},
+ties AS (SELECT id_a AS id, id_b AS other FROM pairs UNION SELECT id_b, id_a FROM pairs),
+reach AS (
+    SELECT id, id AS reached FROM ties
+    UNION SELECT r.id, t.other FROM reach r JOIN ties t ON t.id = r.reached
+),
+members AS (SELECT id, min(reached) AS "group", count(*) AS n_members FROM reach GROUP BY id),
+depths AS (SELECT id, sum(counts)::BIGINT AS total_counts FROM sums GROUP BY id)
+SELECT *, row_number() OVER (PARTITION BY "group" ORDER BY total_counts DESC, id) = 1 AS keep
+FROM members JOIN depths USING (id)
+"""
+
 PROJECT_OUTLIERS = f"""
 WITH {PROFILES}, {PROJECTS},
 gaps AS (

@@ -12,7 +12,7 @@ from tests import snapshots
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        master="local[*]",
+        master="local[*,2]",
         settings={
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",

@@ -56,6 +56,7 @@ STATEMENTS = {
     samples.replicate_concordance: samples_sql.RUN_CONCORDANCE,
     samples.matrix_shape_audit: samples_sql.GENE_SETS,
     samples.near_duplicate_samples: samples_sql.NEAR_DUPLICATES,
+    samples.duplicate_sample_groups: samples_sql.DUPLICATE_GROUPS,
     samples.outlier_samples: samples_sql.PROJECT_OUTLIERS,
     samples.sample_size_factors: samples_sql.SIZE_FACTORS,
     samples.quantile_normalize: samples_sql.QUANTILE_NORMALIZED,
@@ -67,12 +68,14 @@ STATEMENTS = {
     genes.project_marker_genes: genes_sql.PROJECT_MARKERS,
     genes.paired_tumor_normal: genes_sql.TUMOR_AGAINST_NORMAL,
     genes.gene_age_trend: genes_sql.AGE_TRENDS,
+    genes.gene_batch_effects: genes_sql.BATCH_EFFECTS,
     genes.gene_covariance: genes_sql.GENE_COVARIANCES,
     genes.gene_coexpression: genes_sql.COEXPRESSED_GENES,
     neighbors.knn_exact: neighbors_sql.NEAREST_NEIGHBORS,
     neighbors.knn_weights: neighbors_sql.MEMBERSHIP_WEIGHTS,
     neighbors.fuzzy_graph: neighbors_sql.FUZZY_EDGES,
     neighbors.neighbor_label_vote: neighbors_sql.PROJECT_VOTES,
+    neighbors.label_agreement: neighbors_sql.LABEL_AGREEMENT,
     neighbors.neighbor_components: neighbors_sql.MUTUAL_COMPONENTS,
 }
 
