@@ -10,13 +10,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from countscape import queries
-from countscape.operators.clinical import GOLD_LABELS
+from countscape.operators import clinical, landing
 from countscape.operators.layout import LayoutSettings
-from countscape.plans import bronze, download, layers, sample_map
+from countscape.operators.matrix import CountMatrix
+from countscape.plans import bronze, download, incremental, layers, matrices, sample_map
 from countscape.plans.lake import DEFAULT_DATABASE, Lake
 from countscape.session import build_session
+from countscape.sources.files import checksums, list_files
 from countscape.sources.manifest import read_manifest
 from countscape.sources.portal import Portal, TablePortal, UrlPortal
+from countscape.streaming.landing import load_count_files, load_overlooked_files
+
+log = logging.getLogger(__name__)
 
 # Runs with the parsed arguments, and returns a report to print.
 Job = Callable[[Lake, argparse.Namespace], DataFrame]
@@ -32,12 +37,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
 
     spark = build_session()
-    if options.command != "query":
-        options.job(Lake(spark, options.base, options.database), options).show(truncate=60)
-    elif options.output:
-        queries.by_name()[options.name](spark, options.snapshot).write.parquet(options.output)
+    if options.command == "query":
+        result = queries.by_name()[options.name](spark, options.snapshot)
+    else:
+        result = options.job(Lake(spark, options.base, options.database, options.delivery), options)
+    if options.output:
+        result.write.parquet(options.output)
     else:
-        queries.by_name()[options.name](spark, options.snapshot).show(truncate=60)
+        result.show(truncate=60)
 
 
 def _download(lake: Lake, options: argparse.Namespace) -> DataFrame:
@@ -46,6 +53,12 @@ def _download(lake: Lake, options: argparse.Namespace) -> DataFrame:
     return download.resume(manifest, portal, lake.landing).groupBy("action").count()
 
 
+def _verify(lake: Lake, options: argparse.Namespace) -> DataFrame:
+    """List the manifest entries whose file is absent or fails its size and checksum."""
+    found = checksums(list_files(lake.spark, lake.landing))
+    return landing.verify(read_manifest(lake.spark, lake.manifest), found).where("status != 'ok'")
+
+
 def _repair(lake: Lake, options: argparse.Namespace) -> DataFrame:
     """Fetch again the listed files that are absent or fail their size and checksum."""
     manifest, portal = read_manifest(lake.spark, lake.manifest), _portal(lake.spark, options)
@@ -72,15 +85,36 @@ def _build(lake: Lake, options: argparse.Namespace) -> DataFrame:
     return layers.describe_tables([layers.build_from_manifest(lake, _portal(lake.spark, options))])
 
 
+def _update(lake: Lake, options: argparse.Namespace) -> DataFrame:
+    """Merge a further delivery into a built lake, recomputing only the samples that it touches."""
+    return incremental.apply_delivery(lake).groupBy("change").count()
+
+
+def _watch(lake: Lake, options: argparse.Namespace) -> DataFrame:
+    """Load count files into the bronze table as they land, each exactly once."""
+    load_overlooked_files(lake)
+    load_count_files(lake, options.every).awaitTermination()
+    return _newest_first(lake.table("bronze", "expression").history())
+
+
 def _map(lake: Lake, options: argparse.Namespace) -> DataFrame:
-    """Lay the gold samples out in two dimensions; write the labeled points and their tiles."""
+    """Lay the gold samples out in two dimensions; write the points, their tiles and a web page."""
     settings = LayoutSettings(
         options.n_neighbors, options.min_dist, options.n_components, seed=options.seed
     )
     counts = lake.table("bronze", "expression").read()
     gold = lake.table("gold", "expressions-clinical").read()
-    points = sample_map.publish_browser_points(lake, counts, gold, options.label, settings)
-    return sample_map.publish_browser_tiles(lake, points.read()).read().where("zoom = 2")
+    points = sample_map.publish_browser_points(lake, counts, gold, options.label, settings).read()
+    log.info("Open %s", sample_map.publish_browser_page(lake, points, options.label))
+    return points
+
+
+def _export(lake: Lake, options: argparse.Namespace) -> DataFrame:
+    """Write each project's count matrix as tab-separated text."""
+    matrix = CountMatrix.from_counts(lake.table("bronze", "expression").read())
+    projects = clinical.sample_projects(lake.table("bronze", "sample_sheet").read())
+    log.info("Exported to %s", matrices.export_by_project(lake, matrix, projects))
+    return matrices.summarize_export(lake)
 
 
 def _compact(lake: Lake, options: argparse.Namespace) -> DataFrame:
@@ -91,7 +125,18 @@ def _compact(lake: Lake, options: argparse.Namespace) -> DataFrame:
 
 def _history(lake: Lake, options: argparse.Namespace) -> DataFrame:
     """Show a table's versions, newest first."""
-    return lake.table(options.layer, options.table).history().orderBy("version", ascending=False)
+    return _newest_first(lake.table(options.layer, options.table).history())
+
+
+def _sql(lake: Lake, options: argparse.Namespace) -> DataFrame:
+    """Run Spark SQL over the lake's tables, such as clinical_bronze or expression_silver."""
+    lake.register_tables()
+    lake.spark.catalog.setCurrentDatabase(lake.database)
+    return lake.spark.sql(options.statement)
+
+
+def _newest_first(history: DataFrame) -> DataFrame:
+    return history.orderBy("version", ascending=False)
 
 
 def _portal(spark: SparkSession, options: argparse.Namespace) -> Portal:
@@ -108,10 +153,16 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="countscape")
     commands = parser.add_subparsers(dest="command", required=True)
 
+    def add_command(name: str, summary: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=summary, description=summary)
+        command.add_argument("--output", help="a new folder for the whole result, as Parquet")
+        return command
+
     def add_job(name: str, job: Job) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=_summary(job), description=_summary(job))
+        command = add_command(name, _summary(job))
         command.add_argument("base", help="the folder or URI of the lake")
-        command.add_argument("--database", default=DEFAULT_DATABASE, help="where to register tables")
+        command.add_argument("--delivery", help="where the raw files lie, if not in the lake")
+        command.add_argument("--database", default=DEFAULT_DATABASE, help="for the tables' names")
         command.set_defaults(job=job)
         return command
 
@@ -120,29 +171,33 @@ def _parser() -> argparse.ArgumentParser:
         portal = command.add_mutually_exclusive_group(required=True)
         portal.add_argument("--portal-url", help="a URL in which {id} and {filename} are filled in")
         portal.add_argument("--portal-table", help="a Parquet mirror of (id, filename, content)")
-        command.add_argument("--connections", type=int, help="download tasks; one a core by default")
+        command.add_argument("--connections", type=int, help="by default, one for each core")
 
-    add_job("bronze", _bronze)
+    for name, job in [("verify", _verify), ("bronze", _bronze), ("update", _update)]:
+        add_job(name, job)
     for name, job in [("silver", _silver), ("gold", _gold)]:
-        add_job(name, job).add_argument(
-            "--resume", action="store_true", help="skip tables that are up to date"
-        )
+        command = add_job(name, job)
+        command.add_argument("--resume", action="store_true", help="skip what is up to date")
+
+    command = add_job("watch", _watch)
+    command.add_argument("--every", help="keep running, with an interval such as '1 minute'")
 
     command, usual = add_job("map", _map), LayoutSettings()
-    command.add_argument("--label", default="project_id", choices=GOLD_LABELS)
+    command.add_argument("--label", default="project_id", choices=clinical.GOLD_LABELS)
     command.add_argument("--n-neighbors", type=int, default=usual.n_neighbors)
     command.add_argument("--min-dist", type=float, default=usual.min_dist)
     command.add_argument("--n-components", type=int, default=usual.n_components)
     command.add_argument("--seed", type=int, default=usual.seed)
 
+    add_job("export", _export)
     for name, job in [("compact", _compact), ("history", _history)]:
         command = add_job(name, job)
         command.add_argument("layer", help="such as silver")
         command.add_argument("table", help="such as expression")
+    add_job("sql", _sql).add_argument("statement")
 
     commands.add_parser("queries", help="List the queries.")
-    command = commands.add_parser("query", help="Run one query over a snapshot.")
+    command = add_command("query", "Run one query over a snapshot.")
     command.add_argument("name", choices=queries.by_name(), metavar="name")
     command.add_argument("snapshot", help="the folder of the snapshot's Parquet tables")
-    command.add_argument("--output", help="a new folder for the whole result, as Parquet")
     return parser

@@ -2,14 +2,15 @@
 
 Joining the long table with itself would make samples x genes x genes rows. Here the genes are cut
 into stripes, and each task multiplies two stripes over a share of the samples. No task holds more
-than one tile of the result.
+than one tile of the result. The shares are added up in square patches.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import combinations_with_replacement
+from functools import partial
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +18,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from countscape.functions.vectors import ragged_lists, slabs, to_matrix
+from countscape.functions.vectors import slabs, to_lists, to_matrix
 from countscape.operators.matrix import CountMatrix, gene_values
 from countscape.operators.normalization import log_levels
 from countscape.operators.points import Points, sum_arrays
 from countscape.session import task_slots
 
 STRIPE_GENES = 2048
-BAND_GENES = 32
+PATCH_GENES = 256
 
 
 def covariances(matrix: CountMatrix, stripe: int = STRIPE_GENES) -> DataFrame:
@@ -34,7 +35,14 @@ def covariances(matrix: CountMatrix, stripe: int = STRIPE_GENES) -> DataFrame:
         zeros = F.array_repeat(F.lit(0.0), len(matrix.genes)).alias("features")
         points = Points.of(matrix.sparse_rows.limit(1).select("id", zeros))
     mean = points.total(lambda rows: rows.sum(axis=0)) / max(1, points.count)
-    pairs = _centered_products(points, mean, np.ones(points.width), stripe)
+    cell, n_columns = F.col("cell"), F.col("n_columns")
+    pairs = (
+        _centered_products(points, mean, np.ones(points.width), stripe)
+        .select("top", "left", "n_columns", F.posexplode("values").alias("cell", "product"))
+        .withColumn("a", (F.col("top") + F.floor(cell / n_columns)).cast("int"))
+        .withColumn("b", (F.col("left") + cell % n_columns).cast("int"))
+        .where(F.col("a") <= F.col("b"))
+    )
     named = matrix.name_genes(matrix.name_genes(pairs, "a", "gene_a"), "b", "gene_b")
     covariance = F.try_divide("product", F.lit(points.count - 1))
     return named.select("gene_a", "gene_b", covariance.alias("covariance"))
@@ -43,7 +51,11 @@ def covariances(matrix: CountMatrix, stripe: int = STRIPE_GENES) -> DataFrame:
 def coexpression(
     matrix: CountMatrix, n_partners: int = 10, stripe: int = STRIPE_GENES
 ) -> DataFrame:
-    """For each gene, the genes whose log levels correlate best with its own across samples."""
+    """For each gene, the genes whose log levels correlate best with its own across samples.
+
+    Each patch offers a gene its own best partners and the best offers win, so the billions of
+    pairs of a whole genome never become rows.
+    """
     levels = Points.of(log_levels(matrix))
     moments = (
         gene_values(levels.frame)
@@ -55,16 +67,10 @@ def coexpression(
     lengths = moments["deviation"].to_numpy() * math.sqrt(levels.count)
     # A gene that never varies has no correlation; NaN marks all of its pairs.
     scales = 1 / np.where(lengths > 0, lengths, np.nan)
-    pairs = _centered_products(levels, moments["mean"].to_numpy(), scales, stripe).where(
-        (F.col("a") != F.col("b")) & ~F.isnan("product")
-    )
-    both_ways = F.array(
-        F.struct(F.col("a").alias("gene"), F.col("b").alias("partner")),
-        F.struct(F.col("b").alias("gene"), F.col("a").alias("partner")),
-    )
     best_first = Window.partitionBy("gene").orderBy(F.desc("correlation"), "partner")
     ranked = (
-        pairs.select(F.inline(both_ways), (F.rint(F.col("product") * 1e6) / 1e6).alias("correlation"))
+        _centered_products(levels, moments["mean"].to_numpy(), scales, stripe)
+        .mapInArrow(partial(_offers, n_partners), "gene bigint, partner bigint, correlation double")
         .withColumn("rank", F.row_number().over(best_first))
         .where(F.col("rank") <= n_partners)
     )
@@ -72,10 +78,35 @@ def coexpression(
     return named.select("gene_id", "partner_id", "rank", "correlation")
 
 
+def _offers(n_partners: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The best partners within each patch, for the genes of its rows and of its columns."""
+
+    def best(scores: np.ndarray, first_gene: int, first_partner: int) -> pa.RecordBatch:
+        order = np.argsort(-scores, axis=1, kind="stable")[:, :n_partners]
+        found = np.take_along_axis(scores, order, axis=1)
+        is_defined = ~np.isnan(found)
+        genes, partners = first_gene + is_defined.nonzero()[0], first_partner + order[is_defined]
+        return pa.record_batch(
+            {"gene": genes, "partner": partners, "correlation": found[is_defined]}
+        )
+
+    for patch in (row for batch in batches for row in batch.to_struct_array()):
+        top, left, n_columns = (patch[name].as_py() for name in ("top", "left", "n_columns"))
+        scores = patch["values"].values.to_numpy().reshape(-1, n_columns).round(6)
+        if top == left:
+            np.fill_diagonal(scores, np.nan)
+        else:
+            yield best(scores.T, left, top)
+        yield best(scores, top, left)
+
+
 def _centered_products(
     points: Points, mean: np.ndarray, scales: np.ndarray, stripe: int
 ) -> DataFrame:
-    """For positions a <= b, the sum over all points of the product of their rescaled values."""
+    """For pairs of positions, the sum over all points of the product of their rescaled values.
+
+    A row is one patch on or above the diagonal: its corner (top, left), n_columns and values.
+    """
     width = points.width
     tiles = list(combinations_with_replacement(range(0, width, stripe), 2))
     n_shares = math.ceil(task_slots(points.spark) / max(1, len(tiles)))
@@ -96,36 +127,32 @@ def _centered_products(
                 )
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        product = 0.0
+        tile = 0.0
         for part in (row for batch in batches for row in batch.to_pylist()):
             top, left = tiles[part["task"] // n_shares]
             cells = np.frombuffer(part["cells"]).reshape(part["n_rows"], -1)
-            product += cells[:, :stripe].T @ (cells if top == left else cells[:, stripe:])
-        starts = np.arange(0, len(product), BAND_GENES, dtype=np.int32)
-        lengths = np.diff(starts, append=len(product)) * product.shape[1]
-        yield pa.record_batch(
-            {
-                "top": top + starts,
-                "left": np.full_like(starts, left),
-                "values": ragged_lists(product.ravel(), lengths),
-            }
-        )
+            tile += cells[:, :stripe].T @ (cells if top == left else cells[:, stripe:])
+        yield from _patches(tile, top, left)
 
-    bands = (
+    shares = (
         points.frame.select("features")
         .mapInArrow(cut, "task int, n_rows bigint, cells binary")
         .repartitionById(n_tasks, "task")
         .groupBy("task")
-        .applyInArrow(multiply, "top int, left int, values array<double>")
-    )
-    tile_width = F.least(F.lit(stripe), width - F.col("left"))
-    return (
-        sum_arrays(bands, n_tasks)
-        .select("top", "left", F.posexplode("values").alias("cell", "product"))
-        .select(
-            (F.col("top") + F.floor(F.col("cell") / tile_width)).cast("int").alias("a"),
-            (F.col("left") + F.col("cell") % tile_width).alias("b"),
-            "product",
-        )
-        .where(F.col("a") <= F.col("b"))
+        .applyInArrow(multiply, "top bigint, left bigint, n_columns bigint, values array<double>")
     )
+    return sum_arrays(shares, n_tasks)
+
+
+def _patches(tile: np.ndarray, top: int, left: int) -> Iterator[pa.RecordBatch]:
+    for row, column in product(*(range(0, size, PATCH_GENES) for size in tile.shape)):
+        if top + row <= left + column:
+            patch = tile[row : row + PATCH_GENES, column : column + PATCH_GENES]
+            yield pa.record_batch(
+                {
+                    "top": [top + row],
+                    "left": [left + column],
+                    "n_columns": [patch.shape[1]],
+                    "values": to_lists(patch.reshape(1, -1)),
+                }
+            )

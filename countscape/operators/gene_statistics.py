@@ -68,16 +68,23 @@ def group_profiles(matrix: CountMatrix, memberships: DataFrame) -> DataFrame:
 
 
 def project_markers(matrix: CountMatrix, projects: DataFrame, n_genes: int = 20) -> DataFrame:
-    """The genes with the highest Welch t score for each project against all the others.
+    """The `marker_genes` of each project; profiles without a project are left out."""
+    return marker_genes(matrix, matrix.join(projects).profiles(), "project_id", n_genes)
 
-    The moments of "all the others" are the cohort's less the project's own, so one pass over the
-    profiles serves every project.
+
+def marker_genes(
+    matrix: CountMatrix, profiles: DataFrame, group: str, n_genes: int = 20
+) -> DataFrame:
+    """The genes with the highest Welch t score for each group against all the others.
+
+    `profiles` are those of the matrix, with the column `group`. The moments of "all the others"
+    are the cohort's less the group's own, so one pass over the profiles serves every group.
     """
     n, mean, squares = F.col("n"), F.col("mean"), F.col("squares")
     gene = Window.partitionBy("position")
     moments = (
-        gene_values(matrix.join(projects).profiles(), "project_id")
-        .groupBy("project_id", "position")
+        gene_values(profiles, group)
+        .groupBy(group, "position")
         .agg(
             F.count("*").alias("n"),
             F.avg("value").alias("mean"),
@@ -89,11 +96,11 @@ def project_markers(matrix: CountMatrix, projects: DataFrame, n_genes: int = 20)
     n_others, lead = F.col("n_others"), F.col("lead")
     mean_diff = lead * (n + n_others) / n_others
     among_others = F.col("among_all") - n * lead * mean_diff
-    # Where the other projects agree exactly, that difference leaves only noise.
+    # Where the other groups agree exactly, that difference leaves only noise.
     among_others = F.when(among_others > 1e-12 * F.col("among_all"), among_others).otherwise(0.0)
     others_variance = (F.col("within_all") - squares + among_others) / (n_others - 1)
     error = F.sqrt(squares / (n - 1) / n + others_variance / n_others)
-    best_first = Window.partitionBy("project_id").orderBy(F.round("t_score", 6).desc(), "position")
+    best_first = Window.partitionBy(group).orderBy(F.round("t_score", 6).desc(), "position")
     markers = (
         moments.withColumn("within_all", F.sum(squares).over(gene))
         .withColumn("among_all", F.sum(n * lead * lead).over(gene))
@@ -103,9 +110,7 @@ def project_markers(matrix: CountMatrix, projects: DataFrame, n_genes: int = 20)
         .withColumn("rank", F.row_number().over(best_first))
         .where(F.col("rank") <= n_genes)
     )
-    return matrix.name_genes(markers).select(
-        "project_id", "gene_id", "rank", "mean_diff", "t_score"
-    )
+    return matrix.name_genes(markers).select(group, "gene_id", "rank", "mean_diff", "t_score")
 
 
 def tumor_against_normal(matrix: CountMatrix, sample_sheet: DataFrame) -> DataFrame:

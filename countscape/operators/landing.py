@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from countscape.functions import paths
 from countscape.operators.joins import join_lookup
+from countscape.session import checkpoint
 
 
 def describe_files(listing: DataFrame) -> DataFrame:
@@ -85,6 +86,34 @@ def match_manifest(checksums: DataFrame, manifest: DataFrame) -> DataFrame:
     )
 
 
+def copied_files(checksums: DataFrame) -> DataFrame:
+    """The non-empty files whose size and MD5 another file has too, grouped by `first_path`.
+
+    That is the copy that landed first, ties to the smaller path. `doubles_counts` marks each later
+    copy within one sample's folder, since loading it would count that sample's reads once more.
+    Copies under different ids (`n_ids` above 1) are the same material filed twice.
+    """
+    files = checkpoint(sample_files(checksums).where(F.col("size") > 0))
+    content, earliest = ["size", "md5"], F.col("earliest")
+    folders = files.groupBy(*content, "id").agg(
+        F.count("*").alias("n_files"), F.min(F.struct("modified_at", "path")).alias("earliest")
+    )
+    groups = folders.groupBy(*content).agg(
+        F.min(earliest)["path"].alias("first_path"),
+        F.sum("n_files").alias("n_copies"),
+        F.count("*").alias("n_ids"),
+    )
+    copies = join_lookup(files, groups.where(F.col("n_copies") > 1), content)
+    return join_lookup(copies, folders, [*content, "id"]).select(
+        "path",
+        "id",
+        "first_path",
+        "n_copies",
+        "n_ids",
+        (F.col("path") != earliest["path"]).alias("doubles_counts"),
+    )
+
+
 def hourly_progress(matched: DataFrame) -> DataFrame:
     """Files, bytes, listed and verified files per clock hour of `modified_at`."""
     time = F.col("modified_at")

@@ -34,6 +34,10 @@ class Components:
         """The centered `features` projected on every axis, as an array."""
         return affine_map(spark, self.axes, -self.mean @ self.axes)
 
+    def reduce(self, points: Points) -> Points:
+        """The points with their scores in place of their features."""
+        return Points.of(points.frame.withColumn("features", self.scores(points.spark)))
+
     def score_rows(self, points: Points) -> DataFrame:
         """One row per point and component, numbered from 1."""
         scored = points.frame.select("id", self.scores(points.spark).alias("scores"))
@@ -63,9 +67,16 @@ class Components:
 
 
 def principal_components(
-    points: Points, n_components: int = 10, seed: int = 0, block_cells: int = WORKING_CELLS
+    points: Points,
+    n_components: int = 10,
+    seed: int = 0,
+    block_cells: int = WORKING_CELLS,
+    tolerance: float = RESIDUAL_TOLERANCE,
 ) -> Components:
-    """The components of largest variance; fewer than asked for if fewer have any."""
+    """The components of largest variance; fewer than asked for if fewer have any.
+
+    `tolerance` bounds each component's residual, as a share of its variance.
+    """
     width = points.width
     if points.count < 2:
         return Components(np.zeros(width), np.zeros((width, 0)), np.zeros(0), 0.0)
@@ -84,7 +95,7 @@ def principal_components(
         variances, rotation = variances[best], rotation[:, best]
         basis, images = basis @ rotation, images @ rotation
         residuals = images - basis * variances
-        settled = np.linalg.norm(residuals, axis=0) <= RESIDUAL_TOLERANCE * variances + noise
+        settled = np.linalg.norm(residuals, axis=0) <= tolerance * variances + noise
         if settled[:n_components].all():
             n_found = np.count_nonzero(variances[:n_components] > noise)
             axes = basis[:, :n_found]

@@ -94,7 +94,7 @@ def sum_arrays(rows: DataFrame, n_partitions: int, fan_in: int = ARRAYS_PER_SUM)
     while True:
         n_partitions = max(1, math.ceil(n_partitions / fan_in))
         branches = sums.withColumn("branch", F.col("branch") % n_partitions)
-        sums = branches.groupBy(*keys, "branch").applyInArrow(add, branches.schema)
+        sums = branches.groupBy(*keys, "branch").applyInArrow(add, branches.schema.toNullable())
         if n_partitions == 1:
             return sums.drop("branch")
 

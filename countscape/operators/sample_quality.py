@@ -62,12 +62,10 @@ def run_concordance(counts: DataFrame) -> DataFrame:
         .where("is_repeated")
         .select("id")
     )
-    run_genes = checkpoint(
-        join_lookup(usable, repeated, "id", "left_semi")
-        .groupBy("id", "landed_at", "gene_id")
-        .agg(F.sum("counts").alias("own"))
-    )
-    totals = run_genes.groupBy("id", "gene_id").agg(F.sum("own").alias("all_runs"))
+    # These can be a third of all rows, which are cheaper to scan twice than to store.
+    rows = join_lookup(usable, repeated, "id", "left_semi")
+    run_genes = rows.groupBy("id", "landed_at", "gene_id").agg(F.sum("counts").alias("own"))
+    totals = rows.groupBy("id", "gene_id").agg(F.sum("counts").alias("all_runs"))
     runs = (
         join_lookup(run_genes, totals, ["id", "gene_id"])
         .groupBy("id", "landed_at")

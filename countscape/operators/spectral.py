@@ -38,13 +38,15 @@ def spectral_coordinates(index: SpaceIndex, edges: DataFrame, tolerance: float =
     if n_arcs == 0:
         return ids.withColumns({"x": F.lit(0.0), "y": F.lit(0.0)})
 
-    chance, is_loop = F.col("chance"), (F.col("id") == F.col("other_id")).cast("double")
+    chance, is_loop = F.col("chance"), (F.col("id") == F.col("other_id")).cast("int")
     block, width, cutoff = _first_block(index), BLOCK_WIDTH, 0.8
     for _ in range(MAX_CYCLES):
         columns = [F.col("features")[at].alias(f"v{at}") for at in range(width)]
         vectors, _ = store(block.select("id", *columns))
         for root in _chebyshev_roots(cutoff):
-            vectors = _gather(walk, vectors).agg(*_weighted_sums(chance - root * is_loop, width))
+            # Unlike a number, an array is not compiled into the code, so all steps share theirs.
+            shift = F.lit([0.0, root])[is_loop]
+            vectors = _gather(walk, vectors).agg(*_weighted_sums(chance - shift, width))
         summary = F.array(
             F.max("degree"), *_weighted_sums(is_loop, width), *_weighted_sums(chance, width)
         )

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, TimestampNTZType, TimestampType
 
+from countscape.functions.names import quoted
+
 
 def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The name, number of columns and number of rows of each table."""
@@ -43,7 +45,7 @@ def count_totals(counts: DataFrame) -> DataFrame:
 
 
 def _describe(field: StructField) -> Column:
-    value = F.col("`" + field.name.replace("`", "``") + "`")
+    value = F.col(quoted(field.name))
     # The sketch ignores empty strings and takes few types, so it is given hashes.
     sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)))
     return F.struct(
@@ -59,5 +61,6 @@ def _describe(field: StructField) -> Column:
 def _as_text(value: Column, field: StructField) -> Column:
     text = value.cast("string")
     if isinstance(field.dataType, (TimestampType, TimestampNTZType)):
-        return F.rpad(F.when(text.contains("."), text).otherwise(F.concat(text, F.lit("."))), 26, "0")
+        with_point = F.when(text.contains("."), text).otherwise(F.concat(text, F.lit(".")))
+        return F.rpad(with_point, len("2024-01-31 09:05:00.000000"), "0")
     return text

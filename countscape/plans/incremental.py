@@ -1,47 +1,69 @@
 """Brings stored tables up to date with a new delivery, without rebuilding them.
 
-Each job commits one new version, and running it again leaves the table's rows as they are.
+Each job commits one new version of a table, and running it again leaves the rows as they are.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countscape.operators import expression, metadata
+from countscape.operators import clinical, expression, metadata
 from countscape.operators.joins import join_lookup
-from countscape.plans import bronze
+from countscape.plans import bronze, layers
 from countscape.plans.lake import Lake
-from countscape.session import checkpoint
+from countscape.session import checkpoint, run_concurrently
 from countscape.sources import carts, count_files
+from countscape.sources.tables import Table
 
 
-def merge_landed_counts(lake: Lake) -> DataFrame:
-    """Merge the landed count files into bronze/expression; return its rows with their `action`.
+def apply_delivery(lake: Lake) -> DataFrame:
+    """Merge the landed files and the carts into a built lake, and carry the changes up to gold.
 
-    A sample with new rows loses all its old ones ('replaced') or had none ('inserted'). Every other
-    sample is 'kept', also one whose new file is broken.
+    Returns what that did to each sample of the gold table.
+    """
+    gold_before = lake.table("gold", "expressions-clinical").read()
+    merges = (merge_landed_counts, upsert_metadata, merge_sample_sheets, merge_clinical)
+    run_concurrently(lake.spark, [partial(merge, lake) for merge in merges])
+    return clinical.gold_changes(gold_before, catch_up(lake).read())
+
+
+def merge_landed_counts(lake: Lake) -> Table:
+    """Merge the landed count files into bronze/expression.
+
+    A sample with new rows loses all its old ones. One whose new file is broken keeps them.
     """
     table = lake.table("bronze", "expression")
-    old = table.read()
-    new = checkpoint(count_files.read_counts(bronze.screen_count_files(lake)).select(*old.columns))
+    new = count_files.read_counts(bronze.screen_count_files(lake)).select(*table.read().columns)
     table.upsert(new, "id", "merging landed count files")
-    return _with_actions(table.read(), old, new, "replaced")
+    return table
 
 
-def refresh_expression(lake: Lake, counts: DataFrame, since: datetime) -> DataFrame:
-    """Recompute the rows of silver/expression whose ids have counts that landed at or after `since`.
+def summarize_merge(table: Table) -> DataFrame:
+    """Per id of a table of count rows, its totals and what the last commit, a merge, did to it."""
+    previous = table.version().version - 1
+    totals = table.read().groupBy("id").agg(
+        F.count("*").alias("n_rows"),
+        F.sum("counts").alias("total_counts"),
+        F.max("landed_at").alias("last_landed_at"),
+    )
+    ids = _with_actions(totals, table.read(previous), table.added_after(previous), "replaced")
+    return ids.select("id", "action", "n_rows", "total_counts", "last_landed_at")
 
-    Returns the table's rows, each with its `action`: 'updated', 'inserted' or 'kept'.
-    """
-    table = lake.table("silver", "expression")
-    old = table.read()
-    affected = checkpoint(expression.counted_ids(counts.where(expression.landed_since(since))))
-    their_counts = join_lookup(counts, affected, "id", "left_semi")
-    table.upsert(expression.pack_samples(their_counts), "id", f"adding counts landed since {since}")
-    return _with_actions(table.read(), old, affected, "updated")
+
+def merge_sample_sheets(lake: Lake) -> Table:
+    """Replace the rows of bronze/sample_sheet for each file that the carts' sheets name."""
+    new = carts.read_sample_sheets(lake.spark, lake.carts)
+    return _merge_records(lake.table("bronze", "sample_sheet"), new, "file_id")
+
+
+def merge_clinical(lake: Lake) -> Table:
+    """Replace the rows of bronze/clinical for each case that the carts' exports name."""
+    new = carts.read_clinical(lake.spark, lake.carts)
+    return _merge_records(lake.table("bronze", "clinical"), new, "case_id0")
 
 
 def upsert_metadata(lake: Lake) -> DataFrame:
@@ -52,20 +74,71 @@ def upsert_metadata(lake: Lake) -> DataFrame:
     table = lake.table("bronze", "metadata")
     stored, new = table.read(), checkpoint(carts.read_metadata(lake.spark, lake.carts))
     decided = checkpoint(metadata.revisions(stored, new))
-    table.overwrite(metadata.winning_documents(stored, new, decided), "keeping the latest documents")
+    winners = metadata.winning_documents(stored, new, decided)
+    table.overwrite(winners, "keeping the latest documents")
     return metadata.with_case_ids(decided, table.read())
 
 
-def summarize_merge(merged: DataFrame) -> DataFrame:
-    """Per id of `merge_landed_counts`: its action, rows, reads and latest landing time."""
-    return merged.groupBy("id", "action").agg(
-        F.count("*").alias("n_rows"),
-        F.sum("counts").alias("total_counts"),
-        F.max("landed_at").alias("last_landed_at"),
-    )
+def refresh_expression(lake: Lake, counts: DataFrame, since: datetime) -> DataFrame:
+    """Recompute the samples of silver/expression with counts that landed at or after `since`.
+
+    This serves counts that are kept outside the lake; for its own bronze table, see `catch_up`.
+    Returns the table's rows, each with its `action`: 'updated', 'inserted' or 'kept'.
+    """
+    table = lake.table("silver", "expression")
+    old = table.read()
+    affected = checkpoint(expression.counted_ids(counts.where(expression.landed_since(since))))
+    their_counts = join_lookup(counts, affected, "id", "left_semi")
+    table.upsert(expression.pack_samples(their_counts), "id", f"adding counts landed since {since}")
+    return _with_actions(table.read(), old, affected, "updated")
 
 
-def _with_actions(rows: DataFrame, old: DataFrame, new: DataFrame, in_both: str) -> DataFrame:
+def catch_up(lake: Lake) -> Table:
+    """Bring silver and gold up to date with bronze, and return the gold table.
+
+    The tables' histories tell which samples have changed, and only those are recomputed. A table
+    that is not built yet, or whose source was overwritten, is built in full.
+    """
+    jobs = [partial(_catch_up_expression, lake), partial(layers.build_clinical_meta, lake, True)]
+    samples, meta = run_concurrently(lake.spark, jobs)
+    return _catch_up_gold(lake, samples, meta)
+
+
+def _catch_up_expression(lake: Lake) -> Table:
+    counts, samples = lake.table("bronze", "expression"), lake.table("silver", "expression")
+    inputs = layers.current_versions([counts])
+    added = counts.added_after(samples.consumed(counts.source_name))
+    if added is None or samples.has_consumed(inputs):
+        return layers.build_expression(lake, resume=True)
+    affected = checkpoint(added.select("id").distinct())
+    packed = expression.pack_samples(counts.look_up(affected))
+    samples.replace(affected, packed, "catching up with bronze", inputs)
+    return samples
+
+
+def _catch_up_gold(lake: Lake, samples: Table, meta: Table) -> Table:
+    gold = lake.table("gold", "expressions-clinical")
+    inputs = layers.current_versions([samples, meta])
+    repacked = samples.added_after(gold.consumed(samples.source_name))
+    if repacked is None or gold.has_consumed(inputs):
+        return layers.build_gold(lake, resume=True)
+    # Labels are compared without the arrays, which are nearly all of the table's bytes.
+    labels = clinical.gold_rows(samples.read().select("id"), meta.read())
+    relabeled = clinical.differing_ids(gold.read().select(*labels.columns), labels)
+    affected = checkpoint(repacked.select("id").union(relabeled).distinct())
+    rows = clinical.gold_rows(samples.look_up(affected), meta.read())
+    gold.replace(affected, rows, "catching up with silver", inputs)
+    return gold
+
+
+def _merge_records(table: Table, new: DataFrame, key: str) -> Table:
+    """Rows without the key name nothing to replace, and are left out. Absent columns are null."""
+    aligned = table.read().limit(0).unionByName(new.dropna(subset=key), allowMissingColumns=True)
+    table.upsert(aligned, key, "merging the carts' exports")
+    return table
+
+
+def _with_actions(samples: DataFrame, old: DataFrame, new: DataFrame, in_both: str) -> DataFrame:
     known = old.select("id", F.lit(in_both).alias("action")).distinct()
     actions = new.select("id").distinct().join(known, "id", "left").fillna({"action": "inserted"})
-    return join_lookup(rows, actions, "id", "left").fillna({"action": "kept"})
+    return join_lookup(samples, actions, "id", "left").fillna({"action": "kept"})

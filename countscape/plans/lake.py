@@ -4,6 +4,8 @@
     BASE/landing/expression/ID/       the downloaded files of each sample
     BASE/carts/CART/                  sample sheets, clinical exports and metadata
     BASE/LAYER/NAME/                  a versioned table
+
+The first three make up a delivery. A later delivery has them in a folder of its own.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from countscape.session import scratch_folder
+from countscape.sources import catalog
 from countscape.sources.storage import Storage
 from countscape.sources.tables import Table
 
@@ -21,17 +24,21 @@ REGISTERED_LAYERS = ("bronze", "silver", "gold")
 class Lake:
     """Bronze, silver and gold tables are registered for SQL as DATABASE.NAME_LAYER."""
 
-    def __init__(self, spark: SparkSession, base: str, database: str = DEFAULT_DATABASE):
-        if not (database.isascii() and database.isidentifier()):
-            raise ValueError(f"{database!r} is not a plain database name")
+    def __init__(
+        self,
+        spark: SparkSession,
+        base: str,
+        database: str = DEFAULT_DATABASE,
+        delivery: str | None = None,
+    ):
         self.spark = spark
         self.base = Storage(spark).qualify(base)
         self.database = database
-        self.manifest = f"{self.base}/manifest"
-        self.landing = f"{self.base}/landing"
-        self.carts = f"{self.base}/carts"
-        location = f"{self.base}/database".replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
+        delivery = Storage(spark).qualify(delivery or base)
+        self.manifest = f"{delivery}/manifest"
+        self.landing = f"{delivery}/landing"
+        self.carts = f"{delivery}/carts"
+        catalog.create_database(spark, database, f"{self.base}/database")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
@@ -47,6 +54,14 @@ class Lake:
         folder = f"{self.base}/{layer}/{name}"
         return Table(self.spark, folder, catalog_name if layer in REGISTERED_LAYERS else None)
 
+    def register_tables(self) -> None:
+        """Register every stored table, as a session without a lasting catalog needs to."""
+        for layer in REGISTERED_LAYERS:
+            for name in Storage(self.spark).names_in(f"{self.base}/{layer}"):
+                table = self.table(layer, name)
+                if table.latest():
+                    table.register()
+
     def publish(
         self, layer: str, name: str, rows: DataFrame, inputs: dict[str, int] | None = None
     ) -> Table:

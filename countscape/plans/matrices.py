@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from countscape.functions.arrays import array_total
 from countscape.operators.matrix import CountMatrix
 from countscape.plans.lake import Lake
-from countscape.sources.matrix_files import write_matrix_files
+from countscape.sources.matrix_files import read_matrix_files, write_matrix_files
 from countscape.sources.tables import Content, Table
 
 
@@ -32,3 +34,18 @@ def export_by_project(lake: Lake, matrix: CountMatrix, projects: DataFrame) -> s
 def current_export(lake: Lake) -> str:
     """The folder of the newest complete export."""
     return lake.table("exports", "matrix").version().paths[0]
+
+
+def summarize_export(lake: Lake) -> DataFrame:
+    """Per project, the samples, genes, zeros and reads that the exported files hold."""
+    cells = F.col("counts_arr")
+    return (
+        read_matrix_files(lake.spark, current_export(lake))
+        .groupBy("project_id")
+        .agg(
+            F.count("*").alias("n_ids"),
+            F.max(F.size(cells)).alias("n_genes"),
+            F.sum(F.size(cells) - F.size(F.array_remove(cells, 0))).alias("n_zeros"),
+            F.sum(array_total(cells)).alias("total_counts"),
+        )
+    )

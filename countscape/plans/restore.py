@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import functions as F
 
 from countscape.plans.lake import Lake
+from countscape.session import run_concurrently
 from countscape.sources.manifest import write_manifest
 from countscape.sources.snapshot import Snapshot, restore_files
 
@@ -24,16 +27,19 @@ def restore_lake(snapshot: Snapshot, *parts: str, lake: Lake | None = None) -> L
     lake adopt that table where it lies, without a copy.
     """
     lake = lake or Lake.scratch(snapshot.spark)
-    for part in parts:
-        if part == "manifest":
-            write_manifest(snapshot.file_manifest, lake.manifest)
-        elif part == "landing":
-            restore_files(snapshot.landed_files, lake.landing)
-        elif part == "carts":
-            path = F.regexp_replace("path", "^carts/", "")
-            restore_files(snapshot.cart_files.withColumn("path", path), lake.carts)
-        else:
-            source = BRONZE_SOURCES[part]
-            schema = getattr(snapshot, source).schema
-            lake.table("bronze", part).adopt(snapshot.path(source), schema, f"adopting {source}")
+    run_concurrently(snapshot.spark, [partial(_restore, snapshot, lake, part) for part in parts])
     return lake
+
+
+def _restore(snapshot: Snapshot, lake: Lake, part: str) -> None:
+    if part == "manifest":
+        write_manifest(snapshot.file_manifest, lake.manifest)
+    elif part == "landing":
+        restore_files(snapshot.landed_files, lake.landing)
+    elif part == "carts":
+        path = F.regexp_replace("path", "^carts/", "")
+        restore_files(snapshot.cart_files.withColumn("path", path), lake.carts)
+    else:
+        source = BRONZE_SOURCES[part]
+        schema = getattr(snapshot, source).schema
+        lake.table("bronze", part).adopt(snapshot.path(source), schema, f"adopting {source}")

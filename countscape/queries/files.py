@@ -62,6 +62,12 @@ def verify_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.verify(data.file_manifest, checksums(data.landed_files))
 
 
+def copied_count_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed count files that are byte-for-byte copies, and which would be counted twice."""
+    files = Snapshot(spark, data_dir).landed_files.where(paths.is_count_file(F.col("path")))
+    return landing.copied_files(checksums(files))
+
+
 def peek_head_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last ten lines of every count file and sample sheet; null if it is broken."""
     data = Snapshot(spark, data_dir)

@@ -1,4 +1,4 @@
-"""The results of the queries in `files`, stated in SQL. SQL cannot read gzip, so some are absent."""
+"""The results of the queries in `files`, stated in SQL, apart from those that read gzip."""
 
 _LANDED = """
 landed AS (
@@ -79,3 +79,15 @@ SELECT m.*, l.size AS found_size, l.md5 AS found_md5,
 FROM (SELECT DISTINCT id, filename, md5, size FROM file_manifest) m
 LEFT JOIN landed l ON l.path = 'expression/' || m.id || '/' || m.filename
 """
+
+COPIED_FILES = r"""
+WITH files AS (
+    SELECT path, split_part(path, '/', 2) AS id, modified_at, content FROM landed_files
+    WHERE regexp_full_match(path, 'expression/[^/]+/[^/]*\.counts\.gz')
+          AND octet_length(content) > 0
+)
+SELECT path, id, first_value(path) OVER (same ORDER BY modified_at, path) AS first_path,
+       count(*) OVER same AS n_copies, count(DISTINCT id) OVER same AS n_ids,
+       row_number() OVER (PARTITION BY content, id ORDER BY modified_at, path) > 1 AS doubles_counts
+FROM files WINDOW same AS (PARTITION BY content) QUALIFY n_copies > 1
+"""

@@ -74,6 +74,14 @@ def manifest_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return clinical.summarize_gold(gold.read())
 
 
+def apply_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge a delivery into the built cohort, and report what it changed in the gold table."""
+    lake = restore_lake(Snapshot(spark, data_dir), *BRONZE_SOURCES, "landing", "carts")
+    layers.build_silver(lake, tidy=False)
+    layers.build_gold(lake)
+    return incremental.apply_delivery(lake)
+
+
 def merge_new_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed count files into the cohort; report what happened to each sample."""
     lake = restore_lake(Snapshot(spark, data_dir), "expression", "landing")

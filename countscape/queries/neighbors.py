@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from countscape.operators import clinical, neighbor_graph, neighbor_labels
+from countscape.operators import clinical, gene_statistics, neighbor_graph, neighbor_labels
 from countscape.operators.communities import find_communities
 from countscape.operators.components import connected_components, with_group_sizes
 from countscape.operators.matrix import CountMatrix
@@ -75,11 +75,22 @@ def neighbor_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def neighbor_communities(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Densely connected communities of the neighbor graph, with each sample's project beside."""
     data = Snapshot(spark, data_dir)
-    index = _profile_index(data, seed)
-    members = find_communities(index, neighbor_graph.plain_edges(nearest_neighbors(index)), seed)
+    members = _communities(_profile_index(data, seed), seed)
     projects = clinical.sample_projects(data.sample_sheet)
     return with_group_sizes(members, "community").join(projects, "id", "left")
 
 
+def community_marker_genes(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """The twenty genes that best set each community of the map apart, to tell what it is."""
+    matrix = CountMatrix.from_counts(Snapshot(spark, data_dir).gene_counts)
+    index = SpaceIndex.build(matrix.points(), seed)
+    profiles = index.points.frame.join(_communities(index, seed), "id")
+    return gene_statistics.marker_genes(matrix, profiles, "community")
+
+
+def _communities(index: SpaceIndex, seed: int) -> DataFrame:
+    return find_communities(index, neighbor_graph.plain_edges(nearest_neighbors(index)), seed)
+
+
 def _profile_index(data: Snapshot, seed: int = 0) -> SpaceIndex:
     return SpaceIndex.build(CountMatrix.from_counts(data.gene_counts).points(), seed)

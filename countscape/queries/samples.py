@@ -3,15 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from countscape.functions.arrays import array_total
 from countscape.operators import clinical, expression, normalization
 from countscape.operators import sample_quality as quality
 from countscape.operators.matrix import CountMatrix, feature_rows
 from countscape.plans import matrices
 from countscape.plans.lake import Lake
-from countscape.sources.matrix_files import read_matrix_files
 from countscape.sources.snapshot import Snapshot
 
 
@@ -100,18 +97,7 @@ def feature_label_table(spark: SparkSession, data_dir: str, label: str = "projec
 
 def export_matrix_by_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each project's count matrix as text, and total what the files then hold."""
-    data = Snapshot(spark, data_dir)
+    data, lake = Snapshot(spark, data_dir), Lake.scratch(spark)
     matrix = CountMatrix.from_counts(data.gene_counts)
-    projects = clinical.sample_projects(data.sample_sheet)
-    folder = matrices.export_by_project(Lake.scratch(spark), matrix, projects)
-    cells = F.col("counts_arr")
-    return (
-        read_matrix_files(spark, folder)
-        .groupBy("project_id")
-        .agg(
-            F.count("*").alias("n_ids"),
-            F.max(F.size(cells)).alias("n_genes"),
-            F.sum(F.size(cells) - F.size(F.array_remove(cells, 0))).alias("n_zeros"),
-            F.sum(array_total(cells)).alias("total_counts"),
-        )
-    )
+    matrices.export_by_project(lake, matrix, clinical.sample_projects(data.sample_sheet))
+    return matrices.summarize_export(lake)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Sequence
 from functools import partial, reduce
 
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from countscape import schemas
+from countscape.functions.names import unique_names
 from countscape.sources.files import list_files
 from countscape.sources.storage import Storage
 
@@ -68,15 +68,6 @@ def read_tab_separated(
     return united.select("*", *(F.lit(None).cast("string").alias(name) for name in absent))
 
 
-def unique_names(header: Sequence[str]) -> list[str]:
-    """Column names for a header: a name that repeats gets its zero-based position appended."""
-    uses = Counter(name.lower() for name in header)
-    return [
-        name if uses[name.lower()] == 1 else f"{name}{position}"
-        for position, name in enumerate(header)
-    ]
-
-
 def read_metadata(spark: SparkSession, folder: str) -> DataFrame:
     """One row per document of the metadata exports that are complete, valid JSON arrays."""
     documents = _metadata_arrays(spark, folder).select(F.explode("documents").alias("text"))

@@ -35,6 +35,11 @@ class Storage:
         system, path = self._locate(location)
         system.mkdirs(path)
 
+    def names_in(self, folder: str) -> list[str]:
+        system, path = self._locate(folder)
+        entries = system.listStatus(path) if system.exists(path) else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
     def file_sizes(self, location: str) -> dict[str, int]:
         """The size of each file at or under `location`, without those that Spark hides."""
         system, path = self._locate(location)

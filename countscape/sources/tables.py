@@ -8,6 +8,7 @@ earlier versions stay readable. Nothing is ever deleted. A table has one writer
 from __future__ import annotations
 
 import json
+import logging
 import math
 import uuid
 from bisect import bisect_left
@@ -19,11 +20,16 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StructType
+from pyspark.sql.types import StructType
 
+from countscape.functions.names import quoted
+from countscape.operators.joins import join_lookup
 from countscape.session import store
+from countscape.sources import catalog
 from countscape.sources.storage import Storage
 
+log = logging.getLogger(__name__)
+
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 HISTORY_SCHEMA = """
@@ -34,11 +40,15 @@ HISTORY_SCHEMA = """
 
 @dataclass(frozen=True)
 class Content:
-    """Written data that a version can name: folders or single files, and their schema as JSON."""
+    """Written data that a version can name: folders or single files, and their schema as JSON.
+
+    `added` are the paths with rows that the version before lacked; None if it is replaced whole.
+    """
 
     paths: list[str]
     schema: str
     rows_written: int | None
+    added: list[str] | None = None
 
 
 @dataclass(frozen=True)
@@ -59,6 +69,7 @@ class Version:
     inputs: dict[str, int]
     paths: list[str]
     schema: str
+    added: list[str] | None = None
 
 
 class Table:
@@ -74,8 +85,14 @@ class Table:
     def name(self) -> str:
         return self.folder.rpartition("/")[2]
 
+    @property
+    def source_name(self) -> str:
+        """LAYER/NAME, by which the `inputs` of other tables know this one."""
+        return "/".join(self.folder.split("/")[-2:])
+
     def latest(self) -> Version | None:
         """The newest version, or None before the first commit."""
+
         # Numbers have no gaps, so bisection finds the last without listing a stream's many records.
         def is_free(number: int) -> bool:
             return not self._storage.exists(self._record_path(number))
@@ -96,22 +113,32 @@ class Table:
             raise LookupError(f"{self.folder} has no {wanted}")
         return found
 
+    def consumed(self, source: str) -> int:
+        """The last version or stream batch of `source` that a commit covers; -1 if none does."""
+        latest = self.latest()
+        return latest.inputs.get(source, -1) if latest else -1
+
     def has_consumed(self, inputs: dict[str, int]) -> bool:
         """Whether a commit already covers these source versions or stream batches."""
-        latest = self.latest()
-        return latest is not None and all(
-            latest.inputs.get(source, -1) >= position for source, position in inputs.items()
-        )
+        return all(self.consumed(source) >= position for source, position in inputs.items())
 
     def read(self, version: int | None = None) -> DataFrame:
         found = self.version(version)
         return self._scan(found.paths, found.schema)
 
+    def added_after(self, version: int) -> DataFrame | None:
+        """The rows that later commits brought in; None if one of them replaced the whole table."""
+        latest = self.version()
+        later = [self.version(number) for number in range(version + 1, latest.version + 1)]
+        if any(commit.added is None for commit in later):
+            return None
+        return self._scan([path for commit in later for path in commit.added], latest.schema)
+
     def look_up(self, keys: DataFrame) -> DataFrame:
         """The rows that match a row of `keys`. Of all other files, just the keys are read."""
         base, (keys, _) = self.version(), store(keys.distinct())
         holders = self._scan(self._files_holding(base, keys), base.schema)
-        return holders.join(keys, keys.columns, "left_semi")
+        return join_lookup(holders, keys, keys.columns, "left_semi")
 
     def history(self) -> DataFrame:
         return self.spark.read.schema(HISTORY_SCHEMA).json(f"{self.folder}/history")
@@ -148,8 +175,9 @@ class Table:
             **asdict(content),
         )
         self._storage.create_text(self._record_path(version.version), json.dumps(asdict(version)))
+        log.info("Committed %s version %d (%s)", self.source_name, version.version, operation)
         if self.catalog_name:
-            self._register(version)
+            self.register()
         return version
 
     def overwrite(
@@ -167,7 +195,10 @@ class Table:
         self, rows: DataFrame, message: str | None = None, inputs: dict[str, int] | None = None
     ) -> Version:
         base = self.latest()
-        content = self._rewrite(base, [], rows) if base else self.stage(rows)
+        if base is None:
+            return self.commit(self.stage(rows), "append", base, message, inputs)
+        new = self.stage(self._conform(rows, base))
+        content = Content(base.paths + new.paths, base.schema, new.rows_written, added=new.paths)
         return self.commit(content, "append", base, message, inputs)
 
     def upsert(
@@ -184,17 +215,21 @@ class Table:
         base = self.latest()
         if base is None:
             return self.commit(self.stage(rows), "upsert", base, message, inputs)
+        new = self.stage(self._conform(rows, base))
+        keys = self._scan(new.paths, new.schema).select(key)
+        return self.commit(self._swap(base, keys, new), "upsert", base, message, inputs)
 
+    def replace(
+        self,
+        keys: DataFrame,
+        rows: DataFrame,
+        message: str | None = None,
+        inputs: dict[str, int] | None = None,
+    ) -> Version:
+        """Like `upsert`, for the given `keys`: one that `rows` lacks leaves the table."""
+        base = self.version()
         new = self.stage(self._conform(rows, base))
-        keys, _ = store(self._scan(new.paths, new.schema).select(key).distinct())
-        touched = self._files_holding(base, keys)
-        paths, n_rows = base.paths, new.rows_written
-        if touched:
-            survivors = self._scan(touched, base.schema).join(keys, key, "left_anti")
-            rest = self._rewrite(base, touched, survivors)
-            paths, n_rows = rest.paths, n_rows + rest.rows_written
-        content = Content(paths + new.paths, base.schema, n_rows)
-        return self.commit(content, "upsert", base, message, inputs)
+        return self.commit(self._swap(base, keys, new), "replace", base, message, inputs)
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> Version:
         """Merge the files of under half the target size, without a shuffle; keep the others."""
@@ -202,7 +237,7 @@ class Table:
         sizes = self._file_sizes(base.paths)
         small = [file for file, size in sizes.items() if size < target_bytes / 2]
         n_files = max(1, math.ceil(sum(sizes[file] for file in small) / target_bytes))
-        content = Content(base.paths, base.schema, 0)
+        content = Content(base.paths, base.schema, 0, added=[])
         if len(small) > n_files:
             rows = self._scan(base.paths if len(small) == len(sizes) else small, base.schema)
             content = self._rewrite(base, small, rows.coalesce(n_files))
@@ -210,37 +245,22 @@ class Table:
 
     def register(self) -> None:
         """Point the catalog name at the newest version, as a session with a new catalog needs."""
-        self._register(self.version())
+        latest = self.version()
+        catalog.register(self.spark, self.catalog_name, latest.paths, _parse_schema(latest.schema))
 
     def analyze(self) -> None:
         """Give the catalog the statistics by which the optimizer plans joins of this table."""
-        if self.spark.catalog.getTable(self.catalog_name).tableType == "VIEW":
-            return
-        fields = _parse_schema(self.version().schema)
-        flat = [_quoted(field.name) for field in fields if isinstance(field.dataType, AtomicType)]
-        self.spark.sql(
-            f"ANALYZE TABLE {self.catalog_name} COMPUTE STATISTICS FOR COLUMNS {', '.join(flat)}"
-        )
-
-    def _register(self, version: Version) -> None:
-        """An external table over the version's folder, or a view if it spans several paths."""
-        catalog = self.spark.catalog
-        if catalog.tableExists(self.catalog_name):
-            kind = catalog.getTable(self.catalog_name).tableType
-            if kind == "MANAGED":
-                raise ValueError(f"replacing {self.catalog_name} would delete its managed data")
-            self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {self.catalog_name}")
-        if len(version.paths) == 1:
-            schema = _parse_schema(version.schema)
-            catalog.createTable(self.catalog_name, version.paths[0], "parquet", schema)
-            return
-        names_by_parent: dict[str, list[str]] = {}
-        for path in version.paths:
-            parent, _, name = path.rpartition("/")
-            names_by_parent.setdefault(parent, []).append(name)
-        patterns = [f"{parent}/{{{','.join(names)}}}" for parent, names in names_by_parent.items()]
-        scans = " UNION ALL ".join(f"SELECT * FROM parquet.{_quoted(glob)}" for glob in patterns)
-        self.spark.sql(f"CREATE VIEW {self.catalog_name} AS {scans}")
+        catalog.analyze(self.spark, self.catalog_name)
+
+    def _swap(self, base: Version, keys: DataFrame, new: Content) -> Content:
+        """The content of `base` without the rows that match `keys`, and with the `new` ones."""
+        keys, _ = store(keys.distinct())
+        rest = Content(base.paths, base.schema, 0)
+        if touched := self._files_holding(base, keys):
+            holders = self._scan(touched, base.schema)
+            rest = self._rewrite(base, touched, join_lookup(holders, keys, keys.columns, "anti"))
+        n_rows = rest.rows_written + new.rows_written
+        return Content(rest.paths + new.paths, base.schema, n_rows, added=new.paths)
 
     def _files_holding(self, base: Version, keys: DataFrame) -> list[str]:
         """The data files with a row that matches one of `keys`. Only file names are collected."""
@@ -250,20 +270,20 @@ class Table:
         return [file for file in self._file_sizes(base.paths) if file.rpartition("/")[2] in names]
 
     def _rewrite(self, base: Version, retired: Sequence[str], rows: DataFrame) -> Content:
-        """The content of `base` with `rows` in place of the `retired` files."""
+        """The content of `base` with `rows`, taken from its `retired` files, in their place."""
         staged = self.stage(self._conform(rows, base))
         gone, kept = set(retired), []
         for path in base.paths:
             files = self._storage.file_sizes(path) if gone else {}
             kept += [path] if gone.isdisjoint(files) else sorted(files.keys() - gone)
-        return Content(kept + staged.paths, base.schema, staged.rows_written)
+        return Content(kept + staged.paths, base.schema, staged.rows_written, added=[])
 
     def _conform(self, rows: DataFrame, base: Version) -> DataFrame:
         schema = _parse_schema(base.schema)
         expected = {field.name: field.dataType.simpleString() for field in schema}
         if dict(rows.dtypes) != expected:
             raise ValueError(f"{self.folder} has columns {expected}, not {dict(rows.dtypes)}")
-        return rows.select(*map(_quoted, expected))
+        return rows.select(*map(quoted, expected))
 
     def _scan(self, paths: Sequence[str], schema: str) -> DataFrame:
         reader = self.spark.read.schema(_parse_schema(schema))
@@ -283,7 +303,3 @@ class Table:
 
 def _parse_schema(schema: str) -> StructType:
     return StructType.fromJson(json.loads(schema)).toNullable()
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"

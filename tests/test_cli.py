@@ -1,15 +1,32 @@
+"""The command line, from the first download to a later delivery."""
+
 from __future__ import annotations
 
 import pytest
 
 from countscape.cli import main
-from countscape.plans.restore import restore_lake
+from countscape.plans.lake import Lake
+from countscape.plans.restore import BRONZE_SOURCES, restore_lake
 from countscape.plans.runs import read_runs
 from countscape.queries import cohort_sql
 from countscape.sources.snapshot import Snapshot
+from countscape.sources.storage import Storage
+from tests import brute_force
 from tests.comparison import assert_matches_sql, assert_rows
 
 
+@pytest.fixture
+def run(spark, lake, tmp_path_factory):
+    """Run a command on the lake and return its report."""
+
+    def run_command(command: str, *arguments: str):
+        report = str(tmp_path_factory.mktemp(command) / "report")
+        main([command, lake.base, *arguments, "--output", report])
+        return spark.read.parquet(report)
+
+    return run_command
+
+
 def test_a_delivery_goes_from_its_manifest_to_a_map(spark, odd_data, lake, capsys):
     snapshot = Snapshot(spark, odd_data)
     restore_lake(snapshot, "manifest", "carts", lake=lake)
@@ -23,12 +40,35 @@ def test_a_delivery_goes_from_its_manifest_to_a_map(spark, odd_data, lake, capsy
     assert spark.table("countscape.browser_tiles_gold").where("zoom = 0").first().n_points == 3
     recorded = dict(read_runs(lake).select("key", "value").collect())
     assert (recorded["label"], recorded["n_neighbors"]) == ("race", "3")
+    assert '"column": "race"' in Storage(spark).read_text(f"{lake.base}/pages/map-0.html")
 
     capsys.readouterr()
     main(["history", lake.base, "silver", "expression"])
     assert "creating-expression-deltatable" in capsys.readouterr().out
 
 
+def test_a_later_delivery_is_downloaded_checked_and_merged(spark, odd_data, lake, run, tmp_path):
+    snapshot, delivery = Snapshot(spark, odd_data), str(tmp_path / "july")
+    restore_lake(snapshot, *BRONZE_SOURCES, lake=lake)
+    restore_lake(snapshot, "manifest", "carts", lake=Lake(spark, lake.base, delivery=delivery))
+    run("silver")
+    run("gold")
+    run("download", "--delivery", delivery, "--portal-table", snapshot.path("portal_files"))
+    faults = run("verify", "--delivery", delivery).where("status != 'missing'")
+    assert_rows(faults.select("id", "status"), [("n1", "md5_mismatch"), ("n6", "size_mismatch")])
+    assert dict(run("update", "--delivery", delivery).collect())["added"] == 3
+    assert run("export").agg({"n_ids": "sum"}).first()[0] > 30
+
+
+def test_watched_files_can_be_queried_from_another_catalog(spark, odd_data, lake, run):
+    restore_lake(Snapshot(spark, odd_data), "landing", lake=lake)
+    run("watch")
+    run("watch")
+    counted = run("sql", "SELECT count(*) AS n FROM expression_bronze", "--database", "another")
+    spark.catalog.setCurrentDatabase("default")
+    assert counted.first().n == sum(len(file.rows) for file in brute_force.count_files(odd_data))
+
+
 def test_a_query_writes_its_whole_result(spark, odd_data, tmp_path):
     main(["query", "study_records", odd_data, "--output", str(tmp_path / "result")])
     result = spark.read.parquet(str(tmp_path / "result"))

@@ -86,3 +86,24 @@ def test_communities_are_at_least_as_modular_as_the_projects(spark, medium_data)
     edges = undirected_edges(medium_data)
     found = brute_force.modularity(edges, {row.id: row.community for row in rows})
     assert found >= brute_force.modularity(edges, {row.id: row.project_id for row in rows})
+
+
+def test_community_markers_have_the_highest_welch_scores(spark, data):
+    cohort = brute_force.cohort(data)
+    members = neighbors.neighbor_communities(spark, data).orderBy("id").collect()
+    communities, expected = np.array([row.community for row in members]), []
+    for name in np.unique(communities).tolist():
+        sides = cohort.matrix[communities == name], cohort.matrix[communities != name]
+        if min(map(len, sides)) < 2:
+            continue
+        gaps = sides[0].mean(axis=0) - sides[1].mean(axis=0)
+        errors = np.sqrt(sum(side.var(axis=0, ddof=1) / len(side) for side in sides))
+        scored = [
+            (gene, gap, gap / error)
+            for gene, gap, error in zip(cohort.genes, gaps.tolist(), errors.tolist())
+            if error >= 1e-9
+        ]
+        best = sorted(scored, key=lambda row: (-round(row[2], 6), row[0]))[:20]
+        expected += [(name, gene, rank, *rest) for rank, (gene, *rest) in enumerate(best, 1)]
+    assert expected
+    assert_rows(neighbors.community_marker_genes(spark, data), expected)

@@ -97,6 +97,14 @@ def test_gene_pairs_are_the_same_from_many_tiles(spark, odd_data):
     assert_matches_sql(gene_pairs.coexpression(matrix, 10, 5), genes_sql.COEXPRESSED_GENES, odd_data)
 
 
+def test_gene_pairs_are_the_same_from_many_patches(spark, odd_data, monkeypatch):
+    monkeypatch.setattr(gene_pairs, "PATCH_GENES", 4)
+    matrix = CountMatrix.from_counts(Snapshot(spark, odd_data).gene_counts)
+    assert_matches_sql(gene_pairs.covariances(matrix, 9), genes_sql.GENE_COVARIANCES, odd_data)
+    best_two = f"FROM ({genes_sql.COEXPRESSED_GENES}) WHERE rank <= 2"
+    assert_matches_sql(gene_pairs.coexpression(matrix, 2, 9), best_two, odd_data)
+
+
 def test_long_chains_and_stars_become_components(spark, many_partitions):
     names = [f"n{number:03}" for number in np.random.default_rng(0).permutation(300)]
     edges = [*zip(names[:150], names[1:151]), *((names[160], leaf) for leaf in names[161:290])]

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from countscape.operators import clinical
+from countscape.operators import clinical, file_quality
 from countscape.operators.matrix import CountMatrix
 from countscape.plans import bronze, incremental, layers, matrices
 from countscape.plans.restore import BRONZE_SOURCES, restore_lake
@@ -47,6 +47,16 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_small_chunks(snapshot):
     assert_rows(lines.select("path", "line_no", "line"), expected)
 
 
+def test_repeated_genes_are_found_across_the_chunks_of_a_file(snapshot):
+    inspected = count_files.inspect_count_files(snapshot.landed_files)
+    broken = count_files.broken_files(inspected)
+    whole, in_chunks = (
+        file_quality.rejected_lines(count_files.read_line_chunks(inspected, size), broken)
+        for size in (count_files.CHUNK_BYTES, 3)
+    )
+    assert_rows(in_chunks, whole.collect())
+
+
 def test_silver_build_compacts_and_reports_from_the_history(snapshot, lake):
     tables = layers.build_silver(restore_lake(snapshot, *BRONZE_SOURCES, lake=lake))
     for table, statement in zip(tables, [layers_sql.PACKED_SAMPLES, layers_sql.CLINICAL_META]):

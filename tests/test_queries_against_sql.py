@@ -28,6 +28,7 @@ STATEMENTS = {
     files.list_landed_files: files_sql.LANDED_FILE_LIST,
     files.reconcile_landing: files_sql.RECONCILED_IDS,
     files.verify_landed_files: files_sql.VERIFIED_FILES,
+    files.copied_count_files: files_sql.COPIED_FILES,
     layers.bronze_sample_sheet: layers_sql.SAMPLE_SHEET_ROWS,
     layers.bronze_metadata: layers_sql.METADATA_DOCUMENTS,
     layers.silver_expression: layers_sql.PACKED_SAMPLES,

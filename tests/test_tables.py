@@ -82,8 +82,10 @@ def test_other_columns_are_refused(table, rows):
 
 
 def test_upsert_rewrites_only_the_files_that_hold_its_keys(spark, table, rows):
-    table.overwrite(rows(("a", 1), ("a", 2), ("b", 3)).union(rows(("c", 4), (None, 5))))
+    stored = rows(("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5))
+    table.overwrite(stored.repartitionById(2, (F.col("n") > 3).cast("int")))
     before = set(table.read().inputFiles())
+    assert len(before) == 2
     table.upsert(rows(("a", 6), ("d", 7)), "id")
     expected = [("a", 6), ("b", 3), ("c", 4), (None, 5), ("d", 7)]
     assert_rows(table.read(), expected)
@@ -91,6 +93,24 @@ def test_upsert_rewrites_only_the_files_that_hold_its_keys(spark, table, rows):
     assert len(before & set(table.read().inputFiles())) == 1
 
 
+def test_replacing_a_key_by_no_rows_removes_it(table, rows):
+    table.overwrite(rows(("a", 1), ("b", 2), ("c", 3)))
+    table.replace(rows(("a", 0), ("b", 0)).select("id"), rows(("b", 4)))
+    assert_rows(table.read(), [("b", 4), ("c", 3)])
+
+
+def test_added_rows_are_known_until_the_table_is_overwritten(table, rows):
+    table.overwrite(rows(("a", 1), ("b", 2)))
+    table.upsert(rows(("a", 3)), "id")
+    table.append(rows(("c", 4)))
+    table.compact()
+    assert table.added_after(-1) is None
+    assert_rows(table.added_after(0), [("a", 3), ("c", 4)])
+    assert_rows(table.added_after(2), [])
+    table.overwrite(rows(("d", 5)))
+    assert table.added_after(2) is None
+
+
 def test_upsert_finds_adopted_files_of_any_name(table, rows, tmp_path):
     rows(("a", 1)).write.parquet(str(tmp_path / "old"))
     next((tmp_path / "old").glob("*.parquet")).rename(tmp_path / "old" / "é 100%.parquet")
