@@ -39,10 +39,10 @@ def standardized(values: Column) -> Column:
             lambda deviation: F.transform(values, lambda value: z_score(value, mean, deviation)),
         )
 
-    return _once(
-        F.size(F.array_compact(values)),
-        lambda size: _once(F.try_divide(array_total(values), size), lambda mean: scores(size, mean)),
-    )
+    def scores_among(size: Column) -> Column:
+        return _once(F.try_divide(array_total(values), size), lambda mean: scores(size, mean))
+
+    return _once(F.size(F.array_compact(values)), scores_among)
 
 
 def sum_repeated_genes(cells: Column) -> Column:
@@ -53,8 +53,8 @@ def sum_repeated_genes(cells: Column) -> Column:
         return ~F.get(cells, at)["gene_id"].eqNullSafe(F.get(cells, at - 1)["gene_id"])
 
     def summed(start: Column, end: Column) -> Column:
-        counts = F.transform(F.sequence(start, end - 1), lambda at: cells[at]["counts"])
-        return F.struct(cells[start]["gene_id"].alias("gene_id"), array_total(counts).alias("counts"))
+        total = array_total(F.transform(F.sequence(start, end - 1), lambda at: cells[at]["counts"]))
+        return F.struct(cells[start]["gene_id"].alias("gene_id"), total.alias("counts"))
 
     def sums(ends: Column) -> Column:
         return F.transform(ends, lambda end, at: summed(F.nvl(F.get(ends, at - 1), F.lit(0)), end))

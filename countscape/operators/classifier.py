@@ -71,10 +71,12 @@ class Classifier:
         classes = F.lit(self.classes).cast("array<string>")
         top = F.array_max("scores")
         total = F.aggregate("odds", F.lit(0.0), lambda so_far, odds: so_far + odds)
-        chances = F.map_from_arrays(classes, F.transform("odds", lambda odds: odds / F.col("total")))
+        shares = F.transform("odds", lambda odds: odds / F.col("total"))
+        chances = F.map_from_arrays(classes, shares)
+        best = F.array_position("scores", top).cast("int") - 1
         return (
             rows.withColumn("scores", affine_map(rows.sparkSession, self.weights, self.intercepts))
-            .withColumn("predicted", F.get(classes, F.array_position("scores", top).cast("int") - 1))
+            .withColumn("predicted", F.get(classes, best))
             .withColumn("odds", F.transform("scores", lambda score: F.exp(score - top)))
             .withColumn("total", total)
             .withColumn("chances", F.when(F.col("predicted").isNotNull(), chances))

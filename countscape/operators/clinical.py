@@ -43,7 +43,7 @@ def clinical_meta(clinical: DataFrame, metadata: DataFrame, sample_sheet: DataFr
 
 
 def gold_rows(samples: DataFrame, meta: DataFrame) -> DataFrame:
-    """The gold table: each sample's columns beside the labels of each of its `clinical_meta` rows."""
+    """The gold table: a sample's columns beside the labels of each of its `meta` rows."""
     labels = meta.select(F.col("file_id").alias("id"), *GOLD_LABELS)
     joined = join_salted(labels, samples, ["id"], rows_per_task=GOLD_ROWS_PER_TASK)
     return joined.select(*samples.columns, *GOLD_LABELS)

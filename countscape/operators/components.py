@@ -76,7 +76,7 @@ def _merge_within_tasks(links: DataFrame, edges_per_merge: int) -> DataFrame:
             held.append(batch)
             if sum(map(len, held)) >= edges_per_merge:
                 yield stars(pa.Table.from_batches(held))
-                # The last edge goes on to the next merge too, to tie together an id that spans both.
+                # The last edge enters the next merge too, to tie up an id that spans both.
                 held = [batch.slice(len(batch) - 1)]
         if held:
             yield stars(pa.Table.from_batches(held))

@@ -114,7 +114,7 @@ def marker_genes(
 
 
 def tumor_against_normal(matrix: CountMatrix, sample_sheet: DataFrame) -> DataFrame:
-    """Per project and gene, a paired t test over the cases with both a tumor and a normal sample."""
+    """Per project and gene, a paired t test over the cases with tumor and normal samples."""
     case = ["project_id", "case_id"]
     kind, is_tumor = plain_sample_type(F.col("sample_type")), F.col("is_tumor")
     typed = (

@@ -35,7 +35,8 @@ class Clustering:
 
 def fit_kmeans(points: Points, k: int = 16, seed: int = 0) -> Clustering:
     """Split the points into k clusters, none empty; fewer only if fewer distinct points exist."""
-    centers = _fit_centers(points, k, seed) if points.count > 1 and k > 1 else points.sample(1, seed)
+    can_split = points.count > 1 and k > 1
+    centers = _fit_centers(points, k, seed) if can_split else points.sample(1, seed)
     while True:
         centers, means = _used_centers_and_means(points, centers)
         members = checkpoint(

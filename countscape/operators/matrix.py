@@ -26,7 +26,7 @@ MAX_GENES = 1_000_000
 
 @dataclass(frozen=True)
 class CountMatrix:
-    """Counts over the columns `genes`, as sparse rows of (id, positions, counts); repeats add up."""
+    """Counts of `genes`, as sparse rows of (id, positions, counts) in which repeats add up."""
 
     sparse_rows: DataFrame
     genes: list[str]
@@ -92,7 +92,7 @@ class CountMatrix:
         return self.map_counts(lambda counts: [to_lists(counts)], "counts_arr array<bigint>")
 
     def dense_rows(self) -> DataFrame:
-        """id, counts_arr and its standardized form norm_counts_arr, null if all counts are equal."""
+        """id, counts_arr and its z-scores norm_counts_arr, null if all counts are equal."""
         return self.map_counts(
             lambda counts: [to_lists(counts), _standardized(counts)],
             "counts_arr array<bigint>, norm_counts_arr array<double>",

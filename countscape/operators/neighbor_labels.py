@@ -25,11 +25,11 @@ def vote(neighbors: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def label_agreement(neighbors: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per column of `labels`, how often neighbors share a value, beside how often they would anyway.
+    """Per column of `labels`, how often neighbors share a value, and how often chance has it so.
 
     An id's value is the smallest known one in its rows. `n_pairs` counts the (id, neighbor) pairs
-    with two values, and `chance` is the agreement of two labeled ids drawn independently. `kappa` is
-    1 for a label that the neighborhoods follow exactly, and about 0 for one that they ignore.
+    with two values, and `chance` is the agreement of two labeled ids drawn independently. `kappa`
+    is 1 for a label that the neighborhoods follow exactly, and about 0 for one that they ignore.
     """
     columns = [name for name in labels.columns if name != "id"]
     known = [F.min(F.when(is_known(F.col(name)), F.col(name))) for name in columns]

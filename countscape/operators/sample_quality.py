@@ -112,8 +112,8 @@ def near_duplicates(matrix: CountMatrix, min_correlation: float = 0.995) -> Data
 
     A group of n copies has n (n - 1) / 2 such pairs; `duplicate_groups` lists it in n rows.
     """
-    profiles = matrix.profiles(with_counts=True)
-    points = Points.of(profiles.select("id", "features", vector_digest("counts_arr").alias("digest")))
+    digest = vector_digest("counts_arr").alias("digest")
+    points = Points.of(matrix.profiles(with_counts=True).select("id", "features", digest))
     digests = points.frame.select("id", "digest")
     return (
         _correlated_pairs(points, min_correlation)

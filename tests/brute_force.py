@@ -87,7 +87,7 @@ def tab_separated(data_dir: str, name: str) -> list[dict]:
     rows = []
     for text in cart_texts(data_dir, name).values():
         header, *lines = (line.split("\t") for line in split_lines(text) if not is_blank(line))
-        names = [f"{name}{at}" if header.count(name) > 1 else name for at, name in enumerate(header)]
+        names = [f"{n}{at}" if header.count(n) > 1 else n for at, n in enumerate(header)]
         for fields in lines:
             rows.append(dict.fromkeys(names) | {n: f for n, f in zip(names, fields) if f})
     return rows

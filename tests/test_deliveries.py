@@ -25,9 +25,9 @@ def built(spark, odd_data, lake):
 
 
 def assert_gold_is_as_if_rebuilt(lake) -> None:
-    counts, sheet, records, metadata = (lake.table("bronze", name).read() for name in BRONZE_SOURCES)
-    meta = clinical.clinical_meta(records, metadata, sheet)
-    rebuilt = clinical.gold_rows(expression.pack_samples(counts), meta)
+    bronze = {name: lake.table("bronze", name).read() for name in BRONZE_SOURCES}
+    meta = clinical.clinical_meta(bronze["clinical"], bronze["metadata"], bronze["sample_sheet"])
+    rebuilt = clinical.gold_rows(expression.pack_samples(bronze["expression"]), meta)
     assert_rows(lake.spark.table("countscape.expressions_clinical_gold"), rebuilt.collect())
 
 

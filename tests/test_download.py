@@ -41,12 +41,14 @@ def manifest(spark):
         for path, content in SERVED.items()
         if path.endswith(".gz")
     ]
-    return spark.createDataFrame([*rows, ("gone", "3.counts.gz", None, None, None)], schemas.MANIFEST)
+    rows.append(("gone", "3.counts.gz", None, None, None))
+    return spark.createDataFrame(rows, schemas.MANIFEST)
 
 
 @pytest.fixture
 def portal(spark):
-    return RecordingPortal(table_portal(spark, [(*path.split("/"), SERVED[path]) for path in SERVED]))
+    files = [(*path.split("/"), content) for path, content in SERVED.items()]
+    return RecordingPortal(table_portal(spark, files))
 
 
 def table_portal(spark, rows) -> TablePortal:
@@ -133,6 +135,7 @@ def test_a_missing_folder_lists_as_empty(spark, tmp_path):
 
 
 def test_a_manifest_is_read_with_numeric_sizes(spark, tmp_path):
-    (tmp_path / "manifest.tsv").write_text("id\tfilename\tmd5\tsize\tstate\na\tf\t\t5000000000\tok\n")
-    manifest = read_manifest(spark, str(tmp_path / "manifest.tsv"))
+    file = tmp_path / "manifest.tsv"
+    file.write_text("id\tfilename\tmd5\tsize\tstate\na\tf\t\t5000000000\tok\n")
+    manifest = read_manifest(spark, str(file))
     assert_rows(manifest, [("a", "f", None, 5_000_000_000, "ok")])

@@ -51,7 +51,8 @@ def test_salting_changes_no_join(skewed, lookup, how):
 
 def test_hot_and_null_keys_are_spread_over_tasks(skewed, lookup, many_partitions):
     joined = join_salted(skewed, lookup, ["key"], "left", rows_per_task=20)
-    assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 750
+    per_task = joined.groupBy(F.spark_partition_id()).count().collect()
+    assert max(row["count"] for row in per_task) < 750
 
 
 def test_a_lookup_is_broadcast_only_if_it_was_measured_as_small(skewed, lookup):
@@ -82,7 +83,7 @@ def test_positions_and_quantiles_span_tasks(skewed, many_partitions):
     ]
     positions = with_position(skewed, ["value"], ["key"])
     assert_rows(positions.select("key", "value", "position", "group_size"), numbered)
-    quartiles = [(key, *np.quantile(values, [0.25, 0.5]).tolist()) for key, values in groups.items()]
+    quartiles = [(key, *np.quantile(own, [0.25, 0.5]).tolist()) for key, own in groups.items()]
     assert_rows(exact_quantiles(skewed, "value", {"q1": 0.25, "q2": 0.5}, ["key"]), quartiles)
 
 
@@ -94,7 +95,8 @@ def test_arrays_are_added_in_a_tree(spark):
 def test_gene_pairs_are_the_same_from_many_tiles(spark, odd_data):
     matrix = CountMatrix.from_counts(Snapshot(spark, odd_data).gene_counts)
     assert_matches_sql(gene_pairs.covariances(matrix, 5), genes_sql.GENE_COVARIANCES, odd_data)
-    assert_matches_sql(gene_pairs.coexpression(matrix, 10, 5), genes_sql.COEXPRESSED_GENES, odd_data)
+    partners = gene_pairs.coexpression(matrix, 10, 5)
+    assert_matches_sql(partners, genes_sql.COEXPRESSED_GENES, odd_data)
 
 
 def test_gene_pairs_are_the_same_from_many_patches(spark, odd_data, monkeypatch):

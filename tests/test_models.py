@@ -63,7 +63,9 @@ def test_projects_are_predicted_about_as_well_as_by_the_nearest_mean(spark, medi
 
 def test_normal_tissue_is_ranked_as_well_as_by_the_difference_of_means(spark, medium_data):
     cohort = brute_force.cohort(medium_data)
-    types = brute_force.smallest_per_file(medium_data, "sample_type", lambda t: t.strip(" ").lower())
+    types = brute_force.smallest_per_file(
+        medium_data, "sample_type", lambda text: text.strip(" ").lower()
+    )
     normal, tumor = (
         cohort.subset(name for name in filter(trains, types) if types[name] == kind)
         for kind in ("normal", "tumor")
