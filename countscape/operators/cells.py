@@ -52,8 +52,7 @@ class Cells:
         n_training = min(points.count, n_cells * SAMPLE_PER_CELL)
         sample = points.sample(min(n_training, MAX_SAMPLE_ROWS), seed)
         center = sample.mean(axis=0)
-        axes = np.linalg.svd(sample[:ROWS_FOR_AXES] - center, full_matrices=False).Vh[:SKETCH_AXES]
-        cells = cls(sample, center, axes.T)
+        cells = cls(sample, center, _main_axes(sample[:ROWS_FOR_AXES] - center))
         if len(sample) == n_training:
             training = cells.sketch(sample)
         else:
@@ -91,6 +90,12 @@ class Cells:
         return clearances + (0.0 if self.margins is None else self.margins.T[homes]) - TOLERANCE
 
 
+def _main_axes(rows: np.ndarray) -> np.ndarray:
+    """Orthonormal columns along which a few long, centered rows spread most."""
+    mixtures = np.linalg.eigh(rows @ rows.T).eigenvectors[:, ::-1][:, :SKETCH_AXES]
+    return np.linalg.qr(rows.T @ mixtures).Q
+
+
 def _first_smallest(squares: np.ndarray) -> np.ndarray:
     """Like argmin by row, but floating-point noise cannot decide a tie."""
     return np.argmax(squares <= squares.min(axis=1, keepdims=True) + 1e-9, axis=1)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from countscape.functions.arrays import array_total
 from countscape.functions.clinical_values import age_in_years, is_known, plain_sample_type
-from countscape.operators.joins import join_salted
+from countscape.operators.joins import join_lookup, join_salted
 from countscape.schemas import LABEL_COLUMNS, STUDY_COLUMNS
 
 GOLD_LABELS = ("file_id", *LABEL_COLUMNS)
@@ -147,8 +147,9 @@ def _with_files(records: DataFrame, metadata: DataFrame) -> DataFrame:
 def _smallest_linked(
     clinical: DataFrame, metadata: DataFrame, value: Column, name: str
 ) -> DataFrame:
-    per_case = clinical.groupBy("case_id0").agg(F.min(value).alias(name))
-    return _smallest_per_file(_with_files(per_case, metadata), F.col(name), name)
+    per_case = clinical.groupBy(F.col("case_id0").alias("case_id")).agg(F.min(value).alias(name))
+    linked = join_lookup(case_links(metadata), per_case, "case_id")
+    return _smallest_per_file(linked, F.col(name), name)
 
 
 def _smallest_per_file(rows: DataFrame, value: Column, name: str) -> DataFrame:

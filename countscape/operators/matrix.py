@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from countscape.functions.vectors import slabs, to_lists
 from countscape.operators.expression import condense_crowded_ids, usable_counts
+from countscape.operators.joins import BROADCAST_BYTES
 from countscape.operators.ordering import with_position
 from countscape.operators.points import Points
 from countscape.session import local_frame, run_concurrently
@@ -47,7 +48,7 @@ class CountMatrix:
         )
         # Neither column holds a null, so the two lists grow in step.
         sparse_rows = (
-            rows.join(gene_table(counts.sparkSession, columns), "gene_id")
+            rows.join(_gene_lookup(counts.sparkSession, columns), "gene_id")
             .groupBy("id")
             .agg(F.collect_list("position"), F.collect_list("counts"))
             .toDF("id", "positions", "counts")
@@ -61,7 +62,8 @@ class CountMatrix:
         self, rows: DataFrame, position: str = "position", name: str = "gene_id"
     ) -> DataFrame:
         """Replace a column of matrix positions by the names of those genes."""
-        return rows.join(self.gene_table().toDF(position, name), position).drop(position)
+        names = _gene_lookup(rows.sparkSession, self.genes).toDF(position, name)
+        return rows.join(names, position).drop(position)
 
     def join(self, samples: DataFrame, how: str = "inner") -> CountMatrix:
         """Join other rows by `id`; their columns then come along with the dense rows.
@@ -131,6 +133,12 @@ def feature_rows(profiles: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def _gene_lookup(spark: SparkSession, genes: Sequence[str]) -> DataFrame:
+    """The gene table for a join, to be broadcast if its measured size allows."""
+    table = gene_table(spark, genes)
+    return F.broadcast(table) if pa.array(genes).nbytes <= BROADCAST_BYTES else table
+
+
 def _all_genes(usable: DataFrame) -> list[str]:
     found = usable.select("gene_id").distinct().orderBy("gene_id").take(MAX_GENES + 1)
     if len(found) > MAX_GENES:

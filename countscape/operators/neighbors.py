@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from countscape.functions.vectors import slabs, squared_distances, to_matrix
 from countscape.operators.cells import TOLERANCE, Cells
+from countscape.operators.joins import join_lookup
 from countscape.operators.points import Points, vector_digest
 from countscape.operators.space_index import Route, SpaceIndex
+from countscape.session import checkpoint_measured
 
 N_NEIGHBORS = 15
 N_TRIAL_QUERIES = 256
@@ -77,13 +79,52 @@ def approximate_neighbors(
 
 def pairs_within(index: SpaceIndex, radius: float) -> DataFrame:
     """Every pair of indexed points with id_a < id_b that lie at most `radius` apart."""
+    return _within(index, index.points, radius).where(F.col("id_a") < F.col("id_b"))
 
+
+def links_within(index: SpaceIndex, radius: float) -> DataFrame:
+    """Edges (id_a, id_b) that connect just the points that `pairs_within` connects, but fewer.
+
+    The points within the radius of a hub are connected through it. Each of them gets one edge and
+    searches for no more, so a crowd of near copies is never compared with itself. Hubs lie over
+    three radii apart, which leaves no pair between two crowds to be missed.
+    """
+    if index.points.count == 0:
+        return pairs_within(index, radius).drop("distance")
+    shared_hubs = index.points.spark.sparkContext.broadcast(_hubs(index.cells.sample, radius))
+
+    @F.arrow_udf("bigint")
+    def close_hub(features: pa.Array) -> pa.Array:
+        hubs, found = shared_hubs.value, []
+        for part in slabs([features], len(hubs)):
+            squares = squared_distances(to_matrix(part), hubs)
+            found.append(pa.array(squares.argmin(axis=1), mask=squares.min(axis=1) > radius**2))
+        return pa.concat_arrays(found)
+
+    marked, n_others = checkpoint_measured(
+        index.points.frame.withColumn("hub", close_hub("features")), F.count_if(F.isnull("hub"))
+    )
+    crowds = marked.select("id", "hub").dropna()
+    stars = join_lookup(crowds, crowds.groupBy("hub").agg(F.min("id").alias("first_id")), "hub")
+    others = Points(marked.where(F.isnull("hub")), n_others, index.points.width)
+    return _within(index, others, radius).drop("distance").union(stars.drop("hub"))
+
+
+def _within(index: SpaceIndex, queries: Points, radius: float) -> DataFrame:
     def within_radius(cells: Cells, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return cells.lower_bounds(vectors) <= radius, np.full(len(vectors), float(radius))
 
     all_offers = partial(_offers, k=index.points.count, decimals=12)
-    pairs = index.search(index.points, within_radius, all_offers, _PAIRS)
-    return pairs.toDF("id_a", "id_b", "distance").where(F.col("id_a") < F.col("id_b"))
+    return index.search(queries, within_radius, all_offers, _PAIRS).toDF("id_a", "id_b", "distance")
+
+
+def _hubs(sample: np.ndarray, radius: float) -> np.ndarray:
+    """Rows of the sample that lie over three radii apart, those with most rows around first."""
+    apart, chosen = np.sqrt(squared_distances(sample, sample)), []
+    for row in np.argsort(-(apart <= radius).sum(axis=1), kind="stable"):
+        if (apart[row, chosen] > 3 * radius + TOLERANCE).all():
+            chosen.append(row)
+    return sample[chosen]
 
 
 def _nearest(index: SpaceIndex, queries: Points, route: Route, k: int, decimals: int) -> DataFrame:

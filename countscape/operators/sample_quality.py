@@ -1,22 +1,16 @@
-"""Checks on samples: depth, agreement of repeated runs, gene sets, copies and outliers."""
+"""Checks on samples: depth, agreement of repeated runs, gene sets and outliers."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countscape.functions.arrays import array_total, median_of_sorted
 from countscape.functions.statistics import pearson
-from countscape.operators.components import connected_components
 from countscape.operators.expression import condense_crowded_ids, gene_arrays, usable_counts
 from countscape.operators.joins import join_lookup
 from countscape.operators.matrix import CountMatrix, gene_values
-from countscape.operators.neighbors import pairs_within
 from countscape.operators.ordering import exact_quantiles, with_position
-from countscape.operators.points import Points, vector_digest
-from countscape.operators.space_index import SpaceIndex
 from countscape.session import checkpoint
 
 
@@ -107,45 +101,6 @@ def gene_sets(counts: DataFrame) -> DataFrame:
     )
 
 
-def near_duplicates(matrix: CountMatrix, min_correlation: float = 0.995) -> DataFrame:
-    """Every pair of samples whose profiles correlate this highly, and whether they are copies.
-
-    A group of n copies has n (n - 1) / 2 such pairs; `duplicate_groups` lists it in n rows.
-    """
-    digest = vector_digest("counts_arr").alias("digest")
-    points = Points.of(matrix.profiles(with_counts=True).select("id", "features", digest))
-    digests = points.frame.select("id", "digest")
-    return (
-        _correlated_pairs(points, min_correlation)
-        .join(digests.toDF("id_a", "digest_a"), "id_a")
-        .join(digests.toDF("id_b", "digest_b"), "id_b")
-        .withColumn("identical", F.col("digest_a") == F.col("digest_b"))
-        .select("id_a", "id_b", "correlation", "identical")
-    )
-
-
-def duplicate_groups(matrix: CountMatrix, min_correlation: float = 0.995) -> DataFrame:
-    """The samples that a chain of near duplicates ties to another, by group, and which to keep.
-
-    A group is named by its smallest id. `keep` marks its member with the most reads, ties to the
-    smaller id. Identical profiles are set aside before the search, so they are never compared.
-    """
-    reads = array_total(F.col("counts_arr")).alias("total_counts")
-    points = Points.of(matrix.profiles(with_counts=True).select("id", "features", reads))
-    originals = checkpoint(points.originals())
-    firsts = originals.where(F.col("id") == F.col("original")).select("id")
-    pairs = _correlated_pairs(Points.of(points.frame.join(firsts, "id")), min_correlation)
-    components = connected_components(firsts, pairs).toDF("original", "group")
-    members = checkpoint(
-        join_lookup(originals, components, "original").join(points.frame.drop("features"), "id")
-    )
-    deepest = F.min(F.struct(-F.col("total_counts"), "id"))["id"].alias("deepest")
-    groups = members.groupBy("group").agg(F.count("*").alias("n_members"), deepest)
-    return join_lookup(members, groups.where(F.col("n_members") > 1), "group").select(
-        "id", "group", "n_members", "total_counts", (F.col("id") == F.col("deepest")).alias("keep")
-    )
-
-
 def project_outliers(matrix: CountMatrix, projects: DataFrame) -> DataFrame:
     """Each profile's distance from its project's mean, against Tukey's upper fence."""
     members = checkpoint(matrix.join(projects).profiles())
@@ -169,14 +124,3 @@ def project_outliers(matrix: CountMatrix, projects: DataFrame) -> DataFrame:
     return join_lookup(distances, fences, "project_id").select(
         *distances.columns, "fence", (F.col("distance") > F.col("fence")).alias("is_outlier")
     )
-
-
-def _correlated_pairs(profiles: Points, min_correlation: float) -> DataFrame:
-    """An exact search within a small radius, for (id_a, id_b, correlation).
-
-    Standardized profiles over g genes with correlation r lie sqrt(2 (g - 1) (1 - r)) apart.
-    """
-    scale = 2 * max(1, profiles.width - 1)
-    radius = math.sqrt(scale * (1 - min_correlation))
-    pairs = pairs_within(SpaceIndex.build(profiles, fine=True), radius)
-    return pairs.select("id_a", "id_b", (1 - F.col("distance") ** 2 / scale).alias("correlation"))

@@ -4,20 +4,28 @@ These are the leading eigenvectors of the random walk on the graph. Samples form
 separate groups, so many eigenvalues crowd near 1 and plain power iteration would need thousands of
 steps. Instead a whole block of vectors is filtered by a Chebyshev polynomial of the walk, one join
 and one aggregate per degree, and then rotated to the best vectors that it spans.
+
+Each connected component gets its own rotation. The smoothest directions of the whole graph would
+only tell the components apart, and put all samples of one on the same spot.
 """
 
 from __future__ import annotations
 
 import warnings
+from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, GroupedData
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from countscape.functions.vectors import to_lists, to_matrix
+from countscape.operators.components import connected_components
 from countscape.operators.joins import join_lookup
 from countscape.operators.layout import MAP_RADIUS
 from countscape.operators.neighbor_graph import both_directions
-from countscape.operators.points import Points, affine_map
+from countscape.operators.points import sum_arrays
 from countscape.operators.space_index import SpaceIndex
 from countscape.session import checkpoint, checkpoint_measured, store
 
@@ -25,100 +33,140 @@ BLOCK_WIDTH = 24
 FILTER_DEGREE = 8
 MAX_CYCLES = 30
 
+# The filter damps the eigenvalues below its cutoff. Later cutoffs come from the vectors found.
+FIRST_CUTOFF = 0.8
+MAX_CUTOFF = 0.98
+
 
 def spectral_coordinates(index: SpaceIndex, edges: DataFrame, tolerance: float = 2e-3) -> DataFrame:
     """(id, x, y) of the indexed points: the two smoothest non-constant directions of `edges`.
 
-    Each axis is scaled to reach 10 at its largest value. Where the graph falls into parts, the
-    smoothest directions are those that tell the parts apart. `tolerance` bounds the eigenvectors'
-    residuals.
+    A connected graph reaches 10 along each axis. Components share that room by their size, each
+    around its place on the profiles' main axes. `tolerance` bounds the eigenvectors' residuals.
     """
-    spark, ids = index.points.spark, index.points.frame.select("id")
-    walk, n_arcs = store(_walk_with_loops(edges))
-    if n_arcs == 0:
-        return ids.withColumns({"x": F.lit(0.0), "y": F.lit(0.0)})
-
-    chance, is_loop = F.col("chance"), (F.col("id") == F.col("other_id")).cast("int")
-    block, width, cutoff = _first_block(index), BLOCK_WIDTH, 0.8
+    edges = checkpoint(edges)
+    walk, _ = store(_walk_with_loops(edges))
+    start, _ = store(connected_components(_first_block(index), edges))
+    block = start.withColumn("cutoff", F.lit(FIRST_CUTOFF))
     for _ in range(MAX_CYCLES):
-        columns = [F.col("features")[at].alias(f"v{at}") for at in range(width)]
-        vectors, _ = store(block.select("id", *columns))
-        for root in _chebyshev_roots(cutoff):
-            # Unlike a number, an array is not compiled into the code, so all steps share theirs.
-            shift = F.lit([0.0, root])[is_loop]
-            vectors = _gather(walk, vectors).agg(*_weighted_sums(chance - shift, width))
-        summary = F.array(
-            F.max("degree"), *_weighted_sums(is_loop, width), *_weighted_sums(chance, width)
-        )
-        walked = Points.of(_gather(walk, vectors).agg(summary.alias("features")))
-        rotation, offsets, values, residuals = _best_vectors(walked, width)
-        block = walked.frame.select("id", affine_map(spark, rotation, offsets).alias("features"))
-        if (residuals[:2] <= tolerance).all():
+        walked, _ = store(_filter(walk, block).join(start.select("id", "component"), "id"))
+        best, residual = checkpoint_measured(_best_rotations(walked), F.max("residual"))
+        rotated = F.arrow_udf(_rotate, "array<double>")("terms", "rotation").alias("vectors")
+        block, _ = store(join_lookup(walked, best, "component").select("id", "cutoff", rotated))
+        if (residual or 0.0) <= tolerance:
             break
-        width, cutoff = len(values), float(np.clip(values[-1], 0.0, 0.98))
     else:
-        warnings.warn(f"spectral coordinates stopped at residuals {residuals[:2]}", stacklevel=2)
-
-    axes = {name: F.coalesce(F.get("features", at), F.lit(0.0)) for at, name in enumerate("xy")}
-    plane, *extremes = checkpoint_measured(
-        ids.join(block, "id", "left").withColumns(axes).drop("features"),
-        *(F.max_by(name, F.abs(name)) for name in axes),
-    )
-    scales = [MAP_RADIUS / extreme if extreme else 0.0 for extreme in extremes]
-    return plane.withColumns(
-        {name: F.round(F.col(name) * scale, 4) for name, scale in zip(axes, scales)}
-    )
+        warnings.warn(f"spectral coordinates stopped at a residual of {residual}", stacklevel=2)
+    return _arrange_components(start, block, index.points.count)
 
 
 def _walk_with_loops(edges: DataFrame) -> DataFrame:
     """The `chance` of each step, and a loop of chance 0 that brings an id its own values."""
-    arcs = checkpoint(both_directions(edges))
+    arcs = both_directions(edges)
     degrees = arcs.groupBy("id").agg(F.sum("strength").alias("degree"))
     steps = join_lookup(arcs, degrees, "id").select(
         "id", "other_id", (F.col("strength") / F.col("degree")).alias("chance"), "degree"
     )
-    return steps.union(degrees.select("id", "id", F.lit(0.0), "degree"))
+    loops = degrees.select("id", "id", F.lit(0.0), "degree")
+    return steps.union(loops).withColumn("is_loop", (F.col("id") == F.col("other_id")).cast("int"))
 
 
 def _first_block(index: SpaceIndex) -> DataFrame:
     """The main coordinates, which are fairly smooth already, with a little noise by id."""
     projected = index.main_coordinates(BLOCK_WIDTH, 1.0)
     noisy = F.transform(projected, lambda value, at: value + F.hash("id", at) / 2.0**38)
-    return index.points.frame.select("id", noisy.alias("features"))
-
+    return index.points.frame.select("id", noisy.alias("vectors"))
 
-def _chebyshev_roots(cutoff: float) -> list[float]:
-    """Roots of the polynomial that damps all eigenvalues from -1 to `cutoff` most evenly."""
-    nodes = np.polynomial.chebyshev.chebpts1(FILTER_DEGREE)
-    return ((nodes + 1) * (cutoff + 1) / 2 - 1).tolist()
 
+def _filter(walk: DataFrame, block: DataFrame) -> DataFrame:
+    """Per id its `degree` and `terms`: 1, the filtered vectors, and those after one more step."""
 
-def _gather(walk: DataFrame, vectors: DataFrame) -> GroupedData:
-    return walk.join(vectors.withColumnRenamed("id", "other_id"), "other_id").groupBy("id")
+    def with_far_values(values: DataFrame) -> DataFrame:
+        return walk.join(values.withColumnRenamed("id", "other_id"), "other_id")
 
+    def weighted_sums(weight: str) -> Column:
+        sums = (f"sum({weight} * get(vectors, {at}))" for at in range(BLOCK_WIDTH))
+        return F.expr(f"array({', '.join(sums)})")
 
-def _weighted_sums(weight: Column, width: int) -> list[Column]:
-    return [F.sum(weight * F.col(f"v{at}")).alias(f"v{at}") for at in range(width)]
-
-
-def _best_vectors(walked: Points, width: int) -> tuple[np.ndarray, ...]:
-    """Rayleigh-Ritz on rows of [degree, vectors, walked vectors], leaving out the constant vector.
-
-    Returns the affine map from such a row to the new vectors, their eigenvalues and residuals.
-    """
-
-    def weighted_products(rows: np.ndarray) -> np.ndarray:
-        terms = np.column_stack([np.ones(len(rows)), rows[:, 1:]])
-        return ((terms * rows[:, :1]).T @ terms).ravel()
-
-    moments = walked.total(weighted_products).reshape(2 * width + 1, -1)
-    means = moments[0, 1:] / moments[0, 0]
-    products = moments[1:, 1:] / moments[0, 0] - np.outer(means, means)
-    spreads, directions = np.linalg.eigh(products[:width, :width])
-    independent = spreads > 1e-11 * np.trace(moments[1:, 1:]) / moments[0, 0]
+    for node in np.polynomial.chebyshev.chebpts1(FILTER_DEGREE).tolist():
+        # Unlike a number, an array is not compiled into the code, so all steps share theirs.
+        share = F.lit([0.0, (node + 1) / 2])[F.col("is_loop")]
+        root = share * (F.col("cutoff") + 1) - F.col("is_loop")
+        block = (
+            with_far_values(block)
+            .withColumn("weight", F.col("chance") - root)
+            .groupBy("id")
+            .agg(F.max("cutoff").alias("cutoff"), weighted_sums("weight").alias("vectors"))
+        )
+    terms = F.concat(F.lit([1.0]), weighted_sums("is_loop"), weighted_sums("chance"))
+    return with_far_values(block).groupBy("id", "degree").agg(terms.alias("terms"))
+
+
+def _best_rotations(walked: DataFrame) -> DataFrame:
+    """Per component: the `rotation` to its best vectors, their `residual` and the next `cutoff`."""
+
+    def add_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        moments = defaultdict(float)
+        for batch in batches:
+            terms, degrees = to_matrix(batch["terms"]), batch["degree"].to_numpy()
+            numbered = pa.table({"component": batch["component"], "row": np.arange(len(batch))})
+            for group in numbered.group_by("component").aggregate([("row", "list")]).to_pylist():
+                rows = group["row_list"]
+                moments[group["component"]] += (terms[rows].T * degrees[rows]) @ terms[rows]
+        for component, total in moments.items():
+            values = to_lists(total.reshape(1, -1))
+            yield pa.record_batch({"component": [component], "values": values})
+
+    @F.arrow_udf("rotation array<double>, residual double, cutoff double")
+    def solve(moments: pa.Array) -> pa.Array:
+        squares = to_matrix(moments).reshape(len(moments), 1 + 2 * BLOCK_WIDTH, -1)
+        return pa.array([_rayleigh_ritz(square) for square in squares])
+
+    partials = walked.mapInArrow(add_products, "component string, values array<double>")
+    moments = sum_arrays(partials, walked.rdd.getNumPartitions())
+    return moments.withColumn("best", solve("values")).select("component", "best.*")
+
+
+def _rayleigh_ritz(moments: np.ndarray) -> dict[str, object]:
+    """From the terms' degree-weighted products, the best vectors apart from the constant one."""
+    own, walked = slice(0, BLOCK_WIDTH), slice(BLOCK_WIDTH, None)
+    moments = moments / moments[0, 0]
+    means = moments[0, 1:]
+    products = moments[1:, 1:] - np.outer(means, means)
+    spreads, directions = np.linalg.eigh(products[own, own])
+    independent = spreads > 1e-11 * np.trace(moments[1:, 1:])
     whiten = directions[:, independent] / np.sqrt(spreads[independent])
-    values, turn = np.linalg.eigh(whiten.T @ products[:width, width:] @ whiten)
+    values, turn = np.linalg.eigh(whiten.T @ products[own, walked] @ whiten)
     values, rotation = values[::-1], whiten @ turn[:, ::-1]
-    walked_squares = np.diag(rotation.T @ products[width:, width:] @ rotation)
-    residuals = np.sqrt(np.abs(walked_squares - values**2))
-    return np.pad(rotation, [(1, width), (0, 0)]), -means[:width] @ rotation, values, residuals
+    walked_squares = np.diag(rotation.T @ products[walked, walked] @ rotation)
+    centering = np.vstack([-means[own] @ rotation, rotation])
+    return {
+        "rotation": np.pad(centering, [(0, 0), (0, BLOCK_WIDTH - len(values))]).ravel(),
+        "residual": np.sqrt(np.abs(walked_squares - values**2))[:2].max(initial=0.0),
+        "cutoff": max(0.0, values.min(initial=MAX_CUTOFF)),
+    }
+
+
+def _rotate(terms: pa.Array, rotations: pa.Array) -> pa.Array:
+    matrices = to_matrix(rotations).reshape(len(rotations), 1 + BLOCK_WIDTH, BLOCK_WIDTH)
+    return to_lists(np.einsum("ij,ijk->ik", to_matrix(terms)[:, : 1 + BLOCK_WIDTH], matrices))
+
+
+def _arrange_components(start: DataFrame, block: DataFrame, n_points: int) -> DataFrame:
+    def plane(prefix: str) -> list[Column]:
+        return [F.col("vectors")[at].alias(f"{prefix}{axis}") for at, axis in enumerate("xy")]
+
+    def place(axis: str) -> Column:
+        within = F.coalesce(F.try_divide(axis, f"extreme_{axis}"), F.lit(0.0))
+        share = F.col("n_members") / n_points
+        spot = (1 - share) * F.col(f"center_{axis}") + share * within
+        return F.round(MAP_RADIUS * spot, 6).alias(axis)
+
+    members = start.select("id", "component", *plane("main_"))
+    points = checkpoint(members.join(block.select("id", *plane("")), "id", "left"))
+    components = points.groupBy("component").agg(
+        F.count("*").alias("n_members"),
+        *(F.avg(f"main_{axis}").alias(f"center_{axis}") for axis in "xy"),
+        *(F.max_by(axis, F.abs(axis)).alias(f"extreme_{axis}") for axis in "xy"),
+    )
+    return join_lookup(points, components, "component").select("id", place("x"), place("y"))

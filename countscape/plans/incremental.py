@@ -17,7 +17,7 @@ from countscape.plans import bronze, layers
 from countscape.plans.lake import Lake
 from countscape.session import checkpoint, run_concurrently
 from countscape.sources import carts, count_files
-from countscape.sources.tables import Table
+from countscape.sources.tables import Table, current_versions
 
 
 def apply_delivery(lake: Lake) -> DataFrame:
@@ -106,7 +106,7 @@ def catch_up(lake: Lake) -> Table:
 
 def _catch_up_expression(lake: Lake) -> Table:
     counts, samples = lake.table("bronze", "expression"), lake.table("silver", "expression")
-    inputs = layers.current_versions([counts])
+    inputs = current_versions([counts])
     added = counts.added_after(samples.consumed(counts.source_name))
     if added is None or samples.has_consumed(inputs):
         return layers.build_expression(lake, resume=True)
@@ -118,7 +118,7 @@ def _catch_up_expression(lake: Lake) -> Table:
 
 def _catch_up_gold(lake: Lake, samples: Table, meta: Table) -> Table:
     gold = lake.table("gold", "expressions-clinical")
-    inputs = layers.current_versions([samples, meta])
+    inputs = current_versions([samples, meta])
     repacked = samples.added_after(gold.consumed(samples.source_name))
     if repacked is None or gold.has_consumed(inputs):
         return layers.build_gold(lake, resume=True)

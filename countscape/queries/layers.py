@@ -115,9 +115,10 @@ def version_changes(spark: SparkSession, data_dir: str, since: datetime = NEW_SI
 
 def column_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the nulls, extremes and distinct values of each column of the flat bronze tables."""
-    data = Snapshot(spark, data_dir)
-    tables = {name: getattr(data, name) for name in ("gene_counts", "sample_sheet", "clinical")}
-    return bronze.store_column_statistics(Lake.scratch(spark), tables).read()
+    flat = ("expression", "sample_sheet", "clinical")
+    lake = restore_lake(Snapshot(spark, data_dir), *flat)
+    tables = {BRONZE_SOURCES[name]: lake.table("bronze", name) for name in flat}
+    return bronze.store_column_statistics(lake, tables).read()
 
 
 def table_summary(spark: SparkSession, data_dir: str) -> DataFrame:

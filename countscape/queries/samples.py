@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from countscape.operators import clinical, expression, normalization
 from countscape.operators import sample_quality as quality
+from countscape.operators.duplicates import duplicate_groups, duplicate_pairs
 from countscape.operators.matrix import CountMatrix, feature_rows
 from countscape.plans import matrices
 from countscape.plans.lake import Lake
@@ -55,12 +56,12 @@ def matrix_shape_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of samples that are so alike that they are probably the same material."""
-    return quality.near_duplicates(CountMatrix.from_counts(Snapshot(spark, data_dir).gene_counts))
+    return duplicate_pairs(CountMatrix.from_counts(Snapshot(spark, data_dir).gene_counts))
 
 
 def duplicate_sample_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of samples that are probably the same material, and the one of each to keep."""
-    return quality.duplicate_groups(CountMatrix.from_counts(Snapshot(spark, data_dir).gene_counts))
+    return duplicate_groups(CountMatrix.from_counts(Snapshot(spark, data_dir).gene_counts))
 
 
 def outlier_samples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,24 +29,24 @@ def build_session(
             "spark.sql.execution.arrow.pyspark.enabled": "true",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             **(settings or {}),
         }
     )
     if master:
         builder = builder.master(master)
-    return tune_scans(builder.getOrCreate())
+    return tune_session(builder.getOrCreate())
 
 
-def tune_scans(spark: SparkSession) -> SparkSession:
-    """Fit file scans to count data, leaving alone every setting that the session already has.
-
-    A count row takes about two bytes in Parquet, so Spark's smallest split of 4 MiB would hand
-    two million rows to one task while other cores idle. Folder listings get one task per core
-    instead of one per folder, because there is a folder for every sample.
-    """
+def tune_session(spark: SparkSession) -> SparkSession:
+    """Fit Spark's defaults to count data, leaving alone every setting that the session has."""
     defaults = {
+        # A count row takes two bytes in Parquet, so the usual smallest split holds two million.
         "spark.sql.files.openCostInBytes": 256 * 1024,
+        # There is a folder for every sample, and each would be listed by a task of its own.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": task_slots(spark),
+        # A task gathers this many samples on its heap before it turns to a sort, which can spill.
+        "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 16,
     }
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:

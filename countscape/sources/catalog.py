@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
+from posixpath import basename
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import AtomicType, StructType
 
 from countscape.functions.names import quoted
+from countscape.sources.storage import by_parent
 
 
 def create_database(spark: SparkSession, name: str, folder: str) -> None:
@@ -46,8 +47,7 @@ def analyze(spark: SparkSession, name: str) -> None:
 
 def _globs(paths: Sequence[str]) -> list[str]:
     """One pattern PARENT/{NAME,NAME} for each folder that holds some of the paths."""
-    names_by_parent = defaultdict(list)
-    for path in paths:
-        parent, _, name = path.rpartition("/")
-        names_by_parent[parent].append(name)
-    return [f"{parent}/{{{','.join(names)}}}" for parent, names in names_by_parent.items()]
+    return [
+        f"{parent}/{{{','.join(map(basename, siblings))}}}"
+        for parent, siblings in by_parent(paths).items()
+    ]

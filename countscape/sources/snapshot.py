@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countscape import schemas
-from countscape.session import tune_scans
+from countscape.session import tune_session
 from countscape.sources.files import write_files
 from countscape.sources.storage import Storage
 
 
 class Snapshot:
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = tune_scans(spark)
+        self.spark = tune_session(spark)
         self.folder = folder
 
     def path(self, name: str) -> str:

@@ -12,10 +12,11 @@ import logging
 import math
 import uuid
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
-from itertools import count
+from itertools import accumulate, count
+from posixpath import basename
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -32,6 +33,9 @@ log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
+# A reader decodes up to 4,096 rows of a row group at once, and a row can be a whole sample.
+_ROW_GROUPS = {"parquet.block.size": 16 * 1024 * 1024, "parquet.page.size.row.check.min": 10}
+
 HISTORY_SCHEMA = """
     version int, operation string, message string, committed_at timestamp_ntz,
     rows_written bigint, n_files bigint, n_bytes bigint, inputs map<string, bigint>
@@ -83,7 +87,7 @@ class Table:
 
     @property
     def name(self) -> str:
-        return self.folder.rpartition("/")[2]
+        return basename(self.folder)
 
     @property
     def source_name(self) -> str:
@@ -150,7 +154,8 @@ class Table:
         """Write rows where no reader finds them until they are committed."""
         folder = self.new_data_folder()
         observation = Observation()
-        rows.observe(observation, F.count("*").alias("n_rows")).write.parquet(folder)
+        counted = rows.observe(observation, F.count("*").alias("n_rows"))
+        counted.write.options(**_ROW_GROUPS).parquet(folder)
         return Content([folder], rows.schema.json(), observation.get["n_rows"])
 
     def commit(
@@ -163,7 +168,7 @@ class Table:
     ) -> Version:
         """Publish `content` as the successor of `base`; fail if another writer got there first."""
         now = datetime.now(timezone.utc).replace(tzinfo=None).isoformat(timespec="microseconds")
-        sizes = self._file_sizes(content.paths)
+        sizes = self._storage.file_sizes(content.paths)
         version = Version(
             version=base.version + 1 if base else 0,
             operation=operation,
@@ -234,7 +239,7 @@ class Table:
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> Version:
         """Merge the files of under half the target size, without a shuffle; keep the others."""
         base = self.version()
-        sizes = self._file_sizes(base.paths)
+        sizes = self._storage.file_sizes(base.paths)
         small = [file for file, size in sizes.items() if size < target_bytes / 2]
         n_files = max(1, math.ceil(sum(sizes[file] for file in small) / target_bytes))
         content = Content(base.paths, base.schema, 0, added=[])
@@ -267,16 +272,17 @@ class Table:
         stored = self._scan(base.paths, base.schema).select(*keys.columns, "_metadata.file_name")
         holders = stored.distinct().join(keys, keys.columns, "left_semi").select("file_name")
         names = {unquote(row.file_name) for row in holders.distinct().collect()}
-        return [file for file in self._file_sizes(base.paths) if file.rpartition("/")[2] in names]
+        return [file for file in self._storage.file_sizes(base.paths) if basename(file) in names]
 
     def _rewrite(self, base: Version, retired: Sequence[str], rows: DataFrame) -> Content:
         """The content of `base` with `rows`, taken from its `retired` files, in their place."""
         staged = self.stage(self._conform(rows, base))
-        gone, kept = set(retired), []
-        for path in base.paths:
-            files = self._storage.file_sizes(path) if gone else {}
-            kept += [path] if gone.isdisjoint(files) else sorted(files.keys() - gone)
-        return Content(kept + staged.paths, base.schema, staged.rows_written, added=[])
+        # A folder that loses a file is named file by file from now on.
+        holders = {path for file in retired for path in accumulate(file.split("/"), "{}/{}".format)}
+        intact = [path for path in base.paths if path not in holders]
+        rest = self._storage.file_sizes(holders.intersection(base.paths)).keys() - set(retired)
+        paths = [*intact, *sorted(rest), *staged.paths]
+        return Content(paths, base.schema, staged.rows_written, added=[])
 
     def _conform(self, rows: DataFrame, base: Version) -> DataFrame:
         schema = _parse_schema(base.schema)
@@ -289,11 +295,6 @@ class Table:
         reader = self.spark.read.schema(_parse_schema(schema))
         return reader.parquet(*paths, recursiveFileLookup=True)
 
-    def _file_sizes(self, paths: Sequence[str]) -> dict[str, int]:
-        return {
-            file: size for path in paths for file, size in self._storage.file_sizes(path).items()
-        }
-
     def _record_path(self, number: int) -> str:
         return f"{self.folder}/history/{number:010d}.json"
 
@@ -301,5 +302,10 @@ class Table:
         return Version(**json.loads(self._storage.read_text(record)))
 
 
+def current_versions(sources: Iterable[Table]) -> dict[str, int]:
+    """The `inputs` of a commit that is built from these tables as they are now."""
+    return {table.source_name: table.version().version for table in sources}
+
+
 def _parse_schema(schema: str) -> StructType:
     return StructType.fromJson(json.loads(schema)).toNullable()

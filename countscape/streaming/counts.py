@@ -31,7 +31,7 @@ def maintain_expression(lake: Lake, counts: DataFrame, every: str | None = None)
             touched = expression.pack_samples(new)
         silver.upsert(touched, "id", "adding streamed counts", batch)
 
-    return start(lake, "silver-expression", counts, add_rows, every)
+    return start(lake, "silver-expression", counts, add_rows, every, growing=[silver])
 
 
 def maintain_daily_totals(
@@ -66,4 +66,4 @@ def maintain_daily_totals(
         )
         totals.upsert(their_totals, "landed_on", "adding streamed counts", batch)
 
-    return start(lake, "daily-totals", counts, add_rows, every)
+    return start(lake, "daily-totals", counts, add_rows, every, growing=[ledger, totals])

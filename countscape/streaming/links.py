@@ -42,4 +42,4 @@ def confirm_links(
         else:
             links.append(new.select("file_id", "case_uuid", "project_id"), "adding links", batch)
 
-    return start(lake, "file-case-links", confirmed, add_links, every)
+    return start(lake, "file-case-links", confirmed, add_links, every, growing=[links])

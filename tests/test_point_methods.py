@@ -10,11 +10,17 @@ from countscape.operators import cells, map_summaries
 from countscape.operators.communities import find_communities
 from countscape.operators.layout import LayoutSettings, fit_layout, similarity_curve
 from countscape.operators.map_tiles import tile_pyramid
-from countscape.operators.neighbor_graph import plain_edges
-from countscape.operators.neighbors import approximate_neighbors, nearest_neighbors, pairs_within
+from countscape.operators.neighbor_graph import fuzzy_edges, plain_edges
+from countscape.operators.neighbors import (
+    approximate_neighbors,
+    links_within,
+    nearest_neighbors,
+    pairs_within,
+)
 from countscape.operators.pca import principal_components
 from countscape.operators.points import Points
 from countscape.operators.space_index import SpaceIndex
+from countscape.operators.spectral import spectral_coordinates
 from countscape.session import checkpoint, local_frame
 from tests import brute_force
 from tests.comparison import assert_rows
@@ -104,6 +110,16 @@ def test_radius_search_misses_no_pair(spark, clustered):
     assert_rows(pairs, [(name(a), name(b), float(apart[a, b])) for a, b in close])
 
 
+def test_a_third_of_near_copies_is_linked_without_its_pairs(spark, with_copies):
+    matrix = with_copies + np.random.default_rng(4).normal(scale=0.1, size=with_copies.shape)
+    ids = [name(number) for number in range(N_POINTS)]
+    close = np.argwhere(np.triu(brute_force.distances(matrix, matrix) <= 9, 1))
+    links = links_within(SpaceIndex.build(as_points(spark, matrix), block_rows=100), 9).collect()
+    assert len(links) < len(close) / 20
+    pairs = [(name(a), name(b)) for a, b in close]
+    assert brute_force.components(ids, links) == brute_force.components(ids, pairs)
+
+
 def test_wide_data_gets_the_same_components_from_repeated_passes(spark, clustered):
     found = principal_components(as_points(spark, clustered), 5, block_cells=900)
     axes, variances = brute_force.principal_axes(clustered, 5)
@@ -135,6 +151,38 @@ def test_communities_join_up_across_blocks(spark, request, points):
     assert brute_force.modularity(pairs, found) >= islands - 0.01
 
 
+def test_each_island_gets_its_own_spectral_axes_and_can_start_a_layout(spark, clustered):
+    index = SpaceIndex.build(as_points(spark, clustered))
+    neighbors = checkpoint(nearest_neighbors(index))
+    edges = checkpoint(fuzzy_edges(neighbors))
+    start = spectral_coordinates(index, edges)
+    plane = np.array([row[1:] for row in start.orderBy("id").collect()])
+    weights = np.zeros((N_POINTS, N_POINTS))
+    for a, b, strength in edges.collect():
+        weights[int(a[1:]), int(b[1:])] = weights[int(b[1:]), int(a[1:])] = strength
+    for island in (slice(first, None, N_CLUSTERS) for first in range(N_CLUSTERS)):
+        own, degrees = weights[island, island], weights[island].sum(axis=1)
+        leading = np.linalg.eigvalsh(own / np.sqrt(np.outer(degrees, degrees)))[::-1][1:3]
+        axes = plane[island] - np.average(plane[island], axis=0, weights=degrees)
+        smoothness = np.diag(axes.T @ own @ axes) / (degrees @ axes**2)
+        assert smoothness == pytest.approx(leading, abs=2e-3)
+
+    layout = fit_layout(index, LayoutSettings(n_sweeps=3), neighbors, start)
+    shown = brute_force.nearest(np.array([row[1:] for row in layout.orderBy("id").collect()]))
+    assert (shown % N_CLUSTERS == np.arange(N_POINTS)[:, None] % N_CLUSTERS).mean() > 0.98
+
+
+def test_pairs_triples_and_lone_points_get_spectral_places_of_their_own(spark, clustered):
+    edges = [(name(a), name(b), 1.0) for a, b in [(0, 1), (2, 3), (3, 4)]]
+    places = spectral_coordinates(
+        SpaceIndex.build(as_points(spark, clustered[:6])),
+        spark.createDataFrame(edges, "id_a string, id_b string, strength double"),
+    )
+    plane = np.array([row[1:] for row in places.collect()])
+    assert np.isfinite(plane).all()
+    assert len(np.unique(plane, axis=0)) == 6
+
+
 def test_dense_groups_leave_out_stray_points(spark):
     blobs = np.random.default_rng(2).normal(scale=0.2, size=(200, 2)) + [[-3, -3], [3, 3]] * 100
     x, y = np.vstack([blobs.clip([-3.4, -3.4], [3.4, 3.4]), [[0, 9]]]).T
