@@ -59,45 +59,6 @@ def summarize_gold(gold: DataFrame) -> DataFrame:
     )
 
 
-def differing_ids(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The ids that have some row more often in one of two tables than in the other."""
-    signed = old.withColumn("_sign", F.lit(-1)).unionByName(new.withColumn("_sign", F.lit(1)))
-    surplus = signed.groupBy(*old.columns).agg(F.sum("_sign").alias("_surplus"))
-    return surplus.where(F.col("_surplus") != 0).select("id").distinct()
-
-
-def gold_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Per id of either gold table: its `change`, and its number of rows in each.
-
-    The change is the first that applies of 'added', 'removed', 'recounted' (its arrays differ),
-    'relabeled' (its rows' labels differ) and 'kept'. Arrays are compared by a 64-bit hash, so that
-    they are never shuffled.
-    """
-
-    def side(gold: DataFrame, name: str) -> DataFrame:
-        # The hash skips nulls, so each count is paired with its gene to keep its place.
-        arrays = F.xxhash64(F.arrays_zip("gene_id", "counts_arr"))
-        return gold.groupBy("id").agg(
-            F.count("*").alias(f"{name}_rows"), F.min(arrays).alias(f"{name}_arrays")
-        )
-
-    relabeled = differing_ids(old.select("id", *LABEL_COLUMNS), new.select("id", *LABEL_COLUMNS))
-    change = (
-        F.when(F.isnull("old_rows"), "added")
-        .when(F.isnull("new_rows"), "removed")
-        .when(F.col("old_arrays") != F.col("new_arrays"), "recounted")
-        .when(F.col("is_relabeled"), "relabeled")
-        .otherwise("kept")
-    )
-    return (
-        side(old, "old")
-        .join(side(new, "new"), "id", "full")
-        .join(relabeled.withColumn("is_relabeled", F.lit(True)), "id", "left")
-        .select("id", change.alias("change"), "old_rows", "new_rows")
-        .fillna(0)
-    )
-
-
 def require_labels(columns: Sequence[str]) -> None:
     unknown = [name for name in columns if name not in GOLD_LABELS]
     if unknown:

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from countscape.functions.arrays import array_total, standardized, sum_repeated_genes
 from countscape.functions.statistics import z_score
 from countscape.operators.joins import join_lookup
-from countscape.session import checkpoint
 
 MAX_ROWS_PER_ID = 200_000
 MAX_CROWDED_IDS = 1000
@@ -157,37 +156,6 @@ def top_genes(counts: DataFrame, n_genes: int = 10) -> DataFrame:
     )
 
 
-def changed_counts(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The (id, gene_id) pairs that are added, changed or removed between two packed tables.
-
-    Whole arrays are compared first, and only the samples that differ are taken apart.
-    """
-
-    def side(samples: DataFrame, name: str) -> DataFrame:
-        return samples.select("id", F.struct("gene_id", "counts_arr").alias(name))
-
-    both = side(old, "old").join(side(new, "new"), "id", "full")
-    differing = checkpoint(both.where(~F.col("old").eqNullSafe(F.col("new"))))
-    before, after = (
-        unpack_samples(differing.select("id", f"{name}.*")).select(
-            "id", "gene_id", F.struct("counts").alias(name)
-        )
-        for name in ("old", "new")
-    )
-    change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
-    return (
-        before.join(after, ["id", "gene_id"], "full")
-        .where(~F.col("old").eqNullSafe(F.col("new")))
-        .select(
-            "id",
-            "gene_id",
-            change.alias("change"),
-            F.col("old.counts").alias("old_counts"),
-            F.col("new.counts").alias("new_counts"),
-        )
-    )
-
-
 def _gather(rows: DataFrame) -> DataFrame:
     cells = F.sort_array(F.collect_list(F.struct("gene_id", "counts")))
     return (

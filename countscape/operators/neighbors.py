@@ -184,6 +184,7 @@ def _without_surplus_copies(index: SpaceIndex, k: int) -> SpaceIndex:
     """
     if not index.may_hold_many_copies(n_harmless=8 * k):
         return index
+    # Spark applies the limit on `copy` before the shuffle too, so no task gets a whole group.
     keepers = (
         index.points.frame.select("id", vector_digest("features").alias("digest"))
         .withColumn("copy", F.row_number().over(Window.partitionBy("digest").orderBy("id")))

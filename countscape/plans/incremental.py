@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countscape.operators import clinical, expression, metadata
+from countscape.operators import changes, clinical, expression, metadata
 from countscape.operators.joins import join_lookup
 from countscape.plans import bronze, layers
 from countscape.plans.lake import Lake
@@ -28,7 +28,7 @@ def apply_delivery(lake: Lake) -> DataFrame:
     gold_before = lake.table("gold", "expressions-clinical").read()
     merges = (merge_landed_counts, upsert_metadata, merge_sample_sheets, merge_clinical)
     run_concurrently(lake.spark, [partial(merge, lake) for merge in merges])
-    return clinical.gold_changes(gold_before, catch_up(lake).read())
+    return changes.gold_changes(gold_before, catch_up(lake).read())
 
 
 def merge_landed_counts(lake: Lake) -> Table:
@@ -124,7 +124,7 @@ def _catch_up_gold(lake: Lake, samples: Table, meta: Table) -> Table:
         return layers.build_gold(lake, resume=True)
     # Labels are compared without the arrays, which are nearly all of the table's bytes.
     labels = clinical.gold_rows(samples.read().select("id"), meta.read())
-    relabeled = clinical.differing_ids(gold.read().select(*labels.columns), labels)
+    relabeled = changes.differing_ids(gold.read().select(*labels.columns), labels)
     affected = checkpoint(repacked.select("id").union(relabeled).distinct())
     rows = clinical.gold_rows(samples.look_up(affected), meta.read())
     gold.replace(affected, rows, "catching up with silver", inputs)

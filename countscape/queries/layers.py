@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from countscape.operators import clinical, expression, table_statistics
+from countscape.operators import changes, clinical, expression, table_statistics
 from countscape.plans import bronze, incremental, layers
 from countscape.plans.lake import Lake
 from countscape.plans.restore import BRONZE_SOURCES, restore_lake
@@ -110,7 +110,7 @@ def version_changes(spark: SparkSession, data_dir: str, since: datetime = NEW_SI
     earlier = counts.where(~expression.landed_since(since))
     old = table.overwrite(expression.gene_arrays(earlier), f"counts landed before {since}")
     new = table.overwrite(expression.gene_arrays(counts), "all counts")
-    return expression.changed_counts(table.read(old.version), table.read(new.version))
+    return changes.changed_counts(table.read(old.version), table.read(new.version))
 
 
 def column_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
+from countscape import queries
 from countscape.cli import main
 from countscape.plans.lake import Lake
 from countscape.plans.restore import BRONZE_SOURCES, restore_lake
@@ -80,6 +83,11 @@ def test_queries_are_listed_with_their_purpose(capsys):
     assert "knn_exact: Each sample's 15 nearest samples, exactly." in capsys.readouterr().out
 
 
+def test_the_documentation_lists_every_query():
+    documented = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in queries.by_name() if f"| `{name}` |" not in documented] == []
+
+
 def test_an_unknown_query_is_refused():
     with pytest.raises(SystemExit):
         main(["query", "no_such_query", "anywhere"])

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from countscape.operators import clinical, expression
+from countscape.operators.changes import gold_changes
 from countscape.plans import incremental
 from countscape.plans.restore import BRONZE_SOURCES, restore_lake
 from countscape.queries import layers, layers_sql
@@ -103,7 +104,7 @@ def test_catching_up_follows_appends_removals_and_new_labels(built):
     case = records.read().where("case_id0 = 'c14'")
     records.upsert(case.withColumn("race", F.lit("other")), "case_id0")
 
-    changes = clinical.gold_changes(gold.read(), incremental.catch_up(built).read())
+    changes = gold_changes(gold.read(), incremental.catch_up(built).read())
     assert_gold_is_as_if_rebuilt(built)
     assert_rows(
         changes.where("change != 'kept'"),
