@@ -93,3 +93,9 @@ TABLE_SIZES = " UNION ALL ".join(
     """
     for name in ("gene_counts", "sample_sheet", "clinical", "file_metadata")
 )
+
+SILVER_SIZES = f"""
+SELECT 'expression' AS name, count(*) AS n_rows, count(DISTINCT id) AS n_ids FROM ({PACKED_SAMPLES})
+UNION ALL
+SELECT 'clinical-meta', count(*), count(DISTINCT file_id) FROM ({CLINICAL_META})
+"""

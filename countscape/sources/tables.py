@@ -131,7 +131,10 @@ class Table:
         return self._scan(found.paths, found.schema)
 
     def added_after(self, version: int) -> DataFrame | None:
-        """The rows that later commits brought in; None if one of them replaced the whole table."""
+        """The rows that later commits brought in; None if one of them replaced the whole table.
+
+        A key that `replace` only removed leaves no trace here.
+        """
         latest = self.version()
         later = [self.version(number) for number in range(version + 1, latest.version + 1)]
         if any(commit.added is None for commit in later):

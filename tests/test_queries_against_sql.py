@@ -84,3 +84,8 @@ STATEMENTS = {
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_query_agrees_with_sql(spark, data, query):
     assert_matches_sql(query(spark, data), STATEMENTS[query], data)
+
+
+def test_silver_build_reports_the_sizes_that_sql_finds(spark, data):
+    report = layers.silver_layer_build(spark, data).select("name", "n_rows", "n_ids")
+    assert_matches_sql(report, layers_sql.SILVER_SIZES, data)
