@@ -29,6 +29,9 @@ def connected_components(
     links = edges.select(
         F.greatest("id_a", "id_b").alias("id"), F.least("id_a", "id_b").alias("parent")
     )
+    links, n_links = store(_merge_within_tasks(links, edges_per_merge))
+    # A merge achieves more the more edges it sees, so tasks that found few pool theirs.
+    links = links.coalesce(1 + n_links // edges_per_merge)
     while True:
         links, _ = store(_merge_within_tasks(links, edges_per_merge))
         if _are_stars(links):
