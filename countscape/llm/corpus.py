@@ -60,10 +60,12 @@ def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     return likely.orderBy(draw, key).limit(size)
 
 
-def chunks(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices of about a megabyte of `column`, to bound a task's working memory."""
+def chunks(
+    batches: Iterable[pa.RecordBatch], column: str, n_bytes: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices of about `n_bytes` of `column`, to bound a task's working memory."""
     for batch in batches:
-        for start, end in _chunk_bounds(batch[column]):
+        for start, end in _chunk_bounds(batch[column], n_bytes):
             yield batch.slice(start, end - start)
 
 
@@ -75,14 +77,14 @@ def map_texts(function: Callable[[list[bytes]], Any], result: str, text: Column)
     def over_texts(texts: pa.Array) -> pa.Array:
         parts = [
             pa.array(function(texts[start:end].to_pylist()), arrow_type)
-            for start, end in _chunk_bounds(texts)
+            for start, end in _chunk_bounds(texts, CHUNK_BYTES)
         ]
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
     return over_texts(text)
 
 
-def _chunk_bounds(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    numbers = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // CHUNK_BYTES
+def _chunk_bounds(texts: pa.Array, n_bytes: int) -> Iterator[tuple[int, int]]:
+    numbers = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // n_bytes
     starts = np.flatnonzero(np.diff(numbers, prepend=-1)).tolist()
     return zip(starts, [*starts[1:], len(texts)])

@@ -15,6 +15,7 @@ from collections.abc import Iterable, Iterator
 from itertools import count, islice
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -23,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from countscape.llm import corpus
-from countscape.llm.tokens import ID_BYTES, Encoder, id_bytes
+from countscape.llm.tokens import ID_TYPE, SLAB_BYTES, Encoder
 
 SEQUENCE_TOKENS = 4096
 MIN_FILL = 0.95
@@ -39,15 +40,15 @@ class Piece(NamedTuple):
     doc_id: int | None
     doc_tokens: int
     start: int
-    ids: memoryview
+    ids: np.ndarray
 
     @property
     def length(self) -> int:
-        return len(self.ids) // ID_BYTES
+        return len(self.ids)
 
     def split(self, length: int) -> tuple[Piece, Piece]:
         """The first `length` ids and the rest, which may be empty."""
-        head, tail = self.ids[: length * ID_BYTES], self.ids[length * ID_BYTES :]
+        head, tail = self.ids[:length], self.ids[length:]
         return self._replace(ids=head), self._replace(start=self.start + length, ids=tail)
 
 
@@ -73,10 +74,11 @@ def pack_documents(
     schema = to_arrow_schema(StructType.fromDDL(PIECES))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
-        for chunk in corpus.chunks(batches, "text"):
-            for doc_id, text in zip(*chunk.to_pydict().values()):
-                ids = encoder.encode(text) + id_bytes(end_id)
-                yield Piece(doc_id, len(ids) // ID_BYTES, 0, memoryview(ids))
+        end = np.array([end_id], ID_TYPE)
+        for chunk in corpus.chunks(batches, "text", SLAB_BYTES):
+            doc_ids, texts = chunk.to_pydict().values()
+            for doc_id, ids in zip(doc_ids, encoder.encode(texts)):
+                yield Piece(doc_id, len(ids) + 1, 0, np.concatenate([ids, end]))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence_ids = count(TaskContext.get().partitionId() << 32)
@@ -131,5 +133,5 @@ def _rows(sequence_id: int, size_class: int | None, pieces: list[Piece]) -> Iter
     offset = 0
     for piece in pieces:
         source = piece.doc_id, piece.start, piece.length, piece.doc_tokens
-        yield *source, sequence_id, offset, size_class, piece.ids
+        yield *source, sequence_id, offset, size_class, piece.ids.tobytes()
         offset += piece.length

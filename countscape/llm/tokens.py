@@ -4,19 +4,25 @@ from __future__ import annotations
 
 import os
 import re
-import struct
 from dataclasses import dataclass
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from countscape.llm.corpus import decoded
 
-ID_BYTES = 4
-CACHED_WORDS = 1_250_000
-LONGEST_CACHED_WORD = 32
+ID_TYPE = np.dtype("<u4")
+CACHE_BYTES = 48 * 1024 * 1024
 
+# Each call to `Encoder.encode` looks all cached words over, so it should get about this much text.
+SLAB_BYTES = 8 * 1024 * 1024
+
+_PROBE = "It's two  lines,\nof 12 words... été, or so.".encode()
 _STOP_AFTER_LETTER = re.compile(rb"\.(?<=[A-Za-z]\.)")
 _COMMA_AFTER_LETTER = re.compile(rb",(?<=[A-Za-z],)")
 
@@ -37,32 +43,47 @@ class Encoder:
     def load(cls, spark: SparkSession, path: str, by_word: bool = False) -> Encoder:
         """Read a vocabulary file on this machine; executors need no copy of it.
 
-        `by_word` tokenizes each word once and remembers it, which is several times faster. It gives
-        the same ids only if the tokenizer drops white space and parts letters from punctuation.
+        `by_word` tokenizes each word once and remembers it, which is several times faster. It is
+        refused unless the tokenizer drops white space and parts letters from punctuation.
         """
-        return cls(spark.sparkContext.broadcast((Tokenizer.from_file(path), {})), by_word)
-
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text, without added special tokens, as little-endian 32-bit values."""
-        if not self.by_word:
-            return self._tokenize(text)
-        words = _COMMA_AFTER_LETTER.sub(b" ,", _STOP_AFTER_LETTER.sub(b" .", text)).split()
-        known = self.shared.value[1].get
-        return b"".join([known(word) or self._learn(word) for word in words])
-
-    def _learn(self, word: bytes) -> bytes:
-        ids, cache = self._tokenize(word), self.shared.value[1]
-        if len(cache) >= CACHED_WORDS:
-            cache.clear()
-        if len(word) <= LONGEST_CACHED_WORD:
-            cache[word] = ids
-        return ids
-
-    def _tokenize(self, text: bytes) -> bytes:
+        shared = spark.sparkContext.broadcast((Tokenizer.from_file(path), {}))
+        encoder = cls(shared, by_word)
+        if not np.array_equal(encoder.encode([_PROBE]), cls(shared, False).encode([_PROBE])):
+            raise ValueError(f"{path} gives other ids word by word")
+        return encoder
+
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        """The ids of each UTF-8 text, without added special tokens."""
+        if self.by_word:
+            spaced = (_STOP_AFTER_LETTER.sub(b" .", text) for text in texts)
+            spaced = [_COMMA_AFTER_LETTER.sub(b" ,", text) for text in spaced]
+            words = pc.ascii_split_whitespace(pa.array(spaced, pa.binary()).view(pa.string()))
+            lists = self._look_up(words.values.view(pa.binary()))
+            bounds = lists.offsets.take(words.offsets)
+        else:
+            lists = self._tokenize(texts)
+            bounds = lists.offsets
+        ids = lists.values.to_numpy()
+        return [ids[start:end].astype(ID_TYPE) for start, end in pairwise(bounds.to_pylist())]
+
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word. The cache is two arrays, to which new words are appended."""
+        cache = self.shared.value[1]
+        known, ids = cache.pop("entries", None) or (words[:0], self._tokenize([]))
+        coded = pa.concat_arrays([known, words]).dictionary_encode()
+        ids = pa.concat_arrays([ids, self._tokenize(coded.dictionary[len(known) :].to_pylist())])
+        if coded.dictionary.nbytes + ids.nbytes <= CACHE_BYTES:
+            cache["entries"] = coded.dictionary, ids
+        return ids.take(coded.indices[len(known) :])
+
+    def _tokenize(self, texts: list[bytes]) -> pa.ListArray:
         tokenizer = self.shared.value[0]
-        return id_bytes(*tokenizer.encode(decoded(text), add_special_tokens=False).ids)
+        model = tokenizer.model
 
+        def ids(text: bytes) -> list[int]:
+            # A word of the letters a to z needs no normalizing or splitting, which cost the most.
+            if self.by_word and text.isalpha() and text.islower():
+                return [token.id for token in model.tokenize(text.decode())]
+            return tokenizer.encode(decoded(text), add_special_tokens=False).ids
 
-def id_bytes(*ids: int) -> bytes:
-    """Token ids as little-endian unsigned 32-bit values."""
-    return struct.pack(f"<{len(ids)}I", *ids)
+        return pa.array(map(ids, texts), pa.list_(pa.uint32()))
