@@ -7,27 +7,30 @@ close to another's, and the documents are shuffled once, to have their lines tak
 
 from __future__ import annotations
 
+import operator
 import re
 import string
 from functools import reduce
 
-import xxhash
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from countscape.functions.vectors import ragged_lists
 from countscape.llm import corpus
 from countscape.llm.pigeonhole import linked_groups, near_fingerprints
 from countscape.llm.sieve import Sieve
-from countscape.llm.simhash import fingerprints
+from countscape.llm.simhash import majority_bits
+from countscape.llm.words import hash_words, scramble, sequence_hashes
 from countscape.operators.joins import join_salted
 from countscape.session import store
 
 MAX_DISTANCE = 5
 MIN_SIMILARITY = 0.8
 
-_PLAIN = bytes.maketrans(
-    (string.digits + string.punctuation).encode(), b"0" * 10 + b" " * len(string.punctuation)
-)
+_SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum()).replace(b"\n", b"")
+_PLAIN = bytes.maketrans(string.digits.encode() + _SEPARATORS, b"0" * 10 + b" " * len(_SEPARATORS))
 # Spaces and punctuation beyond ASCII: Latin-1 signs, general punctuation and CJK punctuation.
 _WIDE_PUNCTUATION = re.compile(r"[\u00a0-\u00bf\u2000-\u206f\u3000-\u3003\u3008-\u3011]")
 
@@ -65,6 +68,29 @@ def normalize(text: bytes) -> bytes:
     return _WIDE_PUNCTUATION.sub(" ", corpus.decoded(text).lower()).encode().translate(_PLAIN)
 
 
+def describe_lines(texts: list[bytes]) -> pa.ListArray:
+    """For each text, the number, exact hash and fingerprint of each line that has words."""
+    plain = [normalize(text) + b"\n" for text in texts]
+    block = b"".join(plain)
+    starts, words = hash_words(block)
+    line_ends = np.flatnonzero(np.frombuffer(block, np.uint8) == ord("\n"))
+    n_words = np.diff(np.searchsorted(starts, line_ends), prepend=0)
+    lines = np.flatnonzero(n_words)
+    exact = sequence_hashes(words, (n_words.cumsum() - n_words)[lines]).view(np.int64)
+
+    # With the line in the upper half of a key, one sort brings a line's repeated words together.
+    line_keys = lines.astype(np.uint64) << 32
+    keys = np.sort(np.repeat(line_keys, n_words[lines]) | words >> 32)
+    keys = np.concatenate([keys[:1], keys[1:][keys[1:] != keys[:-1]]])
+    prints = majority_bits(scramble(keys & 0xFFFF_FFFF), np.searchsorted(keys, line_keys))
+
+    first_lines = np.searchsorted(line_ends, np.cumsum([0, *map(len, plain)]))
+    per_text = np.diff(np.searchsorted(lines, first_lines))
+    numbers = (lines - np.repeat(first_lines[:-1], per_text)).astype(np.int32)
+    columns = pa.record_batch({"number": numbers, "id": exact, "fingerprint": prints})
+    return ragged_lists(columns.to_struct_array(), per_text)
+
+
 def edit_similarity(first: list[bytes], second: list[bytes]) -> float:
     """One minus the words to insert, delete or replace, as a share of the longer list.
 
@@ -95,7 +121,9 @@ def _clean(documents: DataFrame, max_distance: int, min_similarity: float) -> Da
 
     def similar(first: bytes, second: bytes) -> bool:
         words = normalize(first).split(), normalize(second).split()
-        return edit_similarity(*words) >= min_similarity
+        # Words equal in place give a lower bound, which settles most pairs without the edit table.
+        in_place = sum(map(operator.eq, *words)) / max(map(len, words))
+        return in_place >= min_similarity or edit_similarity(*words) >= min_similarity
 
     lines, _ = store(_hash_lines(documents))
     earliest = F.min("place").alias("place")
@@ -114,24 +142,8 @@ def _clean(documents: DataFrame, max_distance: int, min_similarity: float) -> Da
 
 def _hash_lines(documents: DataFrame) -> DataFrame:
     """The `place`, exact hash (`id`) and `fingerprint` of every line that has words."""
-
-    def describe(texts: list[bytes]) -> list[list[tuple[int, int, int]]]:
-        lines = [
-            (row, number, words)
-            for row, text in enumerate(texts)
-            for number, line in enumerate(normalize(text).split(b"\n"))
-            if (words := line.split())
-        ]
-        prints = fingerprints(set(words) for _, _, words in lines).tolist()
-        described = [[] for _ in texts]
-        for (row, number, words), fingerprint in zip(lines, prints):
-            exact = xxhash.xxh3_64_intdigest(b" ".join(words)) - 2**63
-            described[row].append((number, exact, fingerprint))
-        return described
-
-    lines = corpus.map_texts(
-        describe, "array<struct<number int, id bigint, fingerprint bigint>>", corpus.utf8()
-    )
+    line_list = "array<struct<number int, id bigint, fingerprint bigint>>"
+    lines = corpus.map_texts(describe_lines, line_list, corpus.utf8())
     exploded = documents.select(corpus.identity().alias("document"), lines.alias("lines"))
     return exploded.select("document", F.inline("lines")).select(_place(), "id", "fingerprint")
 

@@ -67,19 +67,23 @@ def shingle_fingerprint(text: Column, shingle_words: int) -> Column:
         shifted = (words[first:] for first in range(min(shingle_words, len(words))))
         return map(b" ".join, zip(*shifted))
 
-    return corpus.map_texts(lambda texts: fingerprints(map(shingles, texts)), "bigint", text)
-
-
-def fingerprints(feature_lists: Iterable[Iterable[bytes]]) -> np.ndarray:
-    """For each list of features, the signed integer of the bits set in over half their XXH64s."""
-    hashed, bounds = array("Q"), [0]
-    for features in feature_lists:
-        hashed.extend(map(xxhash.xxh64_intdigest, features, repeat(HASH_SEED)))
-        # This zero casts no vote, and spares the sums below from empty ranges.
-        hashed.append(0)
-        bounds.append(len(hashed))
-    hashes, starts = np.frombuffer(hashed, np.uint64), np.array(bounds[:-1], np.int64)
-    halves = (np.diff(bounds).astype(np.uint64) - 1) // 2
+    def fingerprints(texts: list[bytes]) -> np.ndarray:
+        hashes, counts = array("Q"), np.zeros(len(texts), np.int64)
+        for row, text in enumerate(texts):
+            n_before = len(hashes)
+            hashes.extend(map(xxhash.xxh64_intdigest, shingles(text), repeat(HASH_SEED)))
+            counts[row] = len(hashes) - n_before
+        prints = np.zeros(len(texts), np.int64)
+        starts = (counts.cumsum() - counts)[counts > 0]
+        prints[counts > 0] = majority_bits(np.frombuffer(hashes, np.uint64), starts)
+        return prints
+
+    return corpus.map_texts(fingerprints, "bigint", text)
+
+
+def majority_bits(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each non-empty run of hashes, the signed integer of the bits set in over half of them."""
+    halves = np.diff(starts, append=len(hashes)).astype(np.uint64) // 2
     result = np.zeros(len(starts), np.uint64)
     for bit in range(32):
         # One sum counts two bits, each in its own half of the word.
