@@ -99,13 +99,15 @@ _ENDS_SIBLING = {
 }
 _HOLD_NO_BLOCKS = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Eight digits are beyond every character already, and Python refuses to read thousands of them.
+_ENDLESS_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
 def parse(html: str) -> list[Node]:
     """A page's nodes in page order. The first is the page itself, and its own parent."""
     builder = _TreeBuilder()
-    builder.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
+    builder.feed(_ENDLESS_NUMBER.sub(r"&#\1", html.removeprefix("\N{BYTE ORDER MARK}")))
     builder.close()
     builder.end_run()
     return builder.nodes
