@@ -87,7 +87,8 @@ class PointIndex:
             n_open += len(opened)
             new = np.concatenate([self._members[leaf] for leaf in opened])
             rows = np.concatenate([rows, new])
-            distances = np.concatenate([distances, _squared_norms(self._points[new] - query)])
+            offsets = self._points.take(new, axis=0) - query
+            distances = np.concatenate([distances, _squared_norms(offsets)])
             horizon = gaps[leaves[n_open]] if n_open < len(leaves) else np.inf
             settled = distances <= horizon
             ready = np.flatnonzero(settled)

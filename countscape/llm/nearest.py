@@ -163,7 +163,7 @@ def verify_until_sure(
             if stop <= start:
                 return best, scores
             # Unlike a matrix product, this gives equal vectors exactly equal scores.
-            cosines = np.einsum("ij,j->i", units[rows[start:stop]], query.unit)
+            cosines = np.einsum("ij,j->i", units.take(rows[start:stop], axis=0), query.unit)
             candidates = ids[rows[start:stop]]
             good = (cosines >= floor) & (candidates != query.id)
             if good.any():
