@@ -10,6 +10,26 @@ def z_score(value: Column, mean: Column, deviation: Column) -> Column:
     return F.try_divide(value - mean, deviation)
 
 
+def varies(value: Column | str) -> Column:
+    """Aggregate: whether the values differ.
+
+    A variance cannot tell, because that of equal values is tiny, not 0, once tasks merge theirs.
+    """
+    return F.min(value) < F.max(value)
+
+
+def sample_deviation(value: Column | str) -> Column:
+    """Aggregate: the sample standard deviation; null if the values are all equal."""
+    return F.when(varies(value), F.stddev_samp(value))
+
+
+def slope(value: Column | str, against: Column | str) -> Column:
+    """Aggregate: the least-squares slope; null if `against` is constant, and 0 if `value` is."""
+    fitted = F.when(varies(value), F.regr_slope(value, against)).otherwise(0.0)
+    return F.when(varies(against), fitted)
+
+
 def pearson(left: Column | str, right: Column | str) -> Column:
     """Aggregate: the correlation of two columns without nulls; null if either is constant."""
-    return F.try_divide(F.covar_pop(left, right), F.stddev_pop(left) * F.stddev_pop(right))
+    correlation = F.try_divide(F.covar_pop(left, right), F.stddev_pop(left) * F.stddev_pop(right))
+    return F.when(varies(left) & varies(right), correlation)

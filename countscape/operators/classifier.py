@@ -15,13 +15,17 @@ from countscape.operators.ordering import with_position
 from countscape.operators.points import affine_map
 from countscape.session import local_frame
 
-MAX_CLASSES = 1000
-
 
 @dataclass(frozen=True)
 class ClassifierSettings:
+    """A model holds genes x classes weights, so a label with over `max_classes` values is refused.
+
+    Raise that limit for a label that really has more classes; none is ever left out.
+    """
+
     ridge: float = 0.02
     max_iterations: int = 30
+    max_classes: int = 1000
 
 
 @dataclass(frozen=True)
@@ -37,10 +41,10 @@ class Classifier:
         cls, training: DataFrame, width: int, settings: ClassifierSettings = ClassifierSettings()
     ) -> Classifier:
         """Learn from rows of `features` of that width and a text `label`."""
-        found = training.select("label").distinct().orderBy("label").take(MAX_CLASSES + 1)
+        found = training.select("label").distinct().orderBy("label").take(settings.max_classes + 1)
         classes = [row.label for row in found]
-        if len(classes) > MAX_CLASSES:
-            raise ValueError(f"a label with over {MAX_CLASSES} values is not a set of classes")
+        if len(classes) > settings.max_classes:
+            raise ValueError(f"the label has more values than max_classes, {settings.max_classes}")
         if len(classes) < 2:
             return cls(classes, np.zeros((width, len(classes))), np.zeros(len(classes)))
         numbered = training.select(
@@ -54,7 +58,7 @@ class Classifier:
 
     @classmethod
     def from_table(cls, table: DataFrame, width: int) -> Classifier:
-        rows = table.orderBy("label").limit(MAX_CLASSES).toArrow()
+        rows = table.orderBy("label").toArrow()
         weights = to_matrix(rows["weights"]).T if len(rows) else np.zeros((width, 0))
         return cls(rows["label"].to_pylist(), weights, rows["intercept"].to_numpy())
 

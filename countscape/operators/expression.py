@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countscape.functions.arrays import array_total, standardized, sum_repeated_genes
-from countscape.functions.statistics import z_score
+from countscape.functions.statistics import sample_deviation, z_score
 from countscape.operators.joins import join_lookup
 
 MAX_ROWS_PER_ID = 200_000
@@ -99,7 +99,7 @@ def standardize_rows(counts: DataFrame) -> DataFrame:
     """
     rows = counts.select("id", "gene_id", "counts")
     moments = rows.groupBy("id").agg(
-        F.avg("counts").alias("mean"), F.stddev_samp("counts").alias("deviation")
+        F.avg("counts").alias("mean"), sample_deviation("counts").alias("deviation")
     )
     score = z_score(F.col("counts"), F.col("mean"), F.col("deviation"))
     return join_lookup(rows, moments, "id").select(*rows.columns, score.alias("counts_stand"))
@@ -114,13 +114,13 @@ def probe_arrays(samples: DataFrame, positions: Sequence[int] = (0, 10, 20, 30))
     )
 
 
-def summarize_arrays(samples: DataFrame) -> DataFrame:
-    """Each packed sample's number of genes, largest count and largest score."""
-    return samples.select(
-        "id",
-        F.size("counts_arr").alias("n_genes"),
-        F.array_max("counts_arr").alias("max_count"),
-        F.array_max("norm_counts_arr").alias("max_norm"),
+def summarize_samples(counts: DataFrame) -> DataFrame:
+    """Each sample's number of genes, largest count and largest score, without building arrays."""
+    sums = counts.dropna(subset="gene_id").groupBy("id", "gene_id").agg(F.sum("counts").alias("n"))
+    return sums.groupBy("id").agg(
+        F.count("*").cast("int").alias("n_genes"),
+        F.max("n").alias("max_count"),
+        z_score(F.max("n"), F.avg("n"), sample_deviation("n")).alias("max_norm"),
     )
 
 

@@ -18,14 +18,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from countscape.functions.statistics import sample_deviation
 from countscape.functions.vectors import slabs, to_lists, to_matrix
 from countscape.operators.matrix import CountMatrix, gene_values
 from countscape.operators.normalization import log_levels
 from countscape.operators.points import Points, sum_arrays
 from countscape.session import task_slots
 
-STRIPE_GENES = 2048
+# The matrix is shuffled once per stripe, so stripes are as wide as a tile of 128 MiB allows.
+STRIPE_GENES = 4096
 PATCH_GENES = 256
+SAMPLES_PER_SHARE = 32_768
 
 
 def covariances(matrix: CountMatrix, stripe: int = STRIPE_GENES) -> DataFrame:
@@ -60,12 +63,12 @@ def coexpression(
     moments = (
         gene_values(levels.frame)
         .groupBy("position")
-        .agg(F.avg("value").alias("mean"), F.stddev_pop("value").alias("deviation"))
+        .agg(F.avg("value").alias("mean"), sample_deviation("value").alias("deviation"))
         .toArrow()
         .sort_by("position")
     )
-    lengths = moments["deviation"].to_numpy() * math.sqrt(levels.count)
-    # A gene that never varies has no correlation; NaN marks all of its pairs.
+    # A gene that never varies has no deviation and no correlation; NaN marks all of its pairs.
+    lengths = moments["deviation"].to_numpy() * math.sqrt(max(0, levels.count - 1))
     scales = 1 / np.where(lengths > 0, lengths, np.nan)
     best_first = Window.partitionBy("gene").orderBy(F.desc("correlation"), "partner")
     ranked = (
@@ -109,7 +112,8 @@ def _centered_products(
     """
     width = points.width
     tiles = list(combinations_with_replacement(range(0, width, stripe), 2))
-    n_shares = math.ceil(task_slots(points.spark) / max(1, len(tiles)))
+    to_fill_the_cluster = task_slots(points.spark) / max(1, len(tiles))
+    n_shares = math.ceil(max(to_fill_the_cluster, points.count / SAMPLES_PER_SHARE))
     n_tasks = max(1, len(tiles)) * n_shares
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

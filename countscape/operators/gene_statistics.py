@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from countscape.functions.clinical_values import plain_sample_type
-from countscape.functions.statistics import pearson
+from countscape.functions.statistics import pearson, slope
 from countscape.operators.expression import usable_counts
 from countscape.operators.joins import join_lookup
 from countscape.operators.matrix import CountMatrix, gene_values
@@ -158,7 +158,7 @@ def age_trends(matrix: CountMatrix, ages: DataFrame) -> DataFrame:
         .groupBy("position")
         .agg(
             F.count("*").alias("n_ids"),
-            F.regr_slope("value", "age").alias("slope"),
+            slope("value", "age").alias("slope"),
             pearson("value", "age").alias("correlation"),
         )
     )

@@ -11,12 +11,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from countscape.functions.vectors import slabs, to_lists
-from countscape.operators.expression import condense_crowded_ids, usable_counts
+from countscape.functions.vectors import ragged_lists, slabs, to_lists
+from countscape.operators.expression import condense_crowded_ids, unpack_samples, usable_counts
 from countscape.operators.joins import BROADCAST_BYTES
 from countscape.operators.ordering import with_position
 from countscape.operators.points import Points
@@ -33,17 +34,20 @@ class CountMatrix:
     genes: list[str]
 
     @classmethod
-    def from_counts(cls, counts: DataFrame, genes: Sequence[str] | None = None) -> CountMatrix:
+    def from_counts(
+        cls, counts: DataFrame, genes: Sequence[str] | None = None, max_genes: int = MAX_GENES
+    ) -> CountMatrix:
         """Sum long count rows per (id, gene), skipping rows that hold a null.
 
-        The columns are all genes in code-point order. To fit a stored model, pass its `genes`;
-        counts of other genes are then left out.
+        The columns are all genes in code-point order. A dense row must fit a task, so more than
+        `max_genes` are refused. To fit a stored model, pass its `genes`; counts of other genes are
+        then left out.
         """
         rows, columns = run_concurrently(
             counts.sparkSession,
             [
                 lambda: usable_counts(condense_crowded_ids(counts)),
-                lambda: _all_genes(usable_counts(counts)) if genes is None else list(genes),
+                lambda: _all_genes(counts, max_genes) if genes is None else list(genes),
             ],
         )
         # Neither column holds a null, so the two lists grow in step.
@@ -55,6 +59,27 @@ class CountMatrix:
         )
         return cls(sparse_rows, columns)
 
+    @classmethod
+    def from_samples(cls, samples: DataFrame, max_genes: int = MAX_GENES) -> CountMatrix:
+        """The matrix that `from_counts` gives, from packed samples and without a shuffle."""
+        genes = _all_genes(unpack_samples(samples), max_genes)
+        shared = samples.sparkSession.sparkContext.broadcast(pa.array(genes, pa.string()))
+
+        def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                counts = batch["counts_arr"].flatten()
+                owners = batch["counts_arr"].value_parent_indices().filter(counts.is_valid())
+                lengths = np.bincount(owners.to_numpy(), minlength=len(batch))
+                names = batch["gene_id"].flatten().filter(counts.is_valid())
+                columns = pc.index_in(names, shared.value), counts.drop_null()
+                lists = [ragged_lists(column.to_numpy(), lengths) for column in columns]
+                rows = pa.record_batch([batch["id"], *lists], ["id", "positions", "counts"])
+                yield rows.filter(lengths > 0)
+
+        packed = samples.select("id", "gene_id", "counts_arr")
+        schema = "id string, positions array<int>, counts array<bigint>"
+        return cls(packed.mapInArrow(locate, schema), genes)
+
     def gene_table(self) -> DataFrame:
         return gene_table(self.sparse_rows.sparkSession, self.genes)
 
@@ -68,7 +93,7 @@ class CountMatrix:
     def join(self, samples: DataFrame, how: str = "inner") -> CountMatrix:
         """Join other rows by `id`; their columns then come along with the dense rows.
 
-        The sparse rows are partitioned by id already, so only `samples` is shuffled.
+        Sparse rows from long counts are partitioned by id already, so only `samples` is shuffled.
         """
         return CountMatrix(self.sparse_rows.join(samples, "id", how), self.genes)
 
@@ -139,10 +164,11 @@ def _gene_lookup(spark: SparkSession, genes: Sequence[str]) -> DataFrame:
     return F.broadcast(table) if pa.array(genes).nbytes <= BROADCAST_BYTES else table
 
 
-def _all_genes(usable: DataFrame) -> list[str]:
-    found = usable.select("gene_id").distinct().orderBy("gene_id").take(MAX_GENES + 1)
-    if len(found) > MAX_GENES:
-        raise ValueError(f"over {MAX_GENES} genes do not fit a matrix row; pass the genes to use")
+def _all_genes(counts: DataFrame, max_genes: int) -> list[str]:
+    genes = usable_counts(counts).select("gene_id").distinct()
+    found = genes.orderBy("gene_id").take(max_genes + 1)
+    if len(found) > max_genes:
+        raise ValueError(f"there are over {max_genes} genes; raise max_genes, or pass those to use")
     return [row.gene_id for row in found]
 
 

@@ -30,8 +30,7 @@ def array_probe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def array_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample's number of genes, largest count and largest standardized count."""
-    samples = expression.pack_samples(Snapshot(spark, data_dir).gene_counts)
-    return expression.summarize_arrays(samples)
+    return expression.summarize_samples(Snapshot(spark, data_dir).gene_counts)
 
 
 def top_genes_per_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,10 +35,10 @@ def build_session(
     )
     if master:
         builder = builder.master(master)
-    return tune_session(builder.getOrCreate())
+    return _tune_session(builder.getOrCreate())
 
 
-def tune_session(spark: SparkSession) -> SparkSession:
+def _tune_session(spark: SparkSession) -> SparkSession:
     """Fit Spark's defaults to count data, leaving alone every setting that the session has."""
     defaults = {
         # A count row takes two bytes in Parquet, so the usual smallest split holds two million.

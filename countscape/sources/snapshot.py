@@ -13,14 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countscape import schemas
-from countscape.session import tune_session
 from countscape.sources.files import write_files
 from countscape.sources.storage import Storage
 
 
 class Snapshot:
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = tune_session(spark)
+        self.spark = spark
         self.folder = folder
 
     def path(self, name: str) -> str:
@@ -64,7 +63,7 @@ class Snapshot:
 
 
 def restore_files(archive: DataFrame, folder: str) -> None:
-    """Turn archived (path, modified_at, content) rows back into files; fail if any is not."""
+    """Turn archived (path, content) rows back into files; fail if any is not."""
     Storage(archive.sparkSession).make_folder(folder)
     failure = write_files(archive, folder).agg(F.min("error")).first()[0]
     if failure:

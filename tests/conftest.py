@@ -32,13 +32,13 @@ def lake(spark, tmp_path):
 @pytest.fixture(scope="session")
 def small_data():
     """A snapshot of about 25 samples."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _snapshot_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data():
     """A snapshot of about 240 samples, enough to measure the quality of a fit."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _snapshot_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -54,3 +54,9 @@ def empty_data(tmp_path_factory):
 @pytest.fixture(params=["small_data", "odd_data"])
 def data(request):
     return request.getfixturevalue(request.param)
+
+
+def _snapshot_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)

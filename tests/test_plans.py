@@ -44,6 +44,33 @@ def test_dense_rows_are_not_shuffled_to_meet_their_labels(snapshot):
     assert plan.index("MapInArrow") < plan.index("SortMergeJoin") < plan.index("Exchange")
 
 
+def test_counts_are_scanned_once_unless_an_id_is_crowded(snapshot):
+    counts = snapshot.gene_counts
+    for frame in (expression.pack_samples(counts), CountMatrix.from_counts(counts).profiles()):
+        assert plan_of(frame).count("FileScan") == 1
+    assert plan_of(expression.condense_crowded_ids(counts, max_rows=1500)).count("FileScan") == 2
+
+
+def test_sample_summaries_are_plain_aggregates_of_one_scan(snapshot):
+    plan = plan_of(expression.summarize_samples(snapshot.gene_counts))
+    assert plan.count("FileScan") == 1
+    assert not re.search("collect_list|Sort", plan)
+
+
+def test_the_matrix_of_stored_arrays_takes_one_scan_and_no_shuffle(snapshot, lake):
+    silver = lake.publish("silver", "expression", expression.pack_samples(snapshot.gene_counts))
+    plan = plan_of(CountMatrix.from_samples(silver.read()).profiles())
+    assert plan.count("FileScan") == 1
+    assert not re.search("Exchange|norm_counts_arr", plan)
+
+
+def test_reading_a_snapshot_changes_no_setting(spark, small_data):
+    session = spark.newSession()
+    before = session.conf.getAll
+    Snapshot(session, small_data).gene_counts.first()
+    assert session.conf.getAll == before
+
+
 def test_links_read_one_leaf_of_the_nested_metadata(snapshot):
     plan = plan_of(clinical.case_links(snapshot.file_metadata))
     assert "associated_entities:array<struct<case_id:string>>>" in plan
