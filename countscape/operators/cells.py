@@ -40,8 +40,8 @@ class Cells:
     """
 
     sample: np.ndarray
-    center: np.ndarray
-    axes: np.ndarray
+    center: np.ndarray | None
+    axes: np.ndarray | None
     pivots: np.ndarray | None = None
     sizes: np.ndarray | None = None
     margins: np.ndarray | None = None
@@ -56,7 +56,7 @@ class Cells:
         if len(sample) == n_training:
             training = cells.sketch(sample)
         else:
-            training = _sketched(points, cells).sample(n_training, seed)
+            training = sketched_points(points, cells).sample(n_training, seed)
         return _measured(points, replace(cells, pivots=_split_in_two_repeatedly(training, n_cells)))
 
     @property
@@ -64,7 +64,13 @@ class Cells:
         """Where each cell begins when all points are lined up cell by cell."""
         return np.cumsum(self.sizes) - self.sizes
 
+    def for_sketches(self) -> Cells:
+        """The same cells, for vectors that are sketches already."""
+        return replace(self, sample=self.sketch(self.sample), center=None, axes=None)
+
     def sketch(self, vectors: np.ndarray) -> np.ndarray:
+        if self.axes is None:
+            return vectors
         centered = vectors - self.center
         along = centered @ self.axes
         rest = np.einsum("ij,ij->i", centered, centered) - np.einsum("ij,ij->i", along, along)
@@ -119,8 +125,9 @@ def _split_in_two_repeatedly(sketches: np.ndarray, n_parts: int) -> np.ndarray:
     return np.array(means)
 
 
-def _sketched(points: Points, cells: Cells) -> Points:
-    shared = points.spark.sparkContext.broadcast(vars(cells))
+def sketched_points(points: Points, cells: Cells) -> Points:
+    """The points with their sketches in place of their features."""
+    shared = points.spark.sparkContext.broadcast(vars(cells) | {"sample": None})
 
     @F.arrow_udf("array<double>")
     def sketch(features: pa.Array) -> pa.Array:

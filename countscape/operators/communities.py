@@ -8,7 +8,6 @@ The contracted graph is smaller, so its blocks reach further, until nothing merg
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countscape.operators.components import smallest_reachable
+from countscape.operators.joins import join_lookup
 from countscape.operators.neighbor_graph import both_directions
 from countscape.operators.space_index import SpaceIndex, even_block_rows
-from countscape.session import checkpoint_measured, store
+from countscape.session import checkpoint, checkpoint_measured, store
 
 EDGES_PER_BLOCK = 250_000
-MAX_MOVE_PASSES = 20
+
+# A smaller gain in modularity is floating-point noise.
+MIN_GAIN = 1e-15
 
 
 def find_communities(
@@ -31,7 +33,8 @@ def find_communities(
     """Each indexed id with its `community`: the smallest id of its group, which is connected."""
     n_points = index.points.count
     nodes, _ = store(_first_nodes(index))
-    arcs = both_directions(edges).withColumns({"slot": F.lit(None), "other_slot": F.lit(None)})
+    no_slot = F.lit(None).cast("bigint")
+    arcs = both_directions(checkpoint(edges)).withColumns({"slot": no_slot, "other_slot": no_slot})
     arcs, total_strength = checkpoint_measured(_contract(arcs, nodes), F.sum("strength"))
     levels: list[DataFrame] = []
     span, shifted = even_block_rows(n_points), False
@@ -62,11 +65,7 @@ def _first_nodes(index: SpaceIndex) -> DataFrame:
     Many copies of a sample all hang on the same few of them, whom most blocks would never see. So
     they start out as one community.
     """
-    points = index.points.frame.select("id", "features")
-    if index.may_hold_many_copies(n_harmless=100):
-        points = points.join(index.points.originals(), "id")
-    else:
-        points = points.withColumn("original", F.col("id"))
+    points = index.points.frame.select("id", "features").join(index.points.originals(), "id")
     slotted = points.withColumnsRenamed({"id": "member", "original": "id"})
     return slotted.select("member", "id", index.slot()).toDF("id", "community", "slot")
 
@@ -86,7 +85,7 @@ def _move_nodes(blocks: DataFrame, total_strength: float, seed: int) -> DataFram
     def move(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("id", "ascending"), ("other_id", "ascending")])
         ids = rows["id"].unique()
-        heads = pc.index_in(rows["id"], ids).to_numpy()
+        heads = pc.index_in(rows["id"], ids).to_numpy().astype(np.int64)
         tails = pc.index_in(rows["other_id"], ids).fill_null(-1).to_numpy()
         strengths = rows["strength"].to_numpy() / total_strength
         degrees, slots = np.bincount(heads, strengths), np.empty(len(ids), np.int64)
@@ -110,35 +109,62 @@ def _move_nodes(blocks: DataFrame, total_strength: float, seed: int) -> DataFram
 def _best_groups(
     heads: np.ndarray, tails: np.ndarray, strengths: np.ndarray, degrees: np.ndarray, seed: int
 ) -> np.ndarray:
-    """Move one node at a time; strengths and degrees are shares of the whole graph's total."""
-    bounds = np.searchsorted(heads, np.arange(len(degrees) + 1)).tolist()
-    arcs = list(zip(tails.tolist(), strengths.tolist()))
-    groups, group_degrees = list(range(len(degrees))), degrees.tolist()
-    order = np.random.default_rng(seed).permutation(len(degrees))
-    for _ in range(MAX_MOVE_PASSES):
-        before = groups.copy()
-        for node, degree in zip(order.tolist(), degrees[order].tolist()):
-            group_degrees[groups[node]] -= degree
-            ties = defaultdict(float, {groups[node]: 1e-15})
-            for other, strength in arcs[bounds[node] : bounds[node + 1]]:
-                ties[groups[other]] += strength
-            gains = {group: tie - degree * group_degrees[group] for group, tie in ties.items()}
-            groups[node] = max(gains, key=gains.get)
-            group_degrees[groups[node]] += degree
-        if groups == before:
-            break
-    return np.array(groups)
+    """Move nodes until none gains by a move. Strengths and degrees are shares of the graph's total.
+
+    Half of the nodes that would gain move at once. They may get in each other's way, so fewer and
+    fewer are tried until modularity rises, as it must for a single one.
+    """
+    random, groups = np.random.default_rng(seed), np.arange(len(degrees))
+
+    def gain(trial: np.ndarray) -> float:
+        joined = (trial[heads] == trial[tails]).astype(int) - (groups[heads] == groups[tails])
+        before, after = (np.bincount(each, degrees, len(degrees)) for each in (groups, trial))
+        return strengths @ joined - (after - before) @ (after + before)
+
+    while True:
+        nodes, targets = _best_moves(heads, tails, strengths, degrees, groups)
+        if len(nodes) == 0:
+            return groups
+        chosen = random.permutation(len(nodes))
+        while True:
+            chosen, trial = chosen[: math.ceil(len(chosen) / 2)], groups.copy()
+            trial[nodes[chosen]] = targets[chosen]
+            if len(chosen) == 1 or gain(trial) > MIN_GAIN:
+                break
+        groups = trial
+
+
+def _best_moves(
+    heads: np.ndarray,
+    tails: np.ndarray,
+    strengths: np.ndarray,
+    degrees: np.ndarray,
+    groups: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes that would raise modularity by moving alone, and the best group for each."""
+    n_nodes = len(degrees)
+    group_degrees = np.bincount(groups, degrees, n_nodes)
+    at_home = groups[heads] == groups[tails]
+    own_ties = np.bincount(heads[at_home], strengths[at_home], n_nodes)
+    staying = own_ties - degrees * (group_degrees[groups] - degrees)
+
+    pairs, pair_of = np.unique((heads * n_nodes + groups[tails])[~at_home], return_inverse=True)
+    nodes, targets = np.divmod(pairs, n_nodes)
+    ties = np.bincount(pair_of, strengths[~at_home], len(pairs))
+    gains = ties - degrees[nodes] * group_degrees[targets] - staying[nodes]
+    gainful = np.flatnonzero(gains > MIN_GAIN)
+    best_first = gainful[np.argsort(-gains[gainful], kind="stable")]
+    movers, first = np.unique(nodes[best_first], return_index=True)
+    return movers, targets[best_first[first]]
 
 
 def _contract(arcs: DataFrame, moves: DataFrame) -> DataFrame:
     """The arcs between communities, once the nodes in `moves` have joined theirs."""
     ends = ["id", "slot", "other_id", "other_slot"]
-    return (
-        arcs.join(moves.toDF("id", "new_id", "new_slot"), "id", "left")
-        .join(moves.toDF("other_id", "new_other_id", "new_other_slot"), "other_id", "left")
-        .groupBy(*(F.coalesce(f"new_{name}", name).alias(name) for name in ends))
-        .agg(F.sum("strength").alias("strength"))
-    )
+    for end, slot in (ends[:2], ends[2:]):
+        arcs = join_lookup(arcs, moves.toDF(end, f"new_{end}", f"new_{slot}"), end, "left")
+    contracted = arcs.groupBy(*(F.coalesce(f"new_{name}", name).alias(name) for name in ends))
+    return contracted.agg(F.sum("strength").alias("strength"))
 
 
 def _follow(members: DataFrame, later_moves: DataFrame) -> DataFrame:

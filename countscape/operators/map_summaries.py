@@ -14,7 +14,11 @@ from countscape.operators.joins import join_lookup
 from countscape.operators.neighbors import N_NEIGHBORS, nearest_neighbors
 from countscape.operators.points import Points
 from countscape.operators.space_index import SpaceIndex
-from countscape.session import checkpoint, checkpoint_measured
+from countscape.session import checkpoint
+
+SQUARE_SIDE = 0.25
+MIN_DENSE_POINTS = 5
+STRAY_NAME = "stray samples"
 
 # Grid squares are numbered as column * _GRID_STRIDE + row.
 _GRID_STRIDE = 2**32
@@ -42,17 +46,18 @@ def kept_neighbors(layout: DataFrame, neighbors: DataFrame, k: int = N_NEIGHBORS
     return layout.join(kept, "id", "left").fillna({"n_kept": 0})
 
 
-def dense_groups(layout: DataFrame, side: float = 0.25, min_points: int | None = None) -> DataFrame:
+def dense_groups(
+    layout: DataFrame, side: float = SQUARE_SIDE, min_points: int = MIN_DENSE_POINTS
+) -> DataFrame:
     """Add `group`: a number for each dense patch of the map, and null for stray points.
 
-    This is DBSCAN on a grid, so no two points are ever compared. A square is dense if it and the
-    eight around it hold `min_points`, by default 5 or one in 2,000. Dense squares that touch form
-    a group, and the squares next to them are its rim.
+    This is DBSCAN on a grid of squares with that `side`, so no two points are ever compared. A
+    square is dense if it and the eight around it hold `min_points`. Dense squares that touch form a
+    group, and the squares next to them are its rim.
     """
     square = F.floor(F.col("x") / side) * _GRID_STRIDE + F.floor(F.col("y") / side)
     points = layout.withColumn("square", square)
-    squares, n_points = checkpoint_measured(points.groupBy("square").count(), F.sum("count"))
-    min_points = min_points or max(5, (n_points or 0) // 2000)
+    squares = checkpoint(points.groupBy("square").count())
 
     steps = [across * _GRID_STRIDE + up for across, up in product((-1, 0, 1), repeat=2)]
     around = F.explode(F.array(*(F.col("square") + step for step in steps))).alias("id")
@@ -73,9 +78,12 @@ def describe_groups(points: DataFrame, labels: DataFrame, columns: Sequence[str]
     """One row per `group`, known by its smallest id: size, place and leading label values.
 
     For each label column it gives the known value that most of the group's samples have, and their
-    share of the group. `name` joins those values.
+    share of the group. `name` joins those values. The points in no group share one more row, whose
+    `cluster` is null, so the rows account for every point.
     """
-    grouped = checkpoint(points.where(F.col("group").isNotNull()))
+    # As the field of a struct, the strays' null joins like any other group.
+    grouped = checkpoint(points.withColumn("group", F.struct(F.col("group").alias("number"))))
+    is_stray = F.col("group.number").isNull()
     places = grouped.groupBy("group").agg(
         F.min("id").alias("cluster"),
         F.count("*").alias("n_points"),
@@ -103,8 +111,8 @@ def describe_groups(points: DataFrame, labels: DataFrame, columns: Sequence[str]
         for column in columns
     ]
     return places.join(leaders, "group", "left").select(
-        "cluster",
-        F.concat_ws(" / ", *values).alias("name"),
+        F.when(~is_stray, F.col("cluster")).alias("cluster"),
+        F.when(is_stray, STRAY_NAME).otherwise(F.concat_ws(" / ", *values)).alias("name"),
         "n_points",
         "center_x",
         "center_y",

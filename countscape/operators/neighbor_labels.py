@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countscape.functions.clinical_values import is_known
+from countscape.operators.joins import join_lookup
 from countscape.session import store
 
 
@@ -16,8 +17,9 @@ def vote(neighbors: DataFrame, labels: DataFrame) -> DataFrame:
     """Per id with a labeled neighbor: the commonest `label`, ties to the smaller, and `n_votes`."""
     winner = F.mode("label", deterministic=True).alias("label")
     n_votes = F.size(F.filter("votes", lambda label: label == F.col("label"))).alias("n_votes")
+    voters = labels.select(F.col("id").alias("neighbor_id"), "label")
     return (
-        neighbors.join(labels.select(F.col("id").alias("neighbor_id"), "label"), "neighbor_id")
+        join_lookup(neighbors, voters, "neighbor_id")
         .groupBy("id")
         .agg(winner, F.collect_list("label").alias("votes"))
         .select("id", "label", n_votes)
@@ -35,9 +37,10 @@ def label_agreement(neighbors: DataFrame, labels: DataFrame) -> DataFrame:
     known = [F.min(F.when(is_known(F.col(name)), F.col(name))) for name in columns]
     values, _ = store(labels.groupBy("id").agg(F.array(*known).alias("own")))
     same = F.zip_with("own", "other", lambda own, other: own == other)
+    pairs, _ = store(neighbors.select("id", "neighbor_id"))
     observed = (
-        neighbors.join(values, "id")
-        .join(values.toDF("neighbor_id", "other"), "neighbor_id")
+        join_lookup(pairs, values.toDF("neighbor_id", "other"), "neighbor_id")
+        .join(values, "id")
         .select(F.posexplode(same).alias("column", "same"))
         .groupBy("column")
         .agg(F.count("same").alias("n_pairs"), F.avg(F.col("same").cast("int")).alias("agreement"))
@@ -64,7 +67,8 @@ def label_agreement(neighbors: DataFrame, labels: DataFrame) -> DataFrame:
 def check_projects(ids: DataFrame, neighbors: DataFrame, projects: DataFrame) -> DataFrame:
     """Each id's own project beside its neighbors' vote; a swapped sample disagrees."""
     projects, _ = store(projects)
-    votes = vote(neighbors, projects.withColumnRenamed("project_id", "label"))
+    pairs, _ = store(neighbors.select("id", "neighbor_id"))
+    votes = vote(pairs, projects.withColumnRenamed("project_id", "label"))
     return (
         ids.join(projects, "id", "left")
         .join(votes, "id", "left")

@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from countscape.functions.vectors import slabs, squared_distances, to_matrix
-from countscape.operators.cells import TOLERANCE, Cells
+from countscape.operators.cells import TOLERANCE, Cells, sketched_points
 from countscape.operators.joins import join_lookup
 from countscape.operators.points import Points, vector_digest
-from countscape.operators.space_index import Route, SpaceIndex
-from countscape.session import checkpoint_measured
+from countscape.operators.space_index import MIN_BLOCKS, SpaceIndex
+from countscape.session import checkpoint_measured, store
 
 N_NEIGHBORS = 15
 N_TRIAL_QUERIES = 256
@@ -37,16 +37,46 @@ def nearest_neighbors(
 ) -> DataFrame:
     """The exact k nearest indexed points of each query: id, neighbor_id, rank and distance.
 
-    The queries are the indexed points themselves unless others are given. The index's sample shows
-    how far away a query's k-th neighbor can be at most; cells wholly beyond that are skipped.
+    The queries are the indexed points themselves unless others are given. A query searches its
+    home block first, whose k-th distance is its *reach*. Only its sketch goes on to the blocks
+    whose cells lie within that reach, and its whole vector follows where a sketch does too.
+
+    With only a few blocks, those steps cost more than the copies that they save. The reach then
+    comes from the index's sample, and one shuffle gives the same result.
     """
+    queries, searched = queries or index.points, _without_surplus_copies(index, k)
+    offers = partial(_offers, k=k, decimals=decimals)
 
     def within_reach(cells: Cells, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         reach = _reach(squared_distances(vectors, cells.sample), k, decimals)
         return cells.lower_bounds(vectors) <= reach[:, None], reach
 
-    searched = _without_surplus_copies(index, k)
-    return _nearest(searched, queries or index.points, within_reach, k, decimals)
+    if searched.n_blocks <= MIN_BLOCKS:
+        return _best(searched.search(queries, within_reach, offers, _PAIRS), k)
+    at_home, visits = scout(searched, queries, k, decimals)
+    visitors = visits.join(queries.frame.select("id", "features"), "id")
+    return _best(at_home.union(searched.visit(visitors, offers, _PAIRS)), k)
+
+
+def scout(index: SpaceIndex, queries: Points, k: int, decimals: int) -> tuple[DataFrame, DataFrame]:
+    """The home blocks' offers, and each (id, block, reach) for which a whole vector must travel."""
+    asking = queries.frame.withColumns({"block": index.home_block(), "reach": F.lit(np.inf)})
+    at_home, _ = store(index.visit(asking, partial(_offers, k=k, decimals=decimals), _PAIRS))
+    kth = F.when(F.count("*") == k, F.max("distance") + 10.0**-decimals + TOLERANCE)
+    reaches = at_home.groupBy("id").agg(kth.alias("reach"))
+
+    outline = index.sketched()
+    sketches = outline.points if queries is index.points else sketched_points(queries, index.cells)
+    other_blocks = F.array_remove(outline.blocks_in_reach(), outline.home_block())
+    routed, _ = store(
+        sketches.frame.join(reaches, "id", "left")
+        .fillna({"reach": np.inf})
+        .withColumn("blocks", other_blocks)
+    )
+    scouts = routed.select("id", "features", "reach", F.explode("blocks").alias("block"))
+    promising = partial(_promising_visits, block_rows=index.block_rows)
+    visits, _ = store(outline.visit(scouts, promising, "id string, reach double, block bigint"))
+    return at_home, visits
 
 
 def approximate_neighbors(
@@ -74,7 +104,8 @@ def approximate_neighbors(
         np.put_along_axis(chosen, order, needed, axis=1)
         return chosen, np.full(len(vectors), np.inf)
 
-    return _nearest(searched, queries, nearest_cells, k, decimals)
+    offers = partial(_offers, k=k, decimals=decimals)
+    return _best(searched.search(queries, nearest_cells, offers, _PAIRS), k)
 
 
 def pairs_within(index: SpaceIndex, radius: float) -> DataFrame:
@@ -127,14 +158,22 @@ def _hubs(sample: np.ndarray, radius: float) -> np.ndarray:
     return sample[chosen]
 
 
-def _nearest(index: SpaceIndex, queries: Points, route: Route, k: int, decimals: int) -> DataFrame:
+def _best(offers: DataFrame, k: int) -> DataFrame:
     """Each block offers its own k nearest points to a query, and the k best offers win."""
-    nearest_first = Window.partitionBy("id").orderBy("distance", "neighbor_id")
-    return (
-        index.search(queries, route, partial(_offers, k=k, decimals=decimals), _PAIRS)
-        .select("id", "neighbor_id", F.row_number().over(nearest_first).alias("rank"), "distance")
-        .where(F.col("rank") <= k)
-    )
+    rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbor_id"))
+    ranked = offers.select("id", "neighbor_id", rank.alias("rank"), "distance")
+    return ranked.where(F.col("rank") <= k)
+
+
+def _promising_visits(
+    _: Cells, block: pa.Table, visitors: Iterator[pa.RecordBatch], block_rows: int
+) -> Iterator[pa.RecordBatch]:
+    """The visiting sketches that have one of the block's sketches within their reach."""
+    sketches, number = to_matrix(block["features"]), block["slot"][0].as_py() // block_rows
+    for slab in slabs(visitors, len(sketches)):
+        gaps = np.sqrt(squared_distances(to_matrix(slab["features"]), sketches).min(axis=1))
+        near = slab.select(["id", "reach"]).filter(gaps - TOLERANCE <= slab["reach"].to_numpy())
+        yield near.append_column("block", pa.array(np.full(len(near), number)))
 
 
 def _offers(

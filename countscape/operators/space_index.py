@@ -20,11 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countscape.functions.vectors import ragged_lists, slabs, to_matrix
-from countscape.operators.cells import MAX_CELLS_WITH_MARGINS, Cells
+from countscape.operators.cells import MAX_CELLS_WITH_MARGINS, Cells, sketched_points
 from countscape.operators.points import Points, affine_map
 from countscape.session import local_frame
 
 MAX_CELLS = 32_768
+CELLS_PER_BLOCK = 4
 MIN_BLOCKS = 8
 MAX_BLOCK_ROWS = 8192
 MAX_BLOCK_CELLS = 32 * 1024 * 1024
@@ -51,23 +52,33 @@ class SpaceIndex:
     def build(
         cls, points: Points, seed: int = 0, fine: bool = False, block_rows: int | None = None
     ) -> SpaceIndex:
-        """Index the points in about sqrt(2 n) cells.
+        """Index the points in about sqrt(2 n) cells, and in several for each block.
 
-        An exact search gains more from margins than from further cells, so the cells stop at the
-        number that can have margins. Those of a `fine` index go on growing with the cohort, which
-        keeps approximate searches and searches of a small radius far below quadratic work.
+        An exact search gains more from margins than from further cells, so unless the blocks need
+        more, the cells stop at the number that can have margins. Those of a `fine` index go on
+        growing, which keeps approximate searches and those of a small radius far below quadratic.
         """
-        limit = MAX_CELLS if fine else MAX_CELLS_WITH_MARGINS
-        n_cells = min(limit, math.ceil(math.sqrt(2 * points.count)))
-        geometry = vars(Cells.fit(points, n_cells, seed)) if points.count else {}
         fitting = max(1, MAX_BLOCK_CELLS // max(1, points.width))
         block_rows = block_rows or min(even_block_rows(points.count), fitting)
+        usual = min(math.sqrt(2 * points.count), MAX_CELLS if fine else MAX_CELLS_WITH_MARGINS)
+        n_cells = min(MAX_CELLS, math.ceil(max(usual, CELLS_PER_BLOCK * points.count / block_rows)))
+        geometry = vars(Cells.fit(points, n_cells, seed)) if points.count else {}
         return cls(points, points.spark.sparkContext.broadcast(geometry), block_rows)
 
     @property
     def cells(self) -> Cells:
         return Cells(**self.shared_cells.value)
 
+    @property
+    def n_blocks(self) -> int:
+        return math.ceil(self.points.count / self.block_rows)
+
+    def sketched(self) -> SpaceIndex:
+        """The same cells and blocks over the points' stored sketches."""
+        sketches = Points.of(sketched_points(self.points, self.cells).frame)
+        shared = self.points.spark.sparkContext.broadcast(vars(self.cells.for_sketches()))
+        return SpaceIndex(sketches, shared, self.block_rows)
+
     def may_hold_many_copies(self, n_harmless: int) -> bool:
         """Copies share a cell, so without a crowded cell there is no large group of them."""
         if self.points.count == 0:
@@ -87,6 +98,26 @@ class SpaceIndex:
 
         return place("features", F.xxhash64("id"))
 
+    def home_block(self) -> Column:
+        """The block that holds a point, or would hold it."""
+        return F.least(F.floor(self.slot() / self.block_rows), F.lit(self.n_blocks - 1))
+
+    def blocks_in_reach(self) -> Column:
+        """The blocks whose cells may hold a point within a row's `reach` of its features."""
+        shared, block_rows = self.shared_cells, self.block_rows
+
+        @F.arrow_udf("array<bigint>")
+        def reachable(features: pa.Array, reach: pa.Array) -> pa.Array:
+            cells, blocks = Cells(**shared.value), []
+            rows = pa.record_batch({"features": features, "reach": reach})
+            for part in slabs([rows], len(cells.pivots)):
+                bounds = cells.lower_bounds(to_matrix(part["features"]))
+                chosen = bounds <= part["reach"].to_numpy()[:, None]
+                blocks.append(_visited_blocks(cells, chosen, block_rows))
+            return pa.concat_arrays(blocks)
+
+        return reachable("features", "reach")
+
     def main_coordinates(self, n_axes: int, extent: float) -> Column:
         """An array of a point's coordinates on the sample's main axes, scaled to about `extent`."""
         if self.points.count == 0:
@@ -97,14 +128,29 @@ class SpaceIndex:
         return affine_map(self.points.spark, axes, -cells.center @ axes)
 
     def search(self, queries: Points, route: Route, compare: Compare, schema: str) -> DataFrame:
-        """Let `compare` meet each query with every block that holds one of its chosen cells.
-
-        A task keeps one block in memory and streams its share of the queries past it.
-        """
+        """Let `compare` meet each query with every block that holds one of its chosen cells."""
         if self.points.count == 0:
             return self.points.spark.createDataFrame([], schema)
+        cells, trial = self.cells, self.cells.sample[:256]
+        visited = _visited_blocks(cells, route(cells, trial)[0], self.block_rows).flatten()
+        shares = np.bincount(visited.to_numpy(), minlength=self.n_blocks) / len(trial)
+        visitors = queries.frame.withColumn("trip", self._trip(route)).select(
+            "id", "features", "trip.reach", F.explode_outer("trip.blocks").alias("block")
+        )
+        return self._meet(visitors, shares * queries.count, compare, schema)
+
+    def visit(self, visitors: DataFrame, compare: Compare, schema: str) -> DataFrame:
+        """Let `compare` meet each (id, features, reach) row with the `block` that it names."""
+        block, n_visits = visitors.groupBy("block").count().toArrow().columns
+        visits = np.bincount(block.to_numpy(), n_visits.to_numpy(), self.n_blocks)
+        return self._meet(visitors, visits, compare, schema)
+
+    def _meet(
+        self, visitors: DataFrame, visits: np.ndarray, compare: Compare, schema: str
+    ) -> DataFrame:
+        """A task keeps one block in memory and streams its share of that block's visits past it."""
         shared = self.shared_cells
-        tasks, n_tasks = self._tasks_of_blocks(queries.count, route)
+        tasks, n_tasks = self._tasks_of_blocks(visits)
         first_task, n_copies = F.col("first_task"), F.col("n_copies")
         # Outer joins and explodes, so that no inferred filter makes Spark call the Python twice.
         members = (
@@ -115,11 +161,9 @@ class SpaceIndex:
             .select("task", "slot", "id", "features")
         )
         visitors = (
-            queries.frame.withColumn("trip", self._trip(route))
-            .withColumn("block", F.explode_outer("trip.blocks"))
-            .join(tasks, "block")
+            visitors.join(tasks, "block")
             .withColumn("task", first_task + F.pmod(F.hash("id"), n_copies))
-            .select("task", "id", "features", "trip.reach")
+            .select("task", "id", "features", "reach")
         )
 
         def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,17 +185,13 @@ class SpaceIndex:
             .mapInArrow(run_task, schema)
         )
 
-    def _tasks_of_blocks(self, n_queries: int, route: Route) -> tuple[DataFrame, int]:
-        """Give each block as many tasks as the sample's visits to it suggest."""
-        cells, n_blocks = self.cells, math.ceil(self.points.count / self.block_rows)
-        trial = cells.sample[:256]
-        visited = _visited_blocks(cells, route(cells, trial)[0], self.block_rows).flatten()
-        visits = np.bincount(visited.to_numpy(), minlength=n_blocks) * n_queries / len(trial)
+    def _tasks_of_blocks(self, visits: np.ndarray) -> tuple[DataFrame, int]:
+        """Give each block as many tasks as its number of visits calls for."""
         n_copies = np.ceil(visits / (QUERY_BLOCKS_PER_TASK * self.block_rows)).clip(1).astype(int)
         tasks = local_frame(
             self.points.spark,
             "block bigint, first_task int, n_copies int",
-            np.arange(n_blocks),
+            np.arange(self.n_blocks),
             np.cumsum(n_copies) - n_copies,
             n_copies,
         )

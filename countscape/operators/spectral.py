@@ -11,7 +11,6 @@ only tell the components apart, and put all samples of one on the same spot.
 
 from __future__ import annotations
 
-import warnings
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -31,43 +30,62 @@ from countscape.session import checkpoint, checkpoint_measured, store
 
 BLOCK_WIDTH = 24
 FILTER_DEGREE = 8
-MAX_CYCLES = 30
+MAX_CYCLES = 500
+ARCS_PER_SALT = 100_000
 
 # The filter damps the eigenvalues below its cutoff. Later cutoffs come from the vectors found.
 FIRST_CUTOFF = 0.8
 MAX_CUTOFF = 0.98
 
 
-def spectral_coordinates(index: SpaceIndex, edges: DataFrame, tolerance: float = 2e-3) -> DataFrame:
+def spectral_coordinates(
+    index: SpaceIndex,
+    edges: DataFrame,
+    tolerance: float = 2e-3,
+    max_cycles: int = MAX_CYCLES,
+    arcs_per_salt: int = ARCS_PER_SALT,
+) -> DataFrame:
     """(id, x, y) of the indexed points: the two smoothest non-constant directions of `edges`.
 
     A connected graph reaches 10 along each axis. Components share that room by their size, each
-    around its place on the profiles' main axes. `tolerance` bounds the eigenvectors' residuals.
+    around its place on the profiles' main axes. `tolerance` bounds the eigenvectors' residuals; if
+    `max_cycles` do not reach it, this raises `ArithmeticError`.
     """
     edges = checkpoint(edges)
-    walk, _ = store(_walk_with_loops(edges))
+    walk, _ = store(_walk_with_loops(edges, arcs_per_salt))
     start, _ = store(connected_components(_first_block(index), edges))
-    block = start.withColumn("cutoff", F.lit(FIRST_CUTOFF))
-    for _ in range(MAX_CYCLES):
+    salts = walk.where("is_loop = 1").select("id", "n_salts")
+    block = start.join(salts, "id").withColumn("cutoff", F.lit(FIRST_CUTOFF))
+    for _ in range(max_cycles):
         walked, _ = store(_filter(walk, block).join(start.select("id", "component"), "id"))
         best, residual = checkpoint_measured(_best_rotations(walked), F.max("residual"))
         rotated = F.arrow_udf(_rotate, "array<double>")("terms", "rotation").alias("vectors")
-        block, _ = store(join_lookup(walked, best, "component").select("id", "cutoff", rotated))
+        turned = join_lookup(walked, best, "component")
+        block, _ = store(turned.select("id", "n_salts", "cutoff", rotated))
         if (residual or 0.0) <= tolerance:
-            break
-    else:
-        warnings.warn(f"spectral coordinates stopped at a residual of {residual}", stacklevel=2)
-    return _arrange_components(start, block, index.points.count)
+            return _arrange_components(start, block, index.points.count)
+    raise ArithmeticError(f"the spectral coordinates did not settle in {max_cycles} cycles")
 
 
-def _walk_with_loops(edges: DataFrame) -> DataFrame:
-    """The `chance` of each step, and a loop of chance 0 that brings an id its own values."""
+def _walk_with_loops(edges: DataFrame, arcs_per_salt: int) -> DataFrame:
+    """The `chance` of each step, and a loop of chance 0 that brings an id its own values.
+
+    A few hubs can be neighbors of a third of all points. So the steps toward an id are dealt over
+    its `n_salts` values of `salt`, and its values are copied to each.
+    """
     arcs = both_directions(edges)
-    degrees = arcs.groupBy("id").agg(F.sum("strength").alias("degree"))
-    steps = join_lookup(arcs, degrees, "id").select(
-        "id", "other_id", (F.col("strength") / F.col("degree")).alias("chance"), "degree"
+    n_salts = F.ceil(F.count("*") / arcs_per_salt).alias("n_salts")
+    degrees = checkpoint(arcs.groupBy("id").agg(F.sum("strength").alias("degree"), n_salts))
+    far_salts = degrees.select("id", "n_salts").toDF("other_id", "n_far_salts")
+    steps = join_lookup(join_lookup(arcs, degrees, "id"), far_salts, "other_id").select(
+        "id",
+        "other_id",
+        F.pmod(F.xxhash64("id"), F.col("n_far_salts")).alias("salt"),
+        (F.col("strength") / F.col("degree")).alias("chance"),
+        "degree",
+        "n_salts",
     )
-    loops = degrees.select("id", "id", F.lit(0.0), "degree")
+    loops = degrees.select("id", "id", F.lit(0), F.lit(0.0), "degree", "n_salts")
     return steps.union(loops).withColumn("is_loop", (F.col("id") == F.col("other_id")).cast("int"))
 
 
@@ -82,7 +100,9 @@ def _filter(walk: DataFrame, block: DataFrame) -> DataFrame:
     """Per id its `degree` and `terms`: 1, the filtered vectors, and those after one more step."""
 
     def with_far_values(values: DataFrame) -> DataFrame:
-        return walk.join(values.withColumnRenamed("id", "other_id"), "other_id")
+        salt = F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)).alias("salt")
+        copies = values.select(F.col("id").alias("other_id"), salt, "cutoff", "vectors")
+        return walk.join(copies, ["other_id", "salt"])
 
     def weighted_sums(weight: str) -> Column:
         sums = (f"sum({weight} * get(vectors, {at}))" for at in range(BLOCK_WIDTH))
@@ -95,11 +115,11 @@ def _filter(walk: DataFrame, block: DataFrame) -> DataFrame:
         block = (
             with_far_values(block)
             .withColumn("weight", F.col("chance") - root)
-            .groupBy("id")
+            .groupBy("id", "n_salts")
             .agg(F.max("cutoff").alias("cutoff"), weighted_sums("weight").alias("vectors"))
         )
     terms = F.concat(F.lit([1.0]), weighted_sums("is_loop"), weighted_sums("chance"))
-    return with_far_values(block).groupBy("id", "degree").agg(terms.alias("terms"))
+    return with_far_values(block).groupBy("id", "n_salts", "degree").agg(terms.alias("terms"))
 
 
 def _best_rotations(walked: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from countscape.functions.vectors import to_lists
 from countscape.operators import cells, map_summaries
@@ -16,6 +17,7 @@ from countscape.operators.neighbors import (
     links_within,
     nearest_neighbors,
     pairs_within,
+    scout,
 )
 from countscape.operators.pca import principal_components
 from countscape.operators.points import Points
@@ -67,6 +69,27 @@ def test_exact_search_finds_what_all_pairs_find(spark, clustered, block_rows):
     assert_rows(nearest_neighbors(index), true_neighbors(clustered))
 
 
+def test_outside_queries_find_their_neighbors_in_blocks_smaller_than_k(spark, clustered):
+    index = SpaceIndex.build(as_points(spark, clustered[:200]), block_rows=12)
+    queries = np.vstack([clustered[200:260], 50 * clustered[:1]])
+    renamed = as_points(spark, queries).frame.withColumn("id", F.upper("id"))
+    expected = [(query.upper(), *rest) for query, *rest in true_neighbors(clustered[:200], queries)]
+    assert_rows(nearest_neighbors(index, queries=Points.of(renamed)), expected)
+
+
+def test_whole_vectors_travel_about_as_often_in_an_eightfold_cohort(spark):
+    def copies_per_query(n_points: int) -> float:
+        random = np.random.default_rng(5)
+        centers, axes = random.normal(size=(N_CLUSTERS, 200)), random.normal(size=(2, 200))
+        spread = random.normal(size=(n_points, 2)) @ axes + random.normal(size=(n_points, 200)) / 50
+        points = as_points(spark, 3 * centers[np.arange(n_points) % N_CLUSTERS] + spread)
+        _, visits = scout(SpaceIndex.build(points, block_rows=100), points, k=15, decimals=4)
+        return 1 + visits.count() / n_points
+
+    small, large = copies_per_query(1500), copies_per_query(12_000)
+    assert large < 1.5 * small
+
+
 def test_most_cells_are_ruled_out_and_none_wrongly(spark, clustered):
     fitted = SpaceIndex.build(as_points(spark, clustered)).cells
     bounds = fitted.lower_bounds(clustered[:100])[:, fitted.homes(clustered)]
@@ -155,7 +178,7 @@ def test_each_island_gets_its_own_spectral_axes_and_can_start_a_layout(spark, cl
     index = SpaceIndex.build(as_points(spark, clustered))
     neighbors = checkpoint(nearest_neighbors(index))
     edges = checkpoint(fuzzy_edges(neighbors))
-    start = spectral_coordinates(index, edges)
+    start = spectral_coordinates(index, edges, arcs_per_salt=20)
     plane = np.array([row[1:] for row in start.orderBy("id").collect()])
     weights = np.zeros((N_POINTS, N_POINTS))
     for a, b, strength in edges.collect():
@@ -172,6 +195,12 @@ def test_each_island_gets_its_own_spectral_axes_and_can_start_a_layout(spark, cl
     assert (shown % N_CLUSTERS == np.arange(N_POINTS)[:, None] % N_CLUSTERS).mean() > 0.98
 
 
+def test_spectral_coordinates_that_have_not_settled_are_refused(spark, clustered):
+    index = SpaceIndex.build(as_points(spark, clustered[::N_CLUSTERS]))
+    with pytest.raises(ArithmeticError):
+        spectral_coordinates(index, fuzzy_edges(nearest_neighbors(index)), 1e-9, max_cycles=1)
+
+
 def test_pairs_triples_and_lone_points_get_spectral_places_of_their_own(spark, clustered):
     edges = [(name(a), name(b), 1.0) for a, b in [(0, 1), (2, 3), (3, 4)]]
     places = spectral_coordinates(
@@ -183,13 +212,17 @@ def test_pairs_triples_and_lone_points_get_spectral_places_of_their_own(spark, c
     assert len(np.unique(plane, axis=0)) == 6
 
 
-def test_dense_groups_leave_out_stray_points(spark):
+def test_stray_points_join_no_dense_group_but_are_counted(spark):
     blobs = np.random.default_rng(2).normal(scale=0.2, size=(200, 2)) + [[-3, -3], [3, 3]] * 100
     x, y = np.vstack([blobs.clip([-3.4, -3.4], [3.4, 3.4]), [[0, 9]]]).T
     layout = local_frame(spark, "id string, x double, y double", list(map(name, range(201))), x, y)
-    groups = [row.group for row in map_summaries.dense_groups(layout).orderBy("id").collect()]
+    grouped = map_summaries.dense_groups(layout)
+    groups = [row.group for row in grouped.orderBy("id").collect()]
     assert groups[0] != groups[1]
     assert groups == groups[:2] * 100 + [None]
+    described = map_summaries.describe_groups(grouped, layout.selectExpr("id", "'a' AS n"), ["n"])
+    expected = [(name(0), "a", 100), (name(1), "a", 100), (None, map_summaries.STRAY_NAME, 1)]
+    assert_rows(described.select("cluster", "name", "n_points"), expected)
 
 
 def test_tiles_total_the_points_at_every_zoom(spark):
