@@ -9,7 +9,7 @@ from countscape.functions.arrays import array_total
 from countscape.operators.matrix import CountMatrix
 from countscape.plans.lake import Lake
 from countscape.sources.matrix_files import read_matrix_files, write_matrix_files
-from countscape.sources.tables import Content, Table
+from countscape.sources.tables import Table
 
 
 def publish_matrix(lake: Lake, matrix: CountMatrix) -> Table:
@@ -27,7 +27,7 @@ def export_by_project(lake: Lake, matrix: CountMatrix, projects: DataFrame) -> s
     base, folder = exports.latest(), exports.new_data_folder()
     rows = matrix.join(projects).dense_counts()
     write_matrix_files(rows, matrix.genes, folder)
-    exports.commit(Content([folder], rows.schema.json(), None), "export", base)
+    exports.commit(exports.describe(folder, rows.schema), "export", base)
     return folder
 
 

@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from posixpath import basename
-
 from pyspark.sql import SparkSession
 from pyspark.sql.types import AtomicType, StructType
 
 from countscape.functions.names import quoted
-from countscape.sources.storage import by_parent
 
 
 def create_database(spark: SparkSession, name: str, folder: str) -> None:
@@ -20,21 +16,16 @@ def create_database(spark: SparkSession, name: str, folder: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
 
 
-def register(spark: SparkSession, name: str, paths: Sequence[str], schema: StructType) -> None:
-    """Point `name` at the data: as an external table over one path, or as a view over several.
+def register_table(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
+    """Make `name` an external table over the data at `path`."""
+    _release(spark, name)
+    spark.catalog.createTable(name, path, "parquet", schema, recursiveFileLookup="true")
 
-    No data is touched. A managed table of that name is refused, as dropping it would delete files.
-    """
-    if spark.catalog.tableExists(name):
-        kind = spark.catalog.getTable(name).tableType
-        if kind == "MANAGED":
-            raise ValueError(f"replacing {name} would delete its managed data")
-        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
-    if len(paths) == 1:
-        spark.catalog.createTable(name, paths[0], "parquet", schema)
-    else:
-        scans = [f"SELECT * FROM parquet.{quoted(glob)}" for glob in _globs(paths)]
-        spark.sql(f"CREATE VIEW {name} AS {' UNION ALL '.join(scans)}")
+
+def register_view(spark: SparkSession, name: str, query: str) -> None:
+    """Make `name` a view of the query."""
+    _release(spark, name)
+    spark.sql(f"CREATE VIEW {name} AS {query}")
 
 
 def analyze(spark: SparkSession, name: str) -> None:
@@ -45,9 +36,10 @@ def analyze(spark: SparkSession, name: str) -> None:
         spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR COLUMNS {', '.join(flat)}")
 
 
-def _globs(paths: Sequence[str]) -> list[str]:
-    """One pattern PARENT/{NAME,NAME} for each folder that holds some of the paths."""
-    return [
-        f"{parent}/{{{','.join(map(basename, siblings))}}}"
-        for parent, siblings in by_parent(paths).items()
-    ]
+def _release(spark: SparkSession, name: str) -> None:
+    """Free a name without touching any data. A managed table is refused: it would lose files."""
+    if spark.catalog.tableExists(name):
+        kind = spark.catalog.getTable(name).tableType
+        if kind == "MANAGED":
+            raise ValueError(f"replacing {name} would delete its managed data")
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")

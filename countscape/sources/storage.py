@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-import posixpath
 import uuid
-from collections import defaultdict
-from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -35,20 +32,15 @@ class Storage:
         system.mkdirs(path)
 
     def names_in(self, folder: str) -> list[str]:
-        return sorted(map(posixpath.basename, self._entries(folder)))
+        system, path = self._locate(folder)
+        entries = system.listStatus(path) if system.exists(path) else []
+        return sorted(entry.getPath().getName() for entry in entries)
 
-    def file_sizes(self, locations: Iterable[str]) -> dict[str, int]:
-        """The size of each file at or under `locations`. Siblings share one listing."""
-        sizes: dict[str, int] = {}
-        for parent, siblings in by_parent(locations).items():
-            if len(siblings) == 1:
-                entries = self._entries(siblings[0])
-            else:
-                listed = self._entries(parent)
-                entries = {location: listed[location] for location in siblings}
-            for location, size in entries.items():
-                sizes |= self.file_sizes([location]) if size is None else {location: size}
-        return sizes
+    def measure(self, location: str) -> tuple[int, int]:
+        """The number and total size of the data files at or under `location`."""
+        system, path = self._locate(location)
+        summary = system.getContentSummary(path)
+        return summary.getFileCount() - self.exists(f"{location}/_SUCCESS"), summary.getLength()
 
     def read_text(self, location: str) -> str:
         system, path = self._locate(location)
@@ -74,21 +66,3 @@ class Storage:
     def _locate(self, location: str):
         path = self._path(location)
         return path.getFileSystem(self._configuration), path
-
-    def _entries(self, location: str) -> dict[str, int | None]:
-        """A file, or what Spark does not hide of a folder, with sizes; None for a subfolder."""
-        system, path = self._locate(location)
-        entries = {}
-        for status in system.listStatus(path) if system.exists(path) else []:
-            child = status.getPath().toString()
-            if not posixpath.basename(child).startswith(("_", ".")):
-                entries[child] = None if status.isDirectory() else status.getLen()
-        return entries
-
-
-def by_parent(locations: Iterable[str]) -> dict[str, list[str]]:
-    """The locations, grouped by the folder that they lie in."""
-    groups = defaultdict(list)
-    for location in locations:
-        groups[posixpath.dirname(location)].append(location)
-    return groups

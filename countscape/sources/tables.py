@@ -3,6 +3,9 @@
 Every write goes to a new folder under `data/`. It becomes visible only when a small JSON record
 under `history/` names it, so a write that fails or is interrupted is never seen by a reader, and
 earlier versions stay readable. Nothing is ever deleted. A table has one writer at a time.
+
+Records name folders, never files. An upsert rewrites no earlier folder: it notes its keys in a
+small table, and readers leave out the earlier rows of those keys by an anti join.
 """
 
 from __future__ import annotations
@@ -13,11 +16,11 @@ import math
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, fields, replace
 from datetime import datetime, timezone
-from itertools import accumulate, count
+from functools import reduce
+from itertools import count
 from posixpath import basename
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -33,8 +36,18 @@ log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
-# A reader decodes up to 4,096 rows of a row group at once, and a row can be a whole sample.
-_ROW_GROUPS = {"parquet.block.size": 16 * 1024 * 1024, "parquet.page.size.row.check.min": 10}
+# Readers broadcast the replaced keys. An upsert that would pass this number rewrites the table.
+MAX_REPLACED_KEYS = 500_000
+MAX_FILTER_KEYS = 1000
+
+# A row can be a whole sample, and a reader decodes up to 4,096 rows of a row group at once. So row
+# groups are small, and each has a Bloom filter by which a search for a few ids skips it.
+_ROW_GROUPS = {
+    "parquet.block.size": 16 * 1024 * 1024,
+    "parquet.page.size.row.check.min": 10,
+    "parquet.bloom.filter.enabled#id": True,
+    "parquet.bloom.filter.max.bytes": 4096,
+}
 
 HISTORY_SCHEMA = """
     version int, operation string, message string, committed_at timestamp_ntz,
@@ -43,20 +56,37 @@ HISTORY_SCHEMA = """
 
 
 @dataclass(frozen=True)
+class Part:
+    """One written folder. `since` is the version that added it to earlier parts, or else 0."""
+
+    path: str
+    n_files: int
+    n_bytes: int
+    since: int = 0
+
+
+@dataclass(frozen=True, kw_only=True)
 class Content:
-    """Written data that a version can name: folders or single files, and their schema as JSON.
+    """Written data that a version can name, with its schema as JSON.
 
-    `added` are the paths with rows that the version before lacked; None if it is replaced whole.
+    `added` are the folders with rows that the version before lacked; None if it is replaced whole.
+    `replaced` is a folder of (_key, _version): older parts have lost their rows of that `key`.
     """
 
-    paths: list[str]
+    parts: list[Part]
     schema: str
     rows_written: int | None
     added: list[str] | None = None
+    key: str | None = None
+    replaced: str | None = None
 
+    @property
+    def paths(self) -> list[str]:
+        return [part.path for part in self.parts]
 
-@dataclass(frozen=True)
-class Version:
+
+@dataclass(frozen=True, kw_only=True)
+class Version(Content):
     """One record of a table's history.
 
     `inputs` tells how far the table has consumed each of its sources, as a table version or a
@@ -67,13 +97,9 @@ class Version:
     operation: str
     message: str | None
     committed_at: str
-    rows_written: int | None
     n_files: int
     n_bytes: int
     inputs: dict[str, int]
-    paths: list[str]
-    schema: str
-    added: list[str] | None = None
 
 
 class Table:
@@ -127,8 +153,7 @@ class Table:
         return all(self.consumed(source) >= position for source, position in inputs.items())
 
     def read(self, version: int | None = None) -> DataFrame:
-        found = self.version(version)
-        return self._scan(found.paths, found.schema)
+        return self._rows(self.version(version))
 
     def added_after(self, version: int) -> DataFrame | None:
         """The rows that later commits brought in; None if one of them replaced the whole table.
@@ -142,10 +167,11 @@ class Table:
         return self._scan([path for commit in later for path in commit.added], latest.schema)
 
     def look_up(self, keys: DataFrame) -> DataFrame:
-        """The rows that match a row of `keys`. Of all other files, just the keys are read."""
-        base, (keys, _) = self.version(), store(keys.distinct())
-        holders = self._scan(self._files_holding(base, keys), base.schema)
-        return join_lookup(holders, keys, keys.columns, "left_semi")
+        """The rows that match the one column of `keys`. A few keys become a filter on the scan."""
+        keys, n_keys = store(keys.dropna().distinct())
+        if n_keys > MAX_FILTER_KEYS:
+            return join_lookup(self.read(), keys, keys.columns, "left_semi")
+        return self.read().where(F.col(*keys.columns).isin([key for (key,) in keys.collect()]))
 
     def history(self) -> DataFrame:
         return self.spark.read.schema(HISTORY_SCHEMA).json(f"{self.folder}/history")
@@ -153,13 +179,18 @@ class Table:
     def new_data_folder(self) -> str:
         return f"{self.folder}/data/{uuid.uuid4().hex}"
 
+    def describe(self, path: str, schema: StructType, n_rows: int | None = None) -> Content:
+        """The content that is just the data at `path`."""
+        part = Part(self._storage.qualify(path), *self._storage.measure(path))
+        return Content(parts=[part], schema=schema.json(), rows_written=n_rows)
+
     def stage(self, rows: DataFrame) -> Content:
         """Write rows where no reader finds them until they are committed."""
         folder = self.new_data_folder()
         observation = Observation()
         counted = rows.observe(observation, F.count("*").alias("n_rows"))
         counted.write.options(**_ROW_GROUPS).parquet(folder)
-        return Content([folder], rows.schema.json(), observation.get["n_rows"])
+        return self.describe(folder, rows.schema, observation.get["n_rows"])
 
     def commit(
         self,
@@ -171,16 +202,15 @@ class Table:
     ) -> Version:
         """Publish `content` as the successor of `base`; fail if another writer got there first."""
         now = datetime.now(timezone.utc).replace(tzinfo=None).isoformat(timespec="microseconds")
-        sizes = self._storage.file_sizes(content.paths)
         version = Version(
             version=base.version + 1 if base else 0,
             operation=operation,
             message=message,
             committed_at=max(now, base.committed_at) if base else now,
-            n_files=len(sizes),
-            n_bytes=sum(sizes.values()),
+            n_files=sum(part.n_files for part in content.parts),
+            n_bytes=sum(part.n_bytes for part in content.parts),
             inputs={**(base.inputs if base else {}), **(inputs or {})},
-            **asdict(content),
+            **{field.name: getattr(content, field.name) for field in fields(Content)},
         )
         self._storage.create_text(self._record_path(version.version), json.dumps(asdict(version)))
         log.info("Committed %s version %d (%s)", self.source_name, version.version, operation)
@@ -196,8 +226,7 @@ class Table:
 
     def adopt(self, path: str, schema: StructType, message: str | None = None) -> Version:
         """Make Parquet data that lies elsewhere the table's content, without copying it."""
-        content = Content([self._storage.qualify(path)], schema.json(), None)
-        return self.commit(content, "adopt", self.latest(), message)
+        return self.commit(self.describe(path, schema), "adopt", self.latest(), message)
 
     def append(
         self, rows: DataFrame, message: str | None = None, inputs: dict[str, int] | None = None
@@ -206,8 +235,7 @@ class Table:
         if base is None:
             return self.commit(self.stage(rows), "append", base, message, inputs)
         new = self.stage(self._conform(rows, base))
-        content = Content(base.paths + new.paths, base.schema, new.rows_written, added=new.paths)
-        return self.commit(content, "append", base, message, inputs)
+        return self.commit(_extended(base, new), "append", base, message, inputs)
 
     def upsert(
         self,
@@ -216,10 +244,7 @@ class Table:
         message: str | None = None,
         inputs: dict[str, int] | None = None,
     ) -> Version:
-        """Replace all rows of each non-null `key` value in `rows`, and add the rest of `rows`.
-
-        Only the data files that hold such a key are rewritten; the new version shares all others.
-        """
+        """Replace all rows of each non-null `key` value in `rows`, and add the rest of `rows`."""
         base = self.latest()
         if base is None:
             return self.commit(self.stage(rows), "upsert", base, message, inputs)
@@ -234,27 +259,31 @@ class Table:
         message: str | None = None,
         inputs: dict[str, int] | None = None,
     ) -> Version:
-        """Like `upsert`, for the given `keys`: one that `rows` lacks leaves the table."""
+        """Like `upsert`, for one column of `keys`: one that `rows` lacks leaves the table."""
         base = self.version()
         new = self.stage(self._conform(rows, base))
         return self.commit(self._swap(base, keys, new), "replace", base, message, inputs)
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> Version:
-        """Merge the files of under half the target size, without a shuffle; keep the others."""
+        """Merge the folders whose files average under half the target size, without a shuffle."""
         base = self.version()
-        sizes = self._storage.file_sizes(base.paths)
-        small = [file for file, size in sizes.items() if size < target_bytes / 2]
-        n_files = max(1, math.ceil(sum(sizes[file] for file in small) / target_bytes))
-        content = Content(base.paths, base.schema, 0, added=[])
-        if len(small) > n_files:
-            rows = self._scan(base.paths if len(small) == len(sizes) else small, base.schema)
-            content = self._rewrite(base, small, rows.coalesce(n_files))
-        return self.commit(content, "compact", base)
+        small = [part for part in base.parts if part.n_bytes <= part.n_files * target_bytes / 2]
+        large = [part for part in base.parts if part not in small]
+        n_files = max(1, math.ceil(sum(part.n_bytes for part in small) / target_bytes))
+        content: Content = replace(base, rows_written=0)
+        if sum(part.n_files for part in small) > n_files:
+            merged = self.stage(self._rows(replace(base, parts=small)).coalesce(n_files))
+            content = _extended(replace(base, parts=large), merged) if large else merged
+        return self.commit(replace(content, added=[]), "compact", base)
 
     def register(self) -> None:
         """Point the catalog name at the newest version, as a session with a new catalog needs."""
         latest = self.version()
-        catalog.register(self.spark, self.catalog_name, latest.paths, _parse_schema(latest.schema))
+        if len(latest.parts) == 1:
+            schema = _parse_schema(latest.schema)
+            catalog.register_table(self.spark, self.catalog_name, latest.paths[0], schema)
+        else:
+            catalog.register_view(self.spark, self.catalog_name, _rows_in_sql(latest))
 
     def analyze(self) -> None:
         """Give the catalog the statistics by which the optimizer plans joins of this table."""
@@ -262,30 +291,30 @@ class Table:
 
     def _swap(self, base: Version, keys: DataFrame, new: Content) -> Content:
         """The content of `base` without the rows that match `keys`, and with the `new` ones."""
-        keys, _ = store(keys.distinct())
-        rest = Content(base.paths, base.schema, 0)
-        if touched := self._files_holding(base, keys):
-            holders = self._scan(touched, base.schema)
-            rest = self._rewrite(base, touched, join_lookup(holders, keys, keys.columns, "anti"))
-        n_rows = rest.rows_written + new.rows_written
-        return Content(rest.paths + new.paths, base.schema, n_rows, added=new.paths)
-
-    def _files_holding(self, base: Version, keys: DataFrame) -> list[str]:
-        """The data files with a row that matches one of `keys`. Only file names are collected."""
-        stored = self._scan(base.paths, base.schema).select(*keys.columns, "_metadata.file_name")
-        holders = stored.distinct().join(keys, keys.columns, "left_semi").select("file_name")
-        names = {unquote(row.file_name) for row in holders.distinct().collect()}
-        return [file for file in self._storage.file_sizes(base.paths) if basename(file) in names]
-
-    def _rewrite(self, base: Version, retired: Sequence[str], rows: DataFrame) -> Content:
-        """The content of `base` with `rows`, taken from its `retired` files, in their place."""
-        staged = self.stage(self._conform(rows, base))
-        # A folder that loses a file is named file by file from now on.
-        holders = {path for file in retired for path in accumulate(file.split("/"), "{}/{}".format)}
-        intact = [path for path in base.paths if path not in holders]
-        rest = self._storage.file_sizes(holders.intersection(base.paths)).keys() - set(retired)
-        paths = [*intact, *sorted(rest), *staged.paths]
-        return Content(paths, base.schema, staged.rows_written, added=[])
+        (key,) = keys.columns
+        if base.key in (None, key):
+            marks = keys.dropna().select("*", F.lit(base.version + 1)).toDF("_key", "_version")
+            if base.replaced:
+                marks = marks.union(self._replaced_keys(base))
+            noted = self.stage(marks.groupBy("_key").agg(F.max("_version").alias("_version")))
+            if noted.rows_written <= MAX_REPLACED_KEYS:
+                return replace(_extended(base, new), key=key, replaced=noted.paths[0])
+        rest = join_lookup(self._rows(base), keys.distinct(), key, "left_anti")
+        return replace(self.stage(self._rows(new).unionByName(rest)), added=new.paths)
+
+    def _rows(self, content: Content) -> DataFrame:
+        if not content.replaced:
+            return self._scan(content.paths, content.schema)
+        parts = [
+            self._scan([part.path], content.schema).withColumn("_since", F.lit(part.since))
+            for part in content.parts
+        ]
+        keys, outdated = F.broadcast(self._replaced_keys(content)), F.expr(_outdated(content))
+        return reduce(DataFrame.union, parts).join(keys, outdated, "left_anti").drop("_since")
+
+    def _replaced_keys(self, content: Content) -> DataFrame:
+        key_type = _parse_schema(content.schema)[content.key].dataType.simpleString()
+        return self.spark.read.schema(f"_key {key_type}, _version int").parquet(content.replaced)
 
     def _conform(self, rows: DataFrame, base: Version) -> DataFrame:
         schema = _parse_schema(base.schema)
@@ -302,7 +331,8 @@ class Table:
         return f"{self.folder}/history/{number:010d}.json"
 
     def _load(self, record: str) -> Version:
-        return Version(**json.loads(self._storage.read_text(record)))
+        values = json.loads(self._storage.read_text(record))
+        return Version(**values | {"parts": [Part(**part) for part in values["parts"]]})
 
 
 def current_versions(sources: Iterable[Table]) -> dict[str, int]:
@@ -310,5 +340,30 @@ def current_versions(sources: Iterable[Table]) -> dict[str, int]:
     return {table.source_name: table.version().version for table in sources}
 
 
+def _extended(base: Version, new: Content) -> Content:
+    """The content of `base`, followed by what has just been staged."""
+    parts = [*base.parts, *(replace(part, since=base.version + 1) for part in new.parts)]
+    return replace(base, parts=parts, rows_written=new.rows_written, added=new.paths)
+
+
+def _outdated(content: Content) -> str:
+    return f"{quoted(content.key)} = _key AND _since < _version"
+
+
+def _rows_in_sql(content: Content) -> str:
+    """The query that a view needs to show what `Table.read` does."""
+    columns = ", ".join(map(quoted, _parse_schema(content.schema).names))
+    parts = " UNION ALL ".join(
+        f"SELECT {columns}, {part.since} AS _since FROM parquet.{quoted(part.path)}"
+        for part in content.parts
+    )
+    if not content.replaced:
+        return f"SELECT {columns} FROM ({parts})"
+    return (
+        f"SELECT /*+ BROADCAST(replaced) */ {columns} FROM ({parts}) AS parts"
+        f" ANTI JOIN parquet.{quoted(content.replaced)} AS replaced ON {_outdated(content)}"
+    )
+
+
 def _parse_schema(schema: str) -> StructType:
     return StructType.fromJson(json.loads(schema)).toNullable()

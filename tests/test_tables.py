@@ -9,6 +9,8 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from countscape.plans.lake import Lake
+from countscape.sources import tables
+from countscape.sources.storage import Storage
 from tests.comparison import assert_rows
 
 
@@ -81,16 +83,42 @@ def test_other_columns_are_refused(table, rows):
         table.append(rows(("b", 2)).withColumn("n", F.col("n").cast("string")))
 
 
-def test_upsert_rewrites_only_the_files_that_hold_its_keys(spark, table, rows):
-    stored = rows(("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5))
-    table.overwrite(stored.repartitionById(2, (F.col("n") > 3).cast("int")))
+def test_upserts_rewrite_no_file_and_the_last_one_of_a_key_wins(spark, table, rows):
+    table.overwrite(rows(("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5)))
     before = set(table.read().inputFiles())
-    assert len(before) == 2
-    table.upsert(rows(("a", 6), ("d", 7)), "id")
-    expected = [("a", 6), ("b", 3), ("c", 4), (None, 5), ("d", 7)]
+    table.upsert(rows(("a", 6), ("d", 7), (None, 8)), "id")
+    table.append(rows(("a", 9)))
+    assert table.upsert(rows(("d", 10)), "id").rows_written == 1
+    expected = [("a", 6), ("a", 9), ("b", 3), ("c", 4), (None, 5), (None, 8), ("d", 10)]
     assert_rows(table.read(), expected)
     assert_rows(spark.table(table.catalog_name), expected)
-    assert len(before & set(table.read().inputFiles())) == 1
+    assert before <= set(table.read().inputFiles())
+
+
+def test_too_many_replaced_keys_or_another_key_rewrite_the_table(table, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_REPLACED_KEYS", 1)
+    table.overwrite(rows(("a", 1), ("b", 2), ("c", 3)))
+    assert table.upsert(rows(("a", 4)), "id").replaced
+    assert not table.upsert(rows(("b", 5)), "id").replaced
+    assert table.upsert(rows(("c", 6)), "id").replaced
+    assert not table.upsert(rows(("d", 4)), "n").replaced
+    assert_rows(table.read(), [("b", 5), ("c", 6), ("d", 4)])
+    assert_rows(table.added_after(1), [("b", 5), ("c", 6), ("d", 4)])
+
+
+def test_a_commit_lists_only_what_it_wrote_and_names_no_file(spark, table, rows, monkeypatch):
+    many = table.overwrite(spark.range(40, numPartitions=40).selectExpr("string(id)", "1 AS n"))
+    measure, measured = Storage.measure, []
+
+    def record_and_measure(storage, location):
+        measured.append(location)
+        return measure(storage, location)
+
+    monkeypatch.setattr(Storage, "measure", record_and_measure)
+    upserted = table.upsert(rows(("7", 2)), "id")
+    assert (many.n_files, upserted.n_files) == (40, 41)
+    assert set(measured).isdisjoint(many.paths)
+    assert ".parquet" not in repr(upserted)
 
 
 def test_replacing_a_key_by_no_rows_removes_it(table, rows):
@@ -119,20 +147,25 @@ def test_upsert_finds_adopted_files_of_any_name(table, rows, tmp_path):
     assert_rows(table.read(), [("a", 2)])
 
 
-def test_look_up_reads_whole_rows_only_from_the_files_that_hold_its_keys(table, rows):
-    table.overwrite(rows(("a", 1), ("b", 2)).union(rows(("c", 3))))
-    found = table.look_up(rows(("a", 0), ("a", 0), ("z", 0)).select("id"))
+@pytest.mark.parametrize("max_filter_keys", [1, 1000])
+def test_look_up_filters_the_scan_by_a_few_keys(table, rows, monkeypatch, max_filter_keys):
+    monkeypatch.setattr(tables, "MAX_FILTER_KEYS", max_filter_keys)
+    table.overwrite(rows(("a", 1), ("b", 2)).union(rows(("c", 3), (None, 4))))
+    found = table.look_up(rows(("a", 0), ("a", 0), ("z", 0), (None, 0)).select("id"))
     assert_rows(found, [("a", 1)])
-    assert len(set(found.inputFiles()) & set(table.read().inputFiles())) == 1
-    assert_rows(table.look_up(rows(("z", 0)).select("id")), [])
+    is_pushed = "PushedFilters: [In(id" in found._jdf.queryExecution().executedPlan().toString()
+    assert is_pushed == (max_filter_keys > 1)
+    assert_rows(table.look_up(rows().select("id")), [])
 
 
 def test_compaction_merges_small_files_and_keeps_large_ones(spark, table):
     large = spark.range(20_000, numPartitions=1).select(F.xxhash64("id").alias("id"))
-    before = table.overwrite(spark.range(12, numPartitions=12).union(large))
+    table.overwrite(large)
+    table.append(spark.range(12, numPartitions=12))
+    before = table.upsert(large.limit(1).union(spark.range(1)).coalesce(1), "id")
     after = table.compact(target_bytes=100_000)
-    assert (before.n_files, after.n_files, after.rows_written) == (13, 2, 12)
-    assert_rows(table.read(), table.read(before.version).collect())
+    assert (before.n_files, after.n_files, after.rows_written) == (14, 2, 13)
+    assert_rows(table.read(), large.union(spark.range(12)).collect())
     assert table.compact(target_bytes=100_000).paths == after.paths
 
 
