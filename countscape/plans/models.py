@@ -17,6 +17,9 @@ from countscape.operators.classifier import (
 )
 from countscape.operators.kmeans import fit_kmeans
 from countscape.operators.matrix import CountMatrix
+from countscape.operators.normalization import log_levels
+from countscape.operators.points import Points
+from countscape.operators.programs import ProgramSettings, fit_programs
 from countscape.plans.lake import Lake
 from countscape.plans.runs import record_runs
 from countscape.session import checkpoint, checkpoint_measured, local_frame
@@ -42,6 +45,29 @@ def cluster_samples(lake: Lake, matrix: CountMatrix, k: int = 16, seed: int = 0)
     return clustering.members.drop("cluster_no")
 
 
+def learn_programs(
+    lake: Lake, matrix: CountMatrix, settings: ProgramSettings = ProgramSettings()
+) -> DataFrame:
+    """Fit models/programs to the log levels; return the `weights` of each sample and each gene.
+
+    Samples and genes without any read have no levels to explain, and get no row.
+    """
+    levels = Points.of(log_levels(matrix))
+    programs = fit_programs(levels, settings)
+    detected = np.flatnonzero(levels.total(lambda rows: rows.sum(axis=0)))
+    genes = local_frame(
+        lake.spark,
+        "position int, name string, weights array<double>",
+        detected,
+        [matrix.genes[position] for position in detected],
+        to_lists(programs.genes.T[detected]),
+    )
+    _store(lake, "programs", genes.coalesce(1), matrix)
+    record_runs(lake, "programs", {**asdict(settings), "squared_error": programs.squared_error})
+    samples = levels.frame.select(F.lit("sample"), "id", programs.sample_weights(lake.spark))
+    return genes.select(F.lit("gene").alias("kind"), "name", "weights").union(samples)
+
+
 def learn_projects(
     lake: Lake,
     matrix: CountMatrix,

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from countscape.operators import clinical, expression, gene_pairs, gene_statistics
+from countscape.operators import clinical, expression, gene_pairs, gene_statistics, label_tests
 from countscape.operators.matrix import CountMatrix
+from countscape.schemas import LABEL_COLUMNS
 from countscape.sources.snapshot import Snapshot
 
 
@@ -45,6 +46,17 @@ def gene_age_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return gene_statistics.age_trends(CountMatrix.from_counts(data.gene_counts), ages)
 
 
+def gene_label_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which genes differ between the values of each clinical label, within each project."""
+    data = Snapshot(spark, data_dir)
+    sources = data.clinical, data.file_metadata, data.sample_sheet
+    return label_tests.kruskal_wallis(
+        CountMatrix.from_counts(data.gene_counts),
+        clinical.sample_labels(*sources, LABEL_COLUMNS),
+        [name for name in LABEL_COLUMNS if name != "project_id"],
+    )
+
+
 def gene_batch_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each gene varies with the month of landing among the samples of one project."""
     data = Snapshot(spark, data_dir)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from countscape.operators import clinical
 from countscape.operators.matrix import CountMatrix
+from countscape.operators.programs import ProgramSettings
 from countscape.plans import models
 from countscape.plans.lake import Lake
 from countscape.sources.snapshot import Snapshot
@@ -17,6 +18,12 @@ def kmeans_samples(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFra
     return models.cluster_samples(Lake.scratch(spark), matrix, seed=seed)
 
 
+def expression_programs(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Ten additive gene programs: the genes that make up each, and how much each sample holds."""
+    matrix = CountMatrix.from_counts(Snapshot(spark, data_dir).gene_counts)
+    return models.learn_programs(Lake.scratch(spark), matrix, ProgramSettings(seed=seed))
+
+
 def predict_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a sample's project from its counts, and predict it for the held-out samples."""
     data = Snapshot(spark, data_dir)
