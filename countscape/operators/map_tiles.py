@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from countscape.operators.ordering import with_position
 from countscape.session import checkpoint_measured
 
 
@@ -19,13 +20,8 @@ def tile_pyramid(points: DataFrame, max_zoom: int = 8) -> DataFrame:
     points' number and center, their commonest label with its share, and one id to show on hover.
     The points are aggregated once, at the finest zoom; the coarser ones add up those totals.
     """
-    points, left, bottom, side = checkpoint_measured(
-        points, F.min("x"), F.min("y"), F.greatest(F.max("x") - F.min("x"), F.max("y") - F.min("y"))
-    )
-
-    def finest_tile(axis: str, origin: float | None) -> Column:
-        tile = F.floor((F.col(axis) - (origin or 0.0)) / (side or 1.0) * 2**max_zoom)
-        return F.least(tile, F.lit(2**max_zoom - 1)).cast("int").alias(f"tile_{axis}")
+    points, unit_x, unit_y = _in_unit_square(points)
+    finest = F.lit(max_zoom)
 
     def coarser_tile(name: str) -> Column:
         return F.expr(f"shiftright({name}, {max_zoom} - zoom)").alias(name)
@@ -34,7 +30,7 @@ def tile_pyramid(points: DataFrame, max_zoom: int = 8) -> DataFrame:
     tile, n_points = ["zoom", "tile_x", "tile_y"], F.col("n_points")
     leader = F.min(F.struct((-n_points).alias("negated"), "label", "example_id")).alias("leader")
     return (
-        points.groupBy(finest_tile("x", left), finest_tile("y", bottom), "label")
+        points.groupBy(_tile(unit_x, finest), _tile(unit_y, finest), "label")
         .agg(F.count("*"), F.sum("x"), F.sum("y"), F.min("id"))
         .toDF("tile_x", "tile_y", "label", "n_points", "sum_x", "sum_y", "example_id")
         .withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(max_zoom))))
@@ -52,3 +48,37 @@ def tile_pyramid(points: DataFrame, max_zoom: int = 8) -> DataFrame:
             "leader.example_id",
         )
     )
+
+
+def tile_members(points: DataFrame, max_zoom: int = 8) -> DataFrame:
+    """Every (id, label, x, y) row at every zoom, with its tile of `tile_pyramid`.
+
+    x and y are scaled into the unit square, and `row_index` numbers the points by id and label.
+    """
+    points, unit_x, unit_y = _in_unit_square(points)
+    scaled = points.select("id", "label", unit_x.alias("x"), unit_y.alias("y"))
+    zoom = F.explode(F.sequence(F.lit(0), F.lit(max_zoom)))
+    return with_position(scaled, ["id", "label"]).withColumn("zoom", zoom).select(
+        "id",
+        "label",
+        "zoom",
+        _tile(F.col("x"), F.col("zoom")).alias("tile_x"),
+        _tile(F.col("y"), F.col("zoom")).alias("tile_y"),
+        F.col("position").alias("row_index"),
+        "x",
+        "y",
+    )
+
+
+def _in_unit_square(points: DataFrame) -> tuple[DataFrame, Column, Column]:
+    """The stored points, and their x and y as shares of the smallest square around them all."""
+    points, left, bottom, side = checkpoint_measured(
+        points, F.min("x"), F.min("y"), F.greatest(F.max("x") - F.min("x"), F.max("y") - F.min("y"))
+    )
+    origins = {"x": left or 0.0, "y": bottom or 0.0}
+    return points, *((F.col(axis) - origin) / (side or 1.0) for axis, origin in origins.items())
+
+
+def _tile(unit: Column, zoom: Column) -> Column:
+    n_tiles = F.pow(F.lit(2), zoom)
+    return F.least(F.floor(unit * n_tiles), n_tiles - 1).cast("int")

@@ -34,10 +34,6 @@ class Components:
         """The centered `features` projected on every axis, as an array."""
         return affine_map(spark, self.axes, -self.mean @ self.axes)
 
-    def reduce(self, points: Points) -> Points:
-        """The points with their scores in place of their features."""
-        return Points.of(points.frame.withColumn("features", self.scores(points.spark)))
-
     def score_rows(self, points: Points) -> DataFrame:
         """One row per point and component, numbered from 1."""
         scored = points.frame.select("id", self.scores(points.spark).alias("scores"))

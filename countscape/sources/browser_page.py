@@ -8,7 +8,8 @@ from importlib.resources import files
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A page shows the tiles of one zoom level, so at most 65,536 marks for a cohort of any size.
+# A page shows the tiles of one zoom level, so at most 65,536 marks for a cohort of any size. Each
+# mark names its tile, by which gold/tile-samples lists all of its samples.
 MAX_PAGE_ZOOM = 8
 
 
@@ -23,6 +24,7 @@ def render_page(tiles: DataFrame, label_column: str, zoom: int = MAX_PAGE_ZOOM)
         "label",
         F.round(F.col("label_share") * F.col("n_points")).cast("bigint").alias("labeled"),
         F.col("example_id").alias("id"),
+        F.concat_ws(" ", "zoom", "tile_x", "tile_y").alias("tile"),
     )
     data = {"column": label_column, "marks": marks.toArrow().sort_by("id").to_pylist()}
     # Labels come from outside, and must not be able to close the script element.

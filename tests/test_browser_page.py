@@ -22,13 +22,10 @@ def tiles(spark):
 
 def test_the_page_holds_every_sample_and_its_labels_stay_text(tiles):
     embedded = re.search(r'application/json">(.*?)</script>', render_page(tiles, "tissue"))[1]
-    assert json.loads(embedded) == {
-        "column": "tissue",
-        "marks": [
-            {"x": 0.0, "y": 0.0, "size": 2, "label": HOSTILE_LABEL, "labeled": 1, "id": "a"},
-            {"x": 1.0, "y": 2.0, "size": 1, "label": None, "labeled": 1, "id": "c"},
-        ],
-    }
+    names = "x", "y", "size", "label", "labeled", "id", "tile"
+    marks = [(0, 0, 2, HOSTILE_LABEL, 1, "a", "8 0 0"), (1, 2, 1, None, 1, "c", "8 128 255")]
+    expected = {"column": "tissue", "marks": [dict(zip(names, mark)) for mark in marks]}
+    assert json.loads(embedded) == expected
 
 
 def test_a_zoom_with_too_many_tiles_is_refused(tiles):
