@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from countscape import queries
 from countscape.operators import clinical, landing
-from countscape.operators.layout import LayoutSettings
+from countscape.operators.layout import SEARCHES, LayoutSettings
 from countscape.operators.matrix import CountMatrix
 from countscape.plans import bronze, download, incremental, layers, matrices, sample_map
 from countscape.plans.lake import DEFAULT_DATABASE, Lake
+from countscape.plans.runs import runs_of
+from countscape.plans.withdrawals import withdraw
 from countscape.session import build_session
+from countscape.sources.browser_page import MAX_PAGE_ZOOM
 from countscape.sources.files import checksums, list_files
 from countscape.sources.manifest import read_manifest
 from countscape.sources.portal import Portal, TablePortal, UrlPortal
@@ -99,19 +102,36 @@ def _watch(lake: Lake, options: argparse.Namespace) -> DataFrame:
 
 def _map(lake: Lake, options: argparse.Namespace) -> DataFrame:
     """Lay the gold samples out in two dimensions; write the points, their tiles and a web page."""
-    settings = LayoutSettings(
-        options.n_neighbors, options.min_dist, options.n_components, seed=options.seed
-    )
-    counts = lake.table("bronze", "expression").read()
-    gold = lake.table("gold", "expressions-clinical").read()
-    points = sample_map.publish_browser_points(lake, counts, gold, options.label, settings).read()
+    shape = options.n_neighbors, options.min_dist, options.n_components
+    settings = LayoutSettings(*shape, seed=options.seed, search=options.search)
+    points = sample_map.map_gold(lake, options.label, settings).read()
+    sample_map.publish_tile_samples(lake, points, options.max_zoom)
     log.info("Open %s", sample_map.publish_browser_page(lake, points, options.label))
     return points
 
 
+def _locate(lake: Lake, options: argparse.Namespace) -> DataFrame:
+    """List all samples of one tile of the map, or the tiles of one sample."""
+    if options.tile:
+        return sample_map.samples_of_tile(lake, *options.tile)
+    return sample_map.tiles_of_sample(lake, options.sample)
+
+
+def _runs(lake: Lake, options: argparse.Namespace) -> DataFrame:
+    """Show the parameters and results of every fitted map and model, newest first."""
+    return runs_of(lake).orderBy("recorded_at", ascending=False)
+
+
+def _withdraw(lake: Lake, options: argparse.Namespace) -> DataFrame:
+    """Take cases and their samples out of the current bronze, silver and gold tables."""
+    if options.cases:
+        return withdraw(lake, lake.spark.read.text(options.cases).toDF("case_id"))
+    return withdraw(lake, clinical.cases_on_hold(lake.table("bronze", "clinical").read()))
+
+
 def _export(lake: Lake, options: argparse.Namespace) -> DataFrame:
     """Write each project's count matrix as tab-separated text."""
-    matrix = CountMatrix.from_counts(lake.table("bronze", "expression").read())
+    matrix = CountMatrix.from_samples(lake.table("silver", "expression").read())
     projects = clinical.sample_projects(lake.table("bronze", "sample_sheet").read())
     log.info("Exported to %s", matrices.export_by_project(lake, matrix, projects))
     return matrices.summarize_export(lake)
@@ -169,7 +189,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in [("build", _build), ("download", _download), ("repair", _repair)]:
         command = add_job(name, job)
         portal = command.add_mutually_exclusive_group(required=True)
-        portal.add_argument("--portal-url", help="a URL in which {id} and {filename} are filled in")
+        portal.add_argument("--portal-url", help="a URL with {id}, and perhaps {filename}, to fill")
         portal.add_argument("--portal-table", help="a Parquet mirror of (id, filename, content)")
         command.add_argument("--connections", type=int, help="by default, one for each core")
 
@@ -188,7 +208,17 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--min-dist", type=float, default=usual.min_dist)
     command.add_argument("--n-components", type=int, default=usual.n_components)
     command.add_argument("--seed", type=int, default=usual.seed)
+    command.add_argument("--search", default=usual.search, choices=SEARCHES)
+    command.add_argument("--max-zoom", type=int, default=MAX_PAGE_ZOOM, help="for `locate`")
+
+    wanted = add_job("locate", _locate).add_mutually_exclusive_group(required=True)
+    wanted.add_argument("--tile", nargs=3, type=int, metavar=("ZOOM", "X", "Y"))
+    wanted.add_argument("--sample", help="the id of a sample")
+
+    command = add_job("withdraw", _withdraw)
+    command.add_argument("--cases", help="a text file of case ids; by default, the cases on hold")
 
+    add_job("runs", _runs)
     add_job("export", _export)
     for name, job in [("compact", _compact), ("history", _history)]:
         command = add_job(name, job)

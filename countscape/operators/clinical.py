@@ -24,6 +24,12 @@ def case_links(metadata: DataFrame) -> DataFrame:
     return metadata.select("file_id", cases).distinct()
 
 
+def cases_on_hold(clinical: DataFrame) -> DataFrame:
+    """The `case_id` of each case with an annotation that puts its records on hold."""
+    held = clinical.where(F.col("classification") == "Hold")
+    return held.select(F.col("case_id0").alias("case_id")).dropna().distinct()
+
+
 def study_records(clinical: DataFrame) -> DataFrame:
     """The distinct clinical rows over the study columns, which leave out per-treatment detail."""
     return clinical.select(*STUDY_COLUMNS).distinct()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from countscape.functions import paths
 from countscape.operators import landing
 from countscape.session import checkpoint, checkpoint_measured
-from countscape.sources.files import checksums, list_files, write_files
+from countscape.sources.files import checksums, list_again, list_files, write_files
 from countscape.sources.portal import Portal
 
 log = logging.getLogger(__name__)
@@ -97,6 +97,7 @@ def fetch_missing(
     """Fetch the manifest ids that have no folder; return the folder's listings before and after.
 
     An id is tried again while it lacks a file that the manifest names or that failed to be written.
+    The whole folder is listed once; after each attempt, only the folders of that attempt are.
     """
     before = files = list_files(manifest.sparkSession, folder)
     wanted = landing.without_folder(manifest.select("id", "filename").dropna(subset="id"), files)
@@ -109,13 +110,18 @@ def fetch_missing(
         if attempt:
             absent = absent.join(files, "path", "left_anti")
         failed = write_files(absent, folder).where(F.col("error").isNotNull())
-        files = list_files(manifest.sparkSession, folder)
+        files = list_again(files, folder, _sample_folders(wanted))
         named = wanted.withColumn("path", paths.landing_path("id", "filename"))
         unwritten = landing.sample_files(failed).select("id", paths.file_name(F.col("path")))
         wanted = named.join(files, "path", "left_anti").select("id", "filename").union(unwritten)
     return before, files
 
 
+def _sample_folders(wanted: DataFrame) -> DataFrame:
+    path = F.concat(F.lit(f"{paths.SAMPLES_FOLDER}/"), "id").alias("path")
+    return wanted.where(paths.is_plain_name(F.col("id"))).select(path).distinct()
+
+
 def _as_files(fetched: DataFrame) -> DataFrame:
     """Fetched files by landing path, without those whose names would lead to another folder."""
     safe = paths.is_plain_name(F.col("id")) & paths.is_plain_name(F.col("filename"))

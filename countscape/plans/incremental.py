@@ -26,19 +26,21 @@ def apply_delivery(lake: Lake) -> DataFrame:
     Returns what that did to each sample of the gold table.
     """
     gold_before = lake.table("gold", "expressions-clinical").read()
-    merges = (merge_landed_counts, upsert_metadata, merge_sample_sheets, merge_clinical)
+    merges = (merge_landed_counts, merge_metadata, merge_sample_sheets, merge_clinical)
     run_concurrently(lake.spark, [partial(merge, lake) for merge in merges])
     return changes.gold_changes(gold_before, catch_up(lake).read())
 
 
-def merge_landed_counts(lake: Lake) -> Table:
-    """Merge the landed count files into bronze/expression.
+def merge_landed_counts(lake: Lake, landed: DataFrame | None = None) -> Table:
+    """Merge the count files of the landing folder, or of its listing, into bronze/expression.
 
     A sample with new rows loses all its old ones. One whose new file is broken keeps them.
     """
-    table = lake.table("bronze", "expression")
-    new = count_files.read_counts(bronze.screen_count_files(lake)).select(*table.read().columns)
-    table.upsert(new, "id", "merging landed count files")
+    table, ledger = lake.table("bronze", "expression"), bronze.file_ledger(lake)
+    inspected = bronze.screen_count_files(lake, landed)
+    ledger.upsert(bronze.ledger_entries(inspected), "path", "merging landed count files")
+    new = count_files.read_counts(inspected).select(*table.read().columns)
+    table.upsert(new, "id", "merging landed count files", current_versions([ledger]))
     return table
 
 
@@ -66,6 +68,17 @@ def merge_clinical(lake: Lake) -> Table:
     return _merge_records(lake.table("bronze", "clinical"), new, "case_id0")
 
 
+def merge_metadata(lake: Lake) -> Table:
+    """Give each file that is new, or that the carts describe at a later time, the carts' documents.
+
+    Every other file keeps all of its documents, since each of them links it to its cases.
+    """
+    table = lake.table("bronze", "metadata")
+    new = checkpoint(carts.read_metadata(lake.spark, lake.carts))
+    changed = metadata.revisions(table.read(), new).where(F.col("action") != "kept")
+    return _merge_records(table, join_lookup(new, changed, "file_id", "left_semi"), "file_id")
+
+
 def upsert_metadata(lake: Lake) -> DataFrame:
     """Leave in bronze/metadata only the latest documents of each file, stored or from the carts.
 

@@ -7,9 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from countscape.operators import changes, clinical, expression, table_statistics
-from countscape.plans import bronze, incremental, layers
+from countscape.plans import bronze, incremental, layers, withdrawals
 from countscape.plans.lake import Lake
 from countscape.plans.restore import BRONZE_SOURCES, restore_lake
+from countscape.sources.files import list_files, with_recorded_times
 from countscape.sources.portal import TablePortal
 from countscape.sources.snapshot import Snapshot
 
@@ -82,10 +83,21 @@ def apply_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.apply_delivery(lake)
 
 
+def withdraw_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the patients on hold out of all three layers, and account for the removed rows."""
+    lake = restore_lake(Snapshot(spark, data_dir), *BRONZE_SOURCES)
+    layers.build_silver(lake, tidy=False)
+    layers.build_gold(lake)
+    held = clinical.cases_on_hold(lake.table("bronze", "clinical").read())
+    return withdrawals.withdraw(lake, held)
+
+
 def merge_new_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed count files into the cohort; report what happened to each sample."""
-    lake = restore_lake(Snapshot(spark, data_dir), "expression", "landing")
-    return incremental.summarize_merge(incremental.merge_landed_counts(lake))
+    data = Snapshot(spark, data_dir)
+    lake = restore_lake(data, "expression", "landing")
+    landed = with_recorded_times(list_files(spark, lake.landing), data.landed_files)
+    return incremental.summarize_merge(incremental.merge_landed_counts(lake, landed))
 
 
 def upsert_file_metadata(spark: SparkSession, data_dir: str) -> DataFrame:

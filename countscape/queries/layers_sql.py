@@ -1,6 +1,6 @@
 """The results of the queries in `layers`, stated in SQL. Those that read gzip are absent."""
 
-from countscape.queries.shared_sql import META, PACKED
+from countscape.queries.shared_sql import LINKS, META, PACKED
 from countscape.schemas import LABEL_COLUMNS, SAMPLE_SHEET_HEADERS
 
 _SHEET_FIELDS = ", ".join(
@@ -99,3 +99,27 @@ SELECT 'expression' AS name, count(*) AS n_rows, count(DISTINCT id) AS n_ids FRO
 UNION ALL
 SELECT 'clinical-meta', count(*), count(DISTINCT file_id) FROM ({CLINICAL_META})
 """
+
+_WITHDRAWALS = f"""
+WITH {LINKS},
+cases AS (SELECT case_id0 FROM clinical WHERE classification = 'Hold'),
+files AS (SELECT file_id FROM links WHERE case_id IN (FROM cases))
+"""
+
+WITHDRAWN_ROWS = _WITHDRAWALS + " UNION ALL ".join(
+    f"""
+    SELECT '{layer}' AS layer, '{name}' AS name, count(*) AS n_before,
+           count(*) FILTER (NOT gone) AS n_after,
+           count(DISTINCT {key}) FILTER (gone) AS n_keys_removed
+    FROM (SELECT {key}, coalesce({key} IN (FROM {withdrawn}), false) AS gone FROM {rows})
+    """
+    for layer, name, key, withdrawn, rows in [
+        ("bronze", "expression", "id", "files", "gene_counts"),
+        ("bronze", "sample_sheet", "file_id", "files", "sample_sheet"),
+        ("bronze", "clinical", "case_id0", "cases", "clinical"),
+        ("bronze", "metadata", "file_id", "files", "file_metadata"),
+        ("silver", "expression", "id", "files", f"({PACKED_SAMPLES})"),
+        ("silver", "clinical-meta", "file_id", "files", f"({CLINICAL_META})"),
+        ("gold", "expressions-clinical", "file_id", "files", f"({GOLD_ROWS})"),
+    ]
+)

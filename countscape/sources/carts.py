@@ -3,23 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from countscape import schemas
 from countscape.functions.names import unique_names
-from countscape.sources.files import list_files
+from countscape.operators.joins import join_lookup
+from countscape.session import checkpoint, checkpoint_measured
+from countscape.sources.files import TaskFiles, list_files
 from countscape.sources.storage import Storage
 
 SAMPLE_SHEET_FILES = "sample_sheet.tsv"
 CLINICAL_FILES = "clinical.tsv"
 METADATA_FILES = "metadata.json"
 
-MAX_HEADER_LAYOUTS = 64
-
 _TAB_SEPARATED = {"header": True, "sep": "\t", "quote": "", "lineSep": "\n"}
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -42,45 +42,45 @@ def read_tab_separated(
     """Read the unquoted, tab-separated files of that name, each by its own header.
 
     Spark's CSV source applies one header to all files, which silently shifts the columns of an
-    export that was made with other settings. So each header layout is read on its own and the
-    results are united by name. Columns that a file lacks, `required` ones too, are null.
+    export that was made with other settings. So the files are parsed by position, all in one scan,
+    and each file's first line says where its columns lie. Columns that a file lacks, `required`
+    ones too, are null.
     """
-    headers = _first_lines(spark, folder, pattern)
-    layouts = headers.select("header").distinct().orderBy("header").take(MAX_HEADER_LAYOUTS + 1)
-    if len(layouts) > MAX_HEADER_LAYOUTS:
-        raise ValueError(f"{pattern} files in {folder} have over {MAX_HEADER_LAYOUTS} layouts")
-
-    parts = []
-    for (header,) in layouts:
-        names = unique_names(header.split("\t"))
-        fields = _text_schema([f"field_{position}" for position in range(len(names))])
-        rows = _scan(spark, folder, pattern, format="csv", schema=fields, **_TAB_SEPARATED)
-        if len(layouts) > 1:
-            own_files = headers.where(F.col("header") == header)
-            rows = rows.select("*", "_metadata.file_path").join(own_files, "file_path", "left_semi")
-        values = [F.nullif(_without_return(rows[name]), F.lit("")) for name in fields.names]
-        parts.append(rows.select(*values).toDF(*names))
-
-    if not parts:
-        return spark.createDataFrame([], _text_schema(required))
-    united = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-    absent = [name for name in required if name not in united.columns]
-    return united.select("*", *(F.lit(None).cast("string").alias(name) for name in absent))
+    headers, layouts = checkpoint_measured(_headers(spark, folder, pattern), F.collect_set("names"))
+    columns = list(dict.fromkeys(name for names in [*sorted(layouts), required] for name in names))
+    if not layouts:
+        return spark.createDataFrame([], _text_schema(columns))
+
+    fields = _text_schema([f"field_{position}" for position in range(max(map(len, layouts)))])
+    rows = _scan(spark, folder, pattern, format="csv", schema=fields, **_TAB_SEPARATED)
+    rows = rows.select("_metadata.file_path", F.array(*fields.names).alias("fields"))
+    places = F.transform(F.lit(columns), lambda name: F.array_position("names", name) - 1)
+    placed = join_lookup(rows, headers.select("file_path", places.alias("places")), "file_path")
+    values = F.transform("places", lambda at: _field_value(F.get("fields", at.cast("int"))))
+    return (
+        placed.select(values.alias("values"))
+        .selectExpr(*(f"values[{position}]" for position in range(len(columns))))
+        .toDF(*columns)
+    )
 
 
 def read_metadata(spark: SparkSession, folder: str) -> DataFrame:
     """One row per document of the metadata exports that are complete, valid JSON arrays."""
-    documents = _metadata_arrays(spark, folder).select(F.explode("documents").alias("text"))
-    return documents.select(F.inline(F.array(F.from_json("text", schemas.METADATA_DOCUMENT))))
+    return _documents(_metadata_arrays(spark, folder))
 
 
-def invalid_metadata_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The path and problem of each metadata export that `read_metadata` leaves out."""
+def screen_metadata(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """From one reading: what `read_metadata` gives, and the path and problem of each other file."""
+    valid = checkpoint(_metadata_arrays(spark, folder).where(F.col("documents").isNotNull()))
     exports = list_files(spark, folder).where(F.substring_index("path", "/", -1) == METADATA_FILES)
-    valid = _metadata_arrays(spark, folder).where(F.col("documents").isNotNull())
-    return exports.join(valid.select("location"), "location", "left_anti").select(
-        "path", F.lit("The file is not a complete JSON array").alias("problem")
-    )
+    invalid = exports.join(valid.select("location"), "location", "left_anti")
+    problem = F.lit("The file is not a complete JSON array").alias("problem")
+    return _documents(valid), invalid.select("path", problem)
+
+
+def _documents(arrays: DataFrame) -> DataFrame:
+    texts = arrays.select(F.explode("documents").alias("text"))
+    return texts.select(F.inline(F.array(F.from_json("text", schemas.METADATA_DOCUMENT))))
 
 
 def _metadata_arrays(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,22 +91,32 @@ def _metadata_arrays(spark: SparkSession, folder: str) -> DataFrame:
     """
     wrapped = F.concat(F.lit('{"documents":'), "value", F.lit(',"complete":true}'))
     parsed = F.from_json(wrapped, "documents array<string>, complete boolean", _STRICT_JSON)
-    location = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     return (
         _scan(spark, folder, METADATA_FILES, format="text", wholetext=True)
-        .select(location.alias("location"), F.inline(F.array(parsed)))
+        .select(_location().alias("location"), F.inline(F.array(parsed)))
         .select("location", F.when(F.col("complete"), F.col("documents")).alias("documents"))
     )
 
 
-def _first_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    return (
-        _scan(spark, folder, pattern, format="text", lineSep="\n")
-        .where(F.col("_metadata.file_block_start") == 0)
-        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("order"))
-        .groupBy("file_path")
-        .agg(_without_return(F.min_by("value", "order")).alias("header"))
-    )
+def _headers(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """Each file's path and column `names`. Nothing but its first line is read."""
+
+    @F.arrow_udf("array<string>")
+    def names_at(locations: pa.Array) -> pa.Array:
+        task_files, headers = TaskFiles(), []
+        for location in locations.to_pylist():
+            with task_files.open(location) as stream:
+                line = stream.readline().decode("utf-8-sig", errors="replace")
+            headers.append(unique_names(line.rstrip("\r\n").split("\t")))
+        return pa.array(headers, pa.list_(pa.string()))
+
+    files = _scan(spark, folder, pattern, format="binaryFile")
+    return files.select("_metadata.file_path", names_at(_location()).alias("names"))
+
+
+def _location() -> Column:
+    """Where a scanned row's file lies, without the escapes of a URI."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
 
 
 def _scan(spark: SparkSession, folder: str, pattern: str, **options: object) -> DataFrame:
@@ -115,9 +125,9 @@ def _scan(spark: SparkSession, folder: str, pattern: str, **options: object) ->
     return spark.read.load(carts, recursiveFileLookup=True, pathGlobFilter=pattern, **options)
 
 
-def _without_return(text: Column) -> Column:
-    """Drop the CR that a CRLF line end leaves behind."""
-    return F.rtrim(text, F.lit("\r"))
+def _field_value(text: Column) -> Column:
+    """A field without the CR that a CRLF line end leaves behind; null if it is empty."""
+    return F.nullif(F.rtrim(text, F.lit("\r")), F.lit(""))
 
 
 def _text_schema(names: Sequence[str]) -> StructType:

@@ -17,22 +17,27 @@ import os
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
-from datetime import datetime, timedelta
+from collections.abc import Iterable, Iterator
+from itertools import islice
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from countscape.session import checkpoint, checkpoint_measured, task_slots
 from countscape.sources.storage import Storage
 
 BYTES_PER_TASK = 128 * 1024 * 1024
+ENTRIES_PER_BATCH = 10_000
 
 _LOCATION = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(//(?P<host>[^/]*))?(?P<path>/.*)", re.S)
-_EPOCH = datetime(1970, 1, 1)
+
+# A relative path with its size and modification time. A folder that is still to be opened has none.
+_Entry = tuple[str, int | None, int | None]
+_ENTRIES = pa.schema({"path": pa.string(), "size": pa.int64(), "modified_at": pa.timestamp("us")})
 
 
 class TaskFiles:
@@ -66,47 +71,32 @@ def bytes_column(files: DataFrame) -> str:
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file under `folder` as it is now: path, size, modified_at and location.
 
-    No file is opened. The entries two levels down, one per sample, are spread over the cluster
-    and listed there. The result is partitioned by path, at about 128 MiB of files a partition,
-    so that reading stays even when one folder holds most of the files.
+    No file is opened. The folders one level down, such as carts, and two levels down, one for each
+    sample, are each spread over the cluster before they are listed. The result is partitioned by
+    path, at about 128 MiB of files a partition, so that reading stays even when one folder holds
+    most of the files.
     """
     folder = Storage(spark).qualify(folder)
+    if not Storage(spark).exists(folder):
+        no_files = _ENTRIES.append(pa.field("location", pa.string()))
+        return spark.createDataFrame(no_files.empty_table(), from_arrow_schema(no_files, True))
+    top = _open_folders(spark.range(1, numPartitions=1).select(F.lit("").alias("path")), folder)
+    second = _open_folders(top.repartition(task_slots(spark), "path"), folder)
+    return _by_size(_walk(second, folder))
 
-    def find_entries(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = TaskFiles().resolve(folder)
-        for top in system.get_file_info(fs.FileSelector(root, allow_not_found=True)):
-            entries = [top] if top.is_file else system.get_file_info(fs.FileSelector(top.path))
-            yield pa.record_batch({"entry": pa.array([info.path for info in entries], pa.string())})
 
-    def describe_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = TaskFiles().resolve(folder)
-        for batch in batches:
-            found = system.get_file_info(batch["entry"].to_pylist())
-            for entry in [info for info in found if info.type == fs.FileType.Directory]:
-                found += system.get_file_info(fs.FileSelector(entry.path, recursive=True))
-            found = [info for info in found if info.is_file]
-            if found:
-                yield pa.record_batch(
-                    {
-                        "path": [info.path[len(root) + 1 :] for info in found],
-                        "size": [info.size for info in found],
-                        "modified_at": pa.array(
-                            [info.mtime_ns // 1000 for info in found], pa.timestamp("us")
-                        ),
-                    }
-                )
-
-    listing, n_bytes = checkpoint_measured(
-        spark.range(1, numPartitions=1)
-        .mapInArrow(find_entries, "entry string")
-        .repartition(task_slots(spark), "entry")
-        .mapInArrow(describe_entries, "path string, size bigint, modified_at timestamp_ntz"),
-        F.sum("size"),
-    )
-    n_tasks = max(task_slots(spark), math.ceil((n_bytes or 0) / BYTES_PER_TASK))
-    return listing.repartition(n_tasks, "path").withColumn(
-        "location", F.concat(F.lit(f"{folder}/"), "path")
-    )
+def list_again(files: DataFrame, folder: str, subfolders: DataFrame) -> DataFrame:
+    """A listing of `folder`, with what has since arrived in just the `path`s of `subfolders`."""
+    fresh = _walk(subfolders, Storage(files.sparkSession).qualify(folder))
+    both = files.withColumn("is_fresh", F.lit(False)).union(fresh.select("*", F.lit(True)))
+    newest = F.max_by(F.struct(*files.columns), "is_fresh").alias("file")
+    return _by_size(both.groupBy("path").agg(newest).select("file.*"))
+
+
+def with_recorded_times(files: DataFrame, times: DataFrame) -> DataFrame:
+    """A listing of copied files, with the (path, modified_at) that their originals had."""
+    timed = files.drop("modified_at").join(times.select("path", "modified_at"), "path")
+    return _by_size(timed.select(*files.columns))
 
 
 def checksums(files: DataFrame) -> DataFrame:
@@ -131,7 +121,7 @@ def write_files(files: DataFrame, folder: str) -> DataFrame:
 
     A file is written beside the folder first and then moved in, so that it appears whole or not
     at all, however often a task is retried. A failed write is reported in `error` and stops
-    nothing. Where `files` has `modified_at`, mounted file systems keep that time.
+    nothing.
     """
     folder = Storage(files.sparkSession).qualify(folder)
 
@@ -147,14 +137,63 @@ def write_files(files: DataFrame, folder: str) -> DataFrame:
                     errors.append(f"{type(error).__name__}: {error}")
             yield pa.record_batch({"path": batch["path"], "error": pa.array(errors, pa.string())})
 
-    stamp = ["modified_at"] if "modified_at" in files.columns else []
-    rows = files.select("path", F.col("content").cast("binary"), *stamp)
+    rows = files.select("path", F.col("content").cast("binary"))
     return checkpoint(rows.mapInArrow(write, "path string, error string"))
 
 
-def _write_whole(
-    system: fs.FileSystem, root: str, path: str, content: bytes, modified_at: datetime | None = None
-) -> None:
+def _walk(entries: DataFrame, folder: str) -> DataFrame:
+    """The files at or under the entries, each with its location."""
+    spread = entries.repartition(task_slots(entries.sparkSession), "path")
+    location = F.concat(F.lit(f"{folder}/"), "path")
+    return _open_folders(spread, folder, recursive=True).withColumn("location", location)
+
+
+def _by_size(files: DataFrame) -> DataFrame:
+    listing, n_bytes = checkpoint_measured(files, F.sum("size"))
+    n_tasks = max(task_slots(files.sparkSession), math.ceil((n_bytes or 0) / BYTES_PER_TASK))
+    return listing.repartition(n_tasks, "path")
+
+
+def _open_folders(entries: DataFrame, folder: str, recursive: bool = False) -> DataFrame:
+    """Replace each entry without a size by what it holds, and pass the others on."""
+
+    def open_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = TaskFiles().resolve(folder)
+
+        def contents(path: str) -> Iterator[_Entry]:
+            for name, size, time in _children(system, posixpath.join(root, path)):
+                if size is None and recursive:
+                    yield from contents(posixpath.join(path, name))
+                else:
+                    yield posixpath.join(path, name), size, time
+
+        def replacements(row: dict) -> Iterable[_Entry]:
+            return contents(row["path"]) if row.get("size") is None else [tuple(row.values())]
+
+        rows = (row for batch in batches for row in batch.to_pylist())
+        found = (entry for row in rows for entry in replacements(row))
+        while some := list(islice(found, ENTRIES_PER_BATCH)):
+            yield pa.record_batch(list(zip(*some)), schema=_ENTRIES)
+
+    return entries.mapInArrow(open_all, from_arrow_schema(_ENTRIES, prefer_timestamp_ntz=True))
+
+
+def _children(system: fs.FileSystem, folder: str) -> Iterator[_Entry]:
+    """What a folder holds, if it is one. A mounted folder is streamed, however large it is."""
+    if system.get_file_info(folder).type != fs.FileType.Directory:
+        return
+    if isinstance(system, fs.LocalFileSystem):
+        infos = (system.get_file_info(entry.path) for entry in os.scandir(folder))
+    else:
+        infos = system.get_file_info(fs.FileSelector(folder))
+    for info in infos:
+        if info.is_file:
+            yield info.base_name, info.size, info.mtime_ns // 1000
+        elif info.type == fs.FileType.Directory:
+            yield info.base_name, None, None
+
+
+def _write_whole(system: fs.FileSystem, root: str, path: str, content: bytes) -> None:
     if {"", ".", ".."} & set(path.split("/")):
         raise ValueError(f"{path!r} is not a plain relative path")
     draft, target = f"{root}.incoming/{uuid.uuid4().hex}", f"{root}/{path}"
@@ -162,9 +201,6 @@ def _write_whole(
         system.create_dir(posixpath.dirname(draft))
         with system.open_output_stream(draft, compression=None) as stream:
             stream.write(content)
-        if modified_at and isinstance(system, fs.LocalFileSystem):
-            nanoseconds = (modified_at - _EPOCH) // timedelta(microseconds=1) * 1000
-            os.utime(draft, ns=(nanoseconds, nanoseconds))
         system.create_dir(posixpath.dirname(target))
         system.move(draft, target)
     except BaseException:

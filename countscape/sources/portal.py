@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import http.client
+import io
 import logging
+import posixpath
+import tarfile
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Protocol
@@ -12,10 +16,13 @@ from urllib.request import urlopen
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from countscape.operators.joins import join_lookup
 from countscape.session import task_slots
 
+_TRANSFER_ERRORS = (OSError, EOFError, http.client.HTTPException, tarfile.TarError, zlib.error)
+
 
 class Portal(Protocol):
     def fetch(self, wanted: DataFrame) -> DataFrame:
@@ -38,7 +45,11 @@ class TablePortal:
 
 @dataclass(frozen=True)
 class UrlPortal:
-    """A portal that serves each file at a URL such as `https://host/data/{id}/{filename}`.
+    """A portal that serves files at a URL such as `https://host/data/{id}/{filename}`.
+
+    Without `{filename}`, each id is asked for once, whether or not the manifest names a file for
+    it. The answer is a tar archive of all the id's files, side files included, or else a single
+    file, named by the response or the manifest.
 
     `connections` is the number of download tasks; by default there is one for every core.
     """
@@ -48,21 +59,34 @@ class UrlPortal:
     timeout_seconds: float = 120.0
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
-        template, timeout = self.url_template, self.timeout_seconds
-
         def download(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for request in (row for batch in batches for row in batch.to_pylist()):
-                url = template.format(**{key: quote(text, "") for key, text in request.items()})
                 try:
-                    with urlopen(url, timeout=timeout) as response:
-                        content = response.read()
-                except (OSError, http.client.HTTPException) as error:
+                    for name, content in self._files(request):
+                        file = {"id": request["id"], "filename": name, "content": content}
+                        yield pa.RecordBatch.from_pylist([file])
+                except _TRANSFER_ERRORS as error:
                     logging.getLogger(__name__).warning("Could not fetch %s: %s", request, error)
-                else:
-                    yield pa.RecordBatch.from_pylist([{**request, "content": content}])
 
-        requests = wanted.select("id", "filename").dropna().distinct()
+        if "{filename}" in self.url_template:
+            requests = wanted.select("id", "filename").dropna().distinct()
+        else:
+            name = F.coalesce(F.min("filename"), F.col("id")).alias("filename")
+            requests = wanted.dropna(subset="id").groupBy("id").agg(name)
         n_tasks = self.connections or task_slots(wanted.sparkSession)
         return requests.repartition(n_tasks, "id", "filename").mapInArrow(
             download, "id string, filename string, content binary"
         )
+
+    def _files(self, request: dict[str, str]) -> Iterator[tuple[str, bytes]]:
+        url = self.url_template.format(**{key: quote(text, "") for key, text in request.items()})
+        with urlopen(url, timeout=self.timeout_seconds) as response:
+            content, given_name = response.read(), response.headers.get_filename()
+        if "{filename}" in self.url_template:
+            yield request["filename"], content
+        elif not tarfile.is_tarfile(io.BytesIO(content)):
+            yield given_name or request["filename"], content
+        else:
+            with tarfile.open(fileobj=io.BytesIO(content)) as archive:
+                for member in filter(tarfile.TarInfo.isfile, archive):
+                    yield posixpath.basename(member.name), archive.extractfile(member).read()

@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from countscape.plans.lake import Lake
 from countscape.streaming.runner import start
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+
 
 def confirm_links(
     lake: Lake,
@@ -22,7 +33,8 @@ def confirm_links(
     A link needs a streamed document that names the case, a streamed sheet row with the project, and
     a row of the static `clinical` table with both. Either stream may be late by any time, so there
     is no watermark. Repeats are dropped ahead of the join, which keeps its state at one small row
-    per distinct link and sheet entry, and makes its output distinct.
+    per distinct link and sheet entry, and makes its output distinct. That state only grows, so it
+    is kept in RocksDB, off the heap, unless the session names another store.
     """
     links = lake.table("silver", "file-case-links")
     case_projects = clinical.select(F.col("case_id0").alias("case_uuid"), "project_id").distinct()
@@ -42,4 +54,18 @@ def confirm_links(
         else:
             links.append(new.select("file_id", "case_uuid", "project_id"), "adding links", batch)
 
-    return start(lake, "file-case-links", confirmed, add_links, every, growing=[links])
+    with _state_on_disk(lake.spark):
+        return start(lake, "file-case-links", confirmed, add_links, every, growing=[links])
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so they need to last no longer."""
+    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _STATE_ON_DISK[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

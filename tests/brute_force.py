@@ -28,6 +28,13 @@ class CountFile:
     def rows(self) -> list[tuple[str | None, int | None]]:
         return [gene_and_count(line) for line in self.lines or [] if is_data_line(line)]
 
+    @property
+    def totals(self) -> tuple:
+        """The path and id of a file that has rows; its rows, genes, null counts and reads."""
+        genes, counts = zip(*self.rows)
+        n_genes = len(set(genes) - {None})
+        return self.path, self.id, len(genes), n_genes, counts.count(None), total(counts)
+
 
 @dataclass(frozen=True)
 class Cohort:

@@ -30,7 +30,7 @@ def run(spark, lake, tmp_path_factory):
     return run_command
 
 
-def test_a_delivery_goes_from_its_manifest_to_a_map(spark, odd_data, lake, capsys):
+def test_a_delivery_goes_from_its_manifest_to_a_map(spark, odd_data, lake, run, capsys):
     snapshot = Snapshot(spark, odd_data)
     restore_lake(snapshot, "manifest", "carts", lake=lake)
     main(["build", lake.base, "--portal-table", snapshot.path("portal_files")])
@@ -45,6 +45,10 @@ def test_a_delivery_goes_from_its_manifest_to_a_map(spark, odd_data, lake, capsy
     assert (recorded["label"], recorded["n_neighbors"]) == ("race", "3")
     assert '"column": "race"' in Storage(spark).read_text(f"{lake.base}/pages/map-0.html")
 
+    assert_rows(run("locate", "--tile", "0", "0", "0").select("id"), [("n1",), ("n2",), ("n5",)])
+    assert run("locate", "--sample", "n2").count() == 9
+    assert_rows(run("runs").select("job", "run_no"), [("gold-layout", 1), ("browser-points", 1)])
+
     capsys.readouterr()
     main(["history", lake.base, "silver", "expression"])
     assert "creating-expression-deltatable" in capsys.readouterr().out
@@ -62,10 +66,15 @@ def test_a_later_delivery_is_downloaded_checked_and_merged(spark, odd_data, lake
     assert dict(run("update", "--delivery", delivery).collect())["added"] == 3
     assert run("export").agg({"n_ids": "sum"}).first()[0] > 30
 
+    (tmp_path / "cases.txt").write_text("k1\n")
+    removed = run("withdraw", "--cases", str(tmp_path / "cases.txt")).where("layer = 'gold'")
+    assert removed.first().n_keys_removed == 2
+
 
 def test_watched_files_can_be_queried_from_another_catalog(spark, odd_data, lake, run):
-    restore_lake(Snapshot(spark, odd_data), "landing", lake=lake)
+    restore_lake(Snapshot(spark, odd_data), "landing", "carts", lake=lake)
     run("watch")
+    run("bronze")
     run("watch")
     counted = run("sql", "SELECT count(*) AS n FROM expression_bronze", "--database", "another")
     spark.catalog.setCurrentDatabase("default")

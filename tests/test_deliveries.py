@@ -45,19 +45,23 @@ def merged_tables(data_dir: str) -> dict[str, list[dict]]:
         for file in brute_force.count_files(data_dir)
         for gene, count in file.rows
     ]
-    # A file's documents by their time and side, where the stored side wins a tie.
-    documents = defaultdict(lambda: defaultdict(list))
     delivered = run_sql(layers_sql.METADATA_DOCUMENTS, data_dir).to_pylist()
-    for is_stored, side in enumerate([delivered, snapshots.read(data_dir, "file_metadata")]):
-        for row in side:
-            documents[row["file_id"]][row["updated_datetime"] or "", is_stored].append(row)
+    stored = snapshots.read(data_dir, "file_metadata")
+
+    def times(documents: list[dict], file_id: str) -> list[str]:
+        own = (row["updated_datetime"] or "" for row in documents if row["file_id"] == file_id)
+        return sorted(own)[-1:]
+
+    newer = [
+        row for row in delivered if times(delivered, row["file_id"]) > times(stored, row["file_id"])
+    ]
     sheets = run_sql(layers_sql.SAMPLE_SHEET_ROWS, data_dir).to_pylist()
     records = brute_force.tab_separated(data_dir, "clinical.tsv")
     return {
         "gene_counts": merge("gene_counts", "id", counts),
         "sample_sheet": merge("sample_sheet", "file_id", sheets),
         "clinical": merge("clinical", "case_id0", records),
-        "file_metadata": [row for own in documents.values() for row in own[max(own)]],
+        "file_metadata": merge("file_metadata", "file_id", newer),
     }
 
 
@@ -87,6 +91,23 @@ def test_the_report_tells_what_a_delivery_did_to_each_gold_sample(spark, data, t
     assert_rows(layers.apply_delivery(spark, data), expected)
 
 
+def test_an_empty_delivery_keeps_a_sample_that_only_an_older_document_links(spark, tmp_path):
+    folder = snapshots.write(
+        tmp_path,
+        gene_counts=[("s", "G1", 1, snapshots.JUNE)],
+        sample_sheet=[("s", "STUDY-A")],
+        clinical=[{"case_id0": "first", "project_id": "STUDY-A"}],
+        file_metadata=[
+            snapshots.document("s", ["first"], "2023-01"),
+            snapshots.document("s", ["second"], "2023-02"),
+        ],
+    )
+    lake = restore_lake(Snapshot(spark, folder), *BRONZE_SOURCES, "landing", "carts")
+    gold = incremental.catch_up(lake)
+    assert_rows(incremental.apply_delivery(lake), [("s", "kept", 1, 1)])
+    assert_rows(gold.read(), gold.read(0).collect())
+
+
 def test_only_delivered_samples_are_recomputed_and_a_second_run_changes_none(built, odd_data):
     incremental.apply_delivery(built)
     assert_gold_is_as_if_rebuilt(built)

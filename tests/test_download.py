@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import tarfile
 from dataclasses import dataclass, field
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from countscape import schemas
 from countscape.plans import download
-from countscape.sources.files import list_files
+from countscape.sources.files import list_again, list_files
 from countscape.sources.manifest import read_manifest
 from countscape.sources.portal import TablePortal, UrlPortal
 from tests.comparison import assert_rows
@@ -115,6 +116,33 @@ def test_urls_are_fetched_and_dead_ones_reported(manifest, tmp_path):
     assert_rows(report.select("id", "size"), [("a", 3), ("b é", 3), ("gone", None)])
 
 
+def test_an_id_is_fetched_as_an_archive_or_as_its_one_file(spark, tmp_path):
+    (tmp_path / "portal").mkdir()
+    (tmp_path / "portal" / "b é").write_bytes(SERVED["b é/2.counts.gz"])
+    with tarfile.open(tmp_path / "portal" / "a", "w:gz") as archive:
+        for path in ("a/1.counts.gz", "a/annotations.txt"):
+            (tmp_path / "member").write_bytes(SERVED[path])
+            archive.add(tmp_path / "member", path)
+    names = [("a", None), ("b é", "2.counts.gz"), ("gone", None)]
+    manifest = spark.createDataFrame(names, "id string, filename string")
+    portal = UrlPortal(tmp_path.as_uri() + "/portal/{id}")
+    download.fetch_missing(manifest, portal, str(tmp_path / "landing"))
+    assert files_in(tmp_path / "landing" / "expression") == SERVED
+
+
+def test_listing_again_looks_only_into_the_given_folders(spark, tmp_path):
+    def land(*paths: str) -> None:
+        for path in paths:
+            (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+            (tmp_path / path).write_text("x")
+
+    land("e/a/old", "e/b/old")
+    files = list_files(spark, str(tmp_path))
+    land("e/a/logs/new", "e/b/new")
+    again = list_again(files, str(tmp_path), spark.createDataFrame([["e/a"], ["e/z"]], ["path"]))
+    assert_rows(again.select("path"), [("e/a/old",), ("e/a/logs/new",), ("e/b/old",)])
+
+
 def test_repair_takes_only_good_bytes_and_a_second_run_writes_nothing(spark, manifest, tmp_path):
     folder = tmp_path / "landing"
     for path in ("a/1.counts.gz", "b é/2.counts.gz"):

@@ -6,12 +6,12 @@ from pathlib import Path
 
 import pytest
 
-from countscape.operators import clinical, file_quality
+from countscape.operators import clinical, expression, file_quality
 from countscape.operators.matrix import CountMatrix
 from countscape.plans import bronze, incremental, layers, matrices
 from countscape.plans.restore import BRONZE_SOURCES, restore_lake
 from countscape.queries import layers_sql
-from countscape.sources import count_files
+from countscape.sources import carts, count_files
 from countscape.sources.matrix_files import read_matrix_files
 from countscape.sources.snapshot import Snapshot
 from tests import brute_force, snapshots
@@ -86,6 +86,47 @@ def test_a_resumed_build_redoes_only_what_is_unfinished_or_outdated(snapshot, la
     assert resume() == [0, 1, 1]
     gold = lake.spark.table("countscape.expressions_clinical_gold")
     assert_matches_sql(gold, layers_sql.GOLD_ROWS, snapshot.folder)
+    report = layers.describe_tables([layers.build_gold(lake, True)])
+    sizes = "SELECT 2 AS n_writes, count(*) AS n_rows, count(DISTINCT id) AS n_ids"
+    statement = f"{sizes} FROM ({layers_sql.GOLD_ROWS})"
+    assert_matches_sql(report.select("n_writes", "n_rows", "n_ids"), statement, snapshot.folder)
+
+
+def test_the_audit_totals_every_version_and_compaction_changes_none(snapshot, lake):
+    def totals(rows: list[dict]) -> tuple:
+        counts = [row["counts"] for row in rows]
+        n_ids = len({row["id"] for row in rows})
+        return len(rows), n_ids, counts.count(None), brute_force.total(counts)
+
+    rows = snapshots.read(snapshot.folder, "gene_counts")
+    lake.publish("bronze", "expression", snapshot.gene_counts.where("id < 's1'"))
+    table = lake.publish("bronze", "expression", snapshot.gene_counts.repartition(6))
+    table.compact()
+    columns = "version", "operation", "n_files", "n_rows", "n_ids", "n_null_counts", "total_counts"
+    expected = [
+        (0, "overwrite", 1, *totals([row for row in rows if row["id"] < "s1"])),
+        (1, "overwrite", 6, *totals(rows)),
+        (2, "compact", 1, *totals(rows)),
+    ]
+    assert_rows(bronze.audit_versions(table).select(*columns), expected)
+
+
+def test_stored_arrays_give_the_same_matrix_as_long_counts(snapshot):
+    long = CountMatrix.from_counts(snapshot.gene_counts)
+    packed = CountMatrix.from_samples(expression.pack_samples(snapshot.gene_counts))
+    assert packed.genes == long.genes
+    assert_rows(packed.dense_rows(), long.dense_rows().collect())
+    with pytest.raises(ValueError):
+        CountMatrix.from_counts(snapshot.gene_counts, max_genes=3)
+
+
+def test_exports_may_have_any_number_of_header_layouts(spark, tmp_path):
+    for number in range(70):
+        (tmp_path / f"cart{number}").mkdir()
+        (tmp_path / f"cart{number}" / "x.tsv").write_text(f"own{number}\tid\nyes\t{number}\n")
+    rows = carts.read_tab_separated(spark, str(tmp_path), "x.tsv", ["id", "absent"])
+    expected = [(str(number), "yes" if number == 69 else None, None) for number in range(70)]
+    assert_rows(rows.select("id", "own69", "absent"), expected)
 
 
 @pytest.mark.parametrize(
