@@ -10,7 +10,6 @@ from __future__ import annotations
 import operator
 import re
 import string
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -127,17 +126,17 @@ def _clean(documents: DataFrame, max_distance: int, min_similarity: float) -> Da
 
     lines, _ = store(_hash_lines(documents))
     earliest = F.min("place").alias("place")
-    distinct, n_distinct = store(lines.groupBy("id", "fingerprint").agg(earliest))
+    copies = lines.groupBy("id", "fingerprint")
+    distinct, n_distinct = store(copies.agg(earliest, (F.count("*") > 1).alias("repeats")))
     near, _ = store(near_fingerprints(distinct, n_distinct, max_distance))
     suspects, n_suspects = store(join_salted(distinct, near, ["fingerprint"]))
     quoted, _ = store(_with_text(suspects, n_suspects, documents))
-    groups = linked_groups(quoted, n_suspects, max_distance, similar)
-    leaders = groups.groupBy("component").agg(earliest)
+    groups, _ = store(linked_groups(quoted, n_suspects, max_distance, similar))
+    edited = groups.join(groups.groupBy("component").agg(earliest), "place", "left_anti")
 
-    numbers = _line_numbers(lines=lines, distinct=distinct, suspects=suspects, leaders=leaders)
-    repeats = F.concat(F.array_except("lines", "distinct"), F.array_except("suspects", "leaders"))
-    removals = numbers.select("document", F.sort_array(repeats).alias("removed"))
-    return _take_out(documents, removals.where(F.size("removed") > 0))
+    removed = _later_copies(lines, distinct).union(edited.select("place")).select("place.*")
+    numbers = F.sort_array(F.collect_list("number")).alias("removed")
+    return _take_out(documents, removed.groupBy("document").agg(numbers))
 
 
 def _hash_lines(documents: DataFrame) -> DataFrame:
@@ -159,13 +158,12 @@ def _with_text(lines: DataFrame, n_lines: int, documents: DataFrame) -> DataFram
     return lines.join(likely, "place").dropDuplicates(["place"])
 
 
-def _line_numbers(**tables: DataFrame) -> DataFrame:
-    """Per document, an array for each of the tables: the numbers of its lines in that table."""
-    tagged = [table.select("place.*", F.lit(name).alias("tag")) for name, table in tables.items()]
-    arrays = [
-        F.collect_list(F.when(F.col("tag") == name, F.col("number"))).alias(name) for name in tables
-    ]
-    return reduce(DataFrame.union, tagged).groupBy("document").agg(*arrays)
+def _later_copies(lines: DataFrame, distinct: DataFrame) -> DataFrame:
+    """The `place` of every line that has the same words as an earlier one."""
+    repeated, n_repeated = store(distinct.where("repeats").withColumnRenamed("place", "first"))
+    likely, _ = store(Sieve.of(repeated, F.col("id"), n_repeated).keep(lines, F.col("id")))
+    copies = join_salted(likely, repeated, ["id", "fingerprint"])
+    return copies.where(F.col("place") != F.col("first")).select("place")
 
 
 def _take_out(documents: DataFrame, removals: DataFrame) -> DataFrame:

@@ -13,14 +13,14 @@ remaining *strays* still have to meet every slice.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countscape.operators.components import connected_components
+from countscape.operators.components import connected_components, smallest_reachable
 from countscape.operators.joins import join_lookup
 from countscape.session import store
 
@@ -175,35 +175,41 @@ def _meet_strays(crowds: DataFrame, capacity: int) -> DataFrame:
 
 
 def _link_tiles(tiles: DataFrame, max_distance: int, verify: Verifier | None) -> DataFrame:
-    """Edges (id_a, id_b) between labels: a spanning forest of each tile's links."""
-
-    def span(tile: pa.RecordBatch) -> Iterator[tuple[int, int]]:
-        prints = tile["fingerprint"].to_numpy().view(np.uint64)
-        labels = tile["label"].to_numpy().copy()
-        payloads = tile["payload"].to_pylist() if verify else None
-        for row in range(1, len(tile)):
-            close = np.bitwise_count(prints[:row] ^ prints[row]) <= max_distance
-            others = np.flatnonzero(close)
-            while len(others := others[labels[others] != labels[row]]):
-                other, others = others[0], others[1:]
-                if not verify or verify(payloads[row], payloads[other]):
-                    yield labels[row], labels[other]
-                    labels[labels == labels[row]] = labels[other]
+    """Edges (id_a, id_b) from each label to the smallest that its tile's links connect it to."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, bounds in _whole_tiles(batches):
-            prints = batch["fingerprint"].to_numpy().view(np.uint64)
-            edges = []
-            for start, end in bounds:
-                near = np.flatnonzero(has_neighbor(prints[start:end], max_distance))
-                if len(near):
-                    edges += span(batch.take(start + near))
-            id_a, id_b = np.array(edges, np.int64).reshape(-1, 2).T
-            yield pa.record_batch({"id_a": id_a, "id_b": id_b})
+            labels, prints = batch["label"].to_numpy(), batch["fingerprint"].to_numpy()
+            payloads = batch["payload"].to_pylist() if verify else []
+            roots = labels.copy()
+            for tile in starmap(slice, bounds):
+                differences = (prints[tile, None] ^ prints[tile]).view(np.uint64)
+                close = np.bitwise_count(differences) <= max_distance
+                roots[tile] = _merged_labels(labels[tile], close, payloads[tile], verify)
+            yield pa.record_batch({"id_a": labels, "id_b": roots}).filter(labels != roots)
 
     return _by_tile(tiles).mapInArrow(link, "id_a bigint, id_b bigint")
 
 
+def _merged_labels(
+    labels: np.ndarray, close: np.ndarray, payloads: list[bytes], verify: Verifier | None
+) -> np.ndarray:
+    """Each row tries one close row at a time, and never one that it is connected to already."""
+    rows, others = np.nonzero(close & (labels[:, None] > labels))
+    if not len(rows):
+        return labels
+    names, groups = np.unique(labels, return_inverse=True)
+    while len(rows):
+        tried = np.diff(rows, prepend=-1) != 0
+        pairs = np.stack([rows[tried], others[tried]], axis=1)
+        if verify:
+            pairs = pairs[[verify(payloads[row], payloads[other]) for row, other in pairs.tolist()]]
+        groups = smallest_reachable(len(names), *groups[pairs].T)[groups]
+        waiting = ~tried & (groups[rows] != groups[others])
+        rows, others = rows[waiting], others[waiting]
+    return names[groups]
+
+
 def _by_tile(rows: DataFrame) -> DataFrame:
     return rows.repartition("tile").sortWithinPartitions("tile")
 

@@ -83,14 +83,16 @@ def shingle_fingerprint(text: Column, shingle_words: int) -> Column:
 
 def majority_bits(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """For each non-empty run of hashes, the signed integer of the bits set in over half of them."""
-    halves = np.diff(starts, append=len(hashes)).astype(np.uint64) // 2
-    result = np.zeros(len(starts), np.uint64)
-    for bit in range(32):
-        # One sum counts two bits, each in its own half of the word.
-        votes = np.add.reduceat(hashes >> bit & 0x1_0000_0001, starts)
-        result |= ((votes & 0xFFFF_FFFF) > halves).astype(np.uint64) << bit
-        result |= ((votes >> 32) > halves).astype(np.uint64) << (bit + 32)
-    return result.view(np.int64)
+    # Each byte of a sum counts the votes for one bit, so runs are summed in pieces of at most 255.
+    pieces = np.union1d(starts, np.arange(0, len(hashes), 255))
+    sums, votes = np.empty((8, len(pieces)), "<u8"), np.empty_like(hashes)
+    for shift in range(8):
+        np.bitwise_and(np.right_shift(hashes, shift, out=votes), 0x0101_0101_0101_0101, out=votes)
+        sums[shift] = np.add.reduceat(votes, pieces)
+    by_bit = sums.view(np.uint8).reshape(8, -1, 8).transpose(2, 0, 1).reshape(64, -1)
+    totals = np.add.reduceat(by_bit, np.searchsorted(pieces, starts), axis=1, dtype=np.int32)
+    is_set = totals > np.diff(starts, append=len(hashes)) // 2
+    return np.packbits(is_set.T.ravel(), bitorder="little").view("<i8")
 
 
 def _group(
