@@ -71,7 +71,9 @@ def drop_contaminated(
     gram_words: int = GRAM_WORDS,
 ) -> DataFrame:
     """The whole rows, repeats included, in which `find_contamination` hits no word."""
-    _, hits = _match(documents, benchmark, window_words, gram_words)
+    # Without their ids, items that share a passage meet each document once, not once per item.
+    unnamed = benchmark.select(F.lit(0).alias("item_id"), "text")
+    _, hits = _match(documents, unnamed, window_words, gram_words)
     contaminated, _ = store(hits.select("document").distinct())
     return corpus.keyed_rows(documents).join(contaminated, "document", "left_anti").select("row.*")
 
