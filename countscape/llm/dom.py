@@ -98,6 +98,8 @@ _ENDS_SIBLING = {
     "tr": (("tr",), ("table",)),
 }
 _HOLD_NO_BLOCKS = frozenset("h1 h2 h3 h4 h5 h6 p".split())
+# Classes such as `has-comments` or `tag-social` do not say what their element is.
+_MODIFIER = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Eight digits are beyond every character already, and Python refuses to read thousands of them.
 _ENDLESS_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -223,7 +225,7 @@ def _read_attributes(attributes: list[tuple[str, str | None]]) -> tuple[int, boo
         if name == "role" and value in ("article", "main"):
             hints |= Hint.MAIN
         elif name in ("class", "id", "role"):
-            for word in _NAME_WORD.findall(value or ""):
+            for word in _NAME_WORD.findall(_MODIFIER.sub("", value or "")):
                 hints |= _NAME_HINTS.get(word.lower(), 0)
         elif name == "hidden" or name == "style" and _HIDING_STYLE.search(value or ""):
             hidden = True

@@ -23,6 +23,7 @@ class PageBatch:
         self._roots = np.flatnonzero(depths == 0)
         self.forest = Forest(parents + self._roots[self.page_of], depths)
 
+        self._is_text = self.kinds == Kind.TEXT
         self.n_chars = np.fromiter(map(len, self.texts), np.int64)
         self._size = self.forest.subtree_sums(self.n_chars)
         self._plain = self.forest.subtree_sums(self.n_chars - n_linked)
@@ -37,47 +38,61 @@ class PageBatch:
 
     def evidence(self) -> Evidence:
         """Each node's markup, the shape of its text, and its place beside the likeliest article."""
-        forest, is_text = self.forest, self.kinds == Kind.TEXT
-        block = np.where(is_text, forest.parents, np.arange(len(is_text)))
-        container = self._containers()
-        prose = np.bincount(container, self._plain * is_text * ~self._in_furniture, len(block))
-        densest = (prose > 0) & (prose == self._page_maximum(prose))
-        headlines = (self.kinds == Kind.HEADLINE) & ~self._in_furniture & (self._plain > 0)
-        titled = np.bincount(container, headlines, len(block)) > 0
-        n_headlines = headlines.cumsum()
-        named_content = forest.within(self._has(Hint.CONTENT)) & ~self._in_furniture
-        sentence = np.fromiter((text.endswith((".", "!", "?")) for text in self.texts), bool)
-
-        def outside(flags: np.ndarray) -> np.ndarray:
-            return self._page_maximum(flags) & ~flags
-
-        columns = [
-            *(self.kinds[block] == kind for kind in range(Kind.PAGE, Kind.QUOTE + 1)),
+        shared = np.array([*self._markup(), *self._shape(), *self._place()], float).T
+        # Runs of text and elements weigh the same features differently.
+        is_text = self._is_text[:, None]
+        return Evidence(self.forest, np.hstack([shared * is_text, shared * ~is_text]), self.kinds)
+
+    def _markup(self) -> list[np.ndarray]:
+        block_kinds = np.where(self._is_text, self.kinds[self.forest.parents], self.kinds)
+        named_content = self.forest.within(self._has(Hint.CONTENT)) & ~self._in_furniture
+        return [
+            *(block_kinds == kind for kind in range(Kind.PAGE, Kind.QUOTE + 1)),
             self._furniture,
             self._in_furniture,
-            self.marked_as_main(),
-            outside(self.marked_as_main()),
-            named_content,
-            outside(named_content),
-            densest[container],
-            forest.within(densest),
-            titled[container],
-            forest.within(titled),
-            outside(n_headlines > self._of_page(n_headlines)),
-            np.log1p(np.minimum(self._size, 1000)) / 7,
-            1 - self._plain / np.maximum(self._size, 1),
-            self._share,
-            sentence,
+            *self._inside_and_outside(self.marked_as_main()),
+            *self._inside_and_outside(named_content),
         ]
-        shared = np.array(columns, float).T
-        # Runs of text and elements weigh the same features differently.
-        features = np.hstack([shared * is_text[:, None], shared * ~is_text[:, None]])
-        return Evidence(forest, features, self.kinds)
+
+    def _shape(self) -> list[np.ndarray]:
+        length = np.log1p(np.minimum(self._size, 1000)) / 7
+        link_density = 1 - self._plain / np.maximum(self._size, 1)
+        is_sentence = np.fromiter((text.endswith((".", "!", "?")) for text in self.texts), bool)
+        return [length, link_density, self._share, is_sentence]
+
+    def _place(self) -> list[np.ndarray]:
+        """An article's box tends to hold the most prose, a headline, and the text after that."""
+        container, within = self._containers(), self.forest.within
+
+        def per_box(values: np.ndarray) -> np.ndarray:
+            return np.bincount(container, values, len(container))
+
+        prose = self._plain * self._is_text * ~self._in_furniture
+        densest = (per_box(prose) > 0) & (per_box(prose) == self._page_maximum(per_box(prose)))
+        headlines = (self.kinds[self.forest.parents] == Kind.HEADLINE) & (prose > 0)
+        titled, n_headlines = per_box(headlines) > 0, headlines.cumsum()
+        runs = np.flatnonzero(prose)
+        opens = np.zeros(len(prose), bool)
+        opens[runs[1:]] = headlines[runs[:-1]] & (np.diff(self.page_of[runs]) == 0)
+        opened = titled & (self.forest.subtree_sums(opens) > 0) & (self.kinds != Kind.PAGE)
+        return [
+            *(boxes[container] for boxes in (densest, titled, per_box(opens) > 0)),
+            *self._inside_and_outside(within(densest)),
+            *self._inside_and_outside(within(opened)),
+            *self._inside_and_outside(within(opened) & self._in_main),
+            *self._inside_and_outside(n_headlines > self._of_page(n_headlines)),
+            np.log1p(np.minimum(per_box(prose > 0), 10))[container],
+            (per_box(self.n_chars - self._plain * self._is_text) > per_box(prose))[container],
+        ]
+
+    def _inside_and_outside(self, flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Lying outside a region says something only on a page that has such a region."""
+        return flags, self._page_maximum(flags) & ~flags
 
     def _find_furniture(self) -> np.ndarray:
         """Elements marked as furniture, except for wrappers around the page's article.
 
-        A class such as `has-sidebar`, or a form around everything, must not hide the article.
+        A class such as `sidebar-layout`, or a form around everything, must not hide the article.
         """
         marked = self._has(Hint.FURNITURE) | self._has(Hint.HEADER) & ~self._in_main
         headlined = self.forest.subtree_sums(self.kinds == Kind.HEADLINE) > 0

@@ -57,6 +57,11 @@ def test_pages_are_cut_into_visible_blocks(page, blocks):
     assert [node.text for node in dom.parse(page) if node.text] == blocks
 
 
+def test_class_names_give_hints_but_modifiers_do_not():
+    nodes = dom.parse('<div id="sideBar"></div><div class="post has-comments tag-ads"></div>')
+    assert [node.hints for node in nodes[1:]] == [dom.Hint.FURNITURE, dom.Hint.CONTENT]
+
+
 @given(st.lists(st.sampled_from([*"<>/&#;\"= a", "<p>", "</p>", "<li>", "<!--", "<![", "<svg>"])))
 def test_any_markup_gives_a_tree(parts):
     nodes = dom.parse("".join(parts))
