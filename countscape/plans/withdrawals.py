@@ -24,7 +24,7 @@ KEYS = {
     ("bronze", "metadata"): "file_id",
     ("silver", "expression"): "id",
     ("silver", "clinical-meta"): "file_id",
-    ("gold", "expressions-clinical"): "file_id",
+    ("gold", "expressions-clinical"): "id",
 }
 
 
