@@ -133,16 +133,16 @@ def score_toxicity(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
     A null or empty text scores 0, as does any text without a term. Nothing is shuffled, and
     repeated rows and null ids are scored like any other.
     """
-    verdicts = documents.select("doc_id", _verdict(lexicon).alias("verdict"))
-    return verdicts.select("doc_id", "verdict.*")
+    ratings = documents.select("doc_id", _rating(lexicon).alias("rating"))
+    return ratings.select("doc_id", "rating.*")
 
 
 def drop_toxic(documents: DataFrame, lexicon: Lexicon, threshold: float = THRESHOLD) -> DataFrame:
     """The whole rows, repeats included, that `score_toxicity` scores below `threshold`."""
-    return documents.where(_verdict(lexicon)["score"] < threshold)
+    return documents.where(_rating(lexicon)["score"] < threshold)
 
 
-def _verdict(lexicon: Lexicon) -> Column:
+def _rating(lexicon: Lexicon) -> Column:
     def score(texts: list[bytes]) -> list[tuple[float, list[str]]]:
         return [lexicon.score(corpus.decoded(text)) for text in texts]
 

@@ -22,7 +22,7 @@ SCHEMAS = {
 # Names that the operators use for columns of their own, and one that needs quoting.
 CLASHING_NAMES = (
     *("id", "row", "document", "place", "lines", "number", "fingerprint", "component", "score"),
-    *("verdict", "spans", "blob", "key", "cell", "start", "_hash", "_word", "a.b"),
+    *("rating", "spans", "blob", "key", "cell", "start", "_hash", "_word", "a.b"),
 )
 
 
