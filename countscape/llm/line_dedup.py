@@ -143,8 +143,13 @@ def _hash_lines(documents: DataFrame) -> DataFrame:
     """The `place`, exact hash (`id`) and `fingerprint` of every line that has words."""
     line_list = "array<struct<number int, id bigint, fingerprint bigint>>"
     lines = corpus.map_texts(describe_lines, line_list, corpus.utf8())
-    exploded = documents.select(corpus.identity().alias("document"), lines.alias("lines"))
-    return exploded.select("document", F.inline("lines")).select(_place(), "id", "fingerprint")
+    # An inner explode would imply a filter, for which Spark would describe every text once more.
+    return (
+        documents.select(corpus.identity().alias("document"), lines.alias("lines"))
+        .select("document", F.inline_outer("lines"))
+        .where(F.col("number").isNotNull())
+        .select(_place(), "id", "fingerprint")
+    )
 
 
 def _with_text(lines: DataFrame, n_lines: int, documents: DataFrame) -> DataFrame:
