@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from countscape.functions.vectors import ragged_lists
 from countscape.llm import corpus
+from countscape.llm.edit_distance import edit_similarity
 from countscape.llm.pigeonhole import linked_groups, near_fingerprints
 from countscape.llm.sieve import Sieve
 from countscape.llm.simhash import majority_bits
@@ -90,31 +91,6 @@ def describe_lines(texts: list[bytes]) -> pa.ListArray:
     return ragged_lists(columns.to_struct_array(), per_text)
 
 
-def edit_similarity(first: list[bytes], second: list[bytes]) -> float:
-    """One minus the words to insert, delete or replace, as a share of the longer list.
-
-    This is Myers' bit-parallel form of the edit table (1999): two integers mark the rows at which
-    the current column rises and falls.
-    """
-    if len(first) < len(second):
-        first, second = second, first
-    if not first:
-        return 1.0
-    rows_of: dict[bytes, int] = {}
-    for row, word in enumerate(first):
-        rows_of[word] = rows_of.get(word, 0) | 1 << row
-    all_rows = (1 << len(first)) - 1
-    rises, falls = all_rows, 0
-    for word in second:
-        equal = rows_of.get(word, 0) | falls
-        level = (((equal & rises) + rises) ^ rises) | equal
-        gained = (falls | ~(level | rises)) << 1 | 1
-        lost = (rises & level) << 1
-        rises, falls = (lost | ~(level | gained)) & all_rows, gained & level & all_rows
-    distance = len(second) + rises.bit_count() - falls.bit_count()
-    return (len(first) - distance) / len(first)
-
-
 def _clean(documents: DataFrame, max_distance: int, min_similarity: float) -> DataFrame:
     """Each `row` with its remaining text, beside `n_lines` and `removed_lines`."""
 

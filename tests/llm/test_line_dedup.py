@@ -8,7 +8,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from countscape.llm import line_dedup, queries
-from countscape.llm.line_dedup import describe_lines, edit_similarity, normalize
+from countscape.llm.edit_distance import edit_similarity
+from countscape.llm.line_dedup import describe_lines, normalize
 from countscape.llm.sieve import Sieve, may_hold
 from countscape.llm.words import hash_words
 from tests import brute_force
@@ -90,7 +91,13 @@ def test_no_documents_give_no_rows(spark):
 
 @given(*[st.lists(st.sampled_from([b"a", b"b", b"c"]), max_size=80)] * 2)
 def test_bit_parallel_edit_similarity_equals_the_table(first, second):
-    assert edit_similarity(first, second) == similarity_by_table(first, second)
+    found = {edit_similarity(first, second, band_words) for band_words in (1, 7, 100)}
+    assert found == {similarity_by_table(first, second)}
+
+
+def test_lines_of_several_bands_are_compared_exactly():
+    words = [word.encode() for word in corpora.words(4, 30_000)]
+    assert edit_similarity(words, [b"new", *words[:-1]]) == 29_998 / 30_000
 
 
 @given(st.lists(st.text("ab", min_size=1, max_size=40)))
