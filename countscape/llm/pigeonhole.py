@@ -52,7 +52,8 @@ def linked_groups(
     def links(members: DataFrame, label: str, *tile: Column | str) -> DataFrame:
         key = F.xxhash64("bucket", *tile).alias("tile")
         tiles = members.select(key, F.col(label).alias("label"), "fingerprint", *payload)
-        return _link_tiles(tiles, max_distance, verify)
+        # Feeding the links straight into the component search would take two Python workers a task.
+        return store(_link_tiles(tiles, max_distance, verify))[0]
 
     groups = connected_components(rows.drop("payload"), links(placed, "id", own_slice))
     if not n_crowded:

@@ -54,17 +54,18 @@ class Encoder:
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The ids of each UTF-8 text, without added special tokens."""
-        if self.by_word:
-            spaced = (_STOP_AFTER_LETTER.sub(b" .", text) for text in texts)
-            spaced = [_COMMA_AFTER_LETTER.sub(b" ,", text) for text in spaced]
-            words = pc.ascii_split_whitespace(pa.array(spaced, pa.binary()).view(pa.string()))
-            lists = self._look_up(words.values.view(pa.binary()))
-            bounds = lists.offsets.take(words.offsets)
-        else:
-            lists = self._tokenize(texts)
-            bounds = lists.offsets
-        ids = lists.values.to_numpy()
-        return [ids[start:end].astype(ID_TYPE) for start, end in pairwise(bounds.to_pylist())]
+        lists = self._join_words(texts) if self.by_word else self._tokenize(texts)
+        # Arrow would keep the room of its hash table for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
+        ids = lists.values.to_numpy().astype(ID_TYPE, copy=False)
+        return [ids[start:end] for start, end in pairwise(lists.offsets.to_pylist())]
+
+    def _join_words(self, texts: list[bytes]) -> pa.ListArray:
+        spaced = (_STOP_AFTER_LETTER.sub(b" .", text) for text in texts)
+        spaced = (_COMMA_AFTER_LETTER.sub(b" ,", text) for text in spaced)
+        words = pc.ascii_split_whitespace(pa.array(spaced, pa.binary()).view(pa.string()))
+        lists = self._look_up(words.values.view(pa.binary()))
+        return pa.ListArray.from_arrays(lists.offsets.take(words.offsets), lists.values)
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word. The cache is two arrays, to which new words are appended."""
