@@ -24,7 +24,7 @@ from posixpath import basename
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from countscape.functions.names import quoted
 from countscape.operators.joins import join_lookup
@@ -40,14 +40,11 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 MAX_REPLACED_KEYS = 500_000
 MAX_FILTER_KEYS = 1000
 
-# A row can be a whole sample, and a reader decodes up to 4,096 rows of a row group at once. So row
-# groups are small, and each has a Bloom filter by which a search for a few ids skips it.
-_ROW_GROUPS = {
-    "parquet.block.size": 16 * 1024 * 1024,
-    "parquet.page.size.row.check.min": 10,
-    "parquet.bloom.filter.enabled#id": True,
-    "parquet.bloom.filter.max.bytes": 4096,
-}
+# A reader decodes up to 4,096 rows of a row group at once, and a row can be a whole sample.
+_ROW_GROUPS = {"parquet.block.size": 16 * 1024 * 1024, "parquet.page.size.row.check.min": 10}
+
+# A search for a few ids skips long rows by their dictionaries, and whole samples by this filter.
+_ID_FILTERS = {"parquet.bloom.filter.enabled#id": True, "parquet.bloom.filter.max.bytes": 4096}
 
 HISTORY_SCHEMA = """
     version int, operation string, message string, committed_at timestamp_ntz,
@@ -189,7 +186,8 @@ class Table:
         folder = self.new_data_folder()
         observation = Observation()
         counted = rows.observe(observation, F.count("*").alias("n_rows"))
-        counted.write.options(**_ROW_GROUPS).parquet(folder)
+        has_arrays = any(isinstance(field.dataType, ArrayType) for field in rows.schema)
+        counted.write.options(**_ROW_GROUPS, **(_ID_FILTERS if has_arrays else {})).parquet(folder)
         return self.describe(folder, rows.schema, observation.get["n_rows"])
 
     def commit(
