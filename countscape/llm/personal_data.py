@@ -73,6 +73,7 @@ class Recognizer:
 
     Matches of `pattern` are taken leftmost and without overlap, and those that fail `confirm` are
     dropped. If `lead_in` is given, a match must follow some of its characters, and takes them in.
+    If the pattern `overruns` into the next words, a failing match is tried again without them.
     A span starts at `score`, gains near a `supporting` word and loses near a `doubting` one.
     """
 
@@ -83,20 +84,28 @@ class Recognizer:
     supporting: str
     doubting: str = ""
     lead_in: str = ""
+    overruns: bool = False
 
     def find(self, text: str) -> Iterator[Span]:
-        floor = 0
-        for match in re.finditer(self.pattern, text):
+        pattern, floor, position = re.compile(self.pattern), 0, 0
+        while position < len(text) and (match := pattern.search(text, position)):
             start, end = match.span()
+            position = max(end, start + 1)
             if self.lead_in:
                 start = floor + len(text[floor:start].rstrip(self.lead_in))
                 if start == match.start():
                     floor = start
                     continue
                 floor = end
-            if self.confirm(text[start:end]):
+            if confirmed := self._confirmed_part(text[start:end]):
+                position = end = start + len(confirmed)
                 yield self.kind, start, end, self._score(text, start, end)
 
+    def _confirmed_part(self, proposed: str) -> str:
+        while proposed and not self.confirm(proposed):
+            proposed = proposed.rpartition(" ")[0] if self.overruns else ""
+        return proposed
+
     def _score(self, text: str, start: int, end: int) -> float:
         before = text[max(0, start - CONTEXT_CHARACTERS) : start]
         nearby = set(_WORD.findall(f"{before} {text[end : end + CONTEXT_CHARACTERS]}".lower()))
@@ -105,6 +114,7 @@ class Recognizer:
         return round(min(1.0, self.score + gain - loss), 6)
 
 
+_CARD_WORDS = "amex card carte credit debit karte kreditkarte mastercard tarjeta visa"
 _PHONE_WORDS = "call cell fax mobile phone tel telephone telefon teléfono téléphone"
 _NUMBERING_WORDS = "invoice isbn order part serial tracking"
 _NETWORK_WORDS = "address client host ip ipv login server"
@@ -132,7 +142,7 @@ RECOGNIZERS = (
         pattern=r"[0-9](?:[ -]?[0-9])++",
         confirm=_is_card,
         score=0.75,
-        supporting="amex card carte credit debit karte kreditkarte mastercard tarjeta visa",
+        supporting=_CARD_WORDS,
         doubting=_NUMBERING_WORDS,
     ),
     Recognizer(
@@ -148,6 +158,17 @@ RECOGNIZERS = (
         confirm=passes_mod_97,
         score=0.75,
         supporting="account bank compte cuenta iban konto transfer",
+        overruns=True,
+    ),
+    # A card's expiry date or security code lengthens its run of digits, which then fails as `card`.
+    Recognizer(
+        kind="card_with_details",
+        pattern=r"[2-6](?<!\w.)[0-9]{3}(?:(?:[ -]?[0-9]{4}){3}|[ -]?[0-9]{6}[ -]?[0-9]{5})"
+        r"(?= (?:(?:0[1-9]|1[0-2])[/-](?:20)?[0-9]{2}|[0-9]{3})\b)",
+        confirm=passes_luhn,
+        score=0.6,
+        supporting=_CARD_WORDS,
+        doubting=_NUMBERING_WORDS,
     ),
     Recognizer(
         kind="ipv6",

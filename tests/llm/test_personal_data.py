@@ -14,6 +14,7 @@ from tests.comparison import assert_rows
 from tests.llm import corpora
 
 CARD = "4111 1111 1111 1111"
+IBAN = "BE68 5390 0754 7034"
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -82,12 +83,29 @@ def test_checksums_and_context_decide_further_kinds(text, expected):
     assert found_in(text) == expected
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        (f"{IBAN} BIC ABCDBEBB", [("iban", IBAN)]),
+        (f"{IBAN} 2600 EUR", [("iban", IBAN)]),
+        (f"{IBAN} {IBAN} {IBAN}", [("iban", IBAN)] * 3),
+        (f"{CARD} 12/25", [("card_with_details", CARD)]),
+        ("378282246310005 01-2031", [("card_with_details", "378282246310005")]),
+        ("4111111111111111 123", [("card_with_details", "4111111111111111")]),
+        ("4111 1111 1111 1112 12/25", []),
+        (f"Order {CARD} 12/25", []),
+    ],
+)
+def test_numbers_are_found_where_they_run_into_what_follows(text, expected):
+    assert found_in(text) == expected
+
+
 def test_nearby_words_move_the_score():
     texts = [f"invoice {CARD}", f"visa {'.' * 60} {CARD}", f"{CARD} (Visa)"]
     assert [personal_data.spans_in(text)[0][3] for text in texts] == [0.5, 0.75, 1.0]
 
 
-@pytest.mark.parametrize("run", ["a", "1", "1.", "1 ", "@a", "+1(", "A1", "2abc:"])
+@pytest.mark.parametrize("run", ["a", "1", "1.", "1 ", "@a", "+1(", "A1", "AB12 ", "2abc:"])
 def test_very_long_runs_are_scanned_to_their_end(run):
     assert found_in(f"{run * 200_000}; a@b.example")[0] == ("email", "a@b.example")
 
