@@ -121,7 +121,7 @@ def _match_examples(examples: DataFrame, terms: list[str], exceptions: Sequence[
     numbers = {term: number for number, term in enumerate(terms)}
 
     def match(text: bytes) -> list[tuple[int, float]]:
-        words = folded_words(corpus.decoded(text))
+        words = lexicon.fold(corpus.decoded(text))
         factor = length_factor(len(words))
         return [(numbers[term], times / factor) for term, times in lexicon.hits(words).items()]
 

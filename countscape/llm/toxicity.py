@@ -6,7 +6,7 @@ import math
 import re
 import unicodedata
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import ahocorasick
 from pyspark.sql import Column, DataFrame
@@ -35,12 +35,16 @@ HARMLESS_PHRASES = (
     "trash folder",
 )
 
-# Cyrillic and Greek letters, and the Latin ones that they look like.
+# Cyrillic, Greek and uncommon Latin letters, and the plain ones that they look like.
 _HOMOGLYPHS = {
     **dict(zip("авекмнорстухіјѕԁһԛԝ", "abekmhopctyxijsdhqw", strict=True)),
     **dict(zip("αβεζηικμνορτυχ", "abeznikmvoptux", strict=True)),
     **dict(zip("ΗΝΥ", "hny", strict=True)),
+    **dict(zip("ɑɡıİȷ", "agiij", strict=True)),
+    **dict(zip("ᴀʙᴄᴅᴇꜰɢʜɪᴊᴋʟᴍɴᴏᴘʀꜱᴛᴜᴠᴡʏᴢ", "abcdefghijklmnoprstuvwyz", strict=True)),
 }
+# The combining marks that underline a letter or strike it through.
+_STROKES = range(0x0332, 0x0339)
 # Digits and signs, and the letters that they stand for inside a word.
 _SUBSTITUTIONS = str.maketrans("01345789@$!", "oieastbgasi")
 _SUBSTITUTE = re.compile(r"[0-9@$!]")
@@ -52,7 +56,7 @@ class _Letters(dict):
     def __missing__(self, code: int) -> str:
         character = chr(code)
         category = unicodedata.category(character)
-        if category == "Cf":
+        if category == "Cf" or code in _STROKES:
             folded = ""
         elif category[0] in "LMN" or character in "@$!":
             lowered = _HOMOGLYPHS.get(character, character).casefold()
@@ -66,19 +70,32 @@ class _Letters(dict):
 _LETTERS = _Letters()
 
 
-def folded_words(text: str) -> list[str]:
-    """A text's words, free of case, look-alike letters, invisible marks and digits for letters."""
+def folded_words(text: str, is_known: Callable[[str], bool] = bool) -> list[str]:
+    """A text's words, free of case, look-alike letters, invisible marks and digits for letters.
+
+    A word that can be read in several ways takes the likeliest reading that `is_known`, if any is.
+    """
     text = unicodedata.normalize("NFKC", text).translate(_LETTERS)
     if not _SUBSTITUTE.search(text):
         return text.split()
-    words = (word if word.isalpha() else _spelled_out(word) for word in text.split())
-    return list(filter(None, words))
+    words = (word if word.isalpha() else _spelled_out(word, is_known) for word in text.split())
+    return " ".join(words).split()
 
 
-def _spelled_out(word: str) -> str:
-    """Read a word's digits and signs as letters. Numbers stay, and closing signs are dropped."""
-    word = word.lstrip("!").rstrip("@$!")
-    return word.translate(_SUBSTITUTIONS) if any(map(str.isalpha, word)) else word
+def _spelled_out(word: str, is_known: Callable[[str], bool]) -> str:
+    """Read a word's digits and signs as letters. Numbers stay.
+
+    Most likely, closing signs are punctuation, all others are letters, and 1 is i. But closing
+    signs may be letters too, a first @ may address someone, a ! may part words, and 1 may be l.
+    """
+    word = word.strip("!")
+    bare = word.rstrip("@$!")
+    if word.isalpha() or not any(map(str.isalpha, word)):
+        return bare
+    spellings = dict.fromkeys([bare, word, bare.lstrip("@"), bare.replace("!", " ")])
+    variants = (spelling.replace("1", letter) for spelling in spellings for letter in "il")
+    readings = [variant.translate(_SUBSTITUTIONS) for variant in dict.fromkeys(variants)]
+    return next(filter(is_known, readings), readings[0])
 
 
 def length_factor(n_words: int) -> float:
@@ -97,13 +114,22 @@ class Lexicon:
         if not all(weight >= 0 for weight in weights.values()):
             raise ValueError("a term's weight must not be negative")
         self.weights = dict(weights)
-        self._automaton = ahocorasick.Automaton()
+        self._automaton, self._words = ahocorasick.Automaton(), set()
         for spelling, term in [*zip(weights, weights), *((phrase, "") for phrase in exceptions)]:
             if words := folded_words(spelling):
                 pattern = f" {' '.join(words)}{'' if spelling.endswith('+') else ' '}"
                 self._automaton.add_word(pattern, (len(pattern), term))
+                self._words.update(words)
         self._automaton.make_automaton()
 
+    def fold(self, text: str) -> list[str]:
+        """A text's `folded_words`, read as words and stems of this lexicon where they can be."""
+
+        def is_known(reading: str) -> bool:
+            return reading in self._words or any(self._automaton.iter(f" {reading} "))
+
+        return folded_words(text, is_known) if self._words else folded_words(text)
+
     def hits(self, words: list[str]) -> Counter[str]:
         """How often each term occurs among folded words, outside every exception phrase."""
         found: Counter[str] = Counter()
@@ -121,7 +147,7 @@ class Lexicon:
 
     def score(self, text: str) -> tuple[float, list[str]]:
         """A text's score from 0 to 1, and the sorted terms behind it."""
-        words = folded_words(text)
+        words = self.fold(text)
         hits = self.hits(words)
         evidence = sum(self.weights[term] * times for term, times in hits.items())
         return 1 - math.exp(-evidence / length_factor(len(words))), sorted(hits)

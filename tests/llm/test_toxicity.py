@@ -44,6 +44,27 @@ def test_terms_are_found_through_disguises_but_not_in_exceptions(text, terms):
     assert LEXICON.score(text)[1] == terms
 
 
+@pytest.mark.parametrize(
+    ("text", "terms"),
+    [
+        ("1o$er", ["loser"]),
+        ("@1diot", ["idiot"]),
+        ("idiot!loser!", ["idiot", "loser"]),
+        ("dumba$$!", ["dumbass"]),
+        ("foo1ish", ["fool+"]),
+        ("get 1ost", ["get lost"]),
+        ("ıdıot ʟᴏꜱᴇʀ", ["idiot", "loser"]),
+        ("İDİOT", ["idiot"]),
+        ("\N{COMBINING LONG STROKE OVERLAY}".join("idiot"), ["idiot"]),
+        ("me@loser.example has 1ost $5", []),
+    ],
+)
+def test_a_disguise_with_several_readings_takes_the_one_in_the_lexicon(text, terms):
+    lexicon = Lexicon(dict.fromkeys(["dumbass", "fool+", "get lost", "idiot", "loser"], 1.0))
+    assert lexicon.score(text)[1] == terms
+    assert Lexicon({}, exceptions=()).score(text) == (0, [])
+
+
 def test_numbers_are_not_read_as_words():
     assert Lexicon({"sot": 1.0}).score("room 507") == (0, [])
 
