@@ -1,7 +1,8 @@
 """Web pages as trees of block elements, with runs of text as their leaves.
 
 Inline markup stays inside its run. Scripts, styles, controls and hidden elements have no visible
-text and give no nodes. Broken markup is mended in the usual ways and never fails a page.
+text and give no nodes. Broken markup is mended in the usual ways and never fails a page. A tag or
+comment that is cut off by the end of the page is dropped.
 """
 
 from __future__ import annotations
@@ -103,15 +104,17 @@ _MODIFIER = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Eight digits are beyond every character already, and Python refuses to read thousands of them.
 _ENDLESS_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+_ABRUPT_COMMENT = re.compile(r"<!---?>")
+_MARKUP = re.compile(r"<[A-Za-z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
 def parse(html: str) -> list[Node]:
     """A page's nodes in page order. The first is the page itself, and its own parent."""
+    html = _ENDLESS_NUMBER.sub(r"&#\1", html.removeprefix("\N{BYTE ORDER MARK}"))
     builder = _TreeBuilder()
-    builder.feed(_ENDLESS_NUMBER.sub(r"&#\1", html.removeprefix("\N{BYTE ORDER MARK}")))
+    builder.feed(_ABRUPT_COMMENT.sub("<!---->", html).replace("--!>", "-->"))
     builder.close()
-    builder.end_run()
     return builder.nodes
 
 
@@ -151,7 +154,7 @@ class _TreeBuilder(HTMLParser):
             kind = Kind.BOX
         node, block = outer.node, len(self._stack) if kind else outer.block
         if kind and not hidden:
-            self.end_run()
+            self._end_run()
             node, depth = len(self.nodes), self.nodes[outer.node].depth + 1
             self.nodes.append(Node(outer.node, depth, kind, hints | _TAG_HINTS.get(tag, 0)))
         linked = outer.linked or tag == "a" and any(name == "href" for name, _ in attrs)
@@ -175,7 +178,22 @@ class _TreeBuilder(HTMLParser):
         """Browsers read `<![...]>` as a comment, where the standard parser may raise."""
         return self.parse_bogus_comment(i, report)
 
-    def end_run(self) -> None:
+    def close(self) -> None:
+        """Drop unfinished markup, which the standard parser turns into text in quadratic time.
+
+        A tag may also seem unfinished because a quote lacks its partner. Then only that quote goes.
+        """
+        for quote in "'", '"':
+            before, _, after = self.rawdata.rpartition(quote)
+            if _MARKUP.match(before) and before.rstrip().endswith("="):
+                self.rawdata = ""
+                self.feed(before + after)
+        if _MARKUP.match(self.rawdata):
+            self.rawdata = ""
+        super().close()
+        self._end_run()
+
+    def _end_run(self) -> None:
         """Turn the text gathered so far into a leaf of the open block."""
         if self._run:
             text, parent = " ".join("".join(self._run).split()), self._stack[-1].node
@@ -188,7 +206,7 @@ class _TreeBuilder(HTMLParser):
         if self._stack[-1].hidden:
             return
         if tag == "hr" or tag == "br" and self._after_break:
-            self.end_run()
+            self._end_run()
         elif tag == "br":
             self.handle_data(" ")
             self._after_break = True
@@ -213,7 +231,7 @@ class _TreeBuilder(HTMLParser):
 
     def _end_from(self, position: int) -> None:
         if self._stack[position - 1].node != self._stack[-1].node:
-            self.end_run()
+            self._end_run()
         while len(self._stack) > position:
             self._positions[self._stack.pop().tag].pop()
 

@@ -51,12 +51,23 @@ def model(spark):
         ("a<div>b</div>c</div></p><hr>d", ["a", "b", "c", "d"]),
         ("<ul><li>a<ul><li>b</ul><li>c</ul><table><tr><td>d<td>e<tr><td>f", list("abcdef")),
         ("<p>a &lt;b&gt; < c<![odd[ x ]]>", ["a <b> < c"]),
+        ("<p>a<a href='x", ["a"]),
+        ("<p>a<!-- cut <p>off", ["a"]),
+        ("<p>a &amp", ["a &"]),
+        ("<p>a <", ["a <"]),
+        ("<p class='x>a<p class=\"y>b", ["a", "b"]),
+        ("<!-->a<!--[if x]><!-->b<!-- x --!>c", ["abc"]),
     ],
 )
 def test_pages_are_cut_into_visible_blocks(page, blocks):
     assert [node.text for node in dom.parse(page) if node.text] == blocks
 
 
+@pytest.mark.parametrize("opening", ["<a ", "<a b='", "<a b=c ", '<a b=">" ', "<!-- >", "</", "<?"])
+def test_endless_unfinished_markup_gives_no_text_and_stalls_no_task(opening):
+    assert [node.text for node in dom.parse("<p>a" + opening * 100_000) if node.text] == ["a"]
+
+
 def test_class_names_give_hints_but_modifiers_do_not():
     nodes = dom.parse('<div id="sideBar"></div><div class="post has-comments tag-ads"></div>')
     assert [node.hints for node in nodes[1:]] == [dom.Hint.FURNITURE, dom.Hint.CONTENT]
