@@ -98,19 +98,22 @@ class VectorIndex:
         asked = distinct.toDF("query_id", "query")
         asked, _ = store(asked.withColumn("home", _cell_of("query", tree, settings)))
         at_home = asked.withColumns({"floor": F.lit(-math.inf), "cells": F.array("home")})
-        first, _ = store(_best(self._search_cells(at_home, k, stretch), k))
+        vectors, _ = store(_contenders(self.vectors, k))
+        first, _ = store(_best(self._search_cells(vectors, at_home, k, stretch), k))
 
         floors = first.where(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
         away = asked.join(floors, "query_id", "left").fillna({"floor": -math.inf})
         other_cells = F.array_remove(cells_in_reach("query", "floor"), F.col("home"))
         away, _ = store(away.withColumn("cells", other_cells))
-        return _best(self._search_cells(away, k, stretch).union(first.drop("rank")), k)
+        return _best(self._search_cells(vectors, away, k, stretch).union(first.drop("rank")), k)
 
-    def _search_cells(self, queries: DataFrame, k: int, stretch: float) -> DataFrame:
-        """The best rows of each query in each of its `cells`, none below its `floor` score.
+    def _search_cells(
+        self, vectors: DataFrame, queries: DataFrame, k: int, stretch: float
+    ) -> DataFrame:
+        """The best vectors of each query in each of its `cells`, none below its `floor` score.
 
         A cell's vectors are cut into parts and its queries into blocks, and each part meets each
-        block in a group of its own. So a third of all vectors may be copies of one.
+        block in a group of its own. So a third of all vectors or queries may share one cell.
         """
         settings = self.settings
         visits = queries.select("query_id", "query", "floor", F.explode("cells").alias("cell"))
@@ -125,13 +128,13 @@ class VectorIndex:
             return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
         # One row per cell, and there are fewer cells than sampled vectors.
-        grid, _ = store(pieces(self.vectors, "n_parts").join(pieces(visits, "n_blocks"), "cell"))
+        grid, _ = store(pieces(vectors, "n_parts").join(pieces(visits, "n_blocks"), "cell"))
 
         def tiles(rows: DataFrame, part: Column, block: Column) -> DataFrame:
             gridded = rows.join(F.broadcast(grid), "cell")
             return gridded.select(*rows.columns, part.alias("part"), block.alias("block"))
 
-        parts = tiles(self.vectors, own("vec_id", "n_parts"), each("n_blocks"))
+        parts = tiles(vectors, own("vec_id", "n_parts"), each("n_blocks"))
         blocks = tiles(visits, each("n_parts"), own("query_id", "n_blocks"))
 
         def search(part: pa.Table, block: pa.Table) -> pa.Table:
@@ -200,6 +203,18 @@ def _squared_reach(floor: np.ndarray | float, stretch: float) -> np.ndarray | fl
     return stretch * (2 - 2 * floor + 1e-12)
 
 
+def _contenders(vectors: DataFrame, k: int) -> DataFrame:
+    """The vectors that can be among some query's best `k`: of equal ones, the k + 1 smallest ids.
+
+    Every further copy loses the tie to k of those, even if one is the query itself. Spark applies
+    the bound inside each task before it shuffles, so no task receives a whole group of copies.
+    """
+    # Spark sorts a 128-bit digest far faster than the array of numbers itself.
+    digest = (F.xxhash64(F.lit(half), "embedding") for half in range(2))
+    copy = F.dense_rank().over(Window.partitionBy(*digest).orderBy("vec_id"))
+    return vectors.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
+
+
 def _best(found: DataFrame, k: int) -> DataFrame:
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (

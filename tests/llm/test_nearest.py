@@ -60,6 +60,18 @@ def test_recall_holds_across_many_cells(spark, clustered, shape):
     assert recall(index.search(vectors.where("vec_id % 10 = 0"), 5).collect(), matrix, 10) > 0.95
 
 
+def test_every_member_of_a_crowd_of_copies_finds_the_smallest_other_ids(spark):
+    rows = [*((number, [1, 0]) for number in [0, 0, 1, *range(300)]), (300, [0, 1])]
+    vectors = corpora.frame(spark, rows, "embeddings")
+    expected = [
+        (query, rank, other, float(query < 300))
+        for query in range(301)
+        for rank, other in zip((1, 2), sorted({0, 1, 2} - {query}))
+    ]
+    index = VectorIndex.build(vectors, IndexSettings(block_rows=64))
+    assert_rows(index.search(vectors, 2), expected)
+
+
 def test_the_stopping_test_spares_most_clustered_vectors(clustered):
     class CountingRows:
         n_read = 0
