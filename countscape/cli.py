@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from countscape import queries
 from countscape.operators import clinical, landing
 from countscape.operators.layout import SEARCHES, LayoutSettings
+from countscape.operators.map_tiles import Tile
 from countscape.operators.matrix import CountMatrix
 from countscape.plans import bronze, download, incremental, layers, matrices, sample_map
 from countscape.plans.lake import DEFAULT_DATABASE, Lake
@@ -117,6 +118,12 @@ def _locate(lake: Lake, options: argparse.Namespace) -> DataFrame:
     return sample_map.tiles_of_sample(lake, options.sample)
 
 
+def _enlarge(lake: Lake, options: argparse.Namespace) -> DataFrame:
+    """Write a web page of one tile of the map, on which the samples of a crowded mark part."""
+    log.info("Open %s", sample_map.publish_tile_page(lake, Tile(*options.tile)))
+    return sample_map.samples_of_tile(lake, *options.tile)
+
+
 def _runs(lake: Lake, options: argparse.Namespace) -> DataFrame:
     """Show the parameters and results of every fitted map and model, newest first."""
     return runs_of(lake).orderBy("recorded_at", ascending=False)
@@ -209,12 +216,15 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--n-components", type=int, default=usual.n_components)
     command.add_argument("--seed", type=int, default=usual.seed)
     command.add_argument("--search", default=usual.search, choices=SEARCHES)
-    command.add_argument("--max-zoom", type=int, default=MAX_PAGE_ZOOM, help="for `locate`")
+    command.add_argument("--max-zoom", type=int, default=MAX_PAGE_ZOOM, help="deepest one stored")
 
     wanted = add_job("locate", _locate).add_mutually_exclusive_group(required=True)
     wanted.add_argument("--tile", nargs=3, type=int, metavar=("ZOOM", "X", "Y"))
     wanted.add_argument("--sample", help="the id of a sample")
 
+    command = add_job("enlarge", _enlarge)
+    command.add_argument("--tile", nargs=3, type=int, metavar=("ZOOM", "X", "Y"), required=True)
+
     command = add_job("withdraw", _withdraw)
     command.add_argument("--cases", help="a text file of case ids; by default, the cases on hold")
 

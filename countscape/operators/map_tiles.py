@@ -6,12 +6,36 @@ tiles of one zoom level that are on screen, and draws each by its size and its l
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countscape.operators.ordering import with_position
 from countscape.session import checkpoint_measured
 
+# Tiles are numbered by 32-bit integers.
+DEEPEST_ZOOM = 31
+
+
+class Tile(NamedTuple):
+    """One square of the map; by default, the whole of it."""
+
+    zoom: int = 0
+    x: int = 0
+    y: int = 0
+
+    def ancestor(self, zoom: int) -> Tile:
+        """The tile of a coarser zoom that this one lies in."""
+        return Tile(zoom, self.x >> (self.zoom - zoom), self.y >> (self.zoom - zoom))
+
+    def covers(self, zoom: int) -> Column:
+        """Whether a row is of that zoom, this one or a finer one, and its tile lies in this one."""
+        side = 2 ** (zoom - self.zoom)
+        in_column = F.col("tile_x").between(self.x * side, (self.x + 1) * side - 1)
+        in_row = F.col("tile_y").between(self.y * side, (self.y + 1) * side - 1)
+        return (F.col("zoom") == zoom) & in_column & in_row
+
 
 def tile_pyramid(points: DataFrame, max_zoom: int = 8) -> DataFrame:
     """Summarize (id, label, x, y) rows in the occupied tiles of each zoom from 0 to `max_zoom`.
@@ -20,7 +44,47 @@ def tile_pyramid(points: DataFrame, max_zoom: int = 8) -> DataFrame:
     points' number and center, their commonest label with its share, and one id to show on hover.
     The points are aggregated once, at the finest zoom; the coarser ones add up those totals.
     """
+    return _summarize(*_in_unit_square(points), 0, max_zoom)
+
+
+def tile_members(points: DataFrame, max_zoom: int = 8) -> DataFrame:
+    """Every (id, label, x, y) row at every zoom, with its tile of `tile_pyramid`.
+
+    x and y are scaled into the unit square, and `row_index` numbers the points by id and label.
+    """
     points, unit_x, unit_y = _in_unit_square(points)
+    scaled = points.select("id", "label", unit_x.alias("x"), unit_y.alias("y"))
+    zoom = F.explode(F.sequence(F.lit(0), F.lit(max_zoom)))
+    return with_position(scaled, ["id", "label"]).withColumn("zoom", zoom).select(
+        "id",
+        "label",
+        "zoom",
+        _tile(F.col("x"), F.col("zoom")).alias("tile_x"),
+        _tile(F.col("y"), F.col("zoom")).alias("tile_y"),
+        F.col("position").alias("row_index"),
+        "x",
+        "y",
+    )
+
+
+def members_at(members: DataFrame, zoom: int) -> DataFrame:
+    """One zoom's rows of `tile_members`, as they would be at any other zoom."""
+    if not 0 <= zoom <= DEEPEST_ZOOM:
+        raise ValueError(f"a zoom must lie between 0 and {DEEPEST_ZOOM}, not {zoom}")
+    tiles = {f"tile_{axis}": _tile(F.col(axis), F.lit(zoom)) for axis in "xy"}
+    return members.withColumns({"zoom": F.lit(zoom), **tiles})
+
+
+def close_up(members: DataFrame, zoom: int) -> DataFrame:
+    """One zoom's rows of `tile_members` as tiles of a finer zoom, with centers in tile widths."""
+    x, y = F.col("x"), F.col("y")
+    magnified = members.withColumns({"x": x * 2**zoom, "y": y * 2**zoom})
+    return _summarize(magnified, x / 2**zoom, y / 2**zoom, zoom, zoom)
+
+
+def _summarize(
+    points: DataFrame, unit_x: Column, unit_y: Column, min_zoom: int, max_zoom: int
+) -> DataFrame:
     finest = F.lit(max_zoom)
 
     def coarser_tile(name: str) -> Column:
@@ -33,7 +97,7 @@ def tile_pyramid(points: DataFrame, max_zoom: int = 8) -> DataFrame:
         points.groupBy(_tile(unit_x, finest), _tile(unit_y, finest), "label")
         .agg(F.count("*"), F.sum("x"), F.sum("y"), F.min("id"))
         .toDF("tile_x", "tile_y", "label", "n_points", "sum_x", "sum_y", "example_id")
-        .withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(max_zoom))))
+        .withColumn("zoom", F.explode(F.sequence(F.lit(min_zoom), finest)))
         .groupBy("zoom", coarser_tile("tile_x"), coarser_tile("tile_y"), "label")
         .agg(*totals, F.min("example_id").alias("example_id"))
         .groupBy(*tile)
@@ -50,26 +114,6 @@ def tile_pyramid(points: DataFrame, max_zoom: int = 8) -> DataFrame:
     )
 
 
-def tile_members(points: DataFrame, max_zoom: int = 8) -> DataFrame:
-    """Every (id, label, x, y) row at every zoom, with its tile of `tile_pyramid`.
-
-    x and y are scaled into the unit square, and `row_index` numbers the points by id and label.
-    """
-    points, unit_x, unit_y = _in_unit_square(points)
-    scaled = points.select("id", "label", unit_x.alias("x"), unit_y.alias("y"))
-    zoom = F.explode(F.sequence(F.lit(0), F.lit(max_zoom)))
-    return with_position(scaled, ["id", "label"]).withColumn("zoom", zoom).select(
-        "id",
-        "label",
-        "zoom",
-        _tile(F.col("x"), F.col("zoom")).alias("tile_x"),
-        _tile(F.col("y"), F.col("zoom")).alias("tile_y"),
-        F.col("position").alias("row_index"),
-        "x",
-        "y",
-    )
-
-
 def _in_unit_square(points: DataFrame) -> tuple[DataFrame, Column, Column]:
     """The stored points, and their x and y as shares of the smallest square around them all."""
     points, left, bottom, side = checkpoint_measured(

@@ -8,16 +8,20 @@ from importlib.resources import files
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A page shows the tiles of one zoom level, so at most 65,536 marks for a cohort of any size. Each
-# mark names its tile, by which gold/tile-samples lists all of its samples.
+from countscape.operators.map_tiles import Tile
+
+# A page cuts its region into 256 by 256 marks at most, for a cohort of any size. Each mark names
+# its tile, which can be the region of a further page.
 MAX_PAGE_ZOOM = 8
 
 
-def render_page(tiles: DataFrame, label_column: str, zoom: int = MAX_PAGE_ZOOM) -> str:
-    """The HTML that draws each occupied tile of that zoom as one mark."""
-    if zoom > MAX_PAGE_ZOOM:
-        raise ValueError(f"a page holds the tiles of zoom {MAX_PAGE_ZOOM} at most, not {zoom}")
-    marks = tiles.where(F.col("zoom") == zoom).select(
+def render_page(
+    tiles: DataFrame, label_column: str, zoom: int = MAX_PAGE_ZOOM, region: Tile = Tile()
+) -> str:
+    """The HTML that draws each occupied tile of that zoom within `region` as one mark."""
+    if not 0 <= zoom - region.zoom <= MAX_PAGE_ZOOM:
+        raise ValueError(f"zoom {zoom} is not within {MAX_PAGE_ZOOM} levels below {region}")
+    marks = tiles.where(region.covers(zoom)).select(
         F.round("center_x", 4).alias("x"),
         F.round("center_y", 4).alias("y"),
         F.col("n_points").alias("size"),

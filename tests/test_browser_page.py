@@ -7,8 +7,9 @@ import re
 
 import pytest
 
-from countscape.operators.map_tiles import tile_pyramid
+from countscape.operators.map_tiles import Tile, close_up, members_at, tile_members, tile_pyramid
 from countscape.sources.browser_page import MAX_PAGE_ZOOM, render_page
+from tests.comparison import assert_rows
 
 # Made up for the test: a label that would run as code if the page took it for markup.
 HOSTILE_LABEL = "</script><script>alert('é')</script>"
@@ -31,3 +32,17 @@ def test_the_page_holds_every_sample_and_its_labels_stay_text(tiles):
 def test_a_zoom_with_too_many_tiles_is_refused(tiles):
     with pytest.raises(ValueError):
         render_page(tiles, "tissue", MAX_PAGE_ZOOM + 1)
+
+
+def test_an_enlarged_tile_tells_its_samples_apart_and_shows_no_others(spark):
+    crowd = [(f"s{step}", "lung", 0.5 + step / 2**16, 0.25) for step in range(5)]
+    corners = [("low", "skin", 0.0, 0.0), ("high", "skin", 1.0, 1.0)]
+    points = spark.createDataFrame([*crowd, *corners], ["id", "label", "x", "y"])
+    members = tile_members(points, 16)
+    stored = members.where("zoom = 8")
+    assert_rows(members_at(stored, 16), members.where("zoom = 16").collect())
+
+    page = render_page(close_up(stored, 16), "tissue", 16, Tile(8, 128, 64))
+    marks = json.loads(re.search(r'application/json">(.*?)</script>', page)[1])["marks"]
+    expected = [(f"s{step}", 2**15 + step, f"16 {2**15 + step} {2**14}") for step in range(5)]
+    assert [(mark["id"], mark["x"], mark["tile"]) for mark in marks] == expected

@@ -47,6 +47,11 @@ def test_a_delivery_goes_from_its_manifest_to_a_map(spark, odd_data, lake, run,
 
     assert_rows(run("locate", "--tile", "0", "0", "0").select("id"), [("n1",), ("n2",), ("n5",)])
     assert run("locate", "--sample", "n2").count() == 9
+    point = run("locate", "--sample", "n2").first()
+    deep = ["12", *(str(min(int(unit * 2**12), 2**12 - 1)) for unit in (point.x, point.y))]
+    assert ("n2", 12) in run("enlarge", "--tile", *deep).select("id", "zoom").collect()
+    page = Storage(spark).read_text(f"{lake.base}/pages/map-0-tile-{'-'.join(deep)}.html")
+    assert '"column": "race"' in page and '"tile": "20 ' in page
     assert_rows(run("runs").select("job", "run_no"), [("gold-layout", 1), ("browser-points", 1)])
 
     capsys.readouterr()
