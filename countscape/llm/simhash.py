@@ -49,9 +49,16 @@ def drop_near_duplicates(
 
     Exactly one row stays even if it is repeated, or shares its doc_id with another of its group.
     """
-    _, groups = _group(documents, shingle_words, max_distance)
-    kept = corpus.keyed_rows(documents).join(_leaders(groups).select("document"), "document")
-    return kept.dropDuplicates(["document"]).select("row.*")
+    prints, groups = _group(documents, shingle_words, max_distance)
+    leaders = _leaders(groups).select("document", F.lit(True).alias("leads"))
+    tallies = prints.groupBy("document").count().join(leaders, "document", "left")
+    # Most rows lead their group and occur once. Listing only the others keeps the join small.
+    others, _ = store(tallies.where("leads IS NULL OR count > 1"))
+    rows, repeated = corpus.keyed_rows(documents), others.where("leads")
+    kept = rows.join(others, "document", "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.union(rows.join(repeated, "document", "left_semi").dropDuplicates(["document"]))
+    return kept.select("row.*")
 
 
 def shingle_fingerprint(text: Column, shingle_words: int) -> Column:
