@@ -1,15 +1,15 @@
 """Removal of lines that repeat across a corpus, exactly or with small changes.
 
 Lines travel as hashes. Exact repeats collapse in an aggregation, so a line in a third of all
-documents is one row from then on. Text is fetched only for distinct lines whose fingerprint lies
-close to another's, and the documents are shuffled once, to have their lines taken out.
+documents is one row from then on. Text is fetched only for distinct lines that share a bucket of
+`edit_join` with another, and the documents are shuffled once, to have their lines taken out.
 """
 
 from __future__ import annotations
 
-import operator
 import re
 import string
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,16 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countscape.functions.vectors import ragged_lists
-from countscape.llm import corpus
-from countscape.llm.edit_distance import edit_similarity
-from countscape.llm.pigeonhole import linked_groups, near_fingerprints
+from countscape.llm import corpus, edit_join
 from countscape.llm.sieve import Sieve
-from countscape.llm.simhash import majority_bits
-from countscape.llm.words import hash_words, scramble, sequence_hashes
+from countscape.llm.words import hash_words, sequence_hashes
 from countscape.operators.joins import join_salted
 from countscape.session import store
 
-MAX_DISTANCE = 5
 MIN_SIMILARITY = 0.8
 
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum()).replace(b"\n", b"")
@@ -36,27 +32,25 @@ _WIDE_PUNCTUATION = re.compile(r"[\u00a0-\u00bf\u2000-\u206f\u3000-\u3003\u3008-
 
 
 def remove_repeated_lines(
-    documents: DataFrame, max_distance: int = MAX_DISTANCE, min_similarity: float = MIN_SIMILARITY
+    documents: DataFrame, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
     """One row per input row: doc_id, its remaining `text`, `n_lines` and its `removed_lines`.
 
     Lines end at line feeds and are numbered from 0. They are compared as words, ignoring case,
-    punctuation and the value of digits. Two lines are linked if the SimHashes of their distinct
-    words differ in at most `max_distance` bits and their `edit_similarity` is `min_similarity` or
-    more. Of each connected group, the earliest line of the smallest doc_id stays.
+    punctuation and the value of digits. Two lines are linked if their `edit_similarity` is
+    `min_similarity` or more. Of each connected group, the earliest line of the smallest doc_id
+    stays.
 
     Lines without words always stay, and so a null or empty text is unchanged. Rows equal in doc_id
     and text count as one document and get the same result. A null doc_id comes after all others.
     """
-    cleaned = _clean(documents.select("doc_id", "text"), max_distance, min_similarity)
+    cleaned = _clean(documents.select("doc_id", "text"), min_similarity)
     return cleaned.select("row.doc_id", "row.text", "n_lines", "removed_lines")
 
 
-def drop_repeated_lines(
-    documents: DataFrame, max_distance: int = MAX_DISTANCE, min_similarity: float = MIN_SIMILARITY
-) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Whole rows with the text of `remove_repeated_lines`, less those that it leaves blank."""
-    cleaned = _clean(documents, max_distance, min_similarity)
+    cleaned = _clean(documents, min_similarity)
     untouched = F.size("removed_lines") == 0
     return cleaned.where(untouched | F.col("row.text").rlike(r"\S")).select("row.*")
 
@@ -69,45 +63,60 @@ def normalize(text: bytes) -> bytes:
 
 
 def describe_lines(texts: list[bytes]) -> pa.ListArray:
-    """For each text, the number, exact hash and fingerprint of each line that has words."""
+    """For each text, the number, exact hash, checksum and length of each line that has words."""
     plain = [normalize(text) + b"\n" for text in texts]
     block = b"".join(plain)
     starts, words = hash_words(block)
     line_ends = np.flatnonzero(np.frombuffer(block, np.uint8) == ord("\n"))
-    n_words = np.diff(np.searchsorted(starts, line_ends), prepend=0)
-    lines = np.flatnonzero(n_words)
-    exact = sequence_hashes(words, (n_words.cumsum() - n_words)[lines]).view(np.int64)
-
-    # With the line in the upper half of a key, one sort brings a line's repeated words together.
-    line_keys = lines.astype(np.uint64) << 32
-    keys = np.sort(np.repeat(line_keys, n_words[lines]) | words >> 32)
-    keys = np.concatenate([keys[:1], keys[1:][keys[1:] != keys[:-1]]])
-    prints = majority_bits(scramble(keys & 0xFFFF_FFFF), np.searchsorted(keys, line_keys))
+    lines, firsts, n_words = _worded_lines(starts, line_ends)
 
     first_lines = np.searchsorted(line_ends, np.cumsum([0, *map(len, plain)]))
     per_text = np.diff(np.searchsorted(lines, first_lines))
-    numbers = (lines - np.repeat(first_lines[:-1], per_text)).astype(np.int32)
-    columns = pa.record_batch({"number": numbers, "id": exact, "fingerprint": prints})
-    return ragged_lists(columns.to_struct_array(), per_text)
+    columns = {
+        "number": (lines - np.repeat(first_lines[:-1], per_text)).astype(np.int32),
+        "id": sequence_hashes(words, firsts).view(np.int64),
+        "checksum": np.add.reduceat(words, firsts).view(np.int64),
+        "n_words": n_words.astype(np.int32),
+    }
+    return ragged_lists(pa.record_batch(columns).to_struct_array(), per_text)
+
+
+def line_grams(texts: list[bytes], min_similarity: float) -> tuple[np.ndarray, ...]:
+    """For each leading gram of each distinct line: the line's hash, the gram, the line's length."""
+    block = b"".join(normalize(text) + b"\n" for text in texts)
+    starts, words = hash_words(block)
+    codes = np.frombuffer(block, np.uint8)
+    in_word = codes > ord(" ")
+    lengths = np.flatnonzero(in_word[:-1] > in_word[1:]) + 1 - starts
+    _, firsts, n_words = _worded_lines(starts, np.flatnonzero(codes == ord("\n")))
+    ids = sequence_hashes(words, firsts).view(np.int64)
+    owners, grams = edit_join.leading_grams(words, lengths, n_words, min_similarity)
+    is_first = np.zeros(len(ids), bool)
+    is_first[np.unique(ids, return_index=True)[1]] = True
+    kept = is_first[owners]
+    return ids[owners[kept]], grams[kept], n_words[owners[kept]]
+
+
+def _worded_lines(starts: np.ndarray, line_ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The lines that have words, the first word of each, and its number of words."""
+    n_words = np.diff(np.searchsorted(starts, line_ends), prepend=0)
+    lines = np.flatnonzero(n_words)
+    return lines, (n_words.cumsum() - n_words)[lines], n_words[lines]
 
 
-def _clean(documents: DataFrame, max_distance: int, min_similarity: float) -> DataFrame:
+def _clean(documents: DataFrame, min_similarity: float) -> DataFrame:
     """Each `row` with its remaining text, beside `n_lines` and `removed_lines`."""
-
-    def similar(first: bytes, second: bytes) -> bool:
-        words = normalize(first).split(), normalize(second).split()
-        # Words equal in place give a lower bound, which settles most pairs without the edit table.
-        in_place = sum(map(operator.eq, *words)) / max(map(len, words))
-        return in_place >= min_similarity or edit_similarity(*words) >= min_similarity
-
+    if not 0 < min_similarity <= 1:
+        raise ValueError("min_similarity must lie above 0 and be at most 1")
     lines, _ = store(_hash_lines(documents))
     earliest = F.min("place").alias("place")
-    copies = lines.groupBy("id", "fingerprint")
-    distinct, n_distinct = store(copies.agg(earliest, (F.count("*") > 1).alias("repeats")))
-    near, _ = store(near_fingerprints(distinct, n_distinct, max_distance))
-    suspects, n_suspects = store(join_salted(distinct, near, ["fingerprint"]))
-    quoted, _ = store(_with_text(suspects, n_suspects, documents))
-    groups, _ = store(linked_groups(quoted, n_suspects, max_distance, similar))
+    copies = lines.groupBy("id", "checksum")
+    distinct, _ = store(copies.agg(earliest, (F.count("*") > 1).alias("repeats")))
+    n_words = lines.agg(F.sum("n_words")).first()[0] or 0
+    members, _ = store(_shared_buckets(documents, n_words, min_similarity))
+    suspects, n_suspects = store(distinct.join(members.select("id").distinct(), "id", "left_semi"))
+    quoted, _ = store(_with_text(suspects.select("id", "place"), n_suspects, documents))
+    groups, _ = store(edit_join.similar_groups(quoted, members, min_similarity).drop("sketch"))
     edited = groups.join(groups.groupBy("component").agg(earliest), "place", "left_anti")
 
     removed = _later_copies(lines, distinct).union(edited.select("place")).select("place.*")
@@ -116,34 +125,49 @@ def _clean(documents: DataFrame, max_distance: int, min_similarity: float) -> Da
 
 
 def _hash_lines(documents: DataFrame) -> DataFrame:
-    """The `place`, exact hash (`id`) and `fingerprint` of every line that has words."""
-    line_list = "array<struct<number int, id bigint, fingerprint bigint>>"
+    """The `place`, exact hash (`id`), `checksum` and `n_words` of every line that has words."""
+    line_list = "array<struct<number int, id bigint, checksum bigint, n_words int>>"
     lines = corpus.map_texts(describe_lines, line_list, corpus.utf8())
     # An inner explode would imply a filter, for which Spark would describe every text once more.
     return (
         documents.select(corpus.identity().alias("document"), lines.alias("lines"))
         .select("document", F.inline_outer("lines"))
         .where(F.col("number").isNotNull())
-        .select(_place(), "id", "fingerprint")
+        .select(_place(), "id", "checksum", "n_words")
     )
 
 
+def _shared_buckets(documents: DataFrame, n_words: int, min_similarity: float) -> DataFrame:
+    """Rows of (bucket, id), in which any two similar lines have a bucket in common."""
+    n_shards = 1 + n_words // edit_join.WORDS_PER_SHARD
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in corpus.chunks(batches, "text"):
+            grams = line_grams(chunk["text"].to_pylist(), min_similarity)
+            yield from edit_join.gram_blocks(*grams, n_shards)
+
+    grams = documents.select(corpus.utf8().alias("text")).mapInArrow(blocks, edit_join.BLOCK_SCHEMA)
+    return edit_join.shared_buckets(grams, min_similarity)
+
+
 def _with_text(lines: DataFrame, n_lines: int, documents: DataFrame) -> DataFrame:
-    """Add each line's text as `payload`. A sieve keeps most other text out of the shuffle."""
+    """Add each line's words as `payload`, and their `sketch`. A sieve holds most other text back."""
     texts = (
         documents.select(corpus.identity().alias("document"), "text")
         .select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
         .select(_place(), corpus.utf8("line").alias("payload"))
     )
     likely = Sieve.of(lines, F.xxhash64("place"), n_lines).keep(texts, F.xxhash64("place"))
-    return lines.join(likely, "place").dropDuplicates(["place"])
+    plain = corpus.map_texts(lambda raw: list(map(normalize, raw)), "binary", F.col("payload"))
+    quoted = lines.join(likely, "place").dropDuplicates(["place"])
+    return quoted.withColumns({"payload": plain, "sketch": edit_join.sketch(plain)})
 
 
 def _later_copies(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     """The `place` of every line that has the same words as an earlier one."""
     repeated, n_repeated = store(distinct.where("repeats").withColumnRenamed("place", "first"))
     likely, _ = store(Sieve.of(repeated, F.col("id"), n_repeated).keep(lines, F.col("id")))
-    copies = join_salted(likely, repeated, ["id", "fingerprint"])
+    copies = join_salted(likely, repeated, ["id", "checksum"])
     return copies.where(F.col("place") != F.col("first")).select("place")
 
 

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter, defaultdict
+
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from countscape.llm import line_dedup, queries
+from countscape.llm import edit_join, line_dedup, queries
 from countscape.llm.edit_distance import edit_similarity
-from countscape.llm.line_dedup import describe_lines, normalize
+from countscape.llm.line_dedup import line_grams, normalize
 from countscape.llm.sieve import Sieve, may_hold
 from countscape.llm.words import hash_words
 from tests import brute_force
@@ -27,6 +31,22 @@ def similarity_by_table(first: list, second: list) -> float:
     return (longer - row[-1]) / longer
 
 
+def similar_pairs(lines: list[list]) -> list[tuple[int, int]]:
+    """All pairs at 0.8 or more. Only those with too few words in common skip the edit table."""
+    lengths, holders, pairs = np.array(list(map(len, lines))), defaultdict(list), []
+    for a, line in enumerate(lines):
+        for word, count in Counter(line).items():
+            for repeat in range(count):
+                holders[word, repeat].append(a)
+    holders = {key: np.array(found) for key, found in holders.items()}
+    for a, line in enumerate(lines):
+        own = [holders[word, at] for word, count in Counter(line).items() for at in range(count)]
+        common = np.bincount(np.concatenate(own))[:a] / np.maximum(lengths[:a], len(line))
+        others = np.flatnonzero(common >= 0.8).tolist()
+        pairs += [(a, b) for b in others if similarity_by_table(line, lines[b]) >= 0.8]
+    return pairs
+
+
 def expected_texts(rows: list[tuple]) -> list[tuple]:
     """For documents with distinct ids: doc_id, the remaining text, its lines and those removed."""
     firsts = {}
@@ -34,13 +54,7 @@ def expected_texts(rows: list[tuple]) -> list[tuple]:
         for number, line in enumerate(text.encode().split(b"\n")):
             firsts.setdefault(b" ".join(normalize(line).split()), (doc_id, number))
     lines = list(filter(None, firsts))
-    prints = describe_lines(lines).flatten().field("fingerprint").to_numpy().view(np.uint64)
-    links = [
-        (a, b)
-        for a in range(len(lines))
-        for b in np.flatnonzero(np.bitwise_count(prints[:a] ^ prints[a]) <= 5).tolist()
-        if similarity_by_table(lines[a].split(), lines[b].split()) >= 0.8
-    ]
+    links = similar_pairs([line.split() for line in lines])
     kept = {firsts[lines[at]] for at in brute_force.components(range(len(lines)), links).values()}
     expected = []
     for doc_id, text in rows:
@@ -70,6 +84,41 @@ def test_edited_lines_go_but_the_same_words_in_another_order_stay(spark):
     assert_rows(line_dedup.remove_repeated_lines(corpora.frame(spark, rows)), expected)
 
 
+def test_copies_with_every_fifth_word_changed_go_at_any_length(spark):
+    rows = []
+    for n_words in (5, 10, 15, 50, 200):
+        words = corpora.words(n_words, n_words)
+        edited = ["substituted" if at % 5 == 2 else word for at, word in enumerate(words)]
+        rows += [(n_words, " ".join(words)), (1000 + n_words, " ".join(edited))]
+    kept = line_dedup.drop_repeated_lines(corpora.frame(spark, rows))
+    assert_rows(kept.select("doc_id", "text"), rows[::2])
+
+
+def test_crowded_buckets_of_several_groups_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(edit_join, "ROWS_PER_SLICE", 8)
+    monkeypatch.setattr(edit_join, "WORDS_PER_SHARD", 500)
+    draw = random.Random(1)
+    rows = [(at, " ".join(draw.choices("abc", k=draw.randint(4, 11)))) for at in range(400)]
+    assert_rows(
+        line_dedup.remove_repeated_lines(corpora.frame(spark, rows)).select("doc_id", "text"),
+        [row[:2] for row in expected_texts(rows)],
+    )
+
+
+@pytest.mark.parametrize("n_known", [3, 1000])
+def test_lines_share_a_leading_gram_at_their_own_similarity(n_known):
+    draw, known = random.Random(2), corpora.words(5, n_known)
+    for _ in range(1000):
+        first = draw.choices(known, k=draw.randint(1, 30))
+        second = list(first)
+        for _ in range(draw.randint(0, 8)):
+            at = draw.randint(0, len(second))
+            second[at : at + draw.randint(0, 1)] = draw.choices(known, k=draw.randint(0, 1))
+        if similarity := similarity_by_table(first, second):
+            texts = (" ".join(words).encode() for words in (first, second))
+            assert np.intersect1d(*(line_grams([text], similarity)[1] for text in texts)).size
+
+
 def test_a_crowd_of_edited_copies_keeps_its_first_line(spark):
     words = corpora.words(2, 400)
     edits = enumerate(corpora.words(3, 2500))
