@@ -4,8 +4,8 @@ Every write goes to a new folder under `data/`. It becomes visible only when a s
 under `history/` names it, so a write that fails or is interrupted is never seen by a reader, and
 earlier versions stay readable. Nothing is ever deleted. A table has one writer at a time.
 
-Records name folders, never files. An upsert rewrites no earlier folder: it notes its keys in a
-small table, and readers leave out the earlier rows of those keys by an anti join.
+Records name folders, never files. An append adds a folder; an upsert writes the whole table to a
+new one, so every read is a plain scan.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, fields, replace
 from datetime import datetime, timezone
-from functools import reduce
 from itertools import count
 from posixpath import basename
 
@@ -36,8 +35,6 @@ log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
-# Readers broadcast the replaced keys. An upsert that would pass this number rewrites the table.
-MAX_REPLACED_KEYS = 500_000
 MAX_FILTER_KEYS = 1000
 
 # A reader decodes up to 4,096 rows of a row group at once, and a row can be a whole sample.
@@ -54,12 +51,11 @@ HISTORY_SCHEMA = """
 
 @dataclass(frozen=True)
 class Part:
-    """One written folder. `since` is the version that added it to earlier parts, or else 0."""
+    """One written folder."""
 
     path: str
     n_files: int
     n_bytes: int
-    since: int = 0
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -67,15 +63,12 @@ class Content:
     """Written data that a version can name, with its schema as JSON.
 
     `added` are the folders with rows that the version before lacked; None if it is replaced whole.
-    `replaced` is a folder of (_key, _version): older parts have lost their rows of that `key`.
     """
 
     parts: list[Part]
     schema: str
     rows_written: int | None
     added: list[str] | None = None
-    key: str | None = None
-    replaced: str | None = None
 
     @property
     def paths(self) -> list[str]:
@@ -247,7 +240,7 @@ class Table:
         if base is None:
             return self.commit(self.stage(rows), "upsert", base, message, inputs)
         new = self.stage(self._conform(rows, base))
-        keys = self._scan(new.paths, new.schema).select(key)
+        keys = self._rows(new).select(key)
         return self.commit(self._swap(base, keys, new), "upsert", base, message, inputs)
 
     def replace(
@@ -281,7 +274,7 @@ class Table:
             schema = _parse_schema(latest.schema)
             catalog.register_table(self.spark, self.catalog_name, latest.paths[0], schema)
         else:
-            catalog.register_view(self.spark, self.catalog_name, _rows_in_sql(latest))
+            catalog.register_view(self.spark, self.catalog_name, _union_in_sql(latest))
 
     def analyze(self) -> None:
         """Give the catalog the statistics by which the optimizer plans joins of this table."""
@@ -290,29 +283,11 @@ class Table:
     def _swap(self, base: Version, keys: DataFrame, new: Content) -> Content:
         """The content of `base` without the rows that match `keys`, and with the `new` ones."""
         (key,) = keys.columns
-        if base.key in (None, key):
-            marks = keys.dropna().select("*", F.lit(base.version + 1)).toDF("_key", "_version")
-            if base.replaced:
-                marks = marks.union(self._replaced_keys(base))
-            noted = self.stage(marks.groupBy("_key").agg(F.max("_version").alias("_version")))
-            if noted.rows_written <= MAX_REPLACED_KEYS:
-                return replace(_extended(base, new), key=key, replaced=noted.paths[0])
         rest = join_lookup(self._rows(base), keys.distinct(), key, "left_anti")
         return replace(self.stage(self._rows(new).unionByName(rest)), added=new.paths)
 
     def _rows(self, content: Content) -> DataFrame:
-        if not content.replaced:
-            return self._scan(content.paths, content.schema)
-        parts = [
-            self._scan([part.path], content.schema).withColumn("_since", F.lit(part.since))
-            for part in content.parts
-        ]
-        keys, outdated = F.broadcast(self._replaced_keys(content)), F.expr(_outdated(content))
-        return reduce(DataFrame.union, parts).join(keys, outdated, "left_anti").drop("_since")
-
-    def _replaced_keys(self, content: Content) -> DataFrame:
-        key_type = _parse_schema(content.schema)[content.key].dataType.simpleString()
-        return self.spark.read.schema(f"_key {key_type}, _version int").parquet(content.replaced)
+        return self._scan(content.paths, content.schema)
 
     def _conform(self, rows: DataFrame, base: Version) -> DataFrame:
         schema = _parse_schema(base.schema)
@@ -340,27 +315,15 @@ def current_versions(sources: Iterable[Table]) -> dict[str, int]:
 
 def _extended(base: Version, new: Content) -> Content:
     """The content of `base`, followed by what has just been staged."""
-    parts = [*base.parts, *(replace(part, since=base.version + 1) for part in new.parts)]
+    parts = [*base.parts, *new.parts]
     return replace(base, parts=parts, rows_written=new.rows_written, added=new.paths)
 
 
-def _outdated(content: Content) -> str:
-    return f"{quoted(content.key)} = _key AND _since < _version"
-
-
-def _rows_in_sql(content: Content) -> str:
-    """The query that a view needs to show what `Table.read` does."""
+def _union_in_sql(content: Content) -> str:
+    """The query of a view over several folders."""
     columns = ", ".join(map(quoted, _parse_schema(content.schema).names))
-    parts = " UNION ALL ".join(
-        f"SELECT {columns}, {part.since} AS _since FROM parquet.{quoted(part.path)}"
-        for part in content.parts
-    )
-    if not content.replaced:
-        return f"SELECT {columns} FROM ({parts})"
-    return (
-        f"SELECT /*+ BROADCAST(replaced) */ {columns} FROM ({parts}) AS parts"
-        f" ANTI JOIN parquet.{quoted(content.replaced)} AS replaced ON {_outdated(content)}"
-    )
+    scans = (f"SELECT {columns} FROM parquet.{quoted(path)}" for path in content.paths)
+    return " UNION ALL ".join(scans)
 
 
 def _parse_schema(schema: str) -> StructType:

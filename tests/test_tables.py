@@ -83,25 +83,23 @@ def test_other_columns_are_refused(table, rows):
         table.append(rows(("b", 2)).withColumn("n", F.col("n").cast("string")))
 
 
-def test_upserts_rewrite_no_file_and_the_last_one_of_a_key_wins(spark, table, rows):
+def test_upserts_keep_earlier_files_and_the_last_one_of_a_key_wins(spark, table, rows):
     table.overwrite(rows(("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5)))
     before = set(table.read().inputFiles())
     table.upsert(rows(("a", 6), ("d", 7), (None, 8)), "id")
     table.append(rows(("a", 9)))
-    assert table.upsert(rows(("d", 10)), "id").rows_written == 1
+    assert table.upsert(rows(("d", 10)), "id").rows_written == 7
     expected = [("a", 6), ("a", 9), ("b", 3), ("c", 4), (None, 5), (None, 8), ("d", 10)]
     assert_rows(table.read(), expected)
     assert_rows(spark.table(table.catalog_name), expected)
-    assert before <= set(table.read().inputFiles())
+    assert before == set(table.read(0).inputFiles())
 
 
-def test_too_many_replaced_keys_or_another_key_rewrite_the_table(table, rows, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_REPLACED_KEYS", 1)
+def test_an_upsert_by_any_key_leaves_one_folder_that_is_the_whole_table(spark, table, rows):
     table.overwrite(rows(("a", 1), ("b", 2), ("c", 3)))
-    assert table.upsert(rows(("a", 4)), "id").replaced
-    assert not table.upsert(rows(("b", 5)), "id").replaced
-    assert table.upsert(rows(("c", 6)), "id").replaced
-    assert not table.upsert(rows(("d", 4)), "n").replaced
+    for row, key in [(("a", 4), "id"), (("b", 5), "id"), (("c", 6), "id"), (("d", 4), "n")]:
+        (folder,) = table.upsert(rows(row), key).paths
+        assert_rows(spark.read.parquet(folder), table.read().collect())
     assert_rows(table.read(), [("b", 5), ("c", 6), ("d", 4)])
     assert_rows(table.added_after(1), [("b", 5), ("c", 6), ("d", 4)])
 
@@ -115,8 +113,10 @@ def test_a_commit_lists_only_what_it_wrote_and_names_no_file(spark, table, rows,
         return measure(storage, location)
 
     monkeypatch.setattr(Storage, "measure", record_and_measure)
+    appended = table.append(rows(("40", 2)))
     upserted = table.upsert(rows(("7", 2)), "id")
-    assert (many.n_files, upserted.n_files) == (40, 41)
+    assert (many.n_files, appended.n_files) == (40, 41)
+    assert upserted.n_files == len(table.read().inputFiles())
     assert set(measured).isdisjoint(many.paths)
     assert ".parquet" not in repr(upserted)
 
@@ -127,6 +127,12 @@ def test_replacing_a_key_by_no_rows_removes_it(table, rows):
     assert_rows(table.read(), [("b", 4), ("c", 3)])
 
 
+def test_removed_rows_are_in_no_file_of_the_new_version(spark, table, rows):
+    table.overwrite(rows(("a", 1), ("b", 2)))
+    version = table.replace(rows(("a", 0)).select("id"), rows())
+    assert_rows(spark.read.parquet(*version.paths), [("b", 2)])
+
+
 def test_added_rows_are_known_until_the_table_is_overwritten(table, rows):
     table.overwrite(rows(("a", 1), ("b", 2)))
     table.upsert(rows(("a", 3)), "id")
@@ -162,10 +168,10 @@ def test_compaction_merges_small_files_and_keeps_large_ones(spark, table):
     large = spark.range(20_000, numPartitions=1).select(F.xxhash64("id").alias("id"))
     table.overwrite(large)
     table.append(spark.range(12, numPartitions=12))
-    before = table.upsert(large.limit(1).union(spark.range(1)).coalesce(1), "id")
+    before = table.append(spark.range(12, 13, numPartitions=1))
     after = table.compact(target_bytes=100_000)
     assert (before.n_files, after.n_files, after.rows_written) == (14, 2, 13)
-    assert_rows(table.read(), large.union(spark.range(12)).collect())
+    assert_rows(table.read(), large.union(spark.range(13)).collect())
     assert table.compact(target_bytes=100_000).paths == after.paths
 
 
