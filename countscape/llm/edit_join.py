@@ -3,7 +3,8 @@
 An edit spoils at most three of a line's runs of three words, its *grams*. Rank all grams in one
 order, and let each line choose one more of its first grams than the allowed edits can spoil. Two
 similar lines then both choose the first gram that they share, and meet in its *bucket* (the prefix
-filter of Chaudhuri et al., 2006). Long grams rank first, as they are rare; that changes no result.
+filter of Chaudhuri et al., 2006). Grams that are rare in a sample rank first, which keeps stock
+phrases out of the buckets and changes no result.
 
 A line first tries two others of each bucket, which connects most of a crowd of copies. Only the
 *strays* outside a bucket's largest group then have to meet the rest of it.
@@ -13,7 +14,7 @@ from __future__ import annotations
 
 import math
 import operator
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from countscape.functions.vectors import ragged_lists
 from countscape.llm import corpus
 from countscape.llm.edit_distance import edit_similarity
 from countscape.llm.sieve import Sieve
-from countscape.llm.words import hash_words, scramble
+from countscape.llm.words import scramble
 from countscape.operators.components import connected_components
 from countscape.operators.joins import join_salted
 from countscape.session import store
@@ -33,8 +34,20 @@ GRAM_WORDS = 3
 WORDS_PER_SHARD = 1_000_000
 ROWS_PER_SLICE = 1024
 SKETCH_LONGS = 4
+CROWD_ROWS = 16
 
-BLOCK_SCHEMA = "tile bigint, shard bigint, keys array<int>, ids array<bigint>, sizes array<tinyint>"
+# Unrelated lines of over this many words fill a sketch up, so they get a wide one as well.
+LONG_LINE_WORDS = 128
+WORDS_PER_WIDE_LONG = 32
+
+BLOCK_SCHEMA = "tile bigint, shard bigint, entries binary"
+
+# Grams outnumber lines by far, so they name their line only by a *tag*: five bytes of its id.
+_ENTRY = np.dtype([("key", "<u4"), ("tag_low", "<u4"), ("tag_high", "u1"), ("size", "i1")])
+_TAG_MASK = 2**40 - 1
+
+_SLOT_BITS = 22
+_GRAM_FACTOR = 0x9E3779B97F4A7C15
 
 # A line's size is the logarithm of its number of words, in steps that fit one byte.
 _SIZES_PER_DOUBLING = 12
@@ -44,24 +57,32 @@ _ANY_SIZE = -1
 _SLACK = 1e-6
 
 
+def commonness(words: np.ndarray, n_words: np.ndarray, min_similarity: float) -> np.ndarray:
+    """From the words of some distinct lines: two rows that grade the hashes of words and grams."""
+    grams = _gram_hashes(words, n_words, _gram_size(min_similarity))
+    levels = np.zeros((2, 1 << _SLOT_BITS), np.uint8)
+    slots, counts = np.unique(_slots(words), return_counts=True)
+    levels[0, slots] = np.minimum(3 * np.log2(1 + counts), 60)
+    slots, counts = np.unique(_slots(grams), return_counts=True)
+    levels[1, slots] = np.where(counts > 2, 60 * GRAM_WORDS + 2 * np.log2(counts), 0)
+    return levels
+
+
 def leading_grams(
-    words: np.ndarray, lengths: np.ndarray, n_words: np.ndarray, min_similarity: float
+    words: np.ndarray, n_words: np.ndarray, min_similarity: float, levels: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The line and hash of each chosen gram, given the hashes and lengths of all lines' words."""
-    # At a low similarity, edits could spoil every long gram, so shorter ones are taken.
-    size = max(size for size in range(1, GRAM_WORDS + 1) if size * (1 - min_similarity) <= 1)
-    lines, n_grams = np.arange(len(n_words)), n_words + size - 1
-    owners = np.repeat(lines, n_grams)
-    places = np.arange(len(words)) + np.repeat((lines + 1) * (size - 1), n_words)
-    padded_words, padded_lengths = np.zeros((2, len(owners) + size - 1), np.uint64)
-    padded_words[places], padded_lengths[places] = words, lengths
-
-    grams, widths = np.zeros((2, len(owners)), np.uint64)
-    for shift in range(size):
-        grams = scramble(grams + padded_words[shift : shift + len(owners)])
-        widths += padded_lengths[shift : shift + len(owners)]
+    """The line and hash of each chosen gram, given the hashes of all lines' words.
+
+    Lines that are to meet must be given the same `levels` of `commonness`, or none.
+    """
+    size = _gram_size(min_similarity)
+    grams, n_grams = _gram_hashes(words, n_words, size), n_words + size - 1
+    owners = np.repeat(np.arange(len(n_words)), n_grams)
     # With the line in the upper half of a rank, one sort orders the grams of every line.
-    ranks = owners.view(np.uint64) << 32 | (255 - np.minimum(widths, 255)) << 24 | grams >> 40
+    ranks = owners.view(np.uint64) << 32 | grams >> 40
+    if levels is not None:
+        by_words = sum(_gram_columns(levels[0][_slots(words)], n_words, size, padding=45))
+        ranks |= np.maximum(by_words, levels[1][_slots(grams)]).astype(np.uint64) << 24
     n_spoiled = (size * (1 - min_similarity) * n_words + _SLACK).astype(np.int64)
     last = np.sort(ranks)[n_grams.cumsum() - n_grams + np.minimum(n_spoiled, n_grams - 1)]
     chosen = np.flatnonzero(ranks <= np.repeat(last, n_grams))
@@ -73,90 +94,167 @@ def gram_blocks(
 ) -> Iterator[pa.RecordBatch]:
     """Pack the grams of distinct lines by shard. Most are unique, and not worth a row each."""
     buckets = (grams % (n_shards << 32)).view(np.int64)
-    order = np.argsort(buckets, kind="stable")
+    order = np.argsort(buckets)
     is_new = (np.diff(buckets[order], prepend=-1) != 0) | (np.diff(ids[order], prepend=0) != 0)
     buckets, ids, n_words = (column[order[is_new]] for column in (buckets, ids, n_words))
-    sizes = np.minimum(np.log2(n_words) * _SIZES_PER_DOUBLING, 127).astype(np.int8)
+    entries, tags = np.empty(len(buckets), _ENTRY), ids & _TAG_MASK
+    entries["key"], entries["tag_low"], entries["tag_high"] = buckets, tags, tags >> 32
+    entries["size"] = np.minimum(np.log2(n_words) * _SIZES_PER_DOUBLING, 127)
 
     def block(rows: np.ndarray, tile: int | None = None) -> pa.RecordBatch:
         shards, counts = np.unique(buckets[rows] >> 32, return_counts=True)
+        parts = np.split(entries.compress(rows), counts.cumsum())[:-1]
         return pa.record_batch(
             {
                 "tile": shards if tile is None else np.full_like(shards, tile),
                 "shard": shards,
-                "keys": ragged_lists(buckets[rows].astype(np.int32), counts),
-                "ids": ragged_lists(ids[rows], counts),
-                "sizes": ragged_lists(sizes[rows], counts),
+                "entries": pa.array([part.tobytes() for part in parts], pa.binary()),
             }
         )
 
-    # Two lines stand in for a full bucket. The others go to a negative tile, and crowd no shard.
+    # A few lines stand in for a full bucket. The others go to a negative tile, and crowd no shard.
     is_spare = np.zeros(len(buckets), bool)
-    is_spare[2:] = buckets[2:] == buckets[:-2]
-    sizes[:-1][is_spare[1:]] = sizes[is_spare] = _ANY_SIZE
+    is_spare[CROWD_ROWS:] = buckets[CROWD_ROWS:] == buckets[:-CROWD_ROWS]
+    entries["size"][:-1][is_spare[1:]] = entries["size"][is_spare] = _ANY_SIZE
     yield block(~is_spare)
     if is_spare.any():
         yield block(is_spare, int(ids.sum()) | -(2**63))
 
 
-def shared_buckets(blocks: DataFrame, min_similarity: float) -> DataFrame:
-    """From `gram_blocks`, each (bucket, id) whose bucket may hold another line of like length."""
+def tag() -> Column:
+    """The part of a line's `id` by which `shared_buckets` knows it."""
+    return F.col("id").bitwiseAND(_TAG_MASK).alias("tag")
 
-    def members(tile: pa.Table) -> pa.Table:
-        return _accompanied(tile, min_similarity)
-
-    return blocks.groupBy("tile").applyInArrow(members, "bucket bigint, id bigint").distinct()
 
+def shared_buckets(blocks: DataFrame, clashes: DataFrame, min_similarity: float) -> DataFrame:
+    """From `gram_blocks`, each (bucket, tag) whose bucket may hold another line of like length.
 
-def sketch(payload: Column) -> Column:
-    """A line's number of words, followed by bits of which each of its words flips one."""
+    Lines with one tag look like copies here, so each tag in `clashes` gets a bucket of its own.
+    """
 
-    def sketches(lines: list[bytes]) -> pa.ListArray:
-        starts, words = hash_words(b" ".join(lines))
-        owners = np.searchsorted(np.cumsum([len(line) + 1 for line in lines]), starts, "right")
-        table = np.zeros((len(lines), 1 + SKETCH_LONGS), np.int64)
-        table[:, 0] = np.bincount(owners, minlength=len(lines))
-        bits = (words % (64 * SKETCH_LONGS)).view(np.int64)
-        np.bitwise_xor.at(table, (owners, 1 + bits // 64), 1 << bits % 64)
-        return ragged_lists(pa.array(table.ravel()), np.full(len(lines), table.shape[1]))
+    def members(tile: pa.Table) -> pa.Table:
+        return _accompanied(tile, min_similarity)
 
-    return corpus.map_texts(sketches, "array<bigint>", payload)
+    found = blocks.groupBy("tile").applyInArrow(members, "bucket bigint, tag bigint")
+    return found.union(clashes.select("tag", "tag")).distinct()
 
 
-def similar_groups(lines: DataFrame, members: DataFrame, min_similarity: float) -> DataFrame:
-    """Add `component` to stored lines with a unique `id`, words as `payload`, and their `sketch`.
+def sketches(words: np.ndarray, n_words: np.ndarray) -> pa.ListArray:
+    """Each line's number of words, followed by bits of which each of its words flips one.
 
-    `members` are their stored `shared_buckets`. A component is the smallest id that pairs with an
-    `edit_similarity` of `min_similarity` or more lead to. The result has no payload.
+    A long line ends with a second, *wide* set of bits, whose size is a power of two that suits it.
+    """
+    words, is_long = _numbered_repeats(words, n_words), n_words > LONG_LINE_WORDS
+    n_wide = is_long * (2 ** np.ceil(np.log2(n_words / WORDS_PER_WIDE_LONG))).astype(np.int64)
+    lengths = 1 + SKETCH_LONGS + n_wide
+    values, starts = np.zeros(lengths.sum(), np.int64), lengths.cumsum() - lengths
+    values[starts] = n_words
+
+    def flip(firsts: np.ndarray, bits: np.ndarray) -> None:
+        np.bitwise_xor.at(values, firsts + (bits >> 6), 1 << (bits & 63))
+
+    flip(np.repeat(starts + 1, n_words), (words % (64 * SKETCH_LONGS)).view(np.int64))
+    owners = np.repeat(np.flatnonzero(is_long), n_words[is_long])
+    upper_halves = (words[np.repeat(is_long, n_words)] >> 32).view(np.int64)
+    flip(starts[owners] + 1 + SKETCH_LONGS, upper_halves & (64 * n_wide[owners] - 1))
+    return ragged_lists(values, lengths)
+
+
+def similar_groups(
+    lines: DataFrame,
+    buckets: DataFrame,
+    quote: Callable[[DataFrame], DataFrame],
+    min_similarity: float,
+) -> DataFrame:
+    """Add `component` to stored lines with a unique `id` and one of the `sketches` as `sketch`.
+
+    `buckets` are their stored `shared_buckets`. `quote` adds to some of the lines their words, as
+    `payload`; it is asked only for those that the sketches leave in doubt. A component is the
+    smallest id that pairs with an `edit_similarity` of `min_similarity` or more lead to.
     """
-    nodes = lines.drop("payload")
-    links = _verified(_likely_pairs(lines, members, min_similarity), lines, min_similarity)
-    groups, _ = store(connected_components(nodes, links))
-    further = _verified(_stray_pairs(groups, members, min_similarity), lines, min_similarity)
+    members = _members(lines, buckets)
+    links = _verified(_likely_pairs(lines, members, min_similarity), lines, quote, min_similarity)
+    groups, _ = store(connected_components(lines, links))
+    further = _verified(_stray_pairs(groups, members, min_similarity), lines, quote, min_similarity)
     if further.isEmpty():
         return groups
     known = groups.where("id != component").select("id", "component")
-    return connected_components(nodes, further.union(known))
+    return connected_components(lines, further.union(known))
+
+
+def _numbered_repeats(words: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    """Hash each word with how often its line had it before, so that repeats do not cancel out."""
+    keys = np.sort(np.repeat(np.arange(len(n_words), dtype=np.uint64) << 32, n_words) | words >> 32)
+    places = np.arange(len(keys), dtype=np.uint64)
+    firsts = np.maximum.accumulate(places * (keys != np.roll(keys, 1)))
+    return scramble(keys << 32 | places - firsts)
+
+
+def _gram_size(min_similarity: float) -> int:
+    """At a low similarity, edits could spoil every long gram, so shorter ones are taken."""
+    return max(size for size in range(1, GRAM_WORDS + 1) if size * (1 - min_similarity) <= 1)
+
+
+def _gram_columns(
+    values: np.ndarray, n_words: np.ndarray, size: int, padding: int = 0
+) -> list[np.ndarray]:
+    """For each place in a gram, the value of the word that every gram has there."""
+    places = np.arange(len(values)) + np.repeat((np.arange(len(n_words)) + 1) * (size - 1), n_words)
+    n_grams = len(values) + len(n_words) * (size - 1)
+    padded = np.full(n_grams + size - 1, padding, values.dtype)
+    padded[places] = values
+    return [padded[shift : shift + n_grams] for shift in range(size)]
+
+
+def _gram_hashes(words: np.ndarray, n_words: np.ndarray, size: int) -> np.ndarray:
+    grams, *others = _gram_columns(words, n_words, size)
+    for column in others:
+        grams = grams * _GRAM_FACTOR + column
+    return grams
+
+
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> 64 - _SLOT_BITS).view(np.int64)
 
 
 def _accompanied(tile: pa.Table, min_similarity: float) -> pa.Table:
-    """The members of a tile's buckets that lie close in size to a member with another id."""
-    lists = [tile[name].combine_chunks() for name in ("keys", "ids", "sizes")]
-    keys, ids, sizes = (values.flatten().to_numpy() for values in lists)
-    shards = np.repeat(tile["shard"].to_numpy(), lists[0].value_lengths().to_numpy())
-    buckets = shards << 32 | keys.view(np.uint32)
+    """The members of a tile's buckets that lie close in size to a member with another tag."""
+    parts = tile["entries"].to_pylist()
+    entries = np.frombuffer(b"".join(parts), _ENTRY)
+    shards = np.repeat(tile["shard"].to_numpy(), [len(part) // _ENTRY.itemsize for part in parts])
+    buckets, sizes = shards << 32 | entries["key"], entries["size"].copy()
     order = np.argsort(buckets)
     is_first = np.diff(buckets[order], prepend=-1, append=-1) != 0
     order = order[~(is_first[:-1] & is_first[1:]) | (sizes[order] == _ANY_SIZE)]
-    order = order[np.lexsort((sizes[order], buckets[order]))]
-    buckets, ids, sizes = buckets[order], ids[order], sizes[order].astype(np.int64)
+    tags = entries["tag_high"][order].astype(np.int64) << 32 | entries["tag_low"][order]
+    rows = np.stack([tags, sizes[order], buckets[order]])
+    rows = rows[:, np.lexsort(rows)]
+    tags, sizes, buckets = rows[:, np.diff(rows, prepend=-1).any(axis=0)]
 
     reach = math.ceil(_SLACK - math.log2(min_similarity) * _SIZES_PER_DOUBLING)
-    is_pair = (np.diff(buckets) == 0) & (np.diff(ids) != 0) & (np.diff(sizes) <= reach)
-    kept = np.isin(buckets, buckets[sizes == _ANY_SIZE])
-    kept[1:] |= is_pair
-    kept[:-1] |= is_pair
-    return pa.table({"bucket": buckets[kept], "id": ids[kept]})
+    is_partial = np.isin(buckets, buckets[sizes == _ANY_SIZE])
+    is_apart = (np.diff(buckets, prepend=-1) != 0) | (np.diff(sizes, prepend=0) > reach)
+    starts = np.flatnonzero(is_apart)
+    counts = np.diff(starts, append=len(tags))
+    # Near copies share most of their grams. Named by their members, all those buckets become one.
+    names = np.add.reduceat(scramble(tags.astype(np.uint64)), starts).view(np.int64)
+    buckets = np.where(is_partial, buckets, np.repeat(names, counts))
+    kept = is_partial | np.repeat(counts > 1, counts)
+    return pa.table({"bucket": buckets[kept], "tag": tags[kept]})
+
+
+def _members(lines: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Stored rows of (bucket, id, n_words), in which crowds with the same smallest tag are pooled.
+
+    Such crowds mostly hold the same lines, which would otherwise meet once for every shared gram.
+    """
+    sizes = buckets.groupBy("bucket").agg(F.min("tag").alias("pool"), F.count("*").alias("n_rows"))
+    crowds, _ = store(sizes.where(F.col("n_rows") > CROWD_ROWS))
+    pooled = join_salted(buckets, crowds, ["bucket"], "left").select(
+        F.coalesce("pool", "bucket").alias("bucket"), "tag"
+    )
+    named = lines.select(tag(), "id", F.col("sketch")[0].alias("n_words"))
+    return store(pooled.repartition("tag").distinct().join(named, "tag").drop("tag"))[0]
 
 
 def _likely_pairs(lines: DataFrame, members: DataFrame, min_similarity: float) -> DataFrame:
@@ -165,7 +263,6 @@ def _likely_pairs(lines: DataFrame, members: DataFrame, min_similarity: float) -
     by_length = Window.partitionBy("bucket", _own_slice()).orderBy("n_words", "id")
     pairs, _ = store(
         join_salted(members, store(sizes)[0], ["bucket"])
-        .join(lines.select("id", F.col("sketch")[0].alias("n_words")), "id")
         .withColumn("previous", F.lag("id").over(by_length))
         .select("id", F.explode(F.array("hub", "previous")).alias("other"))
         .where("id != other")
@@ -210,10 +307,30 @@ def _may_be_similar(min_similarity: float) -> Column:
     n_edits = F.floor(F.greatest(first[0], second[0]) * (1 - min_similarity) + _SLACK)
     gap = F.abs(first[0] - second[0])
     flips = sum(F.bit_count(first[at].bitwiseXOR(second[at])) for at in range(1, 1 + SKETCH_LONGS))
-    return (gap <= n_edits) & (gap + flips <= 2 * n_edits)
+    allowed = 2 * n_edits - gap
+    return (gap <= n_edits) & (flips <= allowed) & (_wide_flips(first, second) <= allowed)
+
+
+def _wide_flips(first: Column, second: Column) -> Column:
+    """The bits in which two wide sketches differ, with one of twice the size folded in half."""
+    start = 1 + SKETCH_LONGS
+    sizes = F.size(first) - start, F.size(second) - start
+    n_longs = F.least(*sizes)
+
+    def add(total: Column, at: Column) -> Column:
+        upper = F.coalesce(F.get(first, at + n_longs), F.get(second, at + n_longs), F.lit(0))
+        return total + F.bit_count(first[at].bitwiseXOR(second[at]).bitwiseXOR(upper))
+
+    flips = F.aggregate(F.sequence(F.lit(start), start + n_longs - 1), F.lit(0), add)
+    return F.when(F.greatest(*sizes).between(1, 2 * n_longs), flips).otherwise(0)
 
 
-def _verified(pairs: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:
+def _verified(
+    pairs: DataFrame,
+    lines: DataFrame,
+    quote: Callable[[DataFrame], DataFrame],
+    min_similarity: float,
+) -> DataFrame:
     """Stored edges (id_a, id_b) for the similar pairs, each compared once however often it met."""
 
     def similar(first: bytes, second: bytes) -> bool:
@@ -229,9 +346,10 @@ def _verified(pairs: DataFrame, lines: DataFrame, min_similarity: float) -> Data
 
     ends = F.least("a.id", "b.id").alias("id_a"), F.greatest("a.id", "b.id").alias("id_b")
     quoted, n_pairs = store(pairs.select(*ends).distinct())
-    paired = quoted.select(F.explode(F.array("id_a", "id_b")).alias("id"))
-    sieve = Sieve.of(paired, F.col("id"), 2 * n_pairs)
-    lines, _ = store(sieve.keep(lines.select("id", "payload"), F.col("id")))
+    if not n_pairs:
+        return quoted
+    paired = quoted.select(F.explode(F.array("id_a", "id_b")).alias("id")).distinct()
+    lines, _ = store(quote(lines.join(paired, "id", "left_semi")).select("id", "payload"))
     for end in "ab":
         payloads = lines.select("id", "payload").toDF(f"id_{end}", f"payload_{end}")
         quoted = join_salted(quoted, payloads, [f"id_{end}"])

@@ -1,8 +1,8 @@
 """Removal of lines that repeat across a corpus, exactly or with small changes.
 
 Lines travel as hashes. Exact repeats collapse in an aggregation, so a line in a third of all
-documents is one row from then on. Text is fetched only for distinct lines that share a bucket of
-`edit_join` with another, and the documents are shuffled once, to have their lines taken out.
+documents is one row from then on. Text is fetched only for distinct lines whose sketches
+`edit_join` finds close, and the documents are shuffled once, to have their lines taken out.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 import string
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,11 @@ from countscape.operators.joins import join_salted
 from countscape.session import store
 
 MIN_SIMILARITY = 0.8
+GRAMS_AT_ONCE = 500_000
+
+# The sample that tells common grams from rare ones. It sets their order, never a result.
+SAMPLE_DOCUMENTS = 1500
+SAMPLE_BYTES = 4096
 
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum()).replace(b"\n", b"")
 _PLAIN = bytes.maketrans(string.digits.encode() + _SEPARATORS, b"0" * 10 + b" " * len(_SEPARATORS))
@@ -63,7 +69,7 @@ def normalize(text: bytes) -> bytes:
 
 
 def describe_lines(texts: list[bytes]) -> pa.ListArray:
-    """For each text, the number, exact hash, checksum and length of each line that has words."""
+    """For each text, the number, exact hash, checksum and sketch of each line that has words."""
     plain = [normalize(text) + b"\n" for text in texts]
     block = b"".join(plain)
     starts, words = hash_words(block)
@@ -76,25 +82,30 @@ def describe_lines(texts: list[bytes]) -> pa.ListArray:
         "number": (lines - np.repeat(first_lines[:-1], per_text)).astype(np.int32),
         "id": sequence_hashes(words, firsts).view(np.int64),
         "checksum": np.add.reduceat(words, firsts).view(np.int64),
-        "n_words": n_words.astype(np.int32),
+        "sketch": edit_join.sketches(words, n_words),
     }
     return ragged_lists(pa.record_batch(columns).to_struct_array(), per_text)
 
 
-def line_grams(texts: list[bytes], min_similarity: float) -> tuple[np.ndarray, ...]:
+def line_grams(
+    texts: list[bytes], min_similarity: float, levels: np.ndarray | None = None
+) -> tuple[np.ndarray, ...]:
     """For each leading gram of each distinct line: the line's hash, the gram, the line's length."""
+    ids, words, n_words = _distinct_lines(texts)
+    owners, grams = edit_join.leading_grams(words, n_words, min_similarity, levels)
+    return ids[owners], grams, n_words[owners]
+
+
+def _distinct_lines(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+    """The hashes of the distinct lines, those of all their words, and each one's number of words."""
     block = b"".join(normalize(text) + b"\n" for text in texts)
     starts, words = hash_words(block)
-    codes = np.frombuffer(block, np.uint8)
-    in_word = codes > ord(" ")
-    lengths = np.flatnonzero(in_word[:-1] > in_word[1:]) + 1 - starts
-    _, firsts, n_words = _worded_lines(starts, np.flatnonzero(codes == ord("\n")))
+    line_ends = np.flatnonzero(np.frombuffer(block, np.uint8) == ord("\n"))
+    _, firsts, n_words = _worded_lines(starts, line_ends)
     ids = sequence_hashes(words, firsts).view(np.int64)
-    owners, grams = edit_join.leading_grams(words, lengths, n_words, min_similarity)
     is_first = np.zeros(len(ids), bool)
     is_first[np.unique(ids, return_index=True)[1]] = True
-    kept = is_first[owners]
-    return ids[owners[kept]], grams[kept], n_words[owners[kept]]
+    return ids[is_first], words[np.repeat(is_first, n_words)], n_words[is_first]
 
 
 def _worded_lines(starts: np.ndarray, line_ends: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -109,49 +120,77 @@ def _clean(documents: DataFrame, min_similarity: float) -> DataFrame:
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must lie above 0 and be at most 1")
     lines, _ = store(_hash_lines(documents))
-    earliest = F.min("place").alias("place")
-    copies = lines.groupBy("id", "checksum")
-    distinct, _ = store(copies.agg(earliest, (F.count("*") > 1).alias("repeats")))
+    clashes = (F.min("id") < F.max("id")).alias("clashes")
+    tags = lines.groupBy(edit_join.tag()).agg(F.count("*").alias("n_lines"), clashes)
+    repeated, n_repeated = store(tags.where("n_lines > 1"))
     n_words = lines.agg(F.sum("n_words")).first()[0] or 0
-    members, _ = store(_shared_buckets(documents, n_words, min_similarity))
-    suspects, n_suspects = store(distinct.join(members.select("id").distinct(), "id", "left_semi"))
-    quoted, _ = store(_with_text(suspects.select("id", "place"), n_suspects, documents))
-    groups, _ = store(edit_join.similar_groups(quoted, members, min_similarity).drop("sketch"))
-    edited = groups.join(groups.groupBy("component").agg(earliest), "place", "left_anti")
+    grams = _gram_blocks(documents, n_words, min_similarity)
+    buckets = store(edit_join.shared_buckets(grams, repeated.where("clashes"), min_similarity))
 
-    removed = _later_copies(lines, distinct).union(edited.select("place")).select("place.*")
+    edited = _later_edits(lines, *buckets, documents, min_similarity)
+    removed = _later_copies(lines, repeated, n_repeated).union(edited).select("place.*")
     numbers = F.sort_array(F.collect_list("number")).alias("removed")
-    return _take_out(documents, removed.groupBy("document").agg(numbers))
+    return _take_out(documents, store(removed.groupBy("document").agg(numbers))[0])
 
 
 def _hash_lines(documents: DataFrame) -> DataFrame:
-    """The `place`, exact hash (`id`), `checksum` and `n_words` of every line that has words."""
-    line_list = "array<struct<number int, id bigint, checksum bigint, n_words int>>"
+    """The `place`, exact hash (`id`), `checksum`, `n_words` and `sketch` of every line with words."""
+    line_list = "array<struct<number int, id bigint, checksum bigint, sketch array<bigint>>>"
     lines = corpus.map_texts(describe_lines, line_list, corpus.utf8())
     # An inner explode would imply a filter, for which Spark would describe every text once more.
     return (
         documents.select(corpus.identity().alias("document"), lines.alias("lines"))
         .select("document", F.inline_outer("lines"))
         .where(F.col("number").isNotNull())
-        .select(_place(), "id", "checksum", "n_words")
+        .select(_place(), "id", "checksum", F.col("sketch")[0].alias("n_words"), "sketch")
     )
 
 
-def _shared_buckets(documents: DataFrame, n_words: int, min_similarity: float) -> DataFrame:
-    """Rows of (bucket, id), in which any two similar lines have a bucket in common."""
+def _gram_blocks(documents: DataFrame, n_words: int, min_similarity: float) -> DataFrame:
+    """The leading grams of all lines, packed for `edit_join.shared_buckets`."""
     n_shards = 1 + n_words // edit_join.WORDS_PER_SHARD
+    openings = documents.select(F.substring(corpus.utf8(), 1, SAMPLE_BYTES).alias("text"))
+    sample = corpus.bounded_sample(openings, "text", SAMPLE_DOCUMENTS).toArrow()["text"].to_pylist()
+    levels = edit_join.commonness(*_distinct_lines(sample)[1:], min_similarity)
+    shared = documents.sparkSession.sparkContext.broadcast(levels)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
         for chunk in corpus.chunks(batches, "text"):
-            grams = line_grams(chunk["text"].to_pylist(), min_similarity)
-            yield from edit_join.gram_blocks(*grams, n_shards)
+            held.append(line_grams(chunk["text"].to_pylist(), min_similarity, shared.value))
+            if sum(len(ids) for ids, _, _ in held) >= GRAMS_AT_ONCE:
+                yield from edit_join.gram_blocks(*map(np.concatenate, zip(*held)), n_shards)
+                held = []
+        if held:
+            yield from edit_join.gram_blocks(*map(np.concatenate, zip(*held)), n_shards)
 
-    grams = documents.select(corpus.utf8().alias("text")).mapInArrow(blocks, edit_join.BLOCK_SCHEMA)
-    return edit_join.shared_buckets(grams, min_similarity)
+    return documents.select(corpus.utf8().alias("text")).mapInArrow(blocks, edit_join.BLOCK_SCHEMA)
+
+
+def _later_edits(
+    lines: DataFrame, buckets: DataFrame, n_rows: int, documents: DataFrame, min_similarity: float
+) -> DataFrame:
+    """The first `place` of every distinct line that similar lines connect to an earlier one."""
+    earliest = F.min("place").alias("place")
+    tagged = lines.select(edit_join.tag(), "id", "place", "sketch")
+    suspects, _ = store(
+        Sieve.of(buckets, F.xxhash64("tag"), n_rows)
+        .keep(tagged, F.xxhash64("tag"))
+        .groupBy("tag", "id")
+        .agg(earliest, F.first("sketch").alias("sketch"))
+        .join(buckets.select("tag").distinct(), "tag", "left_semi")
+        .drop("tag")
+    )
+    quote = partial(_with_text, documents=documents)
+    groups = edit_join.similar_groups(suspects, buckets, quote, min_similarity)
+    groups, _ = store(groups.select("place", "component"))
+    firsts = groups.groupBy("component").agg(earliest)
+    return groups.join(firsts, "place", "left_anti").select("place")
 
 
-def _with_text(lines: DataFrame, n_lines: int, documents: DataFrame) -> DataFrame:
-    """Add each line's words as `payload`, and their `sketch`. A sieve holds most other text back."""
+def _with_text(lines: DataFrame, documents: DataFrame) -> DataFrame:
+    """Add each line's words as `payload`. A sieve holds most other text back."""
+    lines, n_lines = store(lines.select("id", "place"))
     texts = (
         documents.select(corpus.identity().alias("document"), "text")
         .select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
@@ -159,15 +198,16 @@ def _with_text(lines: DataFrame, n_lines: int, documents: DataFrame) -> DataFram
     )
     likely = Sieve.of(lines, F.xxhash64("place"), n_lines).keep(texts, F.xxhash64("place"))
     plain = corpus.map_texts(lambda raw: list(map(normalize, raw)), "binary", F.col("payload"))
-    quoted = lines.join(likely, "place").dropDuplicates(["place"])
-    return quoted.withColumns({"payload": plain, "sketch": edit_join.sketch(plain)})
+    return lines.join(likely, "place").dropDuplicates(["place"]).withColumn("payload", plain)
 
 
-def _later_copies(lines: DataFrame, distinct: DataFrame) -> DataFrame:
-    """The `place` of every line that has the same words as an earlier one."""
-    repeated, n_repeated = store(distinct.where("repeats").withColumnRenamed("place", "first"))
-    likely, _ = store(Sieve.of(repeated, F.col("id"), n_repeated).keep(lines, F.col("id")))
-    copies = join_salted(likely, repeated, ["id", "checksum"])
+def _later_copies(lines: DataFrame, tags: DataFrame, n_tags: int) -> DataFrame:
+    """The `place` of every line with the words of an earlier one, given the `tags` that repeat."""
+    sieve = Sieve.of(tags, F.xxhash64("tag"), n_tags)
+    hashes = lines.select("id", "checksum", "place")
+    likely, _ = store(sieve.keep(hashes, F.xxhash64(edit_join.tag())))
+    firsts = likely.groupBy("id", "checksum").agg(F.min("place").alias("first"))
+    copies = join_salted(likely, firsts, ["id", "checksum"])
     return copies.where(F.col("place") != F.col("first")).select("place")
 
 

@@ -126,6 +126,22 @@ def test_a_crowd_of_edited_copies_keeps_its_first_line(spark):
     assert_rows(line_dedup.drop_repeated_lines(corpora.frame(spark, rows)).select("doc_id"), [(0,)])
 
 
+def test_unlike_lines_of_repeated_words_are_not_compared_as_text(spark, monkeypatch):
+    verified, n_meetings = edit_join._verified, []
+
+    def counted(pairs, *rest):
+        n_meetings.append(pairs.count())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(edit_join, "_verified", counted)
+    # Made-up junk: every line shares its first half with all others.
+    endings = sorted(set(corpora.words(6, 100)))
+    rows = [(at, "everywhere " * 20 + f"{word} " * 20) for at, word in enumerate(endings)]
+    kept = line_dedup.drop_repeated_lines(corpora.frame(spark, rows))
+    assert_rows(kept.select("doc_id", "text"), rows)
+    assert sum(n_meetings) < len(rows)
+
+
 def test_odd_rows_pass_unchanged_and_emptied_ones_go(spark):
     odd = corpora.odd_documents()
     documents = corpora.frame(spark, [*odd, (None, "One\n"), (950, "ONE\ntwo")])
