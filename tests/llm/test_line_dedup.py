@@ -142,6 +142,22 @@ def test_unlike_lines_of_repeated_words_are_not_compared_as_text(spark, monkeypa
     assert sum(n_meetings) < len(rows)
 
 
+def test_a_gram_takes_about_ten_bytes_in_the_shuffle():
+    ids, grams, n_words = line_grams([" ".join(corpora.words(7, 5000)).encode()], 0.8)
+    blocks = edit_join.gram_blocks(ids, grams, n_words, n_shards=3)
+    assert sum(block.nbytes for block in blocks) < 10.5 * len(grams)
+
+
+def test_equal_tags_and_sketches_of_two_widths_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(edit_join, "_TAG_MASK", 3)
+    rows = []
+    for n_words in (*range(10, 30), 129, 257, 513):
+        words = corpora.words(n_words, n_words)
+        rows += [(n_words, " ".join(words)), (1000 + n_words, " ".join(words[n_words // 5 :]))]
+    kept = line_dedup.drop_repeated_lines(corpora.frame(spark, rows))
+    assert_rows(kept.select("doc_id", "text"), rows[::2])
+
+
 def test_odd_rows_pass_unchanged_and_emptied_ones_go(spark):
     odd = corpora.odd_documents()
     documents = corpora.frame(spark, [*odd, (None, "One\n"), (950, "ONE\ntwo")])
