@@ -90,6 +90,20 @@ def test_whole_vectors_travel_about_as_often_in_an_eightfold_cohort(spark):
     assert large < 1.5 * small
 
 
+def test_queries_are_not_copied_to_the_blocks_that_they_search(spark):
+    def bytes_shuffled() -> int:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    # Without any structure, none of the twenty blocks can be ruled out.
+    noise = np.random.default_rng(6).normal(size=(400, 300))
+    index = SpaceIndex.build(as_points(spark, noise), block_rows=20)
+    before = bytes_shuffled()
+    assert_rows(nearest_neighbors(index), true_neighbors(noise))
+    assert bytes_shuffled() - before < 1.5 * noise.nbytes
+
+
 def test_most_cells_are_ruled_out_and_none_wrongly(spark, clustered):
     fitted = SpaceIndex.build(as_points(spark, clustered)).cells
     bounds = fitted.lower_bounds(clustered[:100])[:, fitted.homes(clustered)]
