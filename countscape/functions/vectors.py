@@ -10,6 +10,9 @@ import pyarrow as pa
 # Tasks work on matrices of about this many numbers (32 MiB) at a time.
 WORKING_CELLS = 4 * 1024 * 1024
 
+# Work that goes row by row gains nothing from large matrices, and makes many copies of them.
+STRIP_CELLS = 128 * 1024
+
 
 def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """View a non-empty column of equally long lists as a matrix with one row per list."""
@@ -32,9 +35,9 @@ def ragged_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, pa.array(values))
 
 
-def slabs(batches: Iterable, cells_per_row: int) -> Iterator:
+def slabs(batches: Iterable, cells_per_row: int, n_cells: int = WORKING_CELLS) -> Iterator:
     """Slice Arrow batches or arrays so that work of `cells_per_row` numbers a row stays small."""
-    step = max(1, WORKING_CELLS // max(1, cells_per_row))
+    step = max(1, n_cells // max(1, cells_per_row))
     for batch in batches:
         for start in range(0, len(batch), step):
             yield batch[start : start + step]

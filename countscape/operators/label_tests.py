@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from countscape.functions.clinical_values import is_known
 from countscape.functions.distributions import chi_square_tail
 from countscape.functions.statistics import varies
-from countscape.functions.vectors import ragged_lists, to_lists, to_matrix
+from countscape.functions.vectors import STRIP_CELLS, ragged_lists, slabs, to_lists, to_matrix
 from countscape.operators.joins import join_lookup
 from countscape.operators.matrix import CountMatrix
 from countscape.session import checkpoint
@@ -55,7 +55,8 @@ def kruskal_wallis(
     ).where("n_groups > 1")
     project_sizes = sizes.groupBy("project_id").agg(F.max("n_ids").alias("n_ids"))
 
-    patches = _cut(join_lookup(samples, project_sizes, "project_id"), patch_values)
+    sized = join_lookup(samples, project_sizes, "project_id")
+    patches = _cut(sized, len(matrix.genes), patch_values)
     ranked = patches.groupBy("project_id", "stripe", "band").applyInArrow(_rank_sums, _RANK_SUMS)
     groups = join_lookup(_across_bands(ranked), sizes, ["project_id", "column", "group"])
     p_value = F.arrow_udf(_p_values, "double")("statistic", "n_groups")
@@ -89,11 +90,11 @@ def _shares(counts: np.ndarray) -> list[pa.Array]:
     return [to_lists(reads / totals.clip(1)[:, None], where=totals > 0)]
 
 
-def _cut(samples: DataFrame, patch_values: int) -> DataFrame:
+def _cut(samples: DataFrame, n_genes: int, patch_values: int) -> DataFrame:
     """Each sample's positive shares, with their gene positions, in one row for each patch."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slabs(batches, n_genes, STRIP_CELLS):
             dense = to_matrix(batch["shares"])
             rows, positions = np.nonzero(dense)
             shares, n_ids = dense[rows, positions], batch["n_ids"].to_numpy()[rows]
