@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from countscape.functions.vectors import ragged_lists, slabs, to_lists
+from countscape.functions.vectors import STRIP_CELLS, ragged_lists, slabs, to_lists
 from countscape.operators.expression import condense_crowded_ids, unpack_samples, usable_counts
 from countscape.operators.joins import BROADCAST_BYTES
 from countscape.operators.ordering import with_position
@@ -66,7 +66,7 @@ class CountMatrix:
         shared = samples.sparkSession.sparkContext.broadcast(pa.array(genes, pa.string()))
 
         def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in slabs(batches, len(shared.value), STRIP_CELLS):
                 counts = batch["counts_arr"].flatten()
                 owners = batch["counts_arr"].value_parent_indices().filter(counts.is_valid())
                 lengths = np.bincount(owners.to_numpy(), minlength=len(batch))
@@ -104,7 +104,7 @@ class CountMatrix:
         result = StructType([*kept, *StructType.fromDDL(schema)])
 
         def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in slabs(batches, width):
+            for batch in slabs(batches, width, STRIP_CELLS):
                 rows = batch["positions"].value_parent_indices().to_numpy()
                 cells = rows * width + batch["positions"].flatten().to_numpy()
                 counts = np.zeros((len(batch), width), np.int64)

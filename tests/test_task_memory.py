@@ -55,3 +55,12 @@ def test_patches_are_cut_from_a_few_rows_at_a_time(spark, monkeypatch):
     batch = pa.RecordBatch.from_pylist([row] * N_SAMPLES)
     batch = batch.append_column("shares", to_lists(ramps() / 1e6))
     assert peak_bytes(functions[-1]([batch])) < ALLOWED_BYTES
+
+
+def test_dense_rows_are_filled_a_few_at_a_time(spark, monkeypatch):
+    matrix = one_sample(spark)
+    functions = task_functions(monkeypatch, matrix.sparse_rows)
+    matrix.dense_rows()
+    lists = to_lists(ramps())
+    batch = pa.record_batch({"id": ["a"] * N_SAMPLES, "positions": lists, "counts": lists})
+    assert peak_bytes(functions[-1]([batch])) < ALLOWED_BYTES
