@@ -12,7 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countscape.functions.vectors import squared_distances, to_matrix
+from countscape.functions.vectors import STRIP_CELLS, slabs, squared_distances, to_matrix
 from countscape.operators.joins import join_lookup
 from countscape.operators.points import Points
 from countscape.operators.space_index import even_block_rows
@@ -87,9 +87,11 @@ def _assignment(points: Points, centers: np.ndarray, means: np.ndarray) -> Colum
 
     @F.arrow_udf("cluster_no bigint, distance double")
     def assign(features: pa.Array) -> pa.Array:
-        rows, (centers, means) = to_matrix(features), shared.value
-        nearest = squared_distances(rows, centers).argmin(axis=1)
-        distances = np.linalg.norm(rows - means[nearest], axis=1)
-        return pa.StructArray.from_arrays([nearest, distances], ["cluster_no", "distance"])
+        (centers, means), found = shared.value, []
+        for rows in slabs([to_matrix(features)], means.shape[1], STRIP_CELLS):
+            nearest = squared_distances(rows, centers).argmin(axis=1)
+            columns = [nearest, np.linalg.norm(rows - means[nearest], axis=1)]
+            found.append(pa.StructArray.from_arrays(columns, ["cluster_no", "distance"]))
+        return pa.concat_arrays(found)
 
     return assign("features")

@@ -5,11 +5,13 @@ from __future__ import annotations
 import tracemalloc
 from collections import deque
 from collections.abc import Iterator
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 
 from countscape.functions.vectors import to_lists
+from countscape.operators import kmeans
 from countscape.operators.label_tests import kruskal_wallis
 from countscape.operators.matrix import CountMatrix
 
@@ -64,3 +66,11 @@ def test_dense_rows_are_filled_a_few_at_a_time(spark, monkeypatch):
     lists = to_lists(ramps())
     batch = pa.record_batch({"id": ["a"] * N_SAMPLES, "positions": lists, "counts": lists})
     assert peak_bytes(functions[-1]([batch])) < ALLOWED_BYTES
+
+
+def test_clusters_are_assigned_a_few_rows_at_a_time(spark, monkeypatch):
+    declare = Mock()
+    monkeypatch.setattr(kmeans.F, "arrow_udf", Mock(return_value=declare))
+    kmeans._assignment(Mock(spark=spark), np.eye(16, N_GENES), np.eye(16, N_GENES))
+    (assign,) = declare.call_args.args
+    assert peak_bytes(map(assign, [to_lists(ramps() / 1e3)])) < ALLOWED_BYTES
