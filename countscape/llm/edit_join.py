@@ -6,8 +6,10 @@ similar lines then both choose the first gram that they share, and meet in its *
 filter of Chaudhuri et al., 2006). Grams that are rare in a sample rank first, which keeps stock
 phrases out of the buckets and changes no result.
 
-A line first tries two others of each bucket, which connects most of a crowd of copies. Only the
-*strays* outside a bucket's largest group then have to meet the rest of it.
+A line's sketch travels once to each of its buckets, and is compared there; only the pairs that the
+sketches leave in doubt become rows. A line first tries two such others, which settles most buckets
+and connects most of a crowd of copies. In the remaining buckets, only the *strays* outside the
+largest group then have to meet the rest.
 """
 
 from __future__ import annotations
@@ -18,29 +20,29 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countscape.functions.vectors import ragged_lists
 from countscape.llm import corpus
 from countscape.llm.edit_distance import edit_similarity
+from countscape.llm.line_sketches import SLACK, Tiles
 from countscape.llm.sieve import Sieve
 from countscape.llm.words import scramble
 from countscape.operators.components import connected_components
-from countscape.operators.joins import join_salted
-from countscape.session import store
+from countscape.operators.joins import join_lookup, join_salted
+from countscape.session import local_frame, store
 
 GRAM_WORDS = 3
 WORDS_PER_SHARD = 1_000_000
-ROWS_PER_SLICE = 1024
-SKETCH_LONGS = 4
 CROWD_ROWS = 16
+FIRST_TRIES = 2
 
-# Unrelated lines of over this many words fill a sketch up, so they get a wide one as well.
-LONG_LINE_WORDS = 128
-WORDS_PER_WIDE_LONG = 32
+# A task holds the sketches of up to two slices of a bucket, a few megabytes.
+ROWS_PER_SLICE = 16 * 1024
 
 BLOCK_SCHEMA = "tile bigint, shard bigint, entries binary"
+_PAIR_SCHEMA = "id_a bigint, id_b bigint"
 
 # Grams outnumber lines by far, so they name their line only by a *tag*: five bytes of its id.
 _ENTRY = np.dtype([("key", "<u4"), ("tag_low", "<u4"), ("tag_high", "u1"), ("size", "i1")])
@@ -53,9 +55,6 @@ _GRAM_FACTOR = 0x9E3779B97F4A7C15
 _SIZES_PER_DOUBLING = 12
 _ANY_SIZE = -1
 
-# Bounds are widened by this much, so that rounding never excludes a pair right at the threshold.
-_SLACK = 1e-6
-
 
 def commonness(words: np.ndarray, n_words: np.ndarray, min_similarity: float) -> np.ndarray:
     """From the words of some distinct lines: two rows that grade the hashes of words and grams."""
@@ -83,7 +82,7 @@ def leading_grams(
     if levels is not None:
         by_words = sum(_gram_columns(levels[0][_slots(words)], n_words, size, padding=45))
         ranks |= np.maximum(by_words, levels[1][_slots(grams)]).astype(np.uint64) << 24
-    n_spoiled = (size * (1 - min_similarity) * n_words + _SLACK).astype(np.int64)
+    n_spoiled = (size * (1 - min_similarity) * n_words + SLACK).astype(np.int64)
     last = np.sort(ranks)[n_grams.cumsum() - n_grams + np.minimum(n_spoiled, n_grams - 1)]
     chosen = np.flatnonzero(ranks <= np.repeat(last, n_grams))
     return owners[chosen], grams[chosen]
@@ -95,11 +94,14 @@ def gram_blocks(
     """Pack the grams of distinct lines by shard. Most are unique, and not worth a row each."""
     buckets = (grams % (n_shards << 32)).view(np.int64)
     order = np.argsort(buckets)
-    is_new = (np.diff(buckets[order], prepend=-1) != 0) | (np.diff(ids[order], prepend=0) != 0)
-    buckets, ids, n_words = (column[order[is_new]] for column in (buckets, ids, n_words))
+    buckets, ids = buckets[order], ids[order]
+    is_new = np.ones(len(order), bool)
+    is_new[1:] = (buckets[1:] != buckets[:-1]) | (ids[1:] != ids[:-1])
+    buckets, ids = buckets[is_new], ids[is_new]
     entries, tags = np.empty(len(buckets), _ENTRY), ids & _TAG_MASK
     entries["key"], entries["tag_low"], entries["tag_high"] = buckets, tags, tags >> 32
-    entries["size"] = np.minimum(np.log2(n_words) * _SIZES_PER_DOUBLING, 127)
+    sizes = np.minimum(np.log2(n_words) * _SIZES_PER_DOUBLING, 127).astype(np.int8)
+    entries["size"] = sizes[order][is_new]
 
     def block(rows: np.ndarray, tile: int | None = None) -> pa.RecordBatch:
         shards, counts = np.unique(buckets[rows] >> 32, return_counts=True)
@@ -129,35 +131,16 @@ def tag() -> Column:
 def shared_buckets(blocks: DataFrame, clashes: DataFrame, min_similarity: float) -> DataFrame:
     """From `gram_blocks`, each (bucket, tag) whose bucket may hold another line of like length.
 
-    Lines with one tag look like copies here, so each tag in `clashes` gets a bucket of its own.
+    A bucket `is_split` if no single task saw all of it. Lines with one tag look like copies here,
+    so each tag in `clashes` gets a bucket of its own.
     """
 
     def members(tile: pa.Table) -> pa.Table:
         return _accompanied(tile, min_similarity)
 
-    found = blocks.groupBy("tile").applyInArrow(members, "bucket bigint, tag bigint")
-    return found.union(clashes.select("tag", "tag")).distinct()
-
-
-def sketches(words: np.ndarray, n_words: np.ndarray) -> pa.ListArray:
-    """Each line's number of words, followed by bits of which each of its words flips one.
-
-    A long line ends with a second, *wide* set of bits, whose size is a power of two that suits it.
-    """
-    words, is_long = _numbered_repeats(words, n_words), n_words > LONG_LINE_WORDS
-    n_wide = is_long * (2 ** np.ceil(np.log2(n_words / WORDS_PER_WIDE_LONG))).astype(np.int64)
-    lengths = 1 + SKETCH_LONGS + n_wide
-    values, starts = np.zeros(lengths.sum(), np.int64), lengths.cumsum() - lengths
-    values[starts] = n_words
-
-    def flip(firsts: np.ndarray, bits: np.ndarray) -> None:
-        np.bitwise_xor.at(values, firsts + (bits >> 6), 1 << (bits & 63))
-
-    flip(np.repeat(starts + 1, n_words), (words % (64 * SKETCH_LONGS)).view(np.int64))
-    owners = np.repeat(np.flatnonzero(is_long), n_words[is_long])
-    upper_halves = (words[np.repeat(is_long, n_words)] >> 32).view(np.int64)
-    flip(starts[owners] + 1 + SKETCH_LONGS, upper_halves & (64 * n_wide[owners] - 1))
-    return ragged_lists(values, lengths)
+    schema = "bucket bigint, tag bigint, is_split boolean"
+    found = blocks.groupBy("tile").applyInArrow(members, schema)
+    return found.union(clashes.select("tag", "tag", F.lit(False))).distinct()
 
 
 def similar_groups(
@@ -166,28 +149,20 @@ def similar_groups(
     quote: Callable[[DataFrame], DataFrame],
     min_similarity: float,
 ) -> DataFrame:
-    """Add `component` to stored lines with a unique `id` and one of the `sketches` as `sketch`.
+    """The (id, component) of those stored lines (id, n_words, sketch) that have a similar one.
 
     `buckets` are their stored `shared_buckets`. `quote` adds to some of the lines their words, as
     `payload`; it is asked only for those that the sketches leave in doubt. A component is the
     smallest id that pairs with an `edit_similarity` of `min_similarity` or more lead to.
     """
-    members = _members(lines, buckets)
-    links = _verified(_likely_pairs(lines, members, min_similarity), lines, quote, min_similarity)
-    groups, _ = store(connected_components(lines, links))
-    further = _verified(_stray_pairs(groups, members, min_similarity), lines, quote, min_similarity)
-    if further.isEmpty():
-        return groups
-    known = groups.where("id != component").select("id", "component")
-    return connected_components(lines, further.union(known))
-
-
-def _numbered_repeats(words: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-    """Hash each word with how often its line had it before, so that repeats do not cancel out."""
-    keys = np.sort(np.repeat(np.arange(len(n_words), dtype=np.uint64) << 32, n_words) | words >> 32)
-    places = np.arange(len(keys), dtype=np.uint64)
-    firsts = np.maximum.accumulate(places * (keys != np.roll(keys, 1)))
-    return scramble(keys << 32 | places - firsts)
+    buckets = _pooled(buckets)
+    tried, _ = store(_likely_pairs(lines, buckets, min_similarity))
+    links = _verified(tried.where("bucket IS NULL"), lines, quote, min_similarity)
+    groups, _ = store(_components(links))
+    unsettled = join_lookup(buckets, tried.select("bucket").dropna(), "bucket", "left_semi")
+    strays = _stray_pairs(lines, *store(unsettled), groups, min_similarity)
+    further = _verified(strays, lines, quote, min_similarity)
+    return groups if further.isEmpty() else _components(further.union(groups))
 
 
 def _gram_size(min_similarity: float) -> int:
@@ -231,98 +206,138 @@ def _accompanied(tile: pa.Table, min_similarity: float) -> pa.Table:
     rows = rows[:, np.lexsort(rows)]
     tags, sizes, buckets = rows[:, np.diff(rows, prepend=-1).any(axis=0)]
 
-    reach = math.ceil(_SLACK - math.log2(min_similarity) * _SIZES_PER_DOUBLING)
+    reach = math.ceil(SLACK - math.log2(min_similarity) * _SIZES_PER_DOUBLING)
     is_partial = np.isin(buckets, buckets[sizes == _ANY_SIZE])
     is_apart = (np.diff(buckets, prepend=-1) != 0) | (np.diff(sizes, prepend=0) > reach)
     starts = np.flatnonzero(is_apart)
     counts = np.diff(starts, append=len(tags))
     # Near copies share most of their grams. Named by their members, all those buckets become one.
     names = np.add.reduceat(scramble(tags.astype(np.uint64)), starts).view(np.int64)
+    # Crowds with the same smallest tag mostly hold the same lines, so they become one as well.
+    names = np.where(counts > CROWD_ROWS, np.minimum.reduceat(tags, starts), names)
     buckets = np.where(is_partial, buckets, np.repeat(names, counts))
     kept = is_partial | np.repeat(counts > 1, counts)
-    return pa.table({"bucket": buckets[kept], "tag": tags[kept]})
+    return pa.table({"bucket": buckets[kept], "tag": tags[kept], "is_split": is_partial[kept]})
 
 
-def _members(lines: DataFrame, buckets: DataFrame) -> DataFrame:
-    """Stored rows of (bucket, id, n_words), in which crowds with the same smallest tag are pooled.
+def _pooled(buckets: DataFrame) -> DataFrame:
+    """Rows of (bucket, tag), in which split buckets with the same smallest tag have become one.
 
     Such crowds mostly hold the same lines, which would otherwise meet once for every shared gram.
     """
-    sizes = buckets.groupBy("bucket").agg(F.min("tag").alias("pool"), F.count("*").alias("n_rows"))
-    crowds, _ = store(sizes.where(F.col("n_rows") > CROWD_ROWS))
-    pooled = join_salted(buckets, crowds, ["bucket"], "left").select(
-        F.coalesce("pool", "bucket").alias("bucket"), "tag"
-    )
-    named = lines.select(tag(), "id", F.col("sketch")[0].alias("n_words"))
-    return store(pooled.repartition("tag").distinct().join(named, "tag").drop("tag"))[0]
-
-
-def _likely_pairs(lines: DataFrame, members: DataFrame, min_similarity: float) -> DataFrame:
-    """Pair each line with the smallest id in its bucket, and with the line before it by length."""
-    sizes = members.groupBy("bucket").agg(F.min("id").alias("hub"), _n_slices(F.count("*")))
-    by_length = Window.partitionBy("bucket", _own_slice()).orderBy("n_words", "id")
-    pairs, _ = store(
-        join_salted(members, store(sizes)[0], ["bucket"])
-        .withColumn("previous", F.lag("id").over(by_length))
-        .select("id", F.explode(F.array("hub", "previous")).alias("other"))
-        .where("id != other")
-        .distinct()
-    )
-    sketches = lines.select("id", F.struct("id", "sketch"))
-    described = join_salted(pairs, sketches.toDF("other", "b"), ["other"])
-    return described.join(sketches.toDF("id", "a"), "id").where(_may_be_similar(min_similarity))
+    split, whole = buckets.where("is_split"), buckets.where("NOT is_split").drop("is_split")
+    pools, n_pools = store(split.groupBy("bucket").agg(F.min("tag").alias("pool")))
+    if not n_pools:
+        return whole
+    pooled, _ = store(join_salted(split, pools, ["bucket"]).select("pool", "tag").distinct())
+    return whole.union(pooled)
 
 
-def _stray_pairs(groups: DataFrame, members: DataFrame, min_similarity: float) -> DataFrame:
-    """All pairs of a bucket that lie in different components and may yet be similar.
+def _likely_pairs(lines: DataFrame, buckets: DataFrame, min_similarity: float) -> DataFrame:
+    """Pair each line with the next few by length in its buckets that may be similar.
 
-    A bucket of two is left out, as its only pair was among the likely ones.
+    A row holds either such a pair (id_a, id_b), or a `bucket` that may have further ones.
     """
-    members, _ = store(members.join(groups.select("id", "component"), "id"))
-    largest = F.max(F.struct("count", "component"))["component"].alias("largest")
-    is_open = (F.count("*") > 1) & (F.sum("count") > 2)
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _whole_tiles(batches):
+            found = list(Tiles(batch, min_similarity).next_matches(FIRST_TRIES + 1))
+            if found:
+                rows, others, ranks = map(np.concatenate, zip(*found))
+                is_tried = ranks < FIRST_TRIES
+                pairs = _pairs(batch, *(pa.array(ends, mask=~is_tried) for ends in (rows, others)))
+                unsettled = batch["bucket"].take(pa.array(rows, mask=is_tried))
+                yield pairs.append_column("bucket", unsettled)
+
+    sizes = buckets.groupBy("bucket").agg(_n_slices(F.count("*")).alias("n_slices"))
+    crowds, n_crowds = store(sizes.where("n_slices > 1"))
+    members = buckets.join(lines.select(tag(), "id", "n_words", "sketch"), "tag")
+    slices = F.array(F.lit(0))
+    if n_crowds:
+        members = join_lookup(members, crowds, "bucket", "left").fillna({"n_slices": 1})
+        # A few lines of a crowd visit all of its slices, and so tie their groups together.
+        lot = F.pmod(F.xxhash64("bucket", "id"), F.col("n_slices") * ROWS_PER_SLICE)
+        slices = F.when(lot < 4 * CROWD_ROWS, _every_slice("n_slices"))
+        slices = slices.otherwise(F.array(_own_slice("n_slices")))
+    tiles = _tiled(members, slices, "bucket")
+    found = tiles.mapInArrow(match, f"{_PAIR_SCHEMA}, bucket bigint")
+    return found.unionByName(crowds.select("bucket"), allowMissingColumns=True).distinct()
+
+
+def _stray_pairs(
+    lines: DataFrame, buckets: DataFrame, n_rows: int, groups: DataFrame, min_similarity: float
+) -> DataFrame:
+    """All pairs of a bucket that lie in different components and may yet be similar."""
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _whole_tiles(batches):
+            numbers = batch["stray_group"].dictionary_encode().indices.fill_null(-1).to_numpy() + 1
+            for rows, others in Tiles(batch, min_similarity).matches_between(numbers):
+                if len(rows):
+                    yield _pairs(batch, rows, others)
+
+    if not n_rows:
+        return local_frame(lines.sparkSession, _PAIR_SCHEMA, [], [])
+    tagged = lines.select(tag(), "id", "n_words", "sketch")
+    likely = Sieve.of(buckets, F.xxhash64("tag"), n_rows).keep(tagged, F.xxhash64("tag"))
+    known = likely.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    members, _ = store(buckets.join(known, "tag").drop("tag"))
     divided, _ = store(
         members.groupBy("bucket", "component")
         .count()
         .groupBy("bucket")
-        .agg(largest, _n_slices(F.sum("count")), is_open.alias("is_open"))
-        .where("is_open")
+        .agg(
+            F.max_by("component", "count").alias("largest"),
+            _n_slices(F.sum("count")).alias("n_slices"),
+            _n_slices(F.sum("count") - F.max("count")).alias("n_stray_slices"),
+        )
+        .where("n_stray_slices > 0")
     )
-    members = (
-        join_salted(members, divided, ["bucket"])
-        .select("bucket", "id", "n_slices", F.nullif("component", "largest").alias("stray_group"))
-        .join(groups.select("id", "sketch"), "id")
+    members = join_salted(members, divided, ["bucket"])
+    members = members.withColumn("stray_group", F.nullif("component", "largest"))
+    # Each slice of a bucket meets each slice of its strays in a tile of their own.
+    width = F.col("n_slices")
+    hosted = F.transform(_every_slice("n_stray_slices"), lambda at: at * width + _own_slice(width))
+    first_visited = _own_slice("n_stray_slices") * width
+    visited = F.sequence(first_visited, first_visited + width - 1)
+    numbers = F.when(F.isnull("stray_group"), hosted).otherwise(F.array_union(hosted, visited))
+    return _tiled(members, numbers, "stray_group").mapInArrow(match, _PAIR_SCHEMA)
+
+
+def _tiled(members: DataFrame, numbers: Column, extra: str) -> DataFrame:
+    """Send each member to the tiles of its bucket that have these `numbers`, sorted for `Tiles`."""
+    return (
+        members.withColumn("number", F.explode(numbers))
+        .select(F.xxhash64("bucket", "number").alias("tile"), "id", "n_words", "sketch", extra)
+        .repartition("tile")
+        .sortWithinPartitions("tile", "n_words", "id")
     )
-    every_slice = F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1))
-    strays = members.where("stray_group IS NOT NULL").withColumn("slice", every_slice)
-    sliced = members.withColumn("slice", _own_slice())
-    once = F.expr("a.stray_group IS NULL OR a.stray_group < b.stray_group")
-    meetings = sliced.alias("a").join(strays.alias("b").hint("merge"), ["bucket", "slice"])
-    return meetings.where(once & _may_be_similar(min_similarity))
 
 
-def _may_be_similar(min_similarity: float) -> Column:
-    """Replacing a word flips at most two bits of a sketch; adding one flips one and adds length."""
-    first, second = F.col("a.sketch"), F.col("b.sketch")
-    n_edits = F.floor(F.greatest(first[0], second[0]) * (1 - min_similarity) + _SLACK)
-    gap = F.abs(first[0] - second[0])
-    flips = sum(F.bit_count(first[at].bitwiseXOR(second[at])) for at in range(1, 1 + SKETCH_LONGS))
-    allowed = 2 * n_edits - gap
-    return (gap <= n_edits) & (flips <= allowed) & (_wide_flips(first, second) <= allowed)
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut sorted batches anew, so that no tile spans two of them."""
+    held = []
+    for batch in filter(len, batches):
+        last_start = pc.index(batch["tile"], batch["tile"][-1]).as_py()
+        if last_start or (held and held[-1]["tile"][-1] != batch["tile"][0]):
+            yield pa.concat_batches([*held, batch[:last_start]])
+            held = []
+        held.append(batch[last_start:])
+    if held:
+        yield pa.concat_batches(held)
 
 
-def _wide_flips(first: Column, second: Column) -> Column:
-    """The bits in which two wide sketches differ, with one of twice the size folded in half."""
-    start = 1 + SKETCH_LONGS
-    sizes = F.size(first) - start, F.size(second) - start
-    n_longs = F.least(*sizes)
+def _pairs(lines: pa.RecordBatch, *rows: np.ndarray | pa.Array) -> pa.RecordBatch:
+    ids = [lines["id"].take(ends) for ends in rows]
+    return pa.record_batch({"id_a": pc.min_element_wise(*ids), "id_b": pc.max_element_wise(*ids)})
 
-    def add(total: Column, at: Column) -> Column:
-        upper = F.coalesce(F.get(first, at + n_longs), F.get(second, at + n_longs), F.lit(0))
-        return total + F.bit_count(first[at].bitwiseXOR(second[at]).bitwiseXOR(upper))
 
-    flips = F.aggregate(F.sequence(F.lit(start), start + n_longs - 1), F.lit(0), add)
-    return F.when(F.greatest(*sizes).between(1, 2 * n_longs), flips).otherwise(0)
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(_ends(links).distinct(), links)
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("id_a", "id_b")).alias("id"))
 
 
 def _verified(
@@ -344,11 +359,10 @@ def _verified(
             found = map(similar, chunk["payload_a"].to_pylist(), chunk["payload_b"].to_pylist())
             yield chunk.select(["id_a", "id_b"]).filter(np.fromiter(found, bool))
 
-    ends = F.least("a.id", "b.id").alias("id_a"), F.greatest("a.id", "b.id").alias("id_b")
-    quoted, n_pairs = store(pairs.select(*ends).distinct())
+    quoted, n_pairs = store(pairs.select("id_a", "id_b").distinct())
     if not n_pairs:
         return quoted
-    paired = quoted.select(F.explode(F.array("id_a", "id_b")).alias("id")).distinct()
+    paired = _ends(quoted).distinct()
     lines, _ = store(quote(lines.join(paired, "id", "left_semi")).select("id", "payload"))
     for end in "ab":
         payloads = lines.select("id", "payload").toDF(f"id_{end}", f"payload_{end}")
@@ -358,8 +372,12 @@ def _verified(
 
 
 def _n_slices(n_rows: Column) -> Column:
-    return F.ceil(n_rows / ROWS_PER_SLICE).alias("n_slices")
+    return F.ceil(n_rows / ROWS_PER_SLICE)
+
+
+def _own_slice(n_slices: Column | str) -> Column:
+    return F.pmod(F.xxhash64("id"), n_slices)
 
 
-def _own_slice() -> Column:
-    return F.pmod(F.xxhash64("id"), F.col("n_slices"))
+def _every_slice(n_slices: str) -> Column:
+    return F.sequence(F.lit(0), F.col(n_slices) - 1)

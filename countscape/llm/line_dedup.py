@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from countscape.functions.vectors import ragged_lists
 from countscape.llm import corpus, edit_join
+from countscape.llm.line_sketches import sketches
 from countscape.llm.sieve import Sieve
 from countscape.llm.words import hash_words, sequence_hashes
 from countscape.operators.joins import join_salted
-from countscape.session import store
+from countscape.session import shuffles_released, store
 
 MIN_SIMILARITY = 0.8
 GRAMS_AT_ONCE = 500_000
@@ -35,6 +36,7 @@ _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum()).repl
 _PLAIN = bytes.maketrans(string.digits.encode() + _SEPARATORS, b"0" * 10 + b" " * len(_SEPARATORS))
 # Spaces and punctuation beyond ASCII: Latin-1 signs, general punctuation and CJK punctuation.
 _WIDE_PUNCTUATION = re.compile(r"[\u00a0-\u00bf\u2000-\u206f\u3000-\u3003\u3008-\u3011]")
+_WIDE_LEAD_BYTES = b"\xc2\xe2\xe3"
 
 
 def remove_repeated_lines(
@@ -65,11 +67,14 @@ def normalize(text: bytes) -> bytes:
     """Lower case, with zeros for digits and spaces for punctuation. Line feeds stay."""
     if text.isascii():
         return text.lower().translate(_PLAIN)
-    return _WIDE_PUNCTUATION.sub(" ", corpus.decoded(text).lower()).encode().translate(_PLAIN)
+    lowered = corpus.decoded(text).lower()
+    if any(lead in text for lead in _WIDE_LEAD_BYTES):
+        lowered = _WIDE_PUNCTUATION.sub(" ", lowered)
+    return lowered.encode().translate(_PLAIN)
 
 
 def describe_lines(texts: list[bytes]) -> pa.ListArray:
-    """For each text, the number, exact hash, checksum and sketch of each line that has words."""
+    """Per text, the number, exact hash, checksum, length and sketch of each line with words."""
     plain = [normalize(text) + b"\n" for text in texts]
     block = b"".join(plain)
     starts, words = hash_words(block)
@@ -82,7 +87,8 @@ def describe_lines(texts: list[bytes]) -> pa.ListArray:
         "number": (lines - np.repeat(first_lines[:-1], per_text)).astype(np.int32),
         "id": sequence_hashes(words, firsts).view(np.int64),
         "checksum": np.add.reduceat(words, firsts).view(np.int64),
-        "sketch": edit_join.sketches(words, n_words),
+        "n_words": n_words.astype(np.int32),
+        "sketch": sketches(words, n_words),
     }
     return ragged_lists(pa.record_batch(columns).to_struct_array(), per_text)
 
@@ -119,6 +125,13 @@ def _clean(documents: DataFrame, min_similarity: float) -> DataFrame:
     """Each `row` with its remaining text, beside `n_lines` and `removed_lines`."""
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must lie above 0 and be at most 1")
+    with shuffles_released(documents.sparkSession):
+        removals = _removals(documents, min_similarity)
+    return _take_out(documents, removals)
+
+
+def _removals(documents: DataFrame, min_similarity: float) -> DataFrame:
+    """Stored rows of each `document` that loses lines, and their numbers as `removed`."""
     lines, _ = store(_hash_lines(documents))
     clashes = (F.min("id") < F.max("id")).alias("clashes")
     tags = lines.groupBy(edit_join.tag()).agg(F.count("*").alias("n_lines"), clashes)
@@ -130,27 +143,28 @@ def _clean(documents: DataFrame, min_similarity: float) -> DataFrame:
     edited = _later_edits(lines, *buckets, documents, min_similarity)
     removed = _later_copies(lines, repeated, n_repeated).union(edited).select("place.*")
     numbers = F.sort_array(F.collect_list("number")).alias("removed")
-    return _take_out(documents, store(removed.groupBy("document").agg(numbers))[0])
+    return store(removed.groupBy("document").agg(numbers))[0]
 
 
 def _hash_lines(documents: DataFrame) -> DataFrame:
     """The `place`, exact hash (`id`), `checksum`, `n_words` and `sketch` of every line with words."""
-    line_list = "array<struct<number int, id bigint, checksum bigint, sketch array<bigint>>>"
-    lines = corpus.map_texts(describe_lines, line_list, corpus.utf8())
+    fields = "number int, id bigint, checksum bigint, n_words int, sketch binary"
+    lines = corpus.map_texts(describe_lines, f"array<struct<{fields}>>", corpus.utf8())
     # An inner explode would imply a filter, for which Spark would describe every text once more.
     return (
         documents.select(corpus.identity().alias("document"), lines.alias("lines"))
         .select("document", F.inline_outer("lines"))
         .where(F.col("number").isNotNull())
-        .select(_place(), "id", "checksum", F.col("sketch")[0].alias("n_words"), "sketch")
+        .select(_place(), "id", "checksum", "n_words", "sketch")
     )
 
 
 def _gram_blocks(documents: DataFrame, n_words: int, min_similarity: float) -> DataFrame:
     """The leading grams of all lines, packed for `edit_join.shared_buckets`."""
     n_shards = 1 + n_words // edit_join.WORDS_PER_SHARD
-    openings = documents.select(F.substring(corpus.utf8(), 1, SAMPLE_BYTES).alias("text"))
-    sample = corpus.bounded_sample(openings, "text", SAMPLE_DOCUMENTS).toArrow()["text"].to_pylist()
+    openings = documents.select("doc_id", F.substring(corpus.utf8(), 1, SAMPLE_BYTES).alias("text"))
+    drawn = corpus.bounded_sample(openings, "doc_id", SAMPLE_DOCUMENTS)
+    sample = drawn.toArrow()["text"].to_pylist()
     levels = edit_join.commonness(*_distinct_lines(sample)[1:], min_similarity)
     shared = documents.sparkSession.sparkContext.broadcast(levels)
 
@@ -172,27 +186,26 @@ def _later_edits(
 ) -> DataFrame:
     """The first `place` of every distinct line that similar lines connect to an earlier one."""
     earliest = F.min("place").alias("place")
-    tagged = lines.select(edit_join.tag(), "id", "place", "sketch")
+    sieve = Sieve.of(buckets, F.xxhash64("tag"), n_rows)
     suspects, _ = store(
-        Sieve.of(buckets, F.xxhash64("tag"), n_rows)
-        .keep(tagged, F.xxhash64("tag"))
-        .groupBy("tag", "id")
-        .agg(earliest, F.first("sketch").alias("sketch"))
-        .join(buckets.select("tag").distinct(), "tag", "left_semi")
-        .drop("tag")
+        sieve.keep(lines, F.xxhash64(edit_join.tag()))
+        .groupBy("id")
+        .agg(earliest, *(F.first(name).alias(name) for name in ("n_words", "sketch")))
     )
     quote = partial(_with_text, documents=documents)
     groups = edit_join.similar_groups(suspects, buckets, quote, min_similarity)
-    groups, _ = store(groups.select("place", "component"))
+    groups, _ = store(groups.join(suspects, "id").select("place", "component"))
     firsts = groups.groupBy("component").agg(earliest)
     return groups.join(firsts, "place", "left_anti").select("place")
 
 
 def _with_text(lines: DataFrame, documents: DataFrame) -> DataFrame:
-    """Add each line's words as `payload`. A sieve holds most other text back."""
+    """Add each line's words as `payload`. Sieves hold most other documents and lines back."""
     lines, n_lines = store(lines.select("id", "place"))
+    keyed = documents.select(corpus.identity().alias("document"), "text")
     texts = (
-        documents.select(corpus.identity().alias("document"), "text")
+        Sieve.of(lines, F.xxhash64("place.document"), n_lines)
+        .keep(keyed, F.xxhash64("document"))
         .select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
         .select(_place(), corpus.utf8("line").alias("payload"))
     )

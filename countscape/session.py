@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -102,6 +103,21 @@ def store(frame: DataFrame) -> tuple[DataFrame, int]:
     return spark.read.schema(frame.schema).parquet(folder), observation.get["n_rows"]
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each query in this block as soon as that query ends.
+
+    They otherwise stay until the next garbage collection, so those of many stored steps pile up.
+    """
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def local_frame(spark: SparkSession, schema: str, *columns: Sequence) -> DataFrame:
     """A small table from in-memory columns. Spark knows its size and reads it without Python."""
     fields = StructType.fromDDL(schema)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -16,7 +18,8 @@ from countscape.llm.edit_distance import edit_similarity
 from countscape.llm.line_dedup import line_grams, normalize
 from countscape.llm.sieve import Sieve, may_hold
 from countscape.llm.words import hash_words
-from tests import brute_force
+from countscape.session import shuffles_released, store
+from tests import brute_force, disk_use
 from tests.comparison import assert_rows
 from tests.llm import corpora
 
@@ -148,6 +151,35 @@ def test_a_gram_takes_about_ten_bytes_in_the_shuffle():
     assert sum(block.nbytes for block in blocks) < 10.5 * len(grams)
 
 
+def test_lines_that_only_share_phrases_are_not_shuffled_in_pairs(spark):
+    # Made-up lines of stock phrases: each one shares buckets with many, and is like hardly any.
+    draw, phrases = random.Random(3), [" ".join(corpora.words(100 + at, 6)) for at in range(3000)]
+    rows = [(at, " ".join(draw.sample(phrases, 5))) for at in range(6000)]
+    before = disk_use.bytes_shuffled(spark)
+    kept = line_dedup.drop_repeated_lines(corpora.frame(spark, rows))
+    assert disk_use.bytes_shuffled(spark) - before < 1200 * len(rows)
+    assert_rows(kept.select("doc_id", "text"), rows)
+
+
+def test_a_stored_step_leaves_no_shuffle_files(spark):
+    before = disk_use.shuffle_files(spark)
+    with shuffles_released(spark):
+        stored, _ = store(spark.range(1000).repartition("id"))
+    deadline = time.monotonic() + 10
+    while disk_use.shuffle_files(spark) - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not disk_use.shuffle_files(spark) - before
+    assert stored.count() == 1000
+
+
+@given(st.lists(st.integers(0, 5)).map(sorted), st.integers(1, 4))
+def test_no_tile_spans_two_batches(tiles, step):
+    batches = pa.table({"tile": pa.array(tiles, pa.int64())}).to_batches(step)
+    found = [batch["tile"].to_pylist() for batch in edit_join._whole_tiles(batches)]
+    assert sum(found, []) == tiles
+    assert sum(len(set(part)) for part in found) == len(set(tiles))
+
+
 def test_equal_tags_and_sketches_of_two_widths_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(edit_join, "_TAG_MASK", 3)
     rows = []
