@@ -38,11 +38,12 @@ def kept_neighbors(layout: DataFrame, neighbors: DataFrame, k: int = N_NEIGHBORS
     """Add `n_kept`: how many of an id's k true neighbors are among its k nearest on the map."""
     plane = Points.of(layout.select("id", F.array("x", "y").alias("features")))
     on_map = nearest_neighbors(SpaceIndex.build(plane), k, decimals=9)
-    kept = (
-        on_map.join(neighbors.where(F.col("rank") <= k), ["id", "neighbor_id"], "left_semi")
-        .groupBy("id")
-        .agg(F.count("*").cast("int").alias("n_kept"))
+    shown, true = (
+        rows.groupBy("id").agg(F.collect_list("neighbor_id").alias(name))
+        for name, rows in (("shown", on_map), ("nearest", neighbors.where(F.col("rank") <= k)))
     )
+    n_kept = F.size(F.array_intersect("shown", "nearest")).alias("n_kept")
+    kept = shown.join(true, "id").select("id", n_kept)
     return layout.join(kept, "id", "left").fillna({"n_kept": 0})
 
 
