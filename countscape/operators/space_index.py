@@ -258,9 +258,9 @@ class SpaceIndex:
         return trip("features")
 
 
-def even_block_rows(n_points: int) -> int:
+def even_block_rows(n_points: int, max_rows: int = MAX_BLOCK_ROWS) -> int:
     """The size of a block: small enough for a task, and for several tasks to share the work."""
-    n_blocks = max(MIN_BLOCKS, math.ceil(n_points / MAX_BLOCK_ROWS))
+    n_blocks = max(MIN_BLOCKS, math.ceil(n_points / max_rows))
     return max(1, math.ceil(n_points / n_blocks))
 
 

@@ -2,8 +2,11 @@
 
 These are the leading eigenvectors of the random walk on the graph. Samples form many nearly
 separate groups, so many eigenvalues crowd near 1 and plain power iteration would need thousands of
-steps. Instead a whole block of vectors is filtered by a Chebyshev polynomial of the walk, one join
-and one aggregate per degree, and then rotated to the best vectors that it spans.
+steps. Instead a whole block of vectors is filtered by a Chebyshev polynomial of the walk, one
+shuffle per degree, and then rotated to the best vectors that it spans.
+
+The graph is cut into *parts* of similar samples. An id's values travel once to each part that needs
+them, and not once along each of its edges.
 
 Each connected component gets its own rotation. The smoothest directions of the whole graph would
 only tell the components apart, and put all samples of one on the same spot.
@@ -12,10 +15,12 @@ only tell the components apart, and put all samples of one on the same spot.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,13 +30,17 @@ from countscape.operators.joins import join_lookup
 from countscape.operators.layout import MAP_RADIUS
 from countscape.operators.neighbor_graph import both_directions
 from countscape.operators.points import sum_arrays
-from countscape.operators.space_index import SpaceIndex
+from countscape.operators.space_index import SpaceIndex, even_block_rows
 from countscape.session import checkpoint, checkpoint_measured, store
 
 BLOCK_WIDTH = 24
 FILTER_DEGREE = 8
 MAX_CYCLES = 500
 ARCS_PER_SALT = 100_000
+MAX_PART_ROWS = 32 * 1024
+
+# A task holds a whole part, so this bounds the arcs that it keeps for each of its own ids.
+MAX_HOME_ARCS = 1000
 
 # The filter damps the eigenvalues below its cutoff. Later cutoffs come from the vectors found.
 FIRST_CUTOFF = 0.8
@@ -52,74 +61,124 @@ def spectral_coordinates(
     `max_cycles` do not reach it, this raises `ArithmeticError`.
     """
     edges = checkpoint(edges)
-    walk, _ = store(_walk_with_loops(edges, arcs_per_salt))
     start, _ = store(connected_components(_first_block(index), edges))
-    salts = walk.where("is_loop = 1").select("id", "n_salts")
-    block = start.join(salts, "id").withColumn("cutoff", F.lit(FIRST_CUTOFF))
+    walk, _ = store(_walk_in_parts(edges, start, min(arcs_per_salt, MAX_HOME_ARCS)))
+    listeners = walk.where("part = home").select("id", "listeners")
+    block = start.join(listeners, "id").withColumn("cutoff", F.lit(FIRST_CUTOFF))
     for _ in range(max_cycles):
-        walked, _ = store(_filter(walk, block).join(start.select("id", "component"), "id"))
+        walked, _ = store(_filter(walk, block))
         best, residual = checkpoint_measured(_best_rotations(walked), F.max("residual"))
         rotated = F.arrow_udf(_rotate, "array<double>")("terms", "rotation").alias("vectors")
         turned = join_lookup(walked, best, "component")
-        block, _ = store(turned.select("id", "n_salts", "cutoff", rotated))
+        block, _ = store(turned.select("id", "listeners", "cutoff", rotated))
         if (residual or 0.0) <= tolerance:
             return _arrange_components(start, block, index.points.count)
     raise ArithmeticError(f"the spectral coordinates did not settle in {max_cycles} cycles")
 
 
-def _walk_with_loops(edges: DataFrame, arcs_per_salt: int) -> DataFrame:
-    """The `chance` of each step, and a loop of chance 0 that brings an id its own values.
+def _walk_in_parts(edges: DataFrame, points: DataFrame, max_arcs: int) -> DataFrame:
+    """Per `part` and id, the `others` that it steps to there, and the `strengths` of those arcs.
 
-    A few hubs can be neighbors of a third of all points. So the steps toward an id are dealt over
-    its `n_salts` values of `salt`, and its values are copied to each.
+    Every id with an edge has a row in its `home` part. A few hubs can be neighbors of a third of
+    all points, so an id with over `max_arcs` leaves its arcs to the parts of its smaller neighbors.
+    An id's `listeners` are the parts that need its values.
     """
     arcs = both_directions(edges)
-    n_salts = F.ceil(F.count("*") / arcs_per_salt).alias("n_salts")
-    degrees = checkpoint(arcs.groupBy("id").agg(F.sum("strength").alias("degree"), n_salts))
-    far_salts = degrees.select("id", "n_salts").toDF("other_id", "n_far_salts")
-    steps = join_lookup(join_lookup(arcs, degrees, "id"), far_salts, "other_id").select(
-        "id",
-        "other_id",
-        F.pmod(F.xxhash64("id"), F.col("n_far_salts")).alias("salt"),
-        (F.col("strength") / F.col("degree")).alias("chance"),
-        "degree",
-        "n_salts",
+    n_arcs = F.count("*").alias("n_arcs")
+    degrees = arcs.groupBy("id").agg(F.sum("strength").alias("degree"), n_arcs)
+    nodes, _ = store(degrees.join(points.select("id", "home", "component"), "id"))
+    hubs, n_hubs = store(nodes.where(F.col("n_arcs") > max_arcs).select("id", "n_arcs"))
+    keeper = F.col("id")
+    if n_hubs:
+        arcs = join_lookup(arcs, hubs, "id", "left")
+        arcs = join_lookup(arcs, hubs.toDF("other_id", "n_far_arcs"), "other_id", "left")
+        is_larger = F.col("n_arcs") > F.coalesce("n_far_arcs", F.lit(0))
+        keeper = F.when(is_larger, F.col("other_id")).otherwise(keeper)
+    loops = nodes.select("id", "id", "id", F.lit(0.0))
+    lists, _ = store(
+        arcs.select(keeper.alias("keeper"), "id", "other_id", "strength")
+        .union(loops)
+        .join(nodes.select("id", "home").toDF("keeper", "part"), "keeper")
+        .groupBy("keeper", "part", "id")
+        .agg(F.collect_list(F.struct("other_id", "strength")).alias("arcs"))
+        .repartition("part")
+        .groupBy("part", "id")
+        .agg(F.sort_array(F.flatten(F.collect_list("arcs"))).alias("arcs"))
+        .selectExpr("part", "id", "arcs.other_id AS others", "arcs.strength AS strengths")
     )
-    loops = degrees.select("id", "id", F.lit(0), F.lit(0.0), "degree", "n_salts")
-    return steps.union(loops).withColumn("is_loop", (F.col("id") == F.col("other_id")).cast("int"))
+    needs = lists.select("part", F.explode("others").alias("id")).distinct()
+    listeners = needs.groupBy("id").agg(F.collect_list("part").alias("listeners"))
+    return lists.join(nodes.drop("n_arcs").join(listeners, "id"), "id")
 
 
 def _first_block(index: SpaceIndex) -> DataFrame:
-    """The main coordinates, which are fairly smooth already, with a little noise by id."""
+    """Each id's `home` part, and its fairly smooth main coordinates with a little noise."""
     projected = index.main_coordinates(BLOCK_WIDTH, 1.0)
     noisy = F.transform(projected, lambda value, at: value + F.hash("id", at) / 2.0**38)
-    return index.points.frame.select("id", noisy.alias("vectors"))
+    home = F.floor(index.slot() / even_block_rows(index.points.count, MAX_PART_ROWS)).cast("int")
+    return index.points.frame.select("id", home.alias("home"), noisy.alias("vectors"))
 
 
 def _filter(walk: DataFrame, block: DataFrame) -> DataFrame:
     """Per id its `degree` and `terms`: 1, the filtered vectors, and those after one more step."""
 
-    def with_far_values(values: DataFrame) -> DataFrame:
-        salt = F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)).alias("salt")
-        copies = values.select(F.col("id").alias("other_id"), salt, "cutoff", "vectors")
-        return walk.join(copies, ["other_id", "salt"])
-
-    def weighted_sums(weight: str) -> Column:
-        sums = (f"sum({weight} * get(vectors, {at}))" for at in range(BLOCK_WIDTH))
-        return F.expr(f"array({', '.join(sums)})")
+    def in_parts(step: Callable, values: DataFrame, schema: str) -> DataFrame:
+        copies = values.select(F.explode("listeners").alias("part"), "id", "cutoff", "vectors")
+        # All steps group the walk alike, so Spark shuffles it only once.
+        return walk.groupBy("part").cogroup(copies.groupBy("part")).applyInArrow(step, schema)
 
+    shared = "id string, listeners array<int>"
     for node in np.polynomial.chebyshev.chebpts1(FILTER_DEGREE).tolist():
-        # Unlike a number, an array is not compiled into the code, so all steps share theirs.
-        share = F.lit([0.0, (node + 1) / 2])[F.col("is_loop")]
-        root = share * (F.col("cutoff") + 1) - F.col("is_loop")
-        block = (
-            with_far_values(block)
-            .withColumn("weight", F.col("chance") - root)
-            .groupBy("id", "n_salts")
-            .agg(F.max("cutoff").alias("cutoff"), weighted_sums("weight").alias("vectors"))
-        )
-    terms = F.concat(F.lit([1.0]), weighted_sums("is_loop"), weighted_sums("chance"))
-    return with_far_values(block).groupBy("id", "n_salts", "degree").agg(terms.alias("terms"))
+        step = partial(_damped_step, (node + 1) / 2)
+        block = in_parts(step, block, f"{shared}, cutoff double, vectors array<double>")
+    schema = f"{shared}, home int, component string, degree double, terms array<double>"
+    return in_parts(_last_step, block, schema).groupBy("home").applyInArrow(_whole_terms, schema)
+
+
+def _damped_step(share: float, walk: pa.Table, values: pa.Table) -> pa.Table:
+    """One factor of the filter, whose root lies this `share` of the way from -1 to the cutoff."""
+    own, walked, cutoffs = _step(walk, values)
+    vectors = to_lists(walked - (share * (cutoffs[:, None] + 1) - 1) * own)
+    rows = walk.select(["id", "listeners"]).append_column("cutoff", [cutoffs])
+    return rows.append_column("vectors", vectors)
+
+
+def _last_step(walk: pa.Table, values: pa.Table) -> pa.Table:
+    own, walked, _ = _step(walk, values)
+    terms = to_lists(np.column_stack([_is_home(walk), own, walked]))
+    rows = walk.select(["id", "listeners", "home", "component", "degree"])
+    return rows.append_column("terms", terms)
+
+
+def _step(walk: pa.Table, values: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each row of a part: its share of the id's vectors before and after a step; its cutoff."""
+    ids, firsts, columns = _added_up(values, "vectors")
+    others = walk["others"].combine_chunks()
+    rows = others.value_parent_indices().to_numpy()
+    sources = pc.index_in(others.flatten(), ids).to_numpy()
+    chances = pc.list_flatten(walk["strengths"]).to_numpy() / walk["degree"].to_numpy()[rows]
+    walked = np.column_stack([np.bincount(rows, chances * column[sources]) for column in columns])
+    own = columns[:, pc.index_in(walk["id"], ids).fill_null(0).to_numpy()] * _is_home(walk)
+    # The cutoff is that of the component, so any neighbor knows it.
+    any_source = sources[np.searchsorted(rows, np.arange(len(walk)))]
+    return own.T, walked, values["cutoff"].to_numpy()[firsts[any_source]]
+
+
+def _is_home(walk: pa.Table) -> np.ndarray:
+    return walk["part"].to_numpy() == walk["home"].to_numpy()
+
+
+def _whole_terms(shares: pa.Table) -> pa.Table:
+    _, firsts, columns = _added_up(shares, "terms")
+    return shares.drop_columns("terms").take(firsts).append_column("terms", to_lists(columns.T))
+
+
+def _added_up(shares: pa.Table, name: str) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct ids, a row of each, and as columns the sums of their arrays from all parts."""
+    ids = shares["id"].combine_chunks().dictionary_encode()
+    owners = ids.indices.to_numpy()
+    sums = np.array([np.bincount(owners, column) for column in to_matrix(shares[name]).T])
+    return ids.dictionary, np.unique(owners, return_index=True)[1], sums
 
 
 def _best_rotations(walked: DataFrame) -> DataFrame:
