@@ -4,6 +4,19 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
+
+from countscape.functions.vectors import to_lists
+from countscape.operators.points import Points
+from countscape.session import local_frame
+
+
+def random_points(spark, count: int, width: int) -> Points:
+    """Made-up points that do not compress, with ids as long as real ones."""
+    vectors = to_lists(np.random.default_rng(0).normal(size=(count, width)))
+    rows = local_frame(spark, "id bigint, features array<double>", np.arange(count), vectors)
+    return Points.of(rows.selectExpr("md5(string(id)) id", "features"))
+
 
 def bytes_shuffled(spark) -> int:
     context = spark.sparkContext._jsc.sc()
