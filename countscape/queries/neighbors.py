@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from countscape.operators import clinical, gene_statistics, neighbor_graph, neighbor_labels
 from countscape.operators.communities import find_communities
 from countscape.operators.components import connected_components, with_group_sizes
+from countscape.operators.joins import join_lookup
 from countscape.operators.matrix import CountMatrix
 from countscape.operators.neighbors import approximate_neighbors, nearest_neighbors
 from countscape.operators.space_index import SpaceIndex
@@ -84,7 +85,7 @@ def community_marker_genes(spark: SparkSession, data_dir: str, seed: int = 0) ->
     """The twenty genes that best set each community of the map apart, to tell what it is."""
     matrix = CountMatrix.from_counts(Snapshot(spark, data_dir).gene_counts)
     index = SpaceIndex.build(matrix.points(), seed)
-    profiles = index.points.frame.join(_communities(index, seed), "id")
+    profiles = join_lookup(index.points.frame, _communities(index, seed), "id")
     return gene_statistics.marker_genes(matrix, profiles, "community")
 
 
