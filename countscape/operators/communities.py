@@ -3,6 +3,7 @@
 On each level, tasks move the nodes of one block of similar samples into the neighboring community
 that raises the whole graph's modularity most. Spark then contracts every community to one node.
 The contracted graph is smaller, so its blocks reach further, until nothing merges any more.
+Nodes are numbered in the order of their ids, as a number is far shorter in a shuffle.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from countscape.operators.components import smallest_reachable
 from countscape.operators.joins import join_lookup
 from countscape.operators.neighbor_graph import both_directions
+from countscape.operators.ordering import with_position
 from countscape.operators.space_index import SpaceIndex, even_block_rows
 from countscape.session import checkpoint, checkpoint_measured, store
 
@@ -32,10 +34,11 @@ def find_communities(
 ) -> DataFrame:
     """Each indexed id with its `community`: the smallest id of its group, which is connected."""
     n_points = index.points.count
-    nodes, _ = store(_first_nodes(index))
-    no_slot = F.lit(None).cast("bigint")
-    arcs = both_directions(checkpoint(edges)).withColumns({"slot": no_slot, "other_slot": no_slot})
-    arcs, total_strength = checkpoint_measured(_contract(arcs, nodes), F.sum("strength"))
+    slots = checkpoint(index.points.frame.select("id", index.slot().alias("slot")))
+    numbered, _ = store(with_position(slots, ["id"]).select("id", "position", "slot"))
+    nodes, _ = store(_first_nodes(index, numbered))
+    arcs = _first_arcs(checkpoint(edges), nodes)
+    arcs, total_strength = checkpoint_measured(arcs, F.sum("strength"))
     levels: list[DataFrame] = []
     span, shifted = even_block_rows(n_points), False
     while total_strength:
@@ -53,21 +56,33 @@ def find_communities(
         shifted = not n_moves and span < n_points
 
     # From the top level down, so that no join key has more rows than one block had nodes.
-    merged = levels.pop() if levels else nodes.drop("slot").limit(0)
+    merged = levels.pop() if levels else numbered.select("position", "position").limit(0)
     for moves in reversed(levels):
         merged, _ = store(_follow(moves, merged).union(merged))
-    return _follow(nodes, merged)
+    names = numbered.select("position", "id").toDF("community", "name")
+    members = join_lookup(_follow(nodes, merged), names, "community")
+    return members.select("id", F.col("name").alias("community"))
 
 
-def _first_nodes(index: SpaceIndex) -> DataFrame:
+def _first_nodes(index: SpaceIndex, numbered: DataFrame) -> DataFrame:
     """Each id's `community` to begin with, and the `slot` of that community.
 
     Many copies of a sample all hang on the same few of them, whom most blocks would never see. So
     they start out as one community.
     """
-    points = index.points.frame.select("id", "features").join(index.points.originals(), "id")
-    slotted = points.withColumnsRenamed({"id": "member", "original": "id"})
-    return slotted.select("member", "id", index.slot()).toDF("id", "community", "slot")
+    firsts = numbered.toDF("original", "community", "slot")
+    return join_lookup(index.points.originals(), firsts, "original").drop("original")
+
+
+def _first_arcs(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The edges between ids as arcs between their first communities, in both directions."""
+    lookup = nodes.select("id", F.struct("community", "slot"))
+    for end in ("id_a", "id_b"):
+        found = join_lookup(edges, lookup.toDF(end, "node"), end)
+        edges = found.drop(end).withColumnRenamed("node", end)
+    ends = ["id", "slot", "other_id", "other_slot"]
+    arcs = both_directions(edges).select("id.*", "other_id.*", "strength").toDF(*ends, "strength")
+    return arcs.groupBy(*ends).agg(F.sum("strength").alias("strength"))
 
 
 def _in_blocks(arcs: DataFrame, span: int, shift: int) -> DataFrame:
@@ -103,7 +118,7 @@ def _move_nodes(blocks: DataFrame, total_strength: float, seed: int) -> DataFram
             {"id": ids.take(moved), "community": ids.take(targets), "slot": slots[targets]}
         )
 
-    return blocks.groupBy("block").applyInArrow(move, "id string, community string, slot bigint")
+    return blocks.groupBy("block").applyInArrow(move, "id bigint, community bigint, slot bigint")
 
 
 def _best_groups(
