@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from countscape.functions.packed_lists import packed_lists, unpacked_lists
 from countscape.functions.vectors import STRIP_CELLS, ragged_lists, slabs, to_lists
 from countscape.operators.expression import condense_crowded_ids, unpack_samples, usable_counts
 from countscape.operators.joins import BROADCAST_BYTES
@@ -24,11 +25,15 @@ from countscape.operators.points import Points
 from countscape.session import local_frame, run_concurrently
 
 MAX_GENES = 1_000_000
+COUNTS_AT_ONCE = 250_000
 
 
 @dataclass(frozen=True)
 class CountMatrix:
-    """Counts of `genes`, as sparse rows of (id, positions, counts) in which repeats add up."""
+    """Counts of `genes`, as sparse rows of (id, positions, counts) in which repeats add up.
+
+    The two lists hold either integers or pieces from `packed_lists`.
+    """
 
     sparse_rows: DataFrame
     genes: list[str]
@@ -50,9 +55,11 @@ class CountMatrix:
                 lambda: _all_genes(counts, max_genes) if genes is None else list(genes),
             ],
         )
+        # Spark sorts a task's rows to gather them, and would spill if each count were a row.
         # Neither column holds a null, so the two lists grow in step.
         sparse_rows = (
             rows.join(_gene_lookup(counts.sparkSession, columns), "gene_id")
+            .transform(_packed_by_id)
             .groupBy("id")
             .agg(F.collect_list("position"), F.collect_list("counts"))
             .toDF("id", "positions", "counts")
@@ -105,10 +112,11 @@ class CountMatrix:
 
         def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slabs(batches, width, STRIP_CELLS):
-                rows = batch["positions"].value_parent_indices().to_numpy()
-                cells = rows * width + batch["positions"].flatten().to_numpy()
+                positions, values = map(unpacked_lists, (batch["positions"], batch["counts"]))
+                rows = positions.value_parent_indices().to_numpy()
+                cells = rows * width + positions.flatten().to_numpy()
                 counts = np.zeros((len(batch), width), np.int64)
-                np.add.at(counts.ravel(), cells, batch["counts"].flatten().to_numpy())
+                np.add.at(counts.ravel(), cells, values.flatten().to_numpy())
                 columns = [*batch.select(kept.names).columns, *compute(counts)]
                 yield pa.record_batch(columns, result.names)
 
@@ -164,6 +172,30 @@ def _gene_lookup(spark: SparkSession, genes: Sequence[str]) -> DataFrame:
     return F.broadcast(table) if pa.array(genes).nbytes <= BROADCAST_BYTES else table
 
 
+def _packed_by_id(counts: DataFrame) -> DataFrame:
+    """One row of packed `position` and `counts` for each id in each stretch of a task's rows."""
+
+    def packed(rows: pa.RecordBatch) -> pa.RecordBatch:
+        ids = rows["id"].dictionary_encode(null_encoding="encode")
+        owners = ids.indices.to_numpy()
+        order, lengths = np.argsort(owners, kind="stable"), np.bincount(owners)
+        pieces = [packed_lists(column.to_numpy()[order], lengths) for column in rows.columns[1:]]
+        return pa.record_batch([ids.dictionary, *pieces], rows.schema.names)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= COUNTS_AT_ONCE:
+                yield packed(pa.concat_batches(held))
+                held = []
+        if held:
+            yield packed(pa.concat_batches(held))
+
+    fields = [counts.schema["id"], *StructType.fromDDL("position binary, counts binary")]
+    return counts.select("id", "position", "counts").mapInArrow(pack, StructType(fields))
+
+
 def _all_genes(counts: DataFrame, max_genes: int) -> list[str]:
     genes = usable_counts(counts).select("gene_id").distinct()
     found = genes.orderBy("gene_id").take(max_genes + 1)
