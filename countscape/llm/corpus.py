@@ -19,6 +19,8 @@ from pyspark.sql.types import DataType
 
 CHUNK_BYTES = 1024 * 1024
 
+_N_DRAWS = 1 << 48
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One Parquet table of a corpus folder."""
@@ -53,11 +55,14 @@ def keyed_rows(documents: DataFrame) -> DataFrame:
 
 def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     """At most `size` rows, chosen repeatably by a hash of `key`; all rows if there are no more."""
-    scale = 1 << 48
-    draw = F.pmod(F.xxhash64(key), F.lit(scale))
     # Without this filter, every task would hand `size` rows to the one that picks the lowest.
-    likely = rows.where(draw < scale * 2 * size / max(rows.count(), 1))
-    return likely.orderBy(draw, key).limit(size)
+    likely = rows.where(may_be_sampled(key, size, rows.count()))
+    return likely.orderBy(_draw(key), key).limit(size)
+
+
+def may_be_sampled(key: str, size: int, n_rows: int) -> Column:
+    """Marks about twice `size` of the `n_rows` rows: those among which `bounded_sample` chooses."""
+    return _draw(key) < _N_DRAWS * 2 * size / max(n_rows, 1)
 
 
 def chunks(
@@ -84,6 +89,10 @@ def map_texts(function: Callable[[list[bytes]], Any], result: str, text: Column)
     return over_texts(text)
 
 
+def _draw(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(_N_DRAWS))
+
+
 def _chunk_bounds(texts: pa.Array, n_bytes: int) -> Iterator[tuple[int, int]]:
     numbers = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // n_bytes
     starts = np.flatnonzero(np.diff(numbers, prepend=-1)).tolist()

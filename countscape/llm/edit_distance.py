@@ -17,20 +17,39 @@ def edit_similarity(first: list[bytes], second: list[bytes], band_words: int = B
     for _ in ("start", "end"):
         n_equal = sum(takewhile(bool, map(operator.eq, first, second)))
         first, second = first[n_equal:][::-1], second[n_equal:][::-1]
+    if len(first) <= band_words:
+        return (n_longer - _distance_in_one_band(first, second)) / n_longer
     steps = [1] * len(second)
     for top in range(0, len(first), band_words):
         steps = _through_band(first[top : top + band_words], second, steps)
     return (n_longer - len(first) - sum(steps)) / n_longer
 
 
+def _rows_of_words(rows: list[bytes]) -> dict[bytes, int]:
+    rows_of: dict[bytes, int] = {}
+    for row, word in enumerate(rows):
+        rows_of[word] = rows_of.get(word, 0) | 1 << row
+    return rows_of
+
+
+def _distance_in_one_band(rows: list[bytes], columns: list[bytes]) -> int:
+    """Like `_through_band` for a band that is the whole table: only its last column is read."""
+    all_rows = (1 << len(rows)) - 1
+    rises, falls = all_rows, 0
+    for matches in map(_rows_of_words(rows).get, columns):
+        level = (((matches & rises) + rises) ^ rises) | matches | falls if matches else falls
+        gained = (falls | all_rows ^ (level | rises)) << 1 | 1
+        rises = ((rises & level) << 1 | all_rows ^ (level | gained)) & all_rows
+        falls = gained & level & all_rows
+    return len(columns) + rises.bit_count() - falls.bit_count()
+
+
 def _through_band(rows: list[bytes], columns: list[bytes], steps_above: list[int]) -> list[int]:
     """How the distance changes from column to column below the band, given how it does above.
 
     Two integers mark the rows at which the current column rises and falls.
     """
-    rows_of: dict[bytes, int] = {}
-    for row, word in enumerate(rows):
-        rows_of[word] = rows_of.get(word, 0) | 1 << row
+    rows_of = _rows_of_words(rows)
     all_rows, last_row = (1 << len(rows)) - 1, len(rows) - 1
     rises, falls, steps = all_rows, 0, []
     for word, step in zip(columns, steps_above):

@@ -53,6 +53,7 @@ _GRAM_FACTOR = 0x9E3779B97F4A7C15
 
 # A line's size is the logarithm of its number of words, in steps that fit one byte.
 _SIZES_PER_DOUBLING = 12
+_SIZES = (np.log2(np.arange(2048).clip(1)) * _SIZES_PER_DOUBLING).clip(max=127).astype(np.int8)
 _ANY_SIZE = -1
 
 
@@ -78,39 +79,39 @@ def leading_grams(
     grams, n_grams = _gram_hashes(words, n_words, size), n_words + size - 1
     owners = np.repeat(np.arange(len(n_words)), n_grams)
     # With the line in the upper half of a rank, one sort orders the grams of every line.
-    ranks = owners.view(np.uint64) << 32 | grams >> 40
+    ranks = owners.view(np.uint64) << 32
+    ranks |= grams >> 40
     if levels is not None:
-        by_words = sum(_gram_columns(levels[0][_slots(words)], n_words, size, padding=45))
-        ranks |= np.maximum(by_words, levels[1][_slots(grams)]).astype(np.uint64) << 24
+        by_words = sum(_gram_columns(levels[0].take(_slots(words)), n_words, size, padding=45))
+        ranks |= np.maximum(by_words, levels[1].take(_slots(grams))).astype(np.uint32) << 24
     n_spoiled = (size * (1 - min_similarity) * n_words + SLACK).astype(np.int64)
     last = np.sort(ranks)[n_grams.cumsum() - n_grams + np.minimum(n_spoiled, n_grams - 1)]
     chosen = np.flatnonzero(ranks <= np.repeat(last, n_grams))
-    return owners[chosen], grams[chosen]
+    return owners.take(chosen), grams.take(chosen)
 
 
 def gram_blocks(
     ids: np.ndarray, grams: np.ndarray, n_words: np.ndarray, n_shards: int
 ) -> Iterator[pa.RecordBatch]:
     """Pack the grams of distinct lines by shard. Most are unique, and not worth a row each."""
-    buckets = (grams % (n_shards << 32)).view(np.int64)
-    order = np.argsort(buckets)
-    buckets, ids = buckets[order], ids[order]
-    is_new = np.ones(len(order), bool)
-    is_new[1:] = (buckets[1:] != buckets[:-1]) | (ids[1:] != ids[:-1])
-    buckets, ids = buckets[is_new], ids[is_new]
-    entries, tags = np.empty(len(buckets), _ENTRY), ids & _TAG_MASK
+    buckets, order = _sorted((grams % (n_shards << 32)).view(np.int64))
+    tied = np.flatnonzero(buckets[1:] == buckets[:-1])
+    repeats = tied[ids[order[tied]] == ids[order[tied + 1]]]
+    buckets, order = np.delete(buckets, repeats), np.delete(order, repeats)
+    entries, tags = np.empty(len(buckets), _ENTRY), ids.take(order) & _TAG_MASK
     entries["key"], entries["tag_low"], entries["tag_high"] = buckets, tags, tags >> 32
-    sizes = np.minimum(np.log2(n_words) * _SIZES_PER_DOUBLING, 127).astype(np.int8)
-    entries["size"] = sizes[order][is_new]
+    entries["size"] = _SIZES.take(n_words, mode="clip").take(order)
 
     def block(rows: np.ndarray, tile: int | None = None) -> pa.RecordBatch:
-        shards, counts = np.unique(buckets[rows] >> 32, return_counts=True)
-        parts = np.split(entries.compress(rows), counts.cumsum())[:-1]
+        bounds = np.searchsorted(buckets[rows], np.arange(n_shards + 1) << 32)
+        shards = np.flatnonzero(np.diff(bounds))
+        offsets = (np.unique(bounds) * _ENTRY.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(entries.compress(rows).view(np.uint8))]
         return pa.record_batch(
             {
                 "tile": shards if tile is None else np.full_like(shards, tile),
                 "shard": shards,
-                "entries": pa.array([part.tobytes() for part in parts], pa.binary()),
+                "entries": pa.Array.from_buffers(pa.binary(), len(shards), buffers),
             }
         )
 
@@ -192,19 +193,38 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> 64 - _SLOT_BITS).view(np.int64)
 
 
+def _sorted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative values in a stable order, and the place that each came from.
+
+    Where the places fit below the values' bits, a plain sort does this far faster than an argsort.
+    """
+    n_bits = len(values).bit_length()
+    if values.max(initial=0) >> 63 - n_bits:
+        order = np.argsort(values, kind="stable")
+        return values[order], order
+    keys = values << n_bits
+    keys |= np.arange(len(values))
+    keys.sort()
+    return keys >> n_bits, keys & (1 << n_bits) - 1
+
+
 def _accompanied(tile: pa.Table, min_similarity: float) -> pa.Table:
     """The members of a tile's buckets that lie close in size to a member with another tag."""
     parts = tile["entries"].to_pylist()
     entries = np.frombuffer(b"".join(parts), _ENTRY)
-    shards = np.repeat(tile["shard"].to_numpy(), [len(part) // _ENTRY.itemsize for part in parts])
-    buckets, sizes = shards << 32 | entries["key"], entries["size"].copy()
-    order = np.argsort(buckets)
-    is_first = np.diff(buckets[order], prepend=-1, append=-1) != 0
-    order = order[~(is_first[:-1] & is_first[1:]) | (sizes[order] == _ANY_SIZE)]
-    tags = entries["tag_high"][order].astype(np.int64) << 32 | entries["tag_low"][order]
-    rows = np.stack([tags, sizes[order], buckets[order]])
-    rows = rows[:, np.lexsort(rows)]
-    tags, sizes, buckets = rows[:, np.diff(rows, prepend=-1).any(axis=0)]
+    lengths = [len(part) // _ENTRY.itemsize for part in parts]
+    buckets, order = _sorted(np.repeat(tile["shard"].to_numpy() << 32, lengths) | entries["key"])
+    is_shared, is_tied = (entries["size"] == _ANY_SIZE).take(order), buckets[1:] == buckets[:-1]
+    is_shared[1:] |= is_tied
+    is_shared[:-1] |= is_tied
+    shared = np.flatnonzero(is_shared)
+    entries = entries.take(order[shared])
+    tags = entries["tag_high"].astype(np.int64) << 32 | entries["tag_low"]
+    sizes = entries["size"].astype(np.int64)
+    by_size = np.argsort(sizes << 40 | tags)
+    buckets, order = _sorted(buckets[shared[by_size]])
+    rows = np.stack([tags[by_size[order]], sizes[by_size[order]], buckets])
+    tags, sizes, buckets = rows.compress(np.diff(rows, prepend=-1).any(axis=0), axis=1)
 
     reach = math.ceil(SLACK - math.log2(min_similarity) * _SIZES_PER_DOUBLING)
     is_partial = np.isin(buckets, buckets[sizes == _ANY_SIZE])

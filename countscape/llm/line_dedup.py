@@ -10,12 +10,14 @@ from __future__ import annotations
 import re
 import string
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from countscape.functions.vectors import ragged_lists
 from countscape.llm import corpus, edit_join
@@ -33,7 +35,10 @@ SAMPLE_DOCUMENTS = 1500
 SAMPLE_BYTES = 4096
 
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum()).replace(b"\n", b"")
-_PLAIN = bytes.maketrans(string.digits.encode() + _SEPARATORS, b"0" * 10 + b" " * len(_SEPARATORS))
+_PLAIN = bytes.maketrans(
+    (string.ascii_uppercase + string.digits).encode() + _SEPARATORS,
+    string.ascii_lowercase.encode() + b"0" * 10 + b" " * len(_SEPARATORS),
+)
 # Spaces and punctuation beyond ASCII: Latin-1 signs, general punctuation and CJK punctuation.
 _WIDE_PUNCTUATION = re.compile(r"[\u00a0-\u00bf\u2000-\u206f\u3000-\u3003\u3008-\u3011]")
 _WIDE_LEAD_BYTES = b"\xc2\xe2\xe3"
@@ -66,16 +71,38 @@ def drop_repeated_lines(documents: DataFrame, min_similarity: float = MIN_SIMILA
 def normalize(text: bytes) -> bytes:
     """Lower case, with zeros for digits and spaces for punctuation. Line feeds stay."""
     if text.isascii():
-        return text.lower().translate(_PLAIN)
+        return text.translate(_PLAIN)
     lowered = corpus.decoded(text).lower()
     if any(lead in text for lead in _WIDE_LEAD_BYTES):
         lowered = _WIDE_PUNCTUATION.sub(" ", lowered)
     return lowered.encode().translate(_PLAIN)
 
 
+def normalize_all(texts: list[bytes]) -> list[bytes]:
+    """The texts as `normalize` gives them, each ending in a further line feed.
+
+    Accented letters among ASCII ones are replaced where they stand, so such texts are not decoded.
+    """
+    block = bytearray(b"\n").join([*texts, b""]).translate(_PLAIN)
+    codes = np.frombuffer(block, np.uint8)
+    is_wide = codes > 127
+    if 4 * np.count_nonzero(is_wide) > len(codes):
+        return [normalize(text) + b"\n" for text in texts]
+    wide = np.flatnonzero(is_wide)
+    letters = _two_byte_letters().take(codes[wide].astype(np.int64) << 8 | codes[wide + 1])
+    leads = np.flatnonzero(letters)
+    codes[wide[leads]], codes[wide[leads] + 1] = letters[leads] >> 8, letters[leads]
+    bounds, view = [0, *accumulate(len(text) + 1 for text in texts)], memoryview(block)
+    plain = [view[start:end].tobytes() for start, end in pairwise(bounds)]
+    others = np.delete(wide, np.r_[leads, leads + 1])
+    for at in np.unique(np.searchsorted(bounds, others, "right") - 1):
+        plain[at] = normalize(texts[at]) + b"\n"
+    return plain
+
+
 def describe_lines(texts: list[bytes]) -> pa.ListArray:
     """Per text, the number, exact hash, checksum, length and sketch of each line with words."""
-    plain = [normalize(text) + b"\n" for text in texts]
+    plain = normalize_all(texts)
     block = b"".join(plain)
     starts, words = hash_words(block)
     line_ends = np.flatnonzero(np.frombuffer(block, np.uint8) == ord("\n"))
@@ -99,12 +126,24 @@ def line_grams(
     """For each leading gram of each distinct line: the line's hash, the gram, the line's length."""
     ids, words, n_words = _distinct_lines(texts)
     owners, grams = edit_join.leading_grams(words, n_words, min_similarity, levels)
-    return ids[owners], grams, n_words[owners]
+    return ids.take(owners), grams, n_words.take(owners)
+
+
+@cache
+def _two_byte_letters() -> np.ndarray:
+    """For each character of two bytes, the two that it becomes in any context, or else 0."""
+    letters = np.zeros(1 << 16, np.uint16)
+    for letter in (chr(code).encode() for code in range(0x80, 0x800)):
+        plain = normalize(letter)
+        # A capital sigma is lowered differently at the end of a word.
+        if len(plain) == 2 and normalize(b"a" + letter) == b"a" + plain:
+            letters[int.from_bytes(letter)] = int.from_bytes(plain)
+    return letters
 
 
 def _distinct_lines(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     """The hashes of the distinct lines, those of all their words, and each one's number of words."""
-    block = b"".join(normalize(text) + b"\n" for text in texts)
+    block = b"".join(normalize_all(texts))
     starts, words = hash_words(block)
     line_ends = np.flatnonzero(np.frombuffer(block, np.uint8) == ord("\n"))
     _, firsts, n_words = _worded_lines(starts, line_ends)
@@ -136,8 +175,7 @@ def _removals(documents: DataFrame, min_similarity: float) -> DataFrame:
     clashes = (F.min("id") < F.max("id")).alias("clashes")
     tags = lines.groupBy(edit_join.tag()).agg(F.count("*").alias("n_lines"), clashes)
     repeated, n_repeated = store(tags.where("n_lines > 1"))
-    n_words = lines.agg(F.sum("n_words")).first()[0] or 0
-    grams = _gram_blocks(documents, n_words, min_similarity)
+    grams = _gram_blocks(documents, lines, min_similarity)
     buckets = store(edit_join.shared_buckets(grams, repeated.where("clashes"), min_similarity))
 
     edited = _later_edits(lines, *buckets, documents, min_similarity)
@@ -147,24 +185,38 @@ def _removals(documents: DataFrame, min_similarity: float) -> DataFrame:
 
 
 def _hash_lines(documents: DataFrame) -> DataFrame:
-    """The `place`, exact hash (`id`), `checksum`, `n_words` and `sketch` of every line with words."""
-    fields = "number int, id bigint, checksum bigint, n_words int, sketch binary"
-    lines = corpus.map_texts(describe_lines, f"array<struct<{fields}>>", corpus.utf8())
-    # An inner explode would imply a filter, for which Spark would describe every text once more.
-    return (
-        documents.select(corpus.identity().alias("document"), lines.alias("lines"))
-        .select("document", F.inline_outer("lines"))
-        .where(F.col("number").isNotNull())
-        .select(_place(), "id", "checksum", "n_words", "sketch")
+    """The `place`, exact hash (`id`), `checksum`, `n_words` and `sketch` of every line with words.
+
+    A few documents give their first such line their `opening`, which spares the sample a scan.
+    """
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in corpus.chunks(batches, "text"):
+            lines = describe_lines(chunk["text"].to_pylist())
+            owners = lines.value_parent_indices().to_numpy()
+            firsts = pa.array(owners, mask=np.diff(owners, prepend=-1) == 0)
+            found = pa.RecordBatch.from_struct_array(lines.flatten())
+            found = found.append_column("document", chunk["document"].take(owners))
+            yield found.append_column("opening", chunk["opening"].take(firsts))
+
+    is_drawn = corpus.may_be_sampled("doc_id", SAMPLE_DOCUMENTS, documents.count())
+    opening = F.when(is_drawn, F.substring(corpus.utf8(), 1, SAMPLE_BYTES)).alias("opening")
+    texts = documents.select(
+        corpus.identity().alias("document"), opening, corpus.utf8().alias("text")
     )
+    fields = "number int, id bigint, checksum bigint, n_words int, sketch binary"
+    schema = StructType([*StructType.fromDDL(fields), *texts.drop("text").schema])
+    lines = texts.mapInArrow(describe, schema)
+    return lines.select(_place(), "id", "checksum", "n_words", "sketch", "opening")
 
 
-def _gram_blocks(documents: DataFrame, n_words: int, min_similarity: float) -> DataFrame:
+def _gram_blocks(documents: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:
     """The leading grams of all lines, packed for `edit_join.shared_buckets`."""
+    n_words = lines.agg(F.sum("n_words")).first()[0] or 0
     n_shards = 1 + n_words // edit_join.WORDS_PER_SHARD
-    openings = documents.select("doc_id", F.substring(corpus.utf8(), 1, SAMPLE_BYTES).alias("text"))
+    openings = lines.select("place.document.doc_id", "opening").dropna(subset="opening")
     drawn = corpus.bounded_sample(openings, "doc_id", SAMPLE_DOCUMENTS)
-    sample = drawn.toArrow()["text"].to_pylist()
+    sample = drawn.toArrow()["opening"].to_pylist()
     levels = edit_join.commonness(*_distinct_lines(sample)[1:], min_similarity)
     shared = documents.sparkSession.sparkContext.broadcast(levels)
 

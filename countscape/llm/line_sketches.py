@@ -33,15 +33,16 @@ def sketches(words: np.ndarray, n_words: np.ndarray) -> pa.BinaryArray:
     words, is_long = _numbered_repeats(words, n_words), n_words > LONG_LINE_WORDS
     n_wide = is_long * (2 ** np.ceil(np.log2(n_words / WORDS_PER_WIDE_LONG))).astype(np.int64)
     starts = np.r_[0, np.cumsum(SKETCH_LONGS + n_wide)]
-    values = np.zeros(starts[-1], np.int64)
+    flips = np.zeros(64 * starts[-1], np.uint8)
 
     def flip(firsts: np.ndarray, bits: np.ndarray) -> None:
-        np.bitwise_xor.at(values, firsts + (bits >> 6), 1 << (bits & 63))
+        np.add.at(flips, 64 * firsts + bits, np.uint8(1))
 
     flip(np.repeat(starts[:-1], n_words), (words & (64 * SKETCH_LONGS - 1)).view(np.int64))
     owners = np.repeat(np.flatnonzero(is_long), n_words[is_long])
     upper_halves = (words[np.repeat(is_long, n_words)] >> 32).view(np.int64)
     flip(starts[owners] + SKETCH_LONGS, upper_halves & (64 * n_wide[owners] - 1))
+    values = np.packbits(flips & 1, bitorder="little")
     buffers = [None, pa.py_buffer((8 * starts).astype(np.int32)), pa.py_buffer(values)]
     return pa.Array.from_buffers(pa.binary(), len(n_words), buffers)
 
@@ -117,7 +118,14 @@ class Tiles:
 
 def _numbered_repeats(words: np.ndarray, n_words: np.ndarray) -> np.ndarray:
     """Hash each word with how often its line had it before, so that repeats do not cancel out."""
-    keys = np.sort(np.repeat(np.arange(len(n_words), dtype=np.uint64) << 32, n_words) | words >> 32)
-    places = np.arange(len(keys), dtype=np.uint64)
-    firsts = np.maximum.accumulate(places * (keys != np.roll(keys, 1)))
-    return scramble(keys << 32 | places - firsts)
+    keys = np.repeat(np.arange(len(n_words), dtype=np.uint64) << 32, n_words)
+    keys |= words >> 32
+    keys.sort()
+    repeats = np.flatnonzero(keys[1:] == keys[:-1]) + 1
+    firsts = np.maximum.accumulate((repeats - 1) * (np.diff(repeats, prepend=-1) > 1))
+    # The half of the hash that was kept is spread over both halves again.
+    keys &= 0xFFFFFFFF
+    keys *= 2**32 + 1
+    keys ^= keys >> 48
+    keys[repeats] = scramble(keys[repeats] + (repeats - firsts).view(np.uint64))
+    return keys

@@ -12,34 +12,49 @@ def hash_words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Where each word starts, and its 64-bit hash. Spaces and control characters part words."""
     padded = b" " + text + b" " * 8
     in_word = np.frombuffer(padded, np.uint8) > ord(" ")
-    starts, ends = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2).T.copy()
+    edges = np.flatnonzero(in_word[1:] != in_word[:-1])
+    starts = edges[::2].copy()
+    lengths = edges[1::2] - starts
     # The eight bytes that begin at each position. Most words fit one such value.
     octets = np.ndarray(len(text), "<u8", padded, offset=1, strides=(1,))
 
-    def piece(first: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return octets[first] & _LOW_BYTES[np.minimum(end - first, 8)]
+    def piece(first: np.ndarray, n_bytes: np.ndarray) -> np.ndarray:
+        values = octets[first]
+        values &= _LOW_BYTES.take(n_bytes, mode="clip")
+        return values
 
-    sums = piece(starts, ends)
-    long = np.flatnonzero(ends - starts > 8)
-    n_more = (ends[long] - starts[long] - 1) // 8
+    sums = piece(starts, lengths)
+    long = np.flatnonzero(lengths > 8)
+    sums[long] += scramble(piece(starts[long] + 8, lengths[long] - 8))
+    long = long[lengths[long] > 16]
+    n_more = (lengths[long] - 9) // 8
     owners, firsts = np.repeat(long, n_more), n_more.cumsum() - n_more
-    offsets = 8 * (1 + _positions(firsts, len(owners)))
-    sums[long] += sequence_hashes(piece(starts[owners] + offsets, ends[owners]), firsts)
+    offsets = 8 * (2 + _positions(firsts, len(owners)))
+    rest = piece(starts[owners] + offsets, lengths[owners] - offsets)
+    sums[long] += sequence_hashes(rest + _GOLDEN_RATIO, firsts)
     return starts, scramble(sums)
 
 
 def sequence_hashes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """One hash for each of the non-empty runs of `values` that begin at `starts`; order matters."""
-    positions = _positions(starts, len(values)).view(np.uint64)
-    return np.add.reduceat(scramble(values + positions * _GOLDEN_RATIO), starts)
+    placed = _positions(starts, len(values)).view(np.uint64)
+    placed *= _GOLDEN_RATIO
+    placed += values
+    return np.add.reduceat(scramble(placed), starts)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """The finalizer of SplitMix64: a one-to-one map in which each bit affects all others."""
-    values = (values ^ values >> 30) * 0xBF58476D1CE4E5B9
-    values = (values ^ values >> 27) * 0x94D049BB133111EB
-    return values ^ values >> 31
+    mixed = values >> 30
+    mixed ^= values
+    mixed *= 0xBF58476D1CE4E5B9
+    mixed ^= mixed >> 27
+    mixed *= 0x94D049BB133111EB
+    mixed ^= mixed >> 31
+    return mixed
 
 
 def _positions(starts: np.ndarray, total: int) -> np.ndarray:
-    return np.arange(total) - np.repeat(starts, np.diff(starts, append=total))
+    positions = np.arange(total)
+    positions -= np.repeat(starts, np.diff(starts, append=total))
+    return positions

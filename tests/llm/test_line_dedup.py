@@ -221,6 +221,28 @@ def test_words_have_equal_hashes_only_if_they_are_equal(words):
     assert len(set(zip(words * 2, hashes))) == len(set(hashes)) == len(set(words))
 
 
+def test_accented_letters_are_hashed_without_decoding_the_text(monkeypatch):
+    expected = line_dedup.describe_lines(["über 00 straßen\nécole du soir".encode()])
+    monkeypatch.setattr(line_dedup.corpus, "decoded", pytest.fail)
+    assert line_dedup.describe_lines(["Über 12 Straßen!\nÉcole du soir".encode()]) == expected
+
+
+# Made-up scraps of text, some of them broken UTF-8.
+SCRAPS = st.binary(max_size=3) | st.text("aZ7.\n ÄßΣİȺ«—中", max_size=6).map(str.encode)
+
+
+@given(st.lists(st.lists(SCRAPS).map(b"".join)), st.integers(0, 2000))
+def test_texts_are_normalized_together_as_they_are_alone(texts, n_ascii):
+    texts = [*texts, b"A" * n_ascii]
+    assert line_dedup.normalize_all(texts) == [normalize(text) + b"\n" for text in texts]
+
+
+@given(st.lists(st.integers(0, 3) | st.integers(0, 2**63 - 1)))
+def test_buckets_of_any_size_are_sorted_stably(buckets):
+    values, order = edit_join._sorted(np.array(buckets, np.int64))
+    assert list(zip(values, order)) == sorted(zip(buckets, range(len(buckets))))
+
+
 def test_a_sieve_holds_all_its_keys_and_few_others(spark):
     sieve = Sieve.of(spark.range(20_000), F.xxhash64("id"), 20_000)
     rows = spark.range(100_000).withColumn("hash", F.xxhash64("id"))
