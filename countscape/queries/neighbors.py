@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from countscape.operators import clinical, gene_statistics, neighbor_graph, neighbor_labels
@@ -23,7 +25,7 @@ def knn_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knn_approximate(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Nearly all of each sample's 15 nearest samples, at a fraction of the comparisons."""
-    points = CountMatrix.from_counts(Snapshot(spark, data_dir).gene_counts).points()
+    points = CountMatrix.from_counts(Snapshot(spark, data_dir).gene_counts).packed_points()
     found = approximate_neighbors(SpaceIndex.build(points, seed, fine=True))
     return found.select("id", "rank", "neighbor_id", "distance")
 
@@ -51,7 +53,7 @@ def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = checkpoint(
         clinical.sample_labels(data.clinical, data.file_metadata, data.sample_sheet, LABEL_COLUMNS)
     )
-    points = CountMatrix.from_counts(data.gene_counts).join(labels, "left_semi").points()
+    points = CountMatrix.from_counts(data.gene_counts).join(labels, "left_semi").packed_points()
     neighbors = nearest_neighbors(SpaceIndex.build(points))
     return neighbor_labels.label_agreement(neighbors, labels.join(points.frame, "id", "left_semi"))
 
@@ -84,8 +86,9 @@ def neighbor_communities(spark: SparkSession, data_dir: str, seed: int = 0) -> D
 def community_marker_genes(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """The twenty genes that best set each community of the map apart, to tell what it is."""
     matrix = CountMatrix.from_counts(Snapshot(spark, data_dir).gene_counts)
-    index = SpaceIndex.build(matrix.points(), seed)
-    profiles = join_lookup(index.points.frame, _communities(index, seed), "id")
+    index = SpaceIndex.build(matrix.packed_points(), seed)
+    members = join_lookup(index.points.frame, _communities(index, seed), "id")
+    profiles = replace(index.points, frame=members).unpacked().frame
     return gene_statistics.marker_genes(matrix, profiles, "community")
 
 
@@ -94,4 +97,4 @@ def _communities(index: SpaceIndex, seed: int) -> DataFrame:
 
 
 def _profile_index(data: Snapshot, seed: int = 0) -> SpaceIndex:
-    return SpaceIndex.build(CountMatrix.from_counts(data.gene_counts).points(), seed)
+    return SpaceIndex.build(CountMatrix.from_counts(data.gene_counts).packed_points(), seed)
