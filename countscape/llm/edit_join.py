@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 import operator
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,8 @@ from countscape.session import local_frame, store
 
 GRAM_WORDS = 3
 WORDS_PER_SHARD = 1_000_000
+SHARDS_PER_PART = 4
+ID_BATCHES_AT_ONCE = 50
 CROWD_ROWS = 16
 FIRST_TRIES = 2
 
@@ -43,10 +46,12 @@ ROWS_PER_SLICE = 16 * 1024
 
 BLOCK_SCHEMA = "tile bigint, shard bigint, entries binary"
 _PAIR_SCHEMA = "id_a bigint, id_b bigint"
+_PART_SCHEMA = "part bigint, records binary"
 
 # Grams outnumber lines by far, so they name their line only by a *tag*: five bytes of its id.
 _ENTRY = np.dtype([("key", "<u4"), ("tag_low", "<u4"), ("tag_high", "u1"), ("size", "i1")])
 _TAG_MASK = 2**40 - 1
+_MEMBER = np.dtype([("bucket", "<i8"), ("tag", "<i8"), ("is_split", "?")])
 
 _SLOT_BITS = 22
 _GRAM_FACTOR = 0x9E3779B97F4A7C15
@@ -129,7 +134,29 @@ def tag() -> Column:
     return F.col("id").bitwiseAND(_TAG_MASK).alias("tag")
 
 
-def shared_buckets(blocks: DataFrame, clashes: DataFrame, min_similarity: float) -> DataFrame:
+def repeated_tags(lines: DataFrame, n_shards: int) -> DataFrame:
+    """Each `tag` that several lines have, and whether it `clashes`, as their ids differ."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while held := [batch["id"].to_numpy() for batch in islice(batches, ID_BATCHES_AT_ONCE)]:
+            ids = np.sort(np.concatenate(held))
+            # Two copies show that a line repeats, so a very common one crowds no part.
+            ids = np.delete(ids, np.flatnonzero(ids[2:] == ids[:-2]))
+            yield _dealt(ids, (ids & _TAG_MASK).view(np.uint64), n_shards)
+
+    def repeated(part: pa.Table) -> pa.Table:
+        ids, n_lines = np.unique(_gathered(part, np.int64), return_counts=True)
+        tags, n_ids = np.unique(ids & _TAG_MASK, return_counts=True)
+        found = np.union1d(ids[n_lines > 1] & _TAG_MASK, tags[n_ids > 1])
+        return pa.table({"tag": found, "clashes": np.isin(found, tags[n_ids > 1])})
+
+    parts = lines.select("id").mapInArrow(pack, _PART_SCHEMA).groupBy("part")
+    return parts.applyInArrow(repeated, "tag bigint, clashes boolean")
+
+
+def shared_buckets(
+    blocks: DataFrame, n_shards: int, clashes: DataFrame, min_similarity: float
+) -> DataFrame:
     """From `gram_blocks`, each (bucket, tag) whose bucket may hold another line of like length.
 
     A bucket `is_split` if no single task saw all of it. Lines with one tag look like copies here,
@@ -137,11 +164,16 @@ def shared_buckets(blocks: DataFrame, clashes: DataFrame, min_similarity: float)
     """
 
     def members(tile: pa.Table) -> pa.Table:
-        return _accompanied(tile, min_similarity)
+        found = _distinct_members(_accompanied(tile, min_similarity))
+        return pa.table(_dealt(found, _member_hashes(found), n_shards))
 
-    schema = "bucket bigint, tag bigint, is_split boolean"
-    found = blocks.groupBy("tile").applyInArrow(members, schema)
-    return found.union(clashes.select("tag", "tag", F.lit(False))).distinct()
+    def distinct(part: pa.Table) -> pa.Table:
+        found = _distinct_members(_gathered(part, _MEMBER))
+        return pa.table({name: found[name].copy() for name in _MEMBER.names})
+
+    parts = blocks.groupBy("tile").applyInArrow(members, _PART_SCHEMA).groupBy("part")
+    found = parts.applyInArrow(distinct, "bucket bigint, tag bigint, is_split boolean")
+    return found.union(clashes.select("tag", "tag", F.lit(False)))
 
 
 def similar_groups(
@@ -208,7 +240,29 @@ def _sorted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys >> n_bits, keys & (1 << n_bits) - 1
 
 
-def _accompanied(tile: pa.Table, min_similarity: float) -> pa.Table:
+def _dealt(records: np.ndarray, hashes: np.ndarray, n_shards: int) -> pa.RecordBatch:
+    """Deal short records out by their hashes, as one row for each part rather than each record."""
+    parts, order = _sorted((hashes % (1 + n_shards // SHARDS_PER_PART)).view(np.int64))
+    starts = np.flatnonzero(np.diff(parts, prepend=-1))
+    pieces = [piece.tobytes() for piece in np.split(records.take(order), starts)[1:]]
+    return pa.record_batch({"part": parts[starts], "records": pa.array(pieces, pa.binary())})
+
+
+def _gathered(part: pa.Table, dtype: np.dtype | type) -> np.ndarray:
+    return np.frombuffer(b"".join(part["records"].to_pylist()), dtype)
+
+
+def _member_hashes(members: np.ndarray) -> np.ndarray:
+    return scramble(members["bucket"].astype(np.uint64)) + members["tag"].astype(np.uint64)
+
+
+def _distinct_members(members: np.ndarray) -> np.ndarray:
+    members = members.take(np.argsort(_member_hashes(members) << 1 | members["is_split"]))
+    is_equal = [members[name][1:] == members[name][:-1] for name in _MEMBER.names]
+    return members.compress(~np.r_[False, np.all(is_equal, axis=0)][: len(members)])
+
+
+def _accompanied(tile: pa.Table, min_similarity: float) -> np.ndarray:
     """The members of a tile's buckets that lie close in size to a member with another tag."""
     parts = tile["entries"].to_pylist()
     entries = np.frombuffer(b"".join(parts), _ENTRY)
@@ -237,7 +291,7 @@ def _accompanied(tile: pa.Table, min_similarity: float) -> pa.Table:
     names = np.where(counts > CROWD_ROWS, np.minimum.reduceat(tags, starts), names)
     buckets = np.where(is_partial, buckets, np.repeat(names, counts))
     kept = is_partial | np.repeat(counts > 1, counts)
-    return pa.table({"bucket": buckets[kept], "tag": tags[kept], "is_split": is_partial[kept]})
+    return np.rec.fromarrays([buckets[kept], tags[kept], is_partial[kept]], _MEMBER)
 
 
 def _pooled(buckets: DataFrame) -> DataFrame:
@@ -382,8 +436,9 @@ def _verified(
     quoted, n_pairs = store(pairs.select("id_a", "id_b").distinct())
     if not n_pairs:
         return quoted
-    paired = _ends(quoted).distinct()
-    lines, _ = store(quote(lines.join(paired, "id", "left_semi")).select("id", "payload"))
+    paired = _ends(quoted)
+    likely = Sieve.of(paired, F.xxhash64("id"), 2 * n_pairs).keep(lines, F.xxhash64("id"))
+    lines, _ = store(quote(likely.join(paired.distinct(), "id")).select("id", "payload"))
     for end in "ab":
         payloads = lines.select("id", "payload").toDF(f"id_{end}", f"payload_{end}")
         quoted = join_salted(quoted, payloads, [f"id_{end}"])

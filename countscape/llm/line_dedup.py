@@ -15,7 +15,8 @@ from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,8 +25,7 @@ from countscape.llm import corpus, edit_join
 from countscape.llm.line_sketches import sketches
 from countscape.llm.sieve import Sieve
 from countscape.llm.words import hash_words, sequence_hashes
-from countscape.operators.joins import join_salted
-from countscape.session import shuffles_released, store
+from countscape.session import shuffles_released, shuffles_sized, store
 
 MIN_SIMILARITY = 0.8
 GRAMS_AT_ONCE = 500_000
@@ -164,19 +164,19 @@ def _clean(documents: DataFrame, min_similarity: float) -> DataFrame:
     """Each `row` with its remaining text, beside `n_lines` and `removed_lines`."""
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must lie above 0 and be at most 1")
-    with shuffles_released(documents.sparkSession):
-        removals = _removals(documents, min_similarity)
+    lines, n_lines = store(_hash_lines(documents))
+    with shuffles_released(lines.sparkSession), shuffles_sized(lines.sparkSession, n_lines):
+        removals = _removals(documents, lines, min_similarity)
     return _take_out(documents, removals)
 
 
-def _removals(documents: DataFrame, min_similarity: float) -> DataFrame:
+def _removals(documents: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:
     """Stored rows of each `document` that loses lines, and their numbers as `removed`."""
-    lines, _ = store(_hash_lines(documents))
-    clashes = (F.min("id") < F.max("id")).alias("clashes")
-    tags = lines.groupBy(edit_join.tag()).agg(F.count("*").alias("n_lines"), clashes)
-    repeated, n_repeated = store(tags.where("n_lines > 1"))
-    grams = _gram_blocks(documents, lines, min_similarity)
-    buckets = store(edit_join.shared_buckets(grams, repeated.where("clashes"), min_similarity))
+    n_shards = 1 + (lines.agg(F.sum("n_words")).first()[0] or 0) // edit_join.WORDS_PER_SHARD
+    repeated, n_repeated = store(edit_join.repeated_tags(lines, n_shards))
+    grams = _gram_blocks(documents, lines, n_shards, min_similarity)
+    clashes = repeated.where("clashes")
+    buckets = store(edit_join.shared_buckets(grams, n_shards, clashes, min_similarity))
 
     edited = _later_edits(lines, *buckets, documents, min_similarity)
     removed = _later_copies(lines, repeated, n_repeated).union(edited).select("place.*")
@@ -210,10 +210,10 @@ def _hash_lines(documents: DataFrame) -> DataFrame:
     return lines.select(_place(), "id", "checksum", "n_words", "sketch", "opening")
 
 
-def _gram_blocks(documents: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:
+def _gram_blocks(
+    documents: DataFrame, lines: DataFrame, n_shards: int, min_similarity: float
+) -> DataFrame:
     """The leading grams of all lines, packed for `edit_join.shared_buckets`."""
-    n_words = lines.agg(F.sum("n_words")).first()[0] or 0
-    n_shards = 1 + n_words // edit_join.WORDS_PER_SHARD
     openings = lines.select("place.document.doc_id", "opening").dropna(subset="opening")
     drawn = corpus.bounded_sample(openings, "doc_id", SAMPLE_DOCUMENTS)
     sample = drawn.toArrow()["opening"].to_pylist()
@@ -247,8 +247,7 @@ def _later_edits(
     quote = partial(_with_text, documents=documents)
     groups = edit_join.similar_groups(suspects, buckets, quote, min_similarity)
     groups, _ = store(groups.join(suspects, "id").select("place", "component"))
-    firsts = groups.groupBy("component").agg(earliest)
-    return groups.join(firsts, "place", "left_anti").select("place")
+    return _all_but_first(groups, ["component"])
 
 
 def _with_text(lines: DataFrame, documents: DataFrame) -> DataFrame:
@@ -270,10 +269,32 @@ def _later_copies(lines: DataFrame, tags: DataFrame, n_tags: int) -> DataFrame:
     """The `place` of every line with the words of an earlier one, given the `tags` that repeat."""
     sieve = Sieve.of(tags, F.xxhash64("tag"), n_tags)
     hashes = lines.select("id", "checksum", "place")
-    likely, _ = store(sieve.keep(hashes, F.xxhash64(edit_join.tag())))
-    firsts = likely.groupBy("id", "checksum").agg(F.min("place").alias("first"))
-    copies = join_salted(likely, firsts, ["id", "checksum"])
-    return copies.where(F.col("place") != F.col("first")).select("place")
+    return _all_but_first(sieve.keep(hashes, F.xxhash64(edit_join.tag())), ["id", "checksum"])
+
+
+def _all_but_first(lines: DataFrame, keys: list[str]) -> DataFrame:
+    """The `place` of every stored line that has the `keys` of an earlier one.
+
+    Most lines of a large group find an earlier one in their own batch, and need not meet the rest.
+    A document that comes twice has each place twice, and neither of those is the earlier.
+    """
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            fields = pa.table(batch).flatten().flatten()
+            order = pc.sort_indices(fields, [(at, "ascending") for at in range(fields.num_columns)])
+            columns = fields.take(order).columns
+            values = np.stack([column.cast("int64").fill_null(0).to_numpy() for column in columns])
+            is_start = np.r_[True, np.diff(values[: len(keys)]).any(axis=0)]
+            firsts = np.maximum.accumulate(is_start * np.arange(len(batch)))
+            differs = pa.array((values != values[:, firsts]).any(axis=0))
+            yield batch.take(order).append_column("is_later", differs)
+
+    lines, is_later = lines.select(*keys, "place"), F.col("is_later")
+    marked = lines.mapInArrow(mark, lines.withColumn("is_later", F.lit(False)).schema)
+    rivals = Window.partitionBy(*keys, F.when(is_later, F.xxhash64("place"))).orderBy("place")
+    ranked = marked.withColumn("rank", F.rank().over(rivals))
+    return ranked.where(is_later | (F.col("rank") > 1)).select("place")
 
 
 def _take_out(documents: DataFrame, removals: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+ROWS_PER_PARTITION = 100_000
+
 
 def build_session(
     app_name: str = "countscape", master: str | None = None, settings: dict[str, str] | None = None
@@ -103,15 +105,28 @@ def store(frame: DataFrame) -> tuple[DataFrame, int]:
     return spark.read.schema(frame.schema).parquet(folder), observation.get["n_rows"]
 
 
-@contextmanager
-def shuffles_released(spark: SparkSession) -> Iterator[None]:
+def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark drop the shuffle files of each query in this block as soon as that query ends.
 
     They otherwise stay until the next garbage collection, so those of many stored steps pile up.
     """
-    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    return _setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
+def shuffles_sized(spark: SparkSession, n_rows: int) -> AbstractContextManager[None]:
+    """Give the queries in this block as many shuffle partitions as `n_rows` short rows call for.
+
+    A fixed number is too few for a large input, and has the tasks of a small one spend their time
+    opening a file for each partition.
+    """
+    n_partitions = max(task_slots(spark), 1 + n_rows // ROWS_PER_PARTITION)
+    return _setting(spark, "spark.sql.shuffle.partitions", str(n_partitions))
+
+
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     before = spark.conf.get(key)
-    spark.conf.set(key, "true")
+    spark.conf.set(key, value)
     try:
         yield
     finally:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import uuid
+from collections.abc import Callable
 
 import numpy as np
 
@@ -24,6 +26,20 @@ def bytes_shuffled(spark) -> int:
     return context.statusStore().executorSummary("driver").totalShuffleWrite()
 
 
+def rows_shuffled(spark, work: Callable[[], object]) -> int:
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    return sum(status.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def shuffle_files(spark) -> set[str]:
     folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
     names = (name for folder in folders for _, _, names in os.walk(folder) for name in names)

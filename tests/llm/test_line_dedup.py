@@ -18,7 +18,7 @@ from countscape.llm.edit_distance import edit_similarity
 from countscape.llm.line_dedup import line_grams, normalize
 from countscape.llm.sieve import Sieve, may_hold
 from countscape.llm.words import hash_words
-from countscape.session import shuffles_released, store
+from countscape.session import ROWS_PER_PARTITION, shuffles_released, shuffles_sized, store
 from tests import brute_force, disk_use
 from tests.comparison import assert_rows
 from tests.llm import corpora
@@ -161,6 +161,39 @@ def test_lines_that_only_share_phrases_are_not_shuffled_in_pairs(spark):
     assert_rows(kept.select("doc_id", "text"), rows)
 
 
+def test_lines_that_occur_once_take_no_row_each_in_a_shuffle(spark):
+    # Made-up lines of random letters.
+    draw = random.Random(4)
+    lines = ["".join(draw.choices("abcdefghij", k=20)) for _ in range(20_000)]
+    documents = corpora.frame(spark, [(at, "\n".join(lines[at::100])) for at in range(100)])
+    n_rows = disk_use.rows_shuffled(spark, lambda: line_dedup.remove_repeated_lines(documents))
+    assert 0 < n_rows < len(lines) / 10
+
+
+def test_tags_repeat_and_clash_across_tasks(spark):
+    ids = [*range(100), *[7] * 50, -1, 8, 9 + 2**40, -1]
+    lines = spark.createDataFrame(zip(ids), "id bigint").repartition(5)
+    expected = [(7, False), (8, False), (9, True), (2**40 - 1, False)]
+    assert_rows(edit_join.repeated_tags(lines, n_shards=20), expected)
+
+
+def test_a_group_that_spans_tasks_and_batches_keeps_only_its_first_line(spark):
+    document = "named_struct('unnamed', id < 5, 'doc_id', if(id < 5, NULL, -id)) document"
+    lines = spark.range(50_000, numPartitions=2).selectExpr(
+        "id % 2 component", f"struct({document}, id number) place"
+    )
+    later = line_dedup._all_but_first(lines, ["component"]).select("place.number")
+    assert sorted(later.toArrow()["number"].to_pylist()) == list(range(49_998))
+
+
+def test_shuffle_partitions_grow_with_the_rows_and_are_restored(spark):
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    with shuffles_sized(spark, 1000 * ROWS_PER_PARTITION):
+        assert int(spark.conf.get(key)) >= 1000
+    assert spark.conf.get(key) == before
+
+
 def test_a_stored_step_leaves_no_shuffle_files(spark):
     before = disk_use.shuffle_files(spark)
     with shuffles_released(spark):
