@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -17,6 +18,7 @@ from countscape.operators.layout import SEARCHES, LayoutSettings
 from countscape.operators.matrix import CountMatrix
 from countscape.operators.space_index import SpaceIndex
 from countscape.plans import sample_map
+from countscape.queries import maps
 from countscape.session import checkpoint, shared_folder
 from tests.comparison import assert_rows
 from tests.disk_use import bytes_shuffled
@@ -35,9 +37,12 @@ def random_matrix(spark, n_samples: int, n_genes: int) -> CountMatrix:
     return CountMatrix(checkpoint(matrix.sparse_rows), matrix.genes)
 
 
+def block_files(spark) -> set[Path]:
+    return set(Path(urlparse(shared_folder(spark)).path).glob("blocks-*/*/*.parquet"))
+
+
 def bytes_on_disk(spark) -> int:
-    files = Path(urlparse(shared_folder(spark)).path).glob("blocks-*/*/*.parquet")
-    return bytes_shuffled(spark) + sum(file.stat().st_size for file in files)
+    return bytes_shuffled(spark) + sum(file.stat().st_size for file in block_files(spark))
 
 
 def test_a_map_moves_under_seven_bytes_for_a_count(spark):
@@ -48,6 +53,13 @@ def test_a_map_moves_under_seven_bytes_for_a_count(spark):
     assert bytes_on_disk(spark) - before < 7 * 600 * 4000
 
 
+def test_dense_groups_are_found_without_writing_profiles_as_doubles(spark, odd_data):
+    before = block_files(spark)
+    assert maps.layout_density_clusters(spark, odd_data).collect()
+    types = {pq.read_schema(file).field("features").type for file in block_files(spark) - before}
+    assert types == {pa.binary()}
+
+
 def test_packed_profiles_give_the_same_map(spark):
     matrix = random_matrix(spark, 100, 20)
     packed, plain = matrix.packed_points(), matrix.points()
